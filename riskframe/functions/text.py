@@ -4,10 +4,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Every character with the Unicode White_Space property; Spark's trim knows only the plain space.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
+_WHITE_SPACE_CODES = (
+    *range(0x09, 0x0E),
+    *(0x20, 0x85, 0xA0, 0x1680),
+    *range(0x2000, 0x200B),
+    *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
 )
+WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 
 
 def strip(text: Column | str) -> Column:

@@ -42,3 +42,9 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     df.write.parquet(path)
     files.remove_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Cut the lineage in the shared folder, keeping the partitions and the order of their rows."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()

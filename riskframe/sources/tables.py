@@ -35,16 +35,22 @@ def require_columns(df: DataFrame, columns: Iterable[str], what: str) -> DataFra
     return df
 
 
+def collect_if_small(df: DataFrame, limit: int) -> list[Row] | None:
+    """All rows of the table, or None if there are more than `limit`."""
+    rows = df.limit(limit + 1).collect()
+    return rows if len(rows) <= limit else None
+
+
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table of parameters. More than `limit` is an error, never a cut."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
+    rows = collect_if_small(df, limit)
+    if rows is None:
         raise UnusableDataError(f"more than {limit:,} {what}")
     return rows
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few Python rows as a table whose size the planner knows."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
