@@ -111,6 +111,11 @@ class Classifier:
         self.encoding.save(models.folder(f"{self.name}/encoding"))
         models.mark_complete(self.name)
 
+    def coefficients(self) -> list[tuple[str, str, float]]:
+        """The feature, category and weight of each column of a logistic model."""
+        weights = self.model.coefficients.toArray().tolist()
+        return [(*column, weight) for column, weight in zip(self.encoding.columns(), weights)]
+
     def with_probability(self, features: DataFrame) -> DataFrame:
         """Add `probability`, that of label 1."""
         scored = self.model.transform(self.encoding.with_vector(features))

@@ -54,6 +54,10 @@ class Registry:
             raise MissingInputError(f"no model is in service: {self.folder} has no deployment")
         return sorted(rows)
 
+    def is_serving(self) -> bool:
+        """Whether any model was deployed yet."""
+        return self._has_rows("deployments")
+
     def serving_run(self) -> int:
         return self.deployments()[-1].run_id
 
@@ -90,7 +94,7 @@ class Registry:
     def deploy(self, run_id: int, reason: str) -> None:
         """Put a saved run in service. Nothing is recorded if it is in service already."""
         self.scorecards([run_id])
-        earlier = self.deployments() if self._has("deployments") else []
+        earlier = self.deployments() if self.is_serving() else []
         if earlier and earlier[-1].run_id == run_id:
             return
         number = earlier[-1].deploy_id + 1 if earlier else 1
@@ -103,7 +107,7 @@ class Registry:
         copy = Registry(self.spark, folder)
 
         def copy_table(name: str) -> None:
-            if not copy._has(name) or copy.table(name).isEmpty():
+            if self._has(name) and not copy._has_rows(name):
                 copy._append_table(name, self.table(name))
 
         in_parallel(self.spark, [partial(copy_table, name) for name in _SCHEMAS])
@@ -112,6 +116,9 @@ class Registry:
     def _has(self, name: str) -> bool:
         return files.exists(self.spark, table_path(self.folder, name))
 
+    def _has_rows(self, name: str) -> bool:
+        return self._has(name) and not self.table(name).isEmpty()
+
     def _append(self, name: str, rows: Iterable[Sequence]) -> None:
         self._append_table(name, local_table(self.spark, rows, _SCHEMAS[name]))
 

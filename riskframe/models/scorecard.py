@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.constants import constant
 from riskframe.functions.numbers import sigmoid
+from riskframe.models.classifiers import Classifier
 from riskframe.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
 
@@ -45,6 +46,18 @@ class Scorecard:
     numeric_terms: dict[str, NumericTerm]
     category_weights: dict[str, dict[str, float]]
 
+    @classmethod
+    def of(cls, logistic: Classifier, run_id: int, income_edges: Sequence[float]) -> "Scorecard":
+        """The card that gives the same probabilities as a fitted logistic model."""
+        scalings, terms, weights = logistic.encoding.scalings, {}, {}
+        for feature, category, weight in logistic.coefficients():
+            if scaling := scalings.get(feature):
+                terms[feature] = NumericTerm(scaling.fill_value, scaling.center, scaling.spread, weight)
+            else:
+                weights.setdefault(feature, {})[category] = weight
+        label = f"{logistic.name}_run_{run_id}"
+        return cls(run_id, label, logistic.model.intercept, income_edges, terms, weights)
+
 
 @dataclass(frozen=True)
 class ScorecardScorer:

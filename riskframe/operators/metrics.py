@@ -32,13 +32,18 @@ def confusion_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def positive_class_ratios() -> dict[str, Column]:
+    """precision, recall and f1_score from the confusion cells; 0 where a denominator is 0."""
+    return _class_ratios("tp", "fp", "fn")
+
+
 def binary_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's class counts, confusion cells and five metrics, from one scan."""
     cells = {
         cell: F.when(predicted() == guess, F.col("positives" if actual else "negatives")).otherwise(0)
         for cell, (actual, guess) in CELLS.items()
     }
-    ratios = {"accuracy": _accuracy(), **_class_ratios("tp", "fp", "fn")}
+    ratios = {"accuracy": _accuracy(), **positive_class_ratios()}
     measured = roc_auc(scored, by, **cells).withColumns(ratios)
     return measured.select(*by, *CLASS_COUNTS, *CELLS, *METRICS)
 
@@ -52,7 +57,7 @@ def with_champion(metrics: DataFrame, within: Sequence[str], name: str) -> DataF
 
 def class_report(confusion: DataFrame, by: Sequence[str]) -> DataFrame:
     """line, precision, recall, f1_score and support for both classes, accuracy and the averages."""
-    of_0, of_1 = _class_ratios("tn", "fn", "fp"), _class_ratios("tp", "fp", "fn")
+    of_0, of_1 = _class_ratios("tn", "fn", "fp"), positive_class_ratios()
     negatives, positives = F.col("tn") + F.col("fp"), F.col("fn") + F.col("tp")
     rows = negatives + positives
     lines = {

@@ -22,6 +22,18 @@ _MERGE_GROUPS = 256
 _BITS_PER_MASK = 63
 
 
+def per_column(
+    df: DataFrame, names: Sequence[str], *shared: str, **figures: Sequence[str]
+) -> DataFrame:
+    """One row per name, from one SQL aggregate per name and figure and any shared ones."""
+    lists = [f"array({', '.join(aggregates)}) AS {name}" for name, aggregates in figures.items()]
+    columns = F.posexplode(constant(list(names), "array<string>")).alias("column_no", "column_name")
+    rows = df.selectExpr(*lists, *shared).select(columns, "*")
+    position = F.col("column_no")
+    picked = {name: F.col(name)[position] for name in figures}
+    return rows.withColumns(picked | {"column_no": position + 1})
+
+
 def null_counts(df: DataFrame, key: str | None = None) -> DataFrame:
     """column_no, column_name, null_count and total_rows. With a key, its copies count once.
 
@@ -35,7 +47,7 @@ def null_counts(df: DataFrame, key: str | None = None) -> DataFrame:
     rows = df.selectExpr(key, *masks).distinct() if key else df.selectExpr(*masks)
     places = [divmod(position, _BITS_PER_MASK) for position in range(len(flags))]
     sums = [f"coalesce(sum(bit_get(mask{i}, {bit})), 0)" for i, bit in places]
-    return _per_column(rows, df.columns, "count(*) AS total_rows", null_count=sums)
+    return per_column(rows, df.columns, "count(*) AS total_rows", null_count=sums)
 
 
 def constant_columns(df: DataFrame) -> DataFrame:
@@ -44,7 +56,7 @@ def constant_columns(df: DataFrame) -> DataFrame:
     The least and the greatest value tell that without a count of distinct values.
     """
     tests = [f"min({value}) <=> max({value})" for value in _values(df)]
-    return _per_column(df, df.columns, is_constant=tests)
+    return per_column(df, df.columns, is_constant=tests)
 
 
 def column_profile(df: DataFrame, key: str | None = None) -> DataFrame:
@@ -62,7 +74,7 @@ def distinct_estimates(df: DataFrame) -> DataFrame:
     sketches = [f"struct(count({h}), theta_sketch_agg({h}, {_LOG_THETA_SIZE}))" for h in hashes]
     parts = hashed.groupBy("merge_group").agg(F.expr(f"array({', '.join(sketches)}) AS parts"))
     positions = range(len(hashes))
-    return _per_column(
+    return per_column(
         parts,
         df.columns,
         non_null=[f"coalesce(sum(parts[{i}].col1), 0)" for i in positions],
@@ -103,15 +115,3 @@ def _values(df: DataFrame) -> list[str]:
 
 def _with_merge_group(df: DataFrame) -> DataFrame:
     return df.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
-
-
-def _per_column(
-    df: DataFrame, names: Sequence[str], *shared: str, **figures: Sequence[str]
-) -> DataFrame:
-    """One row per name, from one SQL aggregate per name and figure and any shared ones."""
-    lists = [f"array({', '.join(aggregates)}) AS {name}" for name, aggregates in figures.items()]
-    columns = F.posexplode(constant(list(names), "array<string>")).alias("column_no", "column_name")
-    rows = df.selectExpr(*lists, *shared).select(columns, "*")
-    position = F.col("column_no")
-    picked = {name: F.col(name)[position] for name in figures}
-    return rows.withColumns(picked | {"column_no": position + 1})

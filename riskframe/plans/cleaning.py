@@ -44,6 +44,7 @@ from riskframe.sources.workspace import Workspace
 log = logging.getLogger(__name__)
 
 CLEAN_TABLE = "clean_loans"
+FUNNEL_DOCUMENT = "cleaning_funnel"
 
 # Checked for outliers in this order; none of them may be negative.
 OUTLIER_COLUMNS = ("annual_inc", "loan_amnt", "dti", "int_rate")
@@ -57,7 +58,7 @@ CLEAN_COLUMNS = (
     *(f"has_{name}" for name in EVENT_FIELDS),
 )
 
-_PARSERS = {
+PARSERS = {
     "term": first_digits,
     **dict.fromkeys(PERCENT_FIELDS, parse_percent),
     **dict.fromkeys(MONTH_FIELDS, parse_month),
@@ -66,6 +67,7 @@ _KNOWN_COLUMNS = {
     "loan_status",
     "label",
     "side",
+    "file_name",
     *APPLICATION_FIELDS,
     *IDENTIFIER_COLUMNS,
     *POST_OUTCOME_COLUMNS,
@@ -102,7 +104,7 @@ class CleaningRules:
         marks = {f"has_{name}": F.isnull(name).cast("int") for name in EVENT_FIELDS}
         filled = fill(resolved.withColumns(marks), self.fills)
         texts = set(columns_of_type(resolved, StringType)) & {"loan_status", *self.fills}
-        return filled.withColumns({name: _PARSERS.get(name, normalize)(name) for name in texts})
+        return filled.withColumns({name: PARSERS.get(name, normalize)(name) for name in texts})
 
     def checks(self) -> dict[str, Column]:
         """The conditions that a prepared row has to meet, by name and in order."""
@@ -142,7 +144,7 @@ def run_cleaning(loans: DataFrame, workspace: Workspace) -> DataFrame:
             lambda: funnel(loans, resolved, rules),
         ],
     )
-    workspace.save_document("cleaning_funnel", [step._asdict() for step in steps])
+    workspace.save_document(FUNNEL_DOCUMENT, [step._asdict() for step in steps])
     for step in steps:
         log.info("%s: %d rows removed, %d left", step.step, step.rows_removed, step.rows_left)
     return cleaned

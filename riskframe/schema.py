@@ -12,6 +12,7 @@ from pyspark.sql.types import (
 FULLY_PAID = "Fully Paid"
 CHARGED_OFF = "Charged Off"
 RESOLVED_STATUSES = (FULLY_PAID, CHARGED_OFF)
+UNKNOWN_GRADE = "unknown"
 
 # The columns of a loan export, in file order.
 LOAN_COLUMNS = tuple(

@@ -3,7 +3,8 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -35,6 +36,11 @@ def require_columns(df: DataFrame, columns: Iterable[str], what: str) -> DataFra
     return df
 
 
+def row_count(df: DataFrame) -> Column:
+    """The number of rows of a table, as a value in the plan of another."""
+    return df.select(F.count("*")).scalar()
+
+
 def collect_if_small(df: DataFrame, limit: int) -> list[Row] | None:
     """All rows of the table, or None if there are more than `limit`."""
     rows = df.limit(limit + 1).collect()

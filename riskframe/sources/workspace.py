@@ -70,8 +70,11 @@ class Workspace:
     def save_document(self, name: str, document: Any) -> None:
         files.write_document(self.spark, self.path(f"{name}.json"), document)
 
+    def has_document(self, name: str) -> bool:
+        return files.exists(self.spark, self.path(f"{name}.json"))
+
     def load_document(self, name: str, made_by: str) -> Any:
         path = self.path(f"{name}.json")
-        if not files.exists(self.spark, path):
+        if not self.has_document(name):
             raise MissingInputError(f"{path} is absent; run {made_by}")
         return files.read_document(self.spark, path)
