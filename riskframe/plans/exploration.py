@@ -182,7 +182,9 @@ def target_correlation(spark: SparkSession, tables: str) -> DataFrame:
     """Show how strongly each numeric feature moves with default."""
     features = build_features(read_loans(spark, tables))
     found = correlations(features, [(name, "label") for name in NUMERIC_FEATURES])
-    highest_first = Window.partitionBy("column_b").orderBy(F.desc("correlation"), "column_a")
+    # Rounding keeps features that differ only by a factor in the same order from run to run.
+    strength = F.round("correlation", 10)
+    highest_first = Window.partitionBy("column_b").orderBy(strength.desc(), "column_a")
     return found.select(
         F.col("column_a").alias("feature"),
         "n",

@@ -42,7 +42,7 @@ from riskframe.schema import (
     PERCENT_FIELDS,
 )
 from riskframe.session import in_parallel
-from riskframe.sources.csv_files import read_csv
+from riskframe.sources.csv_files import read_csv, with_types
 from riskframe.sources.scratch import stage
 from riskframe.sources.tables import read_table, require_columns
 from riskframe.sources.workspace import Workspace
@@ -166,7 +166,7 @@ def score_file(
     They go to `scored` under the output folder. Rows with an unreadable percent have no results
     and are also written to `quarantine`.
     """
-    raw = read_csv(spark, source, APPLICATION_SCHEMA, multi_line=multi_line)
+    raw = read_csv(spark, source, multi_line)
     absent = {
         name: F.lit(ABSENT_COLUMN_DEFAULTS.get(name)).cast(APPLICATION_SCHEMA[name].dataType)
         for name in APPLICATION_FIELDS
@@ -176,7 +176,8 @@ def score_file(
         raise MissingInputError(f"{source} has no header that names an application field")
     if absent:
         log.warning("%s lacks the columns %s, which take their defaults", source, list(absent))
-    parsed = parse_applications(raw.withColumn("_input", F.struct("*")).withColumns(absent))
+    typed = with_types(raw.withColumn("_input", F.struct("*")), APPLICATION_SCHEMA)
+    parsed = parse_applications(typed.withColumns(absent))
     no_delinquency = 0.0 if "mths_since_last_delinq" in absent else None
     scored = score(parsed, scorer, F.lit(run_date), ["_input"], no_delinquency)
     scored = stage(scored.select("_input", "is_bad", *RESULT_COLUMNS), "scored")
@@ -188,7 +189,7 @@ def score_file(
             lambda: workspace.save_csv("quarantine", scored.where("is_bad").select("_input.*")),
         ],
     )
-    return results
+    return with_types(results, APPLICATION_SCHEMA)
 
 
 def application_features(spark: SparkSession, tables: str, run_date: date = RUN_DATE) -> DataFrame:

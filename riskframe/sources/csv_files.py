@@ -1,7 +1,5 @@
 """CSV as lenders export it: quotes are doubled, backslashes are text, and 'NA' means missing."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructType
@@ -20,6 +18,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# With Spark's default mark for null, the empty string, a quoted empty field would be null too.
+_NEVER_WRITTEN = "\0\0"
+
 # One field and the comma after it. A quote opens only at the start of a field, and `\G` stops
 # the matching at a quote that never closes.
 _QUOTED = r'"((?:[^"]++|"")*+)"([^,]*+)'
@@ -77,29 +78,21 @@ def parse_records(records: DataFrame, text: str, schema: StructType, key: str) -
     return typed.select(*records.columns, *schema.names, problem.alias("problem"))
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    aliases: Mapping[str, str] | None = None,
-    multi_line: bool = True,
-) -> DataFrame:
-    """CSV files with a header, typed by a schema.
+def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """CSV files with a header, as text. Only a field that is empty and unquoted is null.
 
-    Columns are matched by name, after `aliases` has renamed them, so their order is free. Those
-    that the schema does not know stay text; a value that is not of its type becomes null. Files
-    whose fields hold no line breaks can be split between tasks: pass `multi_line=False`.
+    Files whose fields hold no line breaks can be split between tasks: pass `multi_line=False`.
     """
     if not files.matching(spark, path):
         raise MissingInputError(f"there is no CSV file at {path}")
-    raw = spark.read.csv(path, multiLine=multi_line, enforceSchema=False, **_DIALECT)
-    types = {field.name: field.dataType for field in schema}
-    columns = []
-    for header in raw.columns:
-        name = (aliases or {}).get(header, header)
-        text = _unmarked(raw["`" + header.replace("`", "``") + "`"])
-        columns.append(_typed(text, types.get(name, StringType())).alias(name))
-    return raw.select(*columns)
+    reader = spark.read.options(multiLine=multi_line, enforceSchema=False, **_DIALECT)
+    return reader.csv(path, nullValue=_NEVER_WRITTEN)
+
+
+def with_types(text: DataFrame, schema: StructType) -> DataFrame:
+    """Type the columns that the schema names; a value that is not of its type becomes null."""
+    present = [field for field in schema if field.name in text.columns]
+    return text.withColumns({f.name: _typed(F.col(f.name), f.dataType) for f in present})
 
 
 def write_csv(df: DataFrame, path: str, by: tuple[str, ...] = ()) -> None:
