@@ -1,6 +1,7 @@
 """Pearson correlations of many column pairs in one scan, each over the rows that have both."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,67 +13,53 @@ from riskframe.sources.tables import local_table
 _PAIR = ("column_a", "column_b")
 
 
-def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """column_a, column_b, n and correlation; null below two rows or if a column is constant.
+def correlations(df: DataFrame, columns: Sequence[str], partners: Sequence[str]) -> DataFrame:
+    """column_a, column_b, n and correlation of every column with every partner.
 
-    Rows are summarized per pattern of missing columns, so a column's mean and spread are worked
-    out once and not once per partner. A pair then merges the patterns that have both its columns.
+    The correlation is null below two rows or if either column is constant. Rows are summarized
+    per pattern of missing columns, so a column's mean and spread are worked out once and not once
+    per partner. A pair then merges the patterns that have both its columns.
     """
-    names = sorted({name for pair in pairs for name in pair})
-    products = sorted({tuple(sorted(pair)) for pair in pairs if pair[0] != pair[1]})
-    patterns = _summarize_patterns(df, names, products)
-
-    places = [
-        {
-            "column_a": a,
-            "column_b": b,
-            "a": names.index(a),
-            "b": names.index(b),
-            "ab": None if a == b else products.index(tuple(sorted((a, b)))),
-        }
-        for a, b in pairs
-    ]
-    listed = constant(places, "array<struct<column_a string, column_b string, a int, b int, ab int>>")
-    a, b = F.col("moments")[F.col("a")], F.col("moments")[F.col("b")]
-    covariance = F.coalesce(F.col("covariances")[F.col("ab")], a.variance)
-    parts = patterns.select("*", F.inline(listed)).select(
-        "column_a", "column_b", "rows", a.alias("a"), b.alias("b"), covariance.alias("covariance")
+    summaries = _summarize(df, list(dict.fromkeys([*partners, *columns])), partners)
+    of_pattern = F.collect_list(F.struct("column_a", "a")).over(Window.partitionBy("pattern"))
+    partnered = summaries.withColumn("moments", F.map_from_entries(of_pattern)).select(
+        "*", F.posexplode(constant(list(partners), "array<string>")).alias("position", "column_b")
+    )
+    parts = partnered.selectExpr(
+        *_PAIR, "rows", "a", "moments[column_b] AS b", "covariances[position] AS covariance"
     )
-    merged = _merge(parts.where("a.mean IS NOT NULL AND b.mean IS NOT NULL"))
-    wanted = local_table(df.sparkSession, pairs, "column_a string, column_b string")
-    return wanted.join(merged, list(_PAIR), "left").fillna({"n": 0})
+    pairs = local_table(df.sparkSession, product(columns, partners), "column_a string, column_b string")
+    return pairs.join(_merge(parts.dropna(subset="b")), list(_PAIR), "left").fillna({"n": 0})
 
 
-def _summarize_patterns(
-    df: DataFrame, names: Sequence[str], products: Sequence[tuple[str, str]]
-) -> DataFrame:
-    def array_of(expressions: Iterable[str]) -> Column:
-        return F.expr(f"array({', '.join(expressions)})")
+def _summarize(df: DataFrame, names: Sequence[str], partners: Sequence[str]) -> DataFrame:
+    """Per pattern and filled column: its moments `a` and its covariance with each partner.
 
-    moments = (
-        f"struct(avg({c}) AS mean, var_pop({c}) AS variance, min({c}) AS low, max({c}) AS high)"
-        for c in names
-    )
-    numbers = df.selectExpr(*(f"double({name}) AS {name}" for name in names))
-    return numbers.groupBy(array_of(f"{name} IS NULL" for name in names)).agg(
+    One group per column keeps the aggregate narrow enough for whole-stage code generation.
+    """
+    flags = ", ".join(f"if({name} IS NULL, '-', 'x')" for name in names)
+    numbers = df.selectExpr(f"concat({flags}) AS pattern", *(f"double({n}) AS {n}" for n in names))
+    values = numbers.select("*", F.posexplode(F.array(*names)).alias("number", "value"))
+    moments = {"mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
+    summaries = values.dropna(subset="value").groupBy("pattern", "number").agg(
         F.count("*").alias("rows"),
-        array_of(moments).alias("moments"),
-        array_of(f"covar_pop({a}, {b})" for a, b in products).alias("covariances"),
+        F.struct(*(moment("value").alias(name) for name, moment in moments.items())).alias("a"),
+        F.array(*(F.covar_pop("value", partner) for partner in partners)).alias("covariances"),
     )
+    return summaries.withColumn("column_a", constant(names, "array<string>")[F.col("number")])
 
 
 def _merge(parts: DataFrame) -> DataFrame:
     """Add the spread within the patterns to the spread between their means."""
     rows, pair = F.col("rows"), Window.partitionBy(*_PAIR)
-    shifts = {
-        f"shift_{side}": F.col(f"{side}.mean")
-        - F.sum(rows * F.col(f"{side}.mean")).over(pair) / F.sum(rows).over(pair)
-        for side in "ab"
-    }
+
+    def shift(mean: Column) -> Column:
+        return mean - F.sum(rows * mean).over(pair) / F.sum(rows).over(pair)
 
     def comoment(within: str, first: str, second: str) -> Column:
         return F.sum(rows * (F.col(within) + F.col(f"shift_{first}") * F.col(f"shift_{second}")))
 
+    shifted = parts.withColumns({f"shift_{side}": shift(F.col(side).mean) for side in "ab"})
     spread = F.sqrt(comoment("a.variance", "a", "a")) * F.sqrt(comoment("b.variance", "b", "b"))
     coefficient = F.try_divide(comoment("covariance", "a", "b"), spread)
     correlation = (
@@ -80,5 +67,4 @@ def _merge(parts: DataFrame) -> DataFrame:
         .when(F.col("column_a") == F.col("column_b"), 1.0)
         .when(is_finite(coefficient), F.greatest(F.least(coefficient, F.lit(1.0)), F.lit(-1.0)))
     )
-    shifted = parts.withColumns(shifts).groupBy(*_PAIR)
-    return shifted.agg(F.sum(rows).alias("n"), correlation.alias("correlation"))
+    return shifted.groupBy(*_PAIR).agg(F.sum(rows).alias("n"), correlation.alias("correlation"))

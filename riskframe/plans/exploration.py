@@ -6,7 +6,6 @@ single-chart jobs on every resolved loan, outliers included.
 
 from collections.abc import Sequence
 from functools import partial
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -94,7 +93,7 @@ def volume_by_year(loans: DataFrame) -> DataFrame:
 def numeric_correlations(cleaned: DataFrame) -> DataFrame:
     """The correlation of every ordered pair of numeric columns other than the id and the label."""
     columns = columns_of_type(cleaned.drop("id", "label"), IntegerType, DoubleType)
-    return correlations(cleaned, list(product(columns, columns)))
+    return correlations(cleaned, columns, columns)
 
 
 def eda_report(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -181,7 +180,7 @@ def describe_features(spark: SparkSession, tables: str) -> DataFrame:
 def target_correlation(spark: SparkSession, tables: str) -> DataFrame:
     """Show how strongly each numeric feature moves with default."""
     features = build_features(read_loans(spark, tables))
-    found = correlations(features, [(name, "label") for name in NUMERIC_FEATURES])
+    found = correlations(features, NUMERIC_FEATURES, ["label"])
     # Rounding keeps features that differ only by a factor in the same order from run to run.
     strength = F.round("correlation", 10)
     highest_first = Window.partitionBy("column_b").orderBy(strength.desc(), "column_a")
