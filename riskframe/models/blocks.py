@@ -1,0 +1,87 @@
+"""What one task does with its block of rows while trees are boosted or applied.
+
+A row is reduced to one bin per feature; `bins` has a line per feature and a column per row. Bins
+are numbered through all features. A tree is a pair of arrays: its splits, level by level, and its
+leaf values. A split is (feature, low, high) and sends the bins from low to high to the left.
+"""
+
+import gc
+import sys
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+# These functions travel with each task, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+Tree = tuple[np.ndarray, np.ndarray]
+
+# bins, labels, and the margins of the trees that have been applied so far.
+Block = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+# Multiples of this add up without rounding, so the order of rows and tasks cannot tip a split.
+_GRAIN = 2.0**-20
+
+
+def to_bins(columns: Sequence[pa.Array], levels: Sequence[list]) -> np.ndarray:
+    """Numbers go to the first edge at or above them, text to its category; the rest goes last."""
+    starts = np.cumsum([0, *(len(known) + 1 for known in levels)])
+    bins = np.empty((len(columns), len(columns[0])), np.min_scalar_type(starts[-1]))
+    for line, column, known, start in zip(bins, columns, levels, starts):
+        if pa.types.is_floating(column.type):
+            place = np.searchsorted(known, column.to_numpy())
+        else:
+            place = pc.index_in(column, pa.array(known, column.type)).fill_null(len(known))
+        line[:] = start + np.asarray(place)
+    return bins
+
+
+def leaf_of(bins: np.ndarray, splits: np.ndarray) -> np.ndarray:
+    """The leaf that each row reaches, counted from the left."""
+    rows = bins.shape[1]
+    line, low, high = splits[:, 0] * rows, splits[:, 1].copy(), splits[:, 2].copy()
+    row, node = np.arange(rows), np.zeros(rows, np.intp)
+    for _ in range(len(splits).bit_length()):
+        found = bins.take(line.take(node) + row)
+        node = 2 * node + 1 + ((found < low.take(node)) | (found > high.take(node)))
+    return node - len(splits)
+
+
+def add_trees(margins: np.ndarray, bins: np.ndarray, trees: Sequence[Tree]) -> np.ndarray:
+    for splits, values in trees:
+        margins = margins + values.take(leaf_of(bins, splits))
+    return margins
+
+
+def advance(block: Block, trees: Sequence[Tree]) -> Block:
+    bins, labels, margins = block
+    return bins, labels, add_trees(margins, bins, trees)
+
+
+def histograms(
+    block: Block,
+    trees: Sequence[Tree],
+    growing: Sequence[np.ndarray],
+    bin_count: int,
+    positive_weight: float,
+) -> np.ndarray:
+    """The log loss's gradient and curvature after `trees`, per leaf of the growing trees and bin."""
+    # A worker collects garbage after every task; scanning its modules would outlast the task.
+    if not gc.get_freeze_count():
+        gc.freeze()
+    bins, labels, margins = advance(block, trees)
+    probability = (1 + np.tanh(margins / 2)) / 2
+    terms = np.stack([probability - labels, probability * (1 - probability)], axis=1)
+    terms = np.round(terms * np.where(labels, positive_weight, 1)[:, None] / _GRAIN) * _GRAIN
+
+    # Taken as one complex number, both terms are added in a single sweep.
+    pairs = np.tile(terms.view(complex).ravel(), len(bins))
+    sums = [np.zeros((len(splits) + 1) * bin_count, complex) for splits in growing]
+    cells = np.empty(bins.shape, np.intp)
+    for splits, of_tree in zip(growing, sums):
+        np.add(bins, leaf_of(bins, splits) * bin_count, out=cells)
+        np.add.at(of_tree, cells.ravel(), pairs)
+    return np.concatenate(sums).view(float).reshape(-1, bin_count, 2)

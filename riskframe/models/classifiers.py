@@ -3,11 +3,9 @@
 import logging
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.ml import Model
 from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
     LogisticRegression,
     LogisticRegressionModel,
     RandomForestClassificationModel,
@@ -18,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.errors import UnusableDataError
+from riskframe.models.boosting import Binning, BoostedTrees, boost
 from riskframe.models.encoding import VECTOR, Encoding
 from riskframe.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from riskframe.sources.scratch import checkpoint
@@ -27,23 +26,17 @@ log = logging.getLogger(__name__)
 
 LOGISTIC, RANDOM_FOREST, TREE_BOOSTING = "logistic", "random_forest", "tree_boosting"
 
-_MODEL_TYPES = {
-    LOGISTIC: LogisticRegressionModel,
-    RANDOM_FOREST: RandomForestClassificationModel,
-    TREE_BOOSTING: GBTClassificationModel,
-}
+_MLLIB_TYPES = {LOGISTIC: LogisticRegressionModel, RANDOM_FOREST: RandomForestClassificationModel}
 _COLUMNS = {"featuresCol": VECTOR, "labelCol": "label", "weightCol": "weight"}
 
-# A fit makes hundreds of passes. Smaller tasks cost more to start than to run, and larger ones
-# no longer fit in memory once the tree learners have binned them.
-_MIN_TASK_ROWS, _MAX_TASK_ROWS = 10_000, 500_000
-
-_TREES_PER_CHECKPOINT = 25
+# A fit makes many passes. Smaller tasks cost more to start than to run, and larger ones no longer
+# fit in memory once they are binned. The forest works on every row once for each of its trees.
+_MIN_TASK_ROWS, _MIN_FOREST_TASK_ROWS, _MAX_TASK_ROWS = 10_000, 1_000, 500_000
 
 
 @dataclass(frozen=True)
 class Settings:
-    """The hyperparameters of the candidates."""
+    """The hyperparameters of the candidates. Only the forest draws at random, by the seed."""
 
     seed: int = 42
     penalty: float = 1.0
@@ -54,6 +47,7 @@ class Settings:
     boosting_trees: int = 300
     boosting_depth: int = 6
     boosting_step: float = 0.3
+    boosting_overlap: bool = True
 
 
 DEFAULT_SETTINGS = Settings()
@@ -61,7 +55,7 @@ DEFAULT_SETTINGS = Settings()
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Encoded training rows, checkpointed once for all the models that are fitted on them."""
+    """Stored rows with id, label and features, with their encoding and class counts."""
 
     encoding: Encoding
     rows: DataFrame
@@ -70,45 +64,61 @@ class TrainingSet:
 
     @classmethod
     def of(cls, train: DataFrame, encoding: Encoding | None = None) -> "TrainingSet":
-        """From stored rows with id, label and features. The encoding is fitted unless given.
-
-        Rows are placed and ordered by id, so that resampling draws the same rows after a lost
-        executor and in a second run.
-        """
+        """The encoding is fitted on the rows unless one is given."""
         counts = dict(train.groupBy("label").count().collect())
         if counts.keys() != {0, 1}:
             raise UnusableDataError(f"training needs both labels, but the counts are {counts}")
         encoding = encoding or Encoding.fit(train, NUMERIC_FEATURES, CATEGORICAL_FEATURES)
-        size, cores = sum(counts.values()), train.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, math.ceil(size / _MIN_TASK_ROWS)), math.ceil(size / _MAX_TASK_ROWS))
-        placed = train.repartition(tasks, "id").sortWithinPartitions("id")
-        rows = checkpoint(encoding.with_vector(placed).select("label", VECTOR))
-        return cls(encoding, rows, counts[0], counts[1])
+        return cls(encoding, train, counts[0], counts[1])
 
     def balanced_weights(self) -> tuple[float, float]:
         """Weights of label 0 and 1 that average 1 and give both classes the same total."""
         half = (self.negatives + self.positives) / 2
         return half / self.negatives, half / self.positives
 
-    def weighted(self, negative: float, positive: float) -> DataFrame:
-        weight = F.when(F.col("label") == 1, float(positive)).otherwise(float(negative))
-        return self.rows.withColumn("weight", weight)
+    def spread(self, min_task_rows: int = _MIN_TASK_ROWS) -> DataFrame:
+        """The rows in even tasks, placed and ordered by id.
+
+        Resampling then draws the same rows after a lost executor and in a second run.
+        """
+        size = self.negatives + self.positives
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(cores, math.ceil(size / min_task_rows)), math.ceil(size / _MAX_TASK_ROWS))
+        return self.rows.repartition(tasks, "id").sortWithinPartitions("id")
+
+    def encode(self, min_task_rows: int = _MIN_TASK_ROWS) -> DataFrame:
+        """The label and input vector of each row, checkpointed."""
+        encoded = self.encoding.with_vector(self.spread(min_task_rows))
+        return checkpoint(encoded.select("label", VECTOR))
+
+    @cached_property
+    def vectors(self) -> DataFrame:
+        """One encoded copy for all the linear models that are fitted on these rows."""
+        return self.encode()
 
 
 @dataclass(frozen=True)
 class Classifier:
     name: str
     encoding: Encoding
-    model: Model
+    model: LogisticRegressionModel | RandomForestClassificationModel | BoostedTrees
 
     @classmethod
     def load(cls, models: Workspace, name: str) -> "Classifier":
-        model = _MODEL_TYPES[name].load(f"{models.require(name, 'the train stage')}/model")
-        return cls(name, Encoding.load(models.folder(f"{name}/encoding")), model)
+        folder = Workspace(models.spark, models.require(name, "the train stage"))
+        if name == TREE_BOOSTING:
+            model = BoostedTrees.from_document(folder.load_document("model", "the train stage"))
+        else:
+            model = _MLLIB_TYPES[name].load(folder.path("model"))
+        return cls(name, Encoding.load(folder.folder("encoding")), model)
 
     def save(self, models: Workspace) -> None:
-        self.model.write().overwrite().save(models.path(f"{self.name}/model"))
-        self.encoding.save(models.folder(f"{self.name}/encoding"))
+        folder = models.folder(self.name)
+        if self.name == TREE_BOOSTING:
+            folder.save_document("model", self.model.to_document())
+        else:
+            self.model.write().overwrite().save(folder.path("model"))
+        self.encoding.save(folder.folder("encoding"))
         models.mark_complete(self.name)
 
     def coefficients(self) -> list[tuple[str, str, float]]:
@@ -118,8 +128,13 @@ class Classifier:
 
     def with_probability(self, features: DataFrame) -> DataFrame:
         """Add `probability`, that of label 1."""
-        scored = self.model.transform(self.encoding.with_vector(features))
-        return scored.select(*features.columns, vector_to_array("probability")[1].alias("probability"))
+        given = features.withColumn("_given", F.struct("*"))
+        if self.name == TREE_BOOSTING:
+            scored, probability = self.encoding.standardize(given), self.model.probability()
+        else:
+            scored = self.model.transform(self.encoding.with_vector(given))
+            probability = vector_to_array("probability")[1]
+        return scored.select("_given.*", probability.alias("probability"))
 
 
 def fit_logistic(
@@ -138,7 +153,7 @@ def fit_logistic(
         standardization=False,
         maxIter=settings.max_iterations,
         **_COLUMNS,
-    ).fit(data.weighted(negative, positive))
+    ).fit(_weighted(data.vectors, negative, positive))
     iterations = model.summary.totalIterations
     if iterations < settings.max_iterations:
         log.info("the logistic fit converged after %d iterations", iterations)
@@ -158,22 +173,24 @@ def fit_random_forest(data: TrainingSet, settings: Settings = DEFAULT_SETTINGS)
         cacheNodeIds=True,
         **_COLUMNS,
     )
-    model = forest.fit(data.weighted(*data.balanced_weights()))
+    model = forest.fit(_weighted(data.encode(_MIN_FOREST_TASK_ROWS), *data.balanced_weights()))
     return Classifier(RANDOM_FOREST, data.encoding, model)
 
 
 def fit_boosted_trees(data: TrainingSet, settings: Settings = DEFAULT_SETTINGS) -> Classifier:
     """Gradient-boosted trees for log loss, with label 1 weighted up to match label 0."""
-    boosting = GBTClassifier(
-        maxIter=settings.boosting_trees,
-        maxDepth=settings.boosting_depth,
-        stepSize=settings.boosting_step,
-        seed=settings.seed,
-        checkpointInterval=_TREES_PER_CHECKPOINT,
-        **_COLUMNS,
+    encoding = data.encoding
+    binning = Binning.fit(encoding.standardize(data.rows), [*encoding.scalings], encoding.categories())
+    model = boost(
+        encoding.standardize(data.spread()),
+        binning,
+        positive_weight=data.negatives / data.positives,
+        rounds=settings.boosting_trees,
+        depth=settings.boosting_depth,
+        step=settings.boosting_step,
+        overlap=settings.boosting_overlap,
     )
-    model = boosting.fit(data.weighted(1.0, data.negatives / data.positives))
-    return Classifier(TREE_BOOSTING, data.encoding, model)
+    return Classifier(TREE_BOOSTING, encoding, model)
 
 
 TRAINERS = {
@@ -181,3 +198,8 @@ TRAINERS = {
     RANDOM_FOREST: fit_random_forest,
     TREE_BOOSTING: fit_boosted_trees,
 }
+
+
+def _weighted(vectors: DataFrame, negative: float, positive: float) -> DataFrame:
+    weight = F.when(F.col("label") == 1, float(positive)).otherwise(float(negative))
+    return vectors.withColumn("weight", weight)

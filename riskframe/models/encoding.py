@@ -104,9 +104,18 @@ class Encoding:
         )
         return numeric.unionByName(categorical, allowMissingColumns=True)
 
+    def categories(self) -> dict[str, list[str]]:
+        """The sorted categories of each feature that has any, as a model needs them."""
+        if self._categories is None:
+            raise UnusableDataError(
+                f"a model cannot have more than {MAX_INDICATORS:,} categories; "
+                "is one of the categorical features free text?"
+            )
+        return self._categories
+
     def columns(self) -> list[tuple[str, str]]:
         """The feature and category of each position of the vector; '' for a numeric feature."""
-        categories = self._model_categories()
+        categories = self.categories()
         indicators = [(name, category) for name in categories for category in categories[name]]
         return [(name, "") for name in self.scalings] + indicators
 
@@ -134,21 +143,20 @@ class Encoding:
         return df.withColumn("active", F.sort_array(F.array_compact(active))).drop(*marks)
 
     def with_vector(self, df: DataFrame) -> DataFrame:
-        """Add the model input as the column `encoded`; the features themselves stay as they are.
+        """Replace the features by the model input, the column `encoded`.
 
         An unseen category goes to an extra last slot, which is dropped, so it sets no indicator.
         """
-        categories = self._model_categories()
+        categories = self.categories()
         slots, hot = [f"_{name}_slot" for name in categories], [f"_{name}" for name in categories]
-        encoded = self.standardize(df.withColumn("_input", F.struct("*")))
-        encoded = encoded.withColumns({name: _indicator(name) for name in categories})
+        encoded = self.standardize(df).withColumns({name: _indicator(name) for name in categories})
         for name, slot in zip(categories, slots):
             labels = [f"{name}={category}" for category in categories[name]]
             encoded = StringIndexerModel.from_labels(labels, name, slot, "keep").transform(encoded)
         if categories:
             encoded = OneHotEncoder(inputCols=slots, outputCols=hot).fit(encoded).transform(encoded)
         assembler = VectorAssembler(inputCols=[*self.scalings, *hot], outputCol=VECTOR)
-        return assembler.transform(encoded).select("_input.*", VECTOR)
+        return assembler.transform(encoded).drop(*self.scalings, *categories, *slots, *hot)
 
     @cached_property
     def _categories(self) -> dict[str, list[str]] | None:
@@ -161,14 +169,6 @@ class Encoding:
             found[name].append(category)
         return {name: categories for name, categories in found.items() if categories}
 
-    def _model_categories(self) -> dict[str, list[str]]:
-        if self._categories is None:
-            raise UnusableDataError(
-                f"a model cannot have more than {MAX_INDICATORS:,} categories; "
-                "is one of the categorical features free text?"
-            )
-        return self._categories
-
 
 def _indicator(feature: str) -> Column:
     return F.concat(F.lit(f"{feature}="), feature)
