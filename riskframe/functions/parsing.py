@@ -1,12 +1,11 @@
 """Reading numbers, percentages, terms and months from text. Unreadable text gives null."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskframe.functions.numbers import finite
-
 # Spark's casts also accept "1d", "0x1p3" and "NaN", so the accepted forms are spelled out.
 _PADDED = r"\A\p{IsWhite_Space}*+(%s)\p{IsWhite_Space}*+\z"
 _INTEGER = _PADDED % r"[+-]?[0-9]++"
@@ -24,7 +23,9 @@ def parse_integer(text: Column | str) -> Column:
 
 def parse_decimal(text: Column | str) -> Column:
     """A finite decimal number with optional sign and exponent, and white space around it."""
-    return finite(F.regexp_extract(text, _DECIMAL, 1).try_cast("double"))
+    number = F.regexp_extract(text, _DECIMAL, 1).try_cast("double")
+    # The remainder is the number itself, or NaN if it overflowed; a comparison would parse twice.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def parse_percent(text: Column | str) -> Column:

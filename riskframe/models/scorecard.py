@@ -1,9 +1,8 @@
 """Linear models as plain numbers, scored by one column expression without a join."""
 
-import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 from typing import Any, NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -77,13 +76,14 @@ class ScorecardScorer:
         edges = self._parameter(lambda card: list(card.income_edges), "array<double>")
         return [edges[position] for position in range(4)]
 
+    def terms(self) -> dict[str, Column]:
+        """What each feature adds to the log odds of a default."""
+        numeric = {name: self._numeric_term(name) for name in NUMERIC_FEATURES}
+        return numeric | {name: self._category_term(name) for name in CATEGORICAL_FEATURES}
+
     def with_probability(self, features: DataFrame) -> DataFrame:
-        terms = [
-            self._parameter(lambda card: card.intercept, "double"),
-            *map(self._numeric_term, NUMERIC_FEATURES),
-            *map(self._category_term, CATEGORICAL_FEATURES),
-        ]
-        return features.withColumn("probability", sigmoid(reduce(operator.add, terms)))
+        intercept = self._parameter(lambda card: card.intercept, "double")
+        return features.withColumn("probability", sigmoid(sum(self.terms().values(), intercept)))
 
     def _numeric_term(self, feature: str) -> Column:
         term = self._parameter(

@@ -1,7 +1,7 @@
 """Profiles with one row per column. NaN counts as null, and an empty table gives zeros."""
 
 from collections.abc import Sequence
-from itertools import batched
+from itertools import batched, compress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ _TRACKED_VALUES = 3000
 _MERGE_GROUPS = 256
 
 _BITS_PER_MASK = 63
+_OPENING_ROWS = 200
 
 
 def per_column(
@@ -50,18 +51,24 @@ def null_counts(df: DataFrame, key: str | None = None) -> DataFrame:
     return per_column(rows, df.columns, "count(*) AS total_rows", null_count=sums)
 
 
-def constant_columns(df: DataFrame) -> DataFrame:
-    """column_no, column_name and is_constant: whether there is at most one distinct value.
+def constant_columns(df: DataFrame) -> list[str]:
+    """The columns that have at most one distinct value.
 
-    The least and the greatest value tell that without a count of distinct values.
+    Two different values anywhere prove that a column varies, and for most columns the first rows
+    have them. Only the other columns are scanned to the end, for their least and greatest value.
     """
-    tests = [f"min({value}) <=> max({value})" for value in _values(df)]
-    return per_column(df, df.columns, is_constant=tests)
+    opening = df.selectExpr(*_hashes(df)).head(_OPENING_ROWS)
+    undecided = [name for i, name in enumerate(df.columns) if len({r[i] for r in opening} - {None}) < 2]
+    if not undecided:
+        return []
+    tests = [f"min({value}) <=> max({value})" for value in _values(df.select(*undecided))]
+    return list(compress(undecided, df.selectExpr(*tests).first()))
 
 
 def column_profile(df: DataFrame, key: str | None = None) -> DataFrame:
-    """The columns of `null_counts` and of `constant_columns` side by side."""
-    return null_counts(df, key).join(constant_columns(df), ["column_no", "column_name"])
+    """The columns of `null_counts`, and is_constant."""
+    is_constant = F.col("column_name").isin(constant_columns(df))
+    return null_counts(df, key).withColumn("is_constant", is_constant)
 
 
 def distinct_estimates(df: DataFrame) -> DataFrame:
@@ -69,7 +76,7 @@ def distinct_estimates(df: DataFrame) -> DataFrame:
 
     A theta sketch depends only on the set of values, not on their order or their repeats.
     """
-    hashes = {f"hash{i}": f"nvl2({v}, xxhash64({v}), NULL)" for i, v in enumerate(_values(df))}
+    hashes = {f"hash{i}": of_value for i, of_value in enumerate(_hashes(df))}
     hashed = _with_merge_group(df.selectExpr(*(f"{of} AS {name}" for name, of in hashes.items())))
     sketches = [f"struct(count({h}), theta_sketch_agg({h}, {_LOG_THETA_SIZE}))" for h in hashes]
     parts = hashed.groupBy("merge_group").agg(F.expr(f"array({', '.join(sketches)}) AS parts"))
@@ -113,5 +120,9 @@ def _values(df: DataFrame) -> list[str]:
     ]
 
 
+def _hashes(df: DataFrame) -> list[str]:
+    return [f"nvl2({value}, xxhash64({value}), NULL)" for value in _values(df)]
+
+
 def _with_merge_group(df: DataFrame) -> DataFrame:
     return df.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)

@@ -22,7 +22,7 @@ from riskframe.functions.text import normalize
 from riskframe.operators.columns import columns_of_type
 from riskframe.operators.imputation import Fills, fill, fit_fills
 from riskframe.operators.outliers import Fence, fence_report, fit_fences, inside
-from riskframe.operators.profile import column_profile, null_counts
+from riskframe.operators.profile import column_profile, null_counts, per_column
 from riskframe.operators.quantiles import estimated_quartiles
 from riskframe.plans.loans import is_resolved, read_loans, resolved_loans, with_parsed_percents
 from riskframe.schema import (
@@ -49,7 +49,7 @@ FUNNEL_DOCUMENT = "cleaning_funnel"
 # Checked for outliers in this order; none of them may be negative.
 OUTLIER_COLUMNS = ("annual_inc", "loan_amnt", "dti", "int_rate")
 
-# Of the months since the last public record, nearly always missing, only the indicator is kept.
+# The months since the last public record are nearly always missing; models use only the indicator.
 FILLED_FIELDS = tuple(name for name in APPLICATION_FIELDS if name != "mths_since_last_record")
 
 # The columns that a cleaned table always has, however constant or empty they are.
@@ -66,9 +66,8 @@ PARSERS = {
 _KNOWN_COLUMNS = {
     "loan_status",
     "label",
-    "side",
     "file_name",
-    *APPLICATION_FIELDS,
+    *FILLED_FIELDS,
     *IDENTIFIER_COLUMNS,
     *POST_OUTCOME_COLUMNS,
 }
@@ -82,18 +81,13 @@ class CleaningRules:
     fences: list[Fence]
 
     @classmethod
-    def fit(cls, resolved: DataFrame) -> "CleaningRules":
-        """Fit on stored rows of `stage_resolved`."""
-        fills, further_fills = in_parallel(
-            resolved.sparkSession,
-            [
-                lambda: fit_fills(resolved.select(*FILLED_FIELDS)),
-                lambda: fit_fills(resolved.select(*_informative_extras(resolved))),
-            ],
-        )
+    def fit(cls, resolved: DataFrame, extras: Sequence[str] = ()) -> "CleaningRules":
+        """Fit on stored rows of `stage_resolved`, for their application fields and the `extras`."""
+        fields = [name for name in FILLED_FIELDS if name in resolved.columns]
+        fills = fit_fills(resolved.select(*fields, *extras))
         measures = {name: fills[name] for name in OUTLIER_COLUMNS}
         measured = with_parsed_percents(fill(resolved.select(*measures), measures))
-        return cls(fills | further_fills, fit_fences(measured, OUTLIER_COLUMNS))
+        return cls(fills, fit_fences(measured, OUTLIER_COLUMNS))
 
     def prepare(self, resolved: DataFrame) -> DataFrame:
         """Mark, fill, parse and normalize every row, removing none. Other columns pass through.
@@ -101,7 +95,8 @@ class CleaningRules:
         Text is filled before it is parsed, so a missing rate takes the most frequent rate.
         `has_X` is 1 where X is missing: the stored models were fitted with that meaning.
         """
-        marks = {f"has_{name}": F.isnull(name).cast("int") for name in EVENT_FIELDS}
+        events = [name for name in EVENT_FIELDS if name in resolved.columns]
+        marks = {f"has_{name}": F.isnull(name).cast("int") for name in events}
         filled = fill(resolved.withColumns(marks), self.fills)
         texts = set(columns_of_type(resolved, StringType)) & {"loan_status", *self.fills}
         return filled.withColumns({name: PARSERS.get(name, normalize)(name) for name in texts})
@@ -117,25 +112,31 @@ class CleaningRules:
 
     def apply(self, resolved: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The cleaned table, with any columns in `keep` beside it."""
-        columns = dict.fromkeys([*CLEAN_COLUMNS, *self.fills, *keep])
-        return self.prepare(resolved).where(self.accepts()).select(*columns)
+        cleaned = self.prepare(resolved).where(self.accepts())
+        listed = [name for name in CLEAN_COLUMNS if name in cleaned.columns]
+        return cleaned.select(*dict.fromkeys([*listed, *self.fills, *keep]))
 
 
-def stage_resolved(loans: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """A stored copy of the distinct resolved loans: the application fields and `extra` columns."""
-    return stage(resolved_loans(loans, [*APPLICATION_FIELDS, *extra]), "resolved")
+def stage_resolved(loans: DataFrame, columns: Sequence[str] = APPLICATION_FIELDS) -> DataFrame:
+    """A stored copy of those columns of the distinct resolved loans."""
+    return stage(resolved_loans(loans, columns), "resolved")
 
 
-def clean(loans: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The cleaned loans with their `label`, and any identifier columns in `keep`."""
-    resolved = stage_resolved(loans, keep)
+def clean(
+    loans: DataFrame, fields: Sequence[str] = APPLICATION_FIELDS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The cleaned loans with their `label`, and any identifier columns in `keep`.
+
+    Naming fewer fields gives the same loans, without reading or fitting the other columns.
+    """
+    resolved = stage_resolved(loans, [*OUTLIER_COLUMNS, *fields, *keep])
     return CleaningRules.fit(resolved).apply(resolved, ["label", *keep])
 
 
 def run_cleaning(loans: DataFrame, workspace: Workspace) -> DataFrame:
     """Store the cleaned table, the fitted rules and the rows that each step removed."""
-    resolved = stage_resolved(loans, [name for name in loans.columns if name not in _KNOWN_COLUMNS])
-    rules = CleaningRules.fit(resolved)
+    resolved = stage_resolved(loans, [*APPLICATION_FIELDS, *_extras(loans)])
+    rules = CleaningRules.fit(resolved, _informative_extras(resolved))
     workspace.save_document("cleaning_rules", asdict(rules))
     cleaned, steps = in_parallel(
         workspace.spark,
@@ -184,7 +185,7 @@ def clean_loans(spark: SparkSession, tables: str, output: str | None = None) ->
 def cleaning_funnel(spark: SparkSession, tables: str) -> DataFrame:
     """Account for every raw row: how many each cleaning step removes, and how many defaults."""
     loans = read_loans(spark, tables)
-    resolved = stage_resolved(loans)
+    resolved = stage_resolved(loans, OUTLIER_COLUMNS)
     return local_table(
         spark,
         funnel(loans, resolved, CleaningRules.fit(resolved)),
@@ -205,6 +206,23 @@ def fill_values(spark: SparkSession, tables: str) -> DataFrame:
     return local_table(spark, rows, schema)
 
 
+def remaining_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Count, per field of the cleaned loans, the values that were filled in and those still missing.
+
+    Filling comes before parsing, so text that cannot be read is still a gap afterwards.
+    """
+    resolved = stage_resolved(read_loans(spark, tables), FILLED_FIELDS)
+    marked = resolved.withColumn("was_missing", F.array(*map(F.isnull, FILLED_FIELDS)))
+    counts = per_column(
+        CleaningRules.fit(resolved).apply(marked, ["was_missing"]),
+        FILLED_FIELDS,
+        "count(*) AS loans",
+        filled=[f"count_if(was_missing[{i}] AND {n} IS NOT NULL)" for i, n in enumerate(FILLED_FIELDS)],
+        still_missing=[f"count_if({name} IS NULL)" for name in FILLED_FIELDS],
+    )
+    return counts.select("column_name", "loans", "filled", "still_missing")
+
+
 def outlier_fences(spark: SparkSession, tables: str) -> DataFrame:
     """Find the outlier bounds of income, amount, debt ratio and rate, before any gap is filled."""
     measures = _stage_measures(read_loans(spark, tables), OUTLIER_COLUMNS)
@@ -224,9 +242,14 @@ def _stage_measures(loans: DataFrame, columns: Sequence[str]) -> DataFrame:
     return stage(with_parsed_percents(resolved_loans(loans, columns)), "measures")
 
 
+def _extras(loans: DataFrame) -> list[str]:
+    """The columns without a known role."""
+    return [name for name in loans.columns if name not in _KNOWN_COLUMNS]
+
+
 def _informative_extras(resolved: DataFrame) -> list[str]:
-    """The columns without a known role that vary and are at least half filled."""
-    extras = [name for name in resolved.columns if name not in _KNOWN_COLUMNS]
+    """The extra columns that vary and are at least half filled."""
+    extras = _extras(resolved)
     if not extras:
         return []
     profile = column_profile(resolved.select(*extras))

@@ -1,7 +1,7 @@
 """What the cleaning jobs return, in DuckDB SQL."""
 
 from riskframe.functions.sql import each, first_digits, month, normalize, percent, quantile, stacked
-from riskframe.plans.cleaning import CLEAN_COLUMNS, OUTLIER_COLUMNS
+from riskframe.plans.cleaning import CLEAN_COLUMNS, FILLED_FIELDS, OUTLIER_COLUMNS
 from riskframe.plans.loans_sql import RESOLVED_LOANS_SQL
 from riskframe.schema import (
     CATEGORY_FIELDS,
@@ -79,6 +79,12 @@ WITH fitted AS MATERIALIZED ({RESOLVED_LOANS_SQL})
 {stacked(f"{_GAPS}, {_MEDIAN} AS fill_number, NULL AS fill_text FROM fitted", NUMBER_FIELDS)}
 UNION ALL {stacked(f"{_GAPS}, NULL, {_MODE} FROM fitted", TEXT_FIELDS)}"""
 
+_BEFORE_AND_AFTER = """
+SELECT '@' AS column_name, count(*) AS loans, count(cleaned.@) FILTER (resolved.@ IS NULL) AS filled,
+    count(*) - count(cleaned.@) AS still_missing
+FROM cleaned JOIN resolved USING (id)"""
+REMAINING_GAPS_SQL = f"{WITH_CLEANED} {stacked(_BEFORE_AND_AFTER, FILLED_FIELDS)}"
+
 _FENCE_ROWS = " UNION ALL ".join(
     f"""
     SELECT {number} AS step_no, '{name}' AS column_name,

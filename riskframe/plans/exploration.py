@@ -21,7 +21,13 @@ from riskframe.operators.ordered import with_row_number
 from riskframe.plans.cleaning import clean
 from riskframe.plans.features import build_features, employment_years
 from riskframe.plans.loans import read_loans, resolved_loans, with_parsed_percents
-from riskframe.schema import EMPLOYMENT_LABELS, NUMERIC_FEATURES, RESOLVED_STATUSES
+from riskframe.schema import (
+    EMPLOYMENT_LABELS,
+    NUMBER_FIELDS,
+    NUMERIC_FEATURES,
+    PERCENT_FIELDS,
+    RESOLVED_STATUSES,
+)
 from riskframe.session import in_parallel
 from riskframe.sources.scratch import stage
 from riskframe.sources.workspace import Workspace
@@ -158,17 +164,19 @@ def box_stats_by_status(spark: SparkSession, tables: str) -> DataFrame:
 
 def amount_rate_histograms(spark: SparkSession, tables: str) -> DataFrame:
     """Give thirty-bin histograms of loan amount and interest rate over the cleaned loans."""
-    return _shape_histograms(clean(read_loans(spark, tables)))
+    return _shape_histograms(clean(read_loans(spark, tables), SHAPE_MEASURES))
 
 
 def amount_rate_density(spark: SparkSession, tables: str) -> DataFrame:
     """Give smooth density curves of loan amount and interest rate over the cleaned loans."""
-    return densities(clean(read_loans(spark, tables)), SHAPE_MEASURES, DENSITY_POINTS)
+    cleaned = clean(read_loans(spark, tables), SHAPE_MEASURES)
+    return densities(cleaned, SHAPE_MEASURES, DENSITY_POINTS)
 
 
 def correlation_matrix(spark: SparkSession, tables: str) -> DataFrame:
     """Correlate all numeric columns of the cleaned loans with each other."""
-    return numeric_correlations(clean(read_loans(spark, tables)))
+    fields = ["term", *NUMBER_FIELDS, *PERCENT_FIELDS]
+    return numeric_correlations(clean(read_loans(spark, tables), fields))
 
 
 def describe_features(spark: SparkSession, tables: str) -> DataFrame:

@@ -77,8 +77,8 @@ class FeatureRules:
     income_edges: list[float | None]
 
     @classmethod
-    def fit(cls, cleaned: DataFrame) -> "FeatureRules":
-        derived = _derived()
+    def fit(cls, cleaned: DataFrame, edges_only: bool = False) -> "FeatureRules":
+        derived = {} if edges_only else _derived()
         series = derived | {"annual_inc": F.col("annual_inc")}
         found = exact_quantiles(cleaned, series, (MEDIAN, *_TERCILES))
         incomes = found["annual_inc"]
@@ -121,10 +121,10 @@ def select_features(df: DataFrame, leading: Sequence[str]) -> DataFrame:
     return df.selectExpr(*leading, *typed)
 
 
-def build_features(loans: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """A stored feature table made from raw loans, with any identifier columns in `keep`."""
-    cleaned = clean(loans, keep)
-    return stage(FeatureRules.fit(cleaned).apply(cleaned, keep), "features")
+def build_features(loans: DataFrame) -> DataFrame:
+    """A stored feature table made from raw loans."""
+    cleaned = clean(loans)
+    return stage(FeatureRules.fit(cleaned).apply(cleaned), "features")
 
 
 def run_features(workspace: Workspace) -> DataFrame:
@@ -145,8 +145,8 @@ def engineer_features(spark: SparkSession, tables: str, output: str | None = Non
 
 def income_tercile_edges(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Fit and store the income bands that scoring reuses; give each one's size and default rate."""
-    cleaned = clean(read_loans(spark, tables))
-    rules = FeatureRules.fit(cleaned).require_rows()
+    cleaned = clean(read_loans(spark, tables), ["annual_inc"])
+    rules = FeatureRules.fit(cleaned, edges_only=True).require_rows()
     Workspace.open(spark, output).save_document(INCOME_EDGES, rules.income_edges)
     bands = []
     for name, (lower, upper) in zip(INCOME_BANDS, pairwise(rules.income_edges)):

@@ -1,7 +1,5 @@
 """From features to model input: the held-out split, and the encoding fitted on its training side."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,9 +7,11 @@ from riskframe.models.encoding import Encoding
 from riskframe.operators.lookups import look_up
 from riskframe.operators.ordered import sum_before
 from riskframe.operators.splitting import TEST, TRAIN, with_side
+from riskframe.plans.cleaning import clean
 from riskframe.plans.features import build_features
 from riskframe.plans.loans import read_loans
 from riskframe.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from riskframe.sources.scratch import stage
 from riskframe.sources.workspace import Workspace
 
 SPLIT_TABLE = "split"
@@ -19,9 +19,9 @@ SPLIT_TABLE = "split"
 _NO_MONTH = -1
 
 
-def split_features(loans: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def split_features(loans: DataFrame) -> DataFrame:
     """The features of raw loans, each row with its `side`."""
-    return with_side(build_features(loans, keep), "id", "label")
+    return with_side(build_features(loans), "id", "label")
 
 
 def training_rows(split: DataFrame) -> DataFrame:
@@ -60,9 +60,10 @@ def split_member_overlap(spark: SparkSession, tables: str) -> DataFrame:
     Loans are counted per borrower and month of issue, so even a pooled account with a third of
     the book comes to at most 1,201 rows, and its loans are never paired with each other.
     """
-    month = (F.col("issue_year") * 12 + F.col("issue_month")).cast("int")
-    split = split_features(read_loans(spark, tables), ["member_id"])
-    split = split.withColumn("month", F.coalesce(month, F.lit(_NO_MONTH)))
+    month = F.coalesce(F.year("issue_d") * 12 + F.month("issue_d"), F.lit(_NO_MONTH))
+    cleaned = clean(read_loans(spark, tables), ["issue_d"], keep=["member_id"])
+    loans = stage(cleaned.select("id", "member_id", "label", month.alias("month")), "members")
+    split = with_side(loans, "id", "label")
     trains = F.col("side") == TRAIN
     months = split.dropna(subset="member_id").groupBy("member_id", "month").agg(
         F.count_if(trains).alias("loans"),

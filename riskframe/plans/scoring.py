@@ -44,7 +44,7 @@ from riskframe.schema import (
 from riskframe.session import in_parallel
 from riskframe.sources.csv_files import read_csv, with_types
 from riskframe.sources.scratch import stage
-from riskframe.sources.tables import read_table, require_columns
+from riskframe.sources.tables import on_all_cores, read_table, require_columns
 from riskframe.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -71,12 +71,9 @@ _DECIMALS = 4
 
 
 def read_applications(spark: SparkSession, tables: str) -> DataFrame:
-    applications = read_table(spark, tables, "applications")
-    return require_columns(applications, APPLICATION_SCHEMA.names, "the application table")
-
-
-def distinct_applications(spark: SparkSession, tables: str) -> DataFrame:
-    return read_applications(spark, tables).select(*APPLICATION_SCHEMA.names).distinct()
+    """The applications, repeats included. Jobs remove those from their few result columns."""
+    applications, columns = read_table(spark, tables, "applications"), APPLICATION_SCHEMA.names
+    return require_columns(applications, columns, "the application table").select(*columns)
 
 
 def parse_applications(raw: DataFrame) -> DataFrame:
@@ -176,7 +173,7 @@ def score_file(
         raise MissingInputError(f"{source} has no header that names an application field")
     if absent:
         log.warning("%s lacks the columns %s, which take their defaults", source, list(absent))
-    typed = with_types(raw.withColumn("_input", F.struct("*")), APPLICATION_SCHEMA)
+    typed = with_types(on_all_cores(raw).withColumn("_input", F.struct("*")), APPLICATION_SCHEMA)
     parsed = parse_applications(typed.withColumns(absent))
     no_delinquency = 0.0 if "mths_since_last_delinq" in absent else None
     scored = score(parsed, scorer, F.lit(run_date), ["_input"], no_delinquency)
@@ -207,7 +204,7 @@ def score_with_trained_champion(
     run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Score and store the applications with the saved champion, training first if need be."""
-    parsed = parse_applications(distinct_applications(spark, tables))
+    parsed = parse_applications(on_all_cores(read_applications(spark, tables)))
     workspace = trained_workspace(spark, tables, output, settings)
     scored = score(parsed, Champion.load(workspace), F.lit(run_date), ["app_id"])
-    return workspace.save("scored_applications", scored.drop("probability"))
+    return workspace.save("scored_applications", scored.drop("probability").distinct())

@@ -53,10 +53,10 @@ SCORING_STEPS = f"""
 given AS (SELECT * FROM asked JOIN saved_models USING (run_id)),
 {SCORING_FEATURE_STEPS},
 terms AS (
-    SELECT key, run_id, weight * (coalesce(x, fill_value) - center) / spread AS term
+    SELECT key, run_id, feature, weight * (coalesce(x, fill_value) - center) / spread AS term
     FROM ({stacked(_VALUES, NUMERIC_FEATURES)}) JOIN numeric_terms USING (run_id, feature)
     UNION ALL
-    SELECT key, run_id, weight
+    SELECT key, run_id, feature, weight
     FROM ({stacked(_VALUES, CATEGORICAL_FEATURES)}) JOIN category_terms USING (run_id, feature)
     WHERE category = x),
 scores AS MATERIALIZED (

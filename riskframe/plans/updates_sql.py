@@ -21,3 +21,11 @@ SELECT arrived_on, column_name, count(x) AS n, count(*) - count(x) AS null_count
     stddev_samp(x) AS std, min(x) AS minimum, max(x) AS maximum
 FROM (SELECT DISTINCT arrived_at::DATE AS arrived_on FROM updates)
 JOIN ({stacked(_VALUES, NUMBER_FIELDS)}) ON arrived_at::DATE <= arrived_on GROUP BY ALL"""
+
+_OUTCOME = "if(@ IN ('Fully Paid', 'Charged Off'), @, 'unresolved')"
+STATUS_TRANSITIONS_SQL = f"""
+SELECT if(snapshot.id IS NULL, 'absent', {each(_OUTCOME, ["snapshot.loan_status"])}) AS from_status,
+    {each(_OUTCOME, ["merged.loan_status"])} AS to_status, count(*) AS loans
+FROM ({MERGE_LOAN_UPDATES_SQL}) AS merged
+LEFT JOIN (SELECT DISTINCT id, loan_status FROM loans) AS snapshot ON snapshot.id = merged.id
+GROUP BY ALL"""

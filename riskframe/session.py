@@ -17,6 +17,12 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Settings that can be changed on a running session, and that the jobs' wide plans depend on.
+RUNTIME_SETTINGS = {
+    # The JVM interprets longer methods instead of compiling them, at several times the cost a row.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """A session for the jobs. Without a master, spark-submit decides where it runs."""
@@ -26,6 +32,14 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def tuned(spark: SparkSession) -> SparkSession:
+    """The session, given those runtime settings that its owner has not chosen. Sources call it."""
+    for name, value in RUNTIME_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which a shuffle spreads its rows."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructType
 
 from riskframe.errors import MissingInputError
+from riskframe.functions.constants import constant
 from riskframe.functions.parsing import parse_decimal, parse_integer
+from riskframe.session import tuned
 from riskframe.sources import files
 
 # Field contents that stand for a missing value, quoted or not.
@@ -38,7 +40,7 @@ def _typed(text: Column, data_type: DataType) -> Column:
 
 
 def _unmarked(text: Column) -> Column:
-    return F.when(~text.isin(*MISSING_MARKS), text)
+    return F.when(~F.array_contains(constant(MISSING_MARKS, "array<string>"), text), text)
 
 
 def _unquoted(field: Column) -> Column:
@@ -54,15 +56,15 @@ def parse_records(records: DataFrame, text: str, schema: StructType, key: str) -
     'missing_key' or 'bad_number', and the typed columns hold whatever could be read. Spark's own
     CSV parser is not used here, because it closes an open quote silently.
     """
-    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), 1)
-    split = records.withColumn("_fields", fields).withColumns(
-        {
-            "_whole": F.octet_length(F.array_join("_fields", ",")) == F.octet_length(text),
-            "_quoted": F.transform("_fields", _unquoted),
-        }
+    is_plain = ~F.col(text).contains('"')
+    matched = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), 1)
+    split = records.withColumn("_fields", F.when(is_plain, F.split(text, ",")).otherwise(matched))
+    unquoted = F.when(is_plain, F.col("_fields")).otherwise(F.transform("_fields", _unquoted))
+    is_whole = is_plain | (F.octet_length(F.array_join("_fields", ",")) == F.octet_length(text))
+    values = split.withColumns({"_whole": is_whole, "_fields": unquoted}).withColumns(
+        {f"_{name}": _unmarked(F.get("_fields", place)) for place, name in enumerate(schema.names)}
     )
-    values = split.withColumn("_values", F.transform("_quoted", _unmarked))
-    raw = {field.name: F.get("_values", position) for position, field in enumerate(schema)}
+    raw = {name: F.col(f"_{name}") for name in schema.names}
     typed = values.withColumns({f.name: _typed(raw[f.name], f.dataType) for f in schema})
     unreadable = [
         raw[field.name].isNotNull() & F.isnull(field.name)
@@ -85,7 +87,7 @@ def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFra
     """
     if not files.matching(spark, path):
         raise MissingInputError(f"there is no CSV file at {path}")
-    reader = spark.read.options(multiLine=multi_line, enforceSchema=False, **_DIALECT)
+    reader = tuned(spark).read.options(multiLine=multi_line, enforceSchema=False, **_DIALECT)
     return reader.csv(path, nullValue=_NEVER_WRITTEN)
 
 

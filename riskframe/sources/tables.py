@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskframe.errors import MissingInputError, UnusableDataError
+from riskframe.session import tuned
 from riskframe.sources import files
 
 
@@ -24,7 +25,8 @@ def read_table(
     path = table_path(tables, name)
     if not files.exists(spark, path):
         raise MissingInputError(f"the table {name} is not at {path}")
-    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    reader = tuned(spark).read
+    return (reader.schema(schema) if schema else reader).parquet(path)
 
 
 def require_columns(df: DataFrame, columns: Iterable[str], what: str) -> DataFrame:
@@ -36,6 +38,15 @@ def require_columns(df: DataFrame, columns: Iterable[str], what: str) -> DataFra
     return df
 
 
+def on_all_cores(source: DataFrame) -> DataFrame:
+    """The rows, spread out if their files give fewer tasks than there are cores.
+
+    Worth it ahead of costly work per row. A source of many splits is not shuffled.
+    """
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    return source.repartition(cores) if source.rdd.getNumPartitions() < cores else source
+
+
 def row_count(df: DataFrame) -> Column:
     """The number of rows of a table, as a value in the plan of another."""
     return df.select(F.count("*")).scalar()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskframe.errors import MissingInputError
+from riskframe.session import tuned
 from riskframe.sources import files
 from riskframe.sources.csv_files import write_csv
 from riskframe.sources.scratch import new_folder
@@ -24,7 +25,8 @@ class Workspace:
     @classmethod
     def open(cls, spark: SparkSession, output: str | None = None) -> "Workspace":
         """The workspace at `output`, or a new one under the shared checkpoint folder."""
-        return cls(spark, str(output).rstrip("/") if output else new_folder(spark, "output"))
+        root = str(output).rstrip("/") if output else new_folder(spark, "output")
+        return cls(tuned(spark), root)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
