@@ -66,7 +66,6 @@ PARSERS = {
 _KNOWN_COLUMNS = {
     "loan_status",
     "label",
-    "file_name",
     *FILLED_FIELDS,
     *IDENTIFIER_COLUMNS,
     *POST_OUTCOME_COLUMNS,

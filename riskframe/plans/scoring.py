@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskframe.errors import MissingInputError
 from riskframe.functions.numbers import finite
-from riskframe.functions.parsing import joined_digits, parse_month
+from riskframe.functions.parsing import joined_digits, parse_decimal, parse_month
 from riskframe.models.champion import Champion
 from riskframe.models.classifiers import DEFAULT_SETTINGS, Settings
 from riskframe.models.registry import Registry
@@ -94,18 +94,20 @@ def scoring_features(
     """The columns in `keep` and the 31 features of applications whose percents are parsed.
 
     Missing months since the last delinquency enter as `no_delinquency`; left null, they take the
-    model's fill value. An income outside the edges counts as the middle band.
+    model's fill value. An income outside the edges counts as the middle band. A file may state
+    `emp_length_years` itself, which counts where there is no employment label.
     """
     low, middle, high = INCOME_BANDS
     minimum, first_cut, second_cut, maximum = income_edges
     income, issued = F.col("annual_inc"), F.coalesce("issue_d", run_date)
+    stated_years = [parse_decimal(name) for name in parsed.columns if name == "emp_length_years"]
     read = parsed.withColumns(
         {
             **{name: parse_month(name) for name in MONTH_FIELDS},
             **{name: F.lower(name) for name in CATEGORY_FIELDS},
             **{f"has_{name}": F.isnull(name) for name in EVENT_FIELDS},
             "term": finite(joined_digits("term").try_cast("double")),
-            "emp_length_years": F.zeroifnull(employment_years("emp_length")),
+            "emp_length_years": F.coalesce(employment_years("emp_length"), *stated_years, F.lit(0.0)),
         }
     )
     derived = read.withColumns(

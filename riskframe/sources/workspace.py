@@ -1,13 +1,15 @@
 """The folder in which a job keeps its outputs, each under a fixed name."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskframe.errors import MissingInputError
-from riskframe.session import tuned
+from riskframe.session import in_parallel, tuned
 from riskframe.sources import files
 from riskframe.sources.csv_files import write_csv
 from riskframe.sources.scratch import new_folder
@@ -52,6 +54,10 @@ class Workspace:
         self.mark_complete(name)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
+    def save_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Store several tables side by side."""
+        in_parallel(self.spark, [partial(self.save, *named) for named in tables.items()])
+
     def load(self, name: str, made_by: str, schema: StructType | str | None = None) -> DataFrame:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.require(name, made_by))

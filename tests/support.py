@@ -1,5 +1,7 @@
 """Comparing results, running SQL over a folder of tables, and writing small tables."""
 
+import csv
+import json
 import math
 import os
 from collections.abc import Iterable, Mapping
@@ -10,6 +12,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from riskframe.models.classifiers import Settings
+
+REGISTRY_TABLES = ("saved_models", "numeric_terms", "category_terms", "deployments")
+
+# For tests of how the stages fit together; the models' quality is tested at the default sizes.
+FEW_TREES = Settings(forest_trees=8, forest_depth=4, boosting_trees=4, boosting_depth=3)
+
 
 def sample_tables(scale: str) -> str:
     """The folder of the sample tables of one scale, such as 'sf0.01'."""
@@ -20,8 +29,36 @@ def rows_of(df: DataFrame) -> list[dict]:
     return df.toArrow().to_pylist()
 
 
+def rows_by(df: DataFrame, key: str) -> dict:
+    """The rows by the value of a column that tells them apart."""
+    rows = rows_of(df)
+    found = {row[key]: row for row in rows}
+    assert len(found) == len(rows), f"{key} repeats"
+    return found
+
+
 def table_rows(tables: str | Path, name: str) -> list[dict]:
-    return pq.read_table(f"{tables}/{name}.parquet").to_pylist()
+    return stored_rows(f"{tables}/{name}.parquet")
+
+
+def sample_rows(name: str) -> list[dict]:
+    return table_rows(sample_tables("sf0.001"), name)
+
+
+def stored_rows(path: str | Path) -> list[dict]:
+    return pq.read_table(path).to_pylist()
+
+
+def csv_rows(folder: Path) -> list[dict]:
+    rows = []
+    for part in sorted(folder.glob("*.csv")):
+        with part.open(newline="") as lines:
+            rows += csv.DictReader(lines)
+    return rows
+
+
+def json_rows(folder: Path) -> list[dict]:
+    return [json.loads(line) for part in folder.glob("*.json") for line in part.read_text().splitlines()]
 
 
 def add_rows(tables: Path, name: str, rows: Iterable[Mapping]) -> None:

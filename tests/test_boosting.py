@@ -1,0 +1,95 @@
+"""Boosted trees against a version that tries every split on the rows themselves."""
+
+import json
+
+import numpy as np
+import pandas as pd
+import pytest
+
+from riskframe.models import boosting
+from riskframe.models.boosting import Binning, BoostedTrees, boost
+from tests.brute_force import sigmoid
+
+ROWS, POSITIVE_WEIGHT, STEP = 900, 3.0, 0.3
+BINNING = Binning({"size": [-1.0, -0.5, 0.0, 0.5, 1.0], "flat": [2.0]}, {"kind": ["", "a", "b", "é"]})
+
+
+@pytest.fixture(scope="module")
+def rows() -> pd.DataFrame:
+    random = np.random.default_rng(5)
+    size, kind = random.normal(size=ROWS).round(1), random.choice(["", "a", "b", "é", "new"], ROWS)
+    risk = np.abs(size) * np.where(kind == "b", -1, 1) + (kind == "") - 1.5
+    label = (random.random(ROWS) < sigmoid(risk)).astype(int)
+    return pd.DataFrame({"label": label, "size": size, "flat": 2.0, "kind": kind})
+
+
+def _terms(rows: pd.DataFrame, probabilities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    weights = np.where(rows.label, POSITIVE_WEIGHT, 1)
+    return weights * (probabilities - rows.label), weights * probabilities * (1 - probabilities)
+
+
+def _grow(rows: pd.DataFrame, here: np.ndarray, gradient, curvature, depth: int) -> np.ndarray:
+    """What the best tree over the rows `here` adds to each row's margin."""
+
+    def worth(among: np.ndarray) -> float:
+        return gradient[among].sum() ** 2 / (curvature[among].sum() + 1)
+
+    tests = [(rows["size"] <= edge).to_numpy() for edge in BINNING.edges["size"]]
+    tests += [(rows.kind == kind).to_numpy() for kind in BINNING.categories["kind"]]
+    splits = [(here & test, here & ~test) for test in tests]
+    splits = [sides for sides in splits if min(curvature[side].sum() for side in sides) >= 1]
+    best = max(splits, key=lambda sides: sum(map(worth, sides)), default=[here])
+    if not depth or sum(map(worth, best)) <= worth(here) + 1e-6:
+        return here * -STEP * gradient[here].sum() / (curvature[here].sum() + 1)
+    return sum(_grow(rows, side, gradient, curvature, depth - 1) for side in best)
+
+
+def _probabilities(spark, model: BoostedTrees, rows: pd.DataFrame) -> np.ndarray:
+    return spark.createDataFrame(rows).select(model.probability()).toPandas().iloc[:, 0].to_numpy()
+
+
+def test_trees_grown_one_by_one_are_the_greedy_ones(spark, rows):
+    model = boost(spark.createDataFrame(rows), BINNING, POSITIVE_WEIGHT, 4, 3, STEP, overlap=False)
+    margins = np.zeros(ROWS)
+    for _ in range(4):
+        margins += _grow(rows, np.ones(ROWS, bool), *_terms(rows, sigmoid(margins)), depth=3)
+    assert _probabilities(spark, model, rows) == pytest.approx(sigmoid(margins), abs=1e-5)
+
+
+def test_an_overlapped_tree_takes_the_newton_step_after_all_earlier_ones(spark, rows):
+    trees = boost(spark.createDataFrame(rows), BINNING, POSITIVE_WEIGHT, 12, 3, STEP).trees
+    assert [len(leaves) for _, leaves in trees] == [8] * 12
+    gradient, curvature = _terms(rows, _probabilities(spark, BoostedTrees(BINNING, trees[:-1]), rows))
+    of_last = _probabilities(spark, BoostedTrees(BINNING, trees[-1:]), rows)
+    assert len(set(of_last)) > 2
+    for value in set(of_last):
+        leaf = of_last == value
+        newton_step = -gradient[leaf].sum() / (curvature[leaf].sum() + 1)
+        assert value == pytest.approx(sigmoid(STEP * newton_step), abs=1e-5)
+
+
+def test_neither_the_tasks_nor_a_lost_cache_change_the_model(spark, rows, monkeypatch):
+    table = spark.createDataFrame(rows)
+    calm = boost(table.coalesce(1), BINNING, POSITIVE_WEIGHT, 7, 2, STEP)
+    choose = boosting._best_splits
+
+    def lose_cache_and_choose(*arguments):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            spark._jvm.org.apache.spark.SparkEnv.get().blockManager().master().removeRdd(cached.id(), True)
+        return choose(*arguments)
+
+    monkeypatch.setattr(boosting, "_best_splits", lose_cache_and_choose)
+    monkeypatch.setattr(boosting, "_TREES_PER_REFRESH", 2)
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 4)
+    monkeypatch.setattr(boosting, "_MAX_MERGED_BYTES", 0)
+    shaken = boost(table.repartition(7), BINNING, POSITIVE_WEIGHT, 7, 2, STEP)
+    assert shaken.to_document() == calm.to_document()
+
+    reloaded = BoostedTrees.from_document(json.loads(json.dumps(calm.to_document())))
+    assert (_probabilities(spark, reloaded, rows) == _probabilities(spark, calm, rows)).all()
+
+
+def test_a_rare_low_value_gets_a_bin_of_its_own(spark):
+    table = spark.range(1000).selectExpr("double(id > 0) AS flag", "double(id) AS amount")
+    edges = Binning.fit(table, ["flag", "amount"], {}).edges
+    assert (edges["flag"], len(edges["amount"])) == ([0.0, 1.0], boosting.NUMERIC_BINS)
