@@ -21,6 +21,11 @@ def stacked(template: str, names) -> str:
     return each(template, names, "\nUNION ALL ")
 
 
+def named_rows(column: str, names) -> str:
+    """A table with one row per name, which keeps a row for a name that has no values."""
+    return f"(SELECT unnest([{listed(names)}]) AS {column})"
+
+
 def finite(number: str) -> str:
     return f"CASE WHEN isfinite({number}) THEN {number} END"
 

@@ -3,7 +3,6 @@
 import logging
 import math
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.ml.classification import (
     LogisticRegression,
@@ -91,11 +90,6 @@ class TrainingSet:
         encoded = self.encoding.with_vector(self.spread(min_task_rows))
         return checkpoint(encoded.select("label", VECTOR))
 
-    @cached_property
-    def vectors(self) -> DataFrame:
-        """One encoded copy for all the linear models that are fitted on these rows."""
-        return self.encode()
-
 
 @dataclass(frozen=True)
 class Classifier:
@@ -141,11 +135,13 @@ def fit_logistic(
     data: TrainingSet,
     settings: Settings = DEFAULT_SETTINGS,
     weights: tuple[float, float] | None = None,
+    vectors: DataFrame | None = None,
 ) -> Classifier:
     """Ridge logistic regression, with balanced classes unless other weights are given.
 
     The objective is the weighted sum of log losses plus penalty / 2 times the squared
     coefficients. MLlib averages the losses, so its penalty is divided by the total weight.
+    Several fits on one set can share its encoded `vectors`.
     """
     negative, positive = weights or data.balanced_weights()
     model = LogisticRegression(
@@ -153,7 +149,7 @@ def fit_logistic(
         standardization=False,
         maxIter=settings.max_iterations,
         **_COLUMNS,
-    ).fit(_weighted(data.vectors, negative, positive))
+    ).fit(_weighted(data.encode() if vectors is None else vectors, negative, positive))
     iterations = model.summary.totalIterations
     if iterations < settings.max_iterations:
         log.info("the logistic fit converged after %d iterations", iterations)

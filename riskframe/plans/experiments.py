@@ -1,18 +1,12 @@
 """Questions that take several logistic fits to answer. The fits of each run side by side."""
 
+from collections.abc import Callable, Iterable
 from functools import partial, reduce
-from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.models.classifiers import (
-    DEFAULT_SETTINGS,
-    Classifier,
-    Settings,
-    TrainingSet,
-    fit_logistic,
-)
+from riskframe.models.classifiers import DEFAULT_SETTINGS, Settings, TrainingSet, fit_logistic
 from riskframe.models.encoding import Encoding
 from riskframe.operators.metrics import confusion_counts, positive_class_ratios
 from riskframe.operators.roc import roc_auc
@@ -20,6 +14,7 @@ from riskframe.operators.splitting import with_fold
 from riskframe.plans.features import build_features
 from riskframe.plans.loans import read_loans
 from riskframe.plans.preparation import held_out_rows, split_features, training_rows
+from riskframe.plans.training import stored_scores
 from riskframe.schema import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 from riskframe.session import in_parallel
 from riskframe.sources.scratch import stage
@@ -54,12 +49,12 @@ def out_of_time_validation(
 
     def scores_of(year: int) -> DataFrame:
         classifier = fit_logistic(TrainingSet.of(features.where(issued < year)), settings)
-        return _scores(classifier, features.where(issued == year), issue_year=year)
+        return stored_scores(classifier, features.where(issued == year), issue_year=year)
 
     report = local_table(spark, years, "issue_year int, train_rows long, test_rows long, test_positives long")
     if not fitted_years:
         return report.withColumn("roc_auc", F.lit(None).cast("double"))
-    scores = reduce(DataFrame.union, in_parallel(spark, [partial(scores_of, y) for y in fitted_years]))
+    scores = _side_by_side(spark, scores_of, fitted_years)
     return report.join(roc_auc(scores, ["issue_year"]).select("issue_year", "roc_auc"), "issue_year", "left")
 
 
@@ -75,9 +70,9 @@ def feature_group_ablation(
         omitted = ABLATIONS[variant]
         classifier = fit_logistic(TrainingSet.of(train, encoding.without(omitted)), settings)
         used = len(FEATURES) - len(omitted)
-        return _scores(classifier, held_out_rows(split), variant=variant, feature_count=used)
+        return stored_scores(classifier, held_out_rows(split), variant=variant, feature_count=used)
 
-    scores = reduce(DataFrame.union, in_parallel(spark, [partial(scores_of, v) for v in ABLATIONS]))
+    scores = _side_by_side(spark, scores_of, ABLATIONS)
     area = F.col("roc_auc")
     with_all = F.max(F.when(F.col("variant") == "all", area)).over(Window.partitionBy())
     return roc_auc(scores, ["variant", "feature_count"]).select(
@@ -96,14 +91,18 @@ def tune_class_weight(spark: SparkSession, tables: str, settings: Settings = DEF
     """
     train = training_rows(split_features(read_loans(spark, tables)))
     folded, fold = stage(with_fold(train, "id", "label", FOLDS), "folds"), F.col("fold")
-    sets = in_parallel(spark, [partial(TrainingSet.of, folded.where(fold != n)) for n in range(FOLDS)])
 
-    def scores_of(number: int, weight: int) -> DataFrame:
-        classifier = fit_logistic(sets[number], settings, weights=(1, weight))
-        return _scores(classifier, folded.where(fold == number), positive_weight=weight)
+    def scores_of_fold(number: int) -> DataFrame:
+        data, unseen = TrainingSet.of(folded.where(fold != number)), folded.where(fold == number)
+        vectors = data.encode()
 
-    trials = [partial(scores_of, *trial) for trial in product(range(FOLDS), POSITIVE_WEIGHTS)]
-    counts = confusion_counts(reduce(DataFrame.union, in_parallel(spark, trials)), ["positive_weight"])
+        def scores_of(weight: int) -> DataFrame:
+            classifier = fit_logistic(data, settings, (1, weight), vectors)
+            return stored_scores(classifier, unseen, positive_weight=weight)
+
+        return _side_by_side(spark, scores_of, POSITIVE_WEIGHTS)
+
+    counts = confusion_counts(_side_by_side(spark, scores_of_fold, range(FOLDS)), ["positive_weight"])
     ratios = positive_class_ratios()
     rank = F.row_number().over(Window.orderBy(F.desc("f1_score"), "positive_weight"))
     return counts.withColumns(ratios).withColumn("is_best", rank == 1).selectExpr(
@@ -111,8 +110,6 @@ def tune_class_weight(spark: SparkSession, tables: str, settings: Settings = DEF
     )
 
 
-def _scores(classifier: Classifier, rows: DataFrame, **trial: int | str) -> DataFrame:
-    """The stored label and score of the rows, beside the values that name the trial."""
-    named = [F.lit(value).alias(name) for name, value in trial.items()]
-    scored = classifier.with_probability(rows)
-    return stage(scored.select(*named, "label", F.col("probability").alias("score")), "trial")
+def _side_by_side(spark: SparkSession, scores_of: Callable, trials: Iterable) -> DataFrame:
+    """The scores of all trials in one table."""
+    return reduce(DataFrame.union, in_parallel(spark, [partial(scores_of, t) for t in trials]))

@@ -3,6 +3,7 @@
 from riskframe.functions.sql import (
     listed,
     month,
+    named_rows,
     normalize,
     percent,
     quantile,
@@ -104,9 +105,15 @@ _CORRELATION = """count(x + y) AS n,
 CORRELATION_MATRIX_SQL = f"""{WITH_CLEANED},
 cells AS MATERIALIZED ({stacked("SELECT id, '@', @::DOUBLE FROM cleaned", _CLEAN_NUMBERS)})
 SELECT column_a, column_b, {_CORRELATION}
-FROM cells AS a(id, column_a, x) JOIN cells AS b(id, column_b, y) USING (id) GROUP BY ALL"""
+FROM cells AS a(id, column_a, x) JOIN cells AS b(id, column_b, y) USING (id)
+RIGHT JOIN (
+    SELECT *, unnest([{listed(_CLEAN_NUMBERS)}]) AS column_b
+    FROM {named_rows("column_a", _CLEAN_NUMBERS)}) USING (column_a, column_b)
+GROUP BY ALL"""
 
-_FEATURE_VALUES = stacked("SELECT '@' AS feature, @ AS x, label AS y FROM features", NUMERIC_FEATURES)
+_FEATURE_VALUES = f"""
+FROM {named_rows("feature", NUMERIC_FEATURES)} NATURAL LEFT JOIN (
+    {stacked("SELECT '@' AS feature, @ AS x, label AS y FROM features", NUMERIC_FEATURES)})"""
 
 DESCRIBE_FEATURES_SQL = f"""{WITH_FEATURES}
 SELECT feature, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS minimum,

@@ -122,9 +122,9 @@ def select_features(df: DataFrame, leading: Sequence[str]) -> DataFrame:
 
 
 def build_features(loans: DataFrame) -> DataFrame:
-    """A stored feature table made from raw loans."""
-    cleaned = clean(loans)
-    return stage(FeatureRules.fit(cleaned).apply(cleaned), "features")
+    """The features of raw loans, as a cheap projection of a stored cleaned table."""
+    cleaned = stage(clean(loans), "cleaned")
+    return FeatureRules.fit(cleaned).apply(cleaned)
 
 
 def run_features(workspace: Workspace) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the monitoring jobs return, in DuckDB SQL."""
 
-from riskframe.functions.sql import each, finite, listed, percent, stacked, strip
+from riskframe.functions.sql import each, finite, listed, named_rows, percent, stacked, strip
 from riskframe.plans.features_sql import WITH_FEATURES
 from riskframe.plans.loans_sql import RESOLVED_LOANS_SQL
 from riskframe.plans.monitoring import DRIFT_FEATURES
@@ -56,8 +56,10 @@ given AS (
         (SELECT edge2 FROM edges) AS income_cut2, (SELECT edge3 FROM edges) AS income_max
     FROM resolved),
 {SCORING_FEATURE_STEPS}
-SELECT feature, count(*) AS compared, count(*) FILTER (NOT agrees) AS differing,
+SELECT feature, count(agrees) AS compared, count(*) FILTER (NOT agrees) AS differing,
     count(*) FILTER (NOT agrees AND is_null) AS null_at_scoring,
-    100 * differing / compared AS differing_pct
-FROM ({stacked(_SAME_TEXT, CATEGORICAL_FEATURES)} UNION ALL {stacked(_SAME_NUMBER, NUMERIC_FEATURES)})
+    100 * differing / nullif(compared, 0) AS differing_pct
+FROM {named_rows("feature", NUMERIC_FEATURES + CATEGORICAL_FEATURES)} NATURAL LEFT JOIN (
+    {stacked(_SAME_TEXT, CATEGORICAL_FEATURES)}
+    UNION ALL {stacked(_SAME_NUMBER, NUMERIC_FEATURES)})
 GROUP BY feature"""

@@ -1,6 +1,6 @@
 """What the split and encoding jobs return, in DuckDB SQL."""
 
-from riskframe.functions.sql import each, quantile, stacked
+from riskframe.functions.sql import each, named_rows, quantile, stacked
 from riskframe.plans.features_sql import SIDE, WITH_FEATURES
 from riskframe.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
@@ -11,7 +11,9 @@ train AS MATERIALIZED (SELECT * FROM split WHERE side = 'train')"""
 STRATIFIED_SPLIT_SQL = f"{_WITH_SPLIT} SELECT id, label, side FROM split"
 
 _WITH_ENCODING = f"""{_WITH_SPLIT},
-numbers AS ({stacked("SELECT '@' AS feature, @ AS x FROM train", NUMERIC_FEATURES)}),
+numbers AS (
+    FROM {named_rows("feature", NUMERIC_FEATURES)}
+    NATURAL LEFT JOIN ({stacked("SELECT '@' AS feature, @ AS x FROM train", NUMERIC_FEATURES)})),
 medians AS (SELECT feature, coalesce({quantile("x", 1, 2)}, 0) AS fill_value FROM numbers GROUP BY 1),
 encoding AS MATERIALIZED (
     SELECT feature, '' AS category, count(x) AS n, fill_value,

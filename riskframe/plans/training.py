@@ -1,7 +1,6 @@
 """The training stage: split, fit the three candidates, save them all, and choose the champion."""
 
 import logging
-from collections.abc import Iterable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,21 +27,18 @@ from riskframe.plans.features import FEATURE_TABLE, INCOME_EDGES, run_features
 from riskframe.plans.loans import read_loans
 from riskframe.plans.preparation import SPLIT_TABLE, held_out_rows, split_features, training_rows
 from riskframe.session import in_parallel
+from riskframe.sources.scratch import stage
 from riskframe.sources.tables import local_table
 from riskframe.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 
-def held_out_scores(classifiers: Iterable[Classifier], split: DataFrame) -> DataFrame:
-    """model_name, label and score for every model and held-out loan."""
-    scores = [
-        classifier.with_probability(held_out_rows(split)).select(
-            F.lit(classifier.name).alias("model_name"), "label", F.col("probability").alias("score")
-        )
-        for classifier in classifiers
-    ]
-    return reduce(DataFrame.union, scores)
+def stored_scores(classifier: Classifier, rows: DataFrame, **tags: int | str) -> DataFrame:
+    """The label and score of the rows, stored beside constant columns that name the model."""
+    named = [F.lit(value).alias(name) for name, value in tags.items()]
+    scored = classifier.with_probability(rows)
+    return stage(scored.select(*named, "label", F.col("probability").alias("score")), "scores")
 
 
 def run_training(workspace: Workspace, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -56,9 +52,13 @@ def run_training(workspace: Workspace, settings: Settings = DEFAULT_SETTINGS) ->
     income_edges = workspace.load_document(INCOME_EDGES, "the features stage")
     sizes = _side_sizes(split)
     data = TrainingSet.of(training_rows(split))
-    fitted = in_parallel(spark, [partial(fit, data, settings) for fit in TRAINERS.values()])
 
-    areas = roc_auc(held_out_scores(fitted, split), ["model_name"])
+    def fit_and_score(name: str) -> tuple[Classifier, DataFrame]:
+        classifier = TRAINERS[name](data, settings)
+        return classifier, stored_scores(classifier, held_out_rows(split), model_name=name)
+
+    fitted, scores = zip(*in_parallel(spark, [partial(fit_and_score, name) for name in TRAINERS]))
+    areas = roc_auc(reduce(DataFrame.union, scores), ["model_name"])
     ranking = with_champion(areas, [], "model_name").select(
         "model_name",
         F.lit(sizes[TRAIN]).cast("long").alias("train_rows"),
