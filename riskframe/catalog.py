@@ -99,6 +99,7 @@ TOPICS = {
         quality.recalibrate_scores,
         quality.auc_within_grade,
         fairness.disparate_impact,
+        fairness.protected_class_bias_review,
     ),
     "Scoring": (
         scoring.application_features,

@@ -68,7 +68,7 @@ def histograms(
     bin_count: int,
     positive_weight: float,
 ) -> np.ndarray:
-    """The log loss's gradient and curvature after `trees`, per leaf of the growing trees and bin."""
+    """The loss's gradient and curvature after `trees`, per leaf of a growing tree and bin."""
     # A worker collects garbage after every task; scanning its modules would outlast the task.
     if not gc.get_freeze_count():
         gc.freeze()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from riskframe.errors import UnusableDataError
 from riskframe.models.boosting import Binning, BoostedTrees, boost
 from riskframe.models.encoding import VECTOR, Encoding
+from riskframe.operators.quantiles import bin_edges
 from riskframe.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from riskframe.sources.scratch import checkpoint
 from riskframe.sources.workspace import Workspace
@@ -46,6 +47,7 @@ class Settings:
     boosting_trees: int = 300
     boosting_depth: int = 6
     boosting_step: float = 0.3
+    boosting_bins: int = 64
     boosting_overlap: bool = True
 
 
@@ -124,7 +126,7 @@ class Classifier:
         """Add `probability`, that of label 1."""
         given = features.withColumn("_given", F.struct("*"))
         if self.name == TREE_BOOSTING:
-            scored, probability = self.encoding.standardize(given), self.model.probability()
+            scored, probability = self.encoding.fill(given), self.model.probability()
         else:
             scored = self.model.transform(self.encoding.with_vector(given))
             probability = vector_to_array("probability")[1]
@@ -174,12 +176,15 @@ def fit_random_forest(data: TrainingSet, settings: Settings = DEFAULT_SETTINGS)
 
 
 def fit_boosted_trees(data: TrainingSet, settings: Settings = DEFAULT_SETTINGS) -> Classifier:
-    """Gradient-boosted trees for log loss, with label 1 weighted up to match label 0."""
+    """Gradient-boosted trees for log loss, with label 1 weighted up to match label 0.
+
+    Splits do not depend on the scale of a number, so gaps are filled but nothing is standardized.
+    """
     encoding = data.encoding
-    binning = Binning.fit(encoding.standardize(data.rows), [*encoding.scalings], encoding.categories())
+    edges = bin_edges(encoding.fill(data.rows), [*encoding.scalings], settings.boosting_bins)
     model = boost(
-        encoding.standardize(data.spread()),
-        binning,
+        encoding.fill(data.spread()),
+        Binning(edges, encoding.categories()),
         positive_weight=data.negatives / data.positives,
         rounds=settings.boosting_trees,
         depth=settings.boosting_depth,

@@ -55,7 +55,9 @@ class Encoding:
     category_counts: DataFrame
 
     @classmethod
-    def fit(cls, train: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> "Encoding":
+    def fit(
+        cls, train: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
+    ) -> "Encoding":
         """Fit on stored training rows."""
 
         def categories() -> tuple[dict, DataFrame]:
@@ -80,7 +82,9 @@ class Encoding:
     def save(self, folder: Workspace) -> None:
         folder.save("categories", self.category_counts)
         scalings = {name: asdict(scaling) for name, scaling in self.scalings.items()}
-        folder.save_document("values", {"scalings": scalings, "fill_categories": self.fill_categories})
+        folder.save_document(
+            "values", {"scalings": scalings, "fill_categories": self.fill_categories}
+        )
 
     def without(self, omitted: Sequence[str]) -> "Encoding":
         """The same encoding for fewer features."""
@@ -119,11 +123,15 @@ class Encoding:
         indicators = [(name, category) for name in categories for category in categories[name]]
         return [(name, "") for name in self.scalings] + indicators
 
-    def standardize(self, df: DataFrame) -> DataFrame:
-        """Fill the gaps of all features, and center and scale the numeric ones."""
+    def fill(self, df: DataFrame) -> DataFrame:
+        """Fill the gaps of all features."""
         fill_values = {name: scaling.fill_value for name, scaling in self.scalings.items()}
+        return fill(df, fill_values | self.fill_categories)
+
+    def standardize(self, df: DataFrame) -> DataFrame:
+        """Fill the gaps, and center and scale the numeric features."""
         scaled = {name: (F.col(name) - of.center) / of.spread for name, of in self.scalings.items()}
-        return fill(df, fill_values | self.fill_categories).withColumns(scaled)
+        return self.fill(df).withColumns(scaled)
 
     def with_active_indicators(self, df: DataFrame, key: str) -> DataFrame:
         """Standardize, and add `active`: the sorted 'feature=category' of each known category.

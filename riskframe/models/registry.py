@@ -68,7 +68,8 @@ class Registry:
         """The cards of the runs, in that order."""
 
         def rows_by_run(name: str) -> dict[int, list[Row]]:
-            wanted, found = self.table(name).where(F.col("run_id").isin(*run_ids)), defaultdict(list)
+            wanted = self.table(name).where(F.col("run_id").isin(*run_ids))
+            found = defaultdict(list)
             for row in collect_bounded(wanted, MAX_ROWS, f"rows in {name}"):
                 found[row.run_id].append(row)
             return found
@@ -87,9 +88,15 @@ class Registry:
         self._append("numeric_terms", [(run, name, *t) for name, t in card.numeric_terms.items()])
         self._append(
             "category_terms",
-            [(run, name, *term) for name, of in card.category_weights.items() for term in of.items()],
+            [
+                (run, name, *term)
+                for name, of in card.category_weights.items()
+                for term in of.items()
+            ],
+        )
+        self._append(
+            "saved_models", [(run, card.label, _now(), card.intercept, *card.income_edges)]
         )
-        self._append("saved_models", [(run, card.label, _now(), card.intercept, *card.income_edges)])
 
     def deploy(self, run_id: int, reason: str) -> None:
         """Put a saved run in service. Nothing is recorded if it is in service already."""
@@ -131,7 +138,9 @@ def _now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
-def _scorecard(run_id: int, saved: list[Row], numeric: list[Row], categories: list[Row]) -> Scorecard:
+def _scorecard(
+    run_id: int, saved: list[Row], numeric: list[Row], categories: list[Row]
+) -> Scorecard:
     terms = {row.feature: NumericTerm(*row[2:]) for row in numeric}
     if not saved or not terms.keys() >= set(NUMERIC_FEATURES):
         raise MissingInputError(f"no complete model is saved for run {run_id}")

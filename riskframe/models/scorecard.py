@@ -51,7 +51,9 @@ class Scorecard:
         scalings, terms, weights = logistic.encoding.scalings, {}, {}
         for feature, category, weight in logistic.coefficients():
             if scaling := scalings.get(feature):
-                terms[feature] = NumericTerm(scaling.fill_value, scaling.center, scaling.spread, weight)
+                terms[feature] = NumericTerm(
+                    scaling.fill_value, scaling.center, scaling.spread, weight
+                )
             else:
                 weights.setdefault(feature, {})[category] = weight
         label = f"{logistic.name}_run_{run_id}"

@@ -95,8 +95,8 @@ def _log_odds(rate: float) -> float:
 
 def _summarize(counts: DataFrame) -> DataFrame:
     rows, z = F.col("rows"), F.col("z")
-    of_positives, of_negatives = (F.when(F.col(name) > 0, z) for name in ("positives", "negatives"))
-    overlaps = (F.max(of_positives) > F.min(of_negatives)) & (F.max(of_negatives) > F.min(of_positives))
+    of_1, of_0 = (F.when(F.col(name) > 0, z) for name in ("positives", "negatives"))
+    overlaps = (F.max(of_1) > F.min(of_0)) & (F.max(of_0) > F.min(of_1))
     return counts.groupBy("group").agg(
         F.sum(rows).alias("n"),
         (F.sum(rows * F.col("score")) / F.sum(rows)).alias("mean_score"),

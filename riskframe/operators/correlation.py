@@ -28,7 +28,9 @@ def correlations(df: DataFrame, columns: Sequence[str], partners: Sequence[str])
     parts = partnered.selectExpr(
         *_PAIR, "rows", "a", "moments[column_b] AS b", "covariances[position] AS covariance"
     )
-    pairs = local_table(df.sparkSession, product(columns, partners), "column_a string, column_b string")
+    pairs = local_table(
+        df.sparkSession, product(columns, partners), "column_a string, column_b string"
+    )
     return pairs.join(_merge(parts.dropna(subset="b")), list(_PAIR), "left").fillna({"n": 0})
 
 

@@ -31,13 +31,17 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         "measure string, n long, q1 double, median double, q3 double",
     )
     described = quartiles.join(_summaries(df, columns).drop("n"), "measure", "left")
-    return described.select("measure", "n", "mean", "std", "minimum", "q1", "median", "q3", "maximum")
+    return described.select(
+        "measure", "n", "mean", "std", "minimum", "q1", "median", "q3", "maximum"
+    )
 
 
 def box_stats(df: DataFrame, columns: Sequence[str], by: str, groups: Sequence[str]) -> DataFrame:
     """Per measure and listed group that has a value: n, quartiles, whiskers and outliers."""
     series = {
-        (name, group): F.when(F.col(by) == group, F.col(name)) for name in columns for group in groups
+        (name, group): F.when(F.col(by) == group, F.col(name))
+        for name in columns
+        for group in groups
     }
     found = exact_quantiles(df, series, QUARTILES)
     boxes = local_table(

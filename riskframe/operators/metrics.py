@@ -39,8 +39,9 @@ def positive_class_ratios() -> dict[str, Column]:
 
 def binary_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's class counts, confusion cells and five metrics, from one scan."""
+    rows_of_label = (F.col("negatives"), F.col("positives"))
     cells = {
-        cell: F.when(predicted() == guess, F.col("positives" if actual else "negatives")).otherwise(0)
+        cell: F.when(predicted() == guess, rows_of_label[actual]).otherwise(0)
         for cell, (actual, guess) in CELLS.items()
     }
     ratios = {"accuracy": _accuracy(), **positive_class_ratios()}
@@ -67,12 +68,14 @@ def class_report(confusion: DataFrame, by: Sequence[str]) -> DataFrame:
         "macro avg": [*((of_0[m] + of_1[m]) / 2 for m in of_0), rows],
         "weighted avg": [*((of_0[m] * negatives + of_1[m] * positives) / rows for m in of_0), rows],
     }
-    as_line = "struct<line: string, precision: double, recall: double, f1_score: double, support: long>"
+    as_line = "struct<line string, precision double, recall double, f1_score double, support long>"
     listed = [F.struct(F.lit(line), *figures).cast(as_line) for line, figures in lines.items()]
     return confusion.select(*by, F.inline(F.array(*listed)))
 
 
-def cheapest_thresholds(scored: DataFrame, by: Sequence[str], miss_costs: Sequence[int]) -> DataFrame:
+def cheapest_thresholds(
+    scored: DataFrame, by: Sequence[str], miss_costs: Sequence[int]
+) -> DataFrame:
     """For each cost of a miss, the threshold that minimizes miss_cost * fn + fp.
 
     Ties go to the threshold that flags fewest rows, and a null threshold flags nobody.
@@ -94,7 +97,8 @@ def cheapest_thresholds(scored: DataFrame, by: Sequence[str], miss_costs: Sequen
     none = F.lit(0).cast("long")
     flag_nobody = candidate(F.lit(None).cast("double"), none, none)
     flag_from_here = candidate(F.col("score"), F.col("negatives_so_far"), F.col("positives_so_far"))
-    usual_cost = F.when(predicted() == 1, F.col("negatives")).otherwise(miss_cost * F.col("positives"))
+    cost_of_misses = miss_cost * F.col("positives")
+    usual_cost = F.when(predicted() == 1, F.col("negatives")).otherwise(cost_of_misses)
     best = candidates.groupBy(*by, "miss_cost").agg(
         F.min(F.least(flag_nobody, flag_from_here)).alias("best"),
         F.sum(usual_cost).alias("cost_at_half"),

@@ -58,7 +58,9 @@ def constant_columns(df: DataFrame) -> list[str]:
     have them. Only the other columns are scanned to the end, for their least and greatest value.
     """
     opening = df.selectExpr(*_hashes(df)).head(_OPENING_ROWS)
-    undecided = [name for i, name in enumerate(df.columns) if len({r[i] for r in opening} - {None}) < 2]
+    undecided = [
+        name for i, name in enumerate(df.columns) if len({r[i] for r in opening} - {None}) < 2
+    ]
     if not undecided:
         return []
     tests = [f"min({value}) <=> max({value})" for value in _values(df.select(*undecided))]
@@ -114,10 +116,8 @@ def frequent_values(df: DataFrame, columns: Sequence[str], share: float) -> Data
 def _values(df: DataFrame) -> list[str]:
     """SQL for each column's value. Text is much faster than Column calls to build a wide plan."""
     floating = columns_of_type(df, DoubleType, FloatType)
-    return [
-        f"if(abs(`{name}`) < double('inf'), `{name}` + 0D, NULL)" if name in floating else f"`{name}`"
-        for name in df.columns
-    ]
+    number = "if(abs(`{0}`) < double('inf'), `{0}` + 0D, NULL)"
+    return [number.format(name) if name in floating else f"`{name}`" for name in df.columns]
 
 
 def _hashes(df: DataFrame) -> list[str]:

@@ -67,7 +67,8 @@ def roc_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     steps = with_neighbours(score_counts(scored, by), by, falling, step)
     is_corner = F.isnull("previous") | ~F.col("next").eqNullSafe(step)
     marked = steps.withColumn("corners", is_corner.cast("int")).drop("previous", "next")
-    corners = with_running_sums(marked, by, falling, [*CLASS_COUNTS, "corners"]).where("corners = 1")
+    sums = with_running_sums(marked, by, falling, [*CLASS_COUNTS, "corners"])
+    corners = sums.where("corners = 1")
 
     point = F.struct("corners_so_far", "score", "negatives_so_far", "positives_so_far")
     start = F.struct(F.lit(0), F.lit(None), F.lit(0), F.lit(0))
@@ -75,7 +76,10 @@ def roc_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     point, start = point.cast(as_point), start.cast(as_point)
     points = F.when(F.col("corners_so_far") == 1, F.array(start, point)).otherwise(F.array(point))
     curve = corners.select(*by, F.inline(points), "negatives_total", "positives_total")
-    rates = {"fpr": F.try_divide("fp", "negatives_total"), "tpr": F.try_divide("tp", "positives_total")}
+    rates = {
+        "fpr": F.try_divide("fp", "negatives_total"),
+        "tpr": F.try_divide("tp", "positives_total"),
+    }
     return curve.withColumns(rates).drop("negatives_total", "positives_total")
 
 
@@ -122,7 +126,9 @@ def compare_roc_aucs(paired: DataFrame, by: Sequence[str], key: str) -> DataFram
     This is the test of DeLong, DeLong and Clarke-Pearson (1988), from ranks instead of pairs. It
     gives positives, negatives, auc_a, auc_b and std_error, which is null below two rows a class.
     """
-    sides = stage(paired.unpivot([*by, key, "label"], ["score_a", "score_b"], "side", "score"), "pairs")
+    sides = stage(
+        paired.unpivot([*by, key, "label"], ["score_a", "score_b"], "side", "score"), "pairs"
+    )
     per_side = [*by, "side"]
     ranks = with_running_sums(score_counts(sides, per_side), per_side, ["score"], CLASS_COUNTS)
     placements = ranks.selectExpr(

@@ -170,7 +170,9 @@ def funnel(loans: DataFrame, resolved: DataFrame, rules: CleaningRules) -> list[
     )
     steps, (rows, defaults) = [], before["raw"]
     for number, (name, (rows_left, defaults_left)) in enumerate((before | after).items()):
-        steps.append(FunnelStep(number, name, rows_left, rows - rows_left, defaults - defaults_left))
+        steps.append(
+            FunnelStep(number, name, rows_left, rows - rows_left, defaults - defaults_left)
+        )
         rows, defaults = rows_left, defaults_left
     return steps
 
@@ -206,7 +208,7 @@ def fill_values(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def remaining_gaps(spark: SparkSession, tables: str) -> DataFrame:
-    """Count, per field of the cleaned loans, the values that were filled in and those still missing.
+    """Count, per field of the cleaned loans, the values filled in and those still missing.
 
     Filling comes before parsing, so text that cannot be read is still a gap afterwards.
     """
@@ -216,7 +218,9 @@ def remaining_gaps(spark: SparkSession, tables: str) -> DataFrame:
         CleaningRules.fit(resolved).apply(marked, ["was_missing"]),
         FILLED_FIELDS,
         "count(*) AS loans",
-        filled=[f"count_if(was_missing[{i}] AND {n} IS NOT NULL)" for i, n in enumerate(FILLED_FIELDS)],
+        filled=[
+            f"count_if(was_missing[{i}] AND {n} IS NOT NULL)" for i, n in enumerate(FILLED_FIELDS)
+        ],
         still_missing=[f"count_if({name} IS NULL)" for name in FILLED_FIELDS],
     )
     return counts.select("column_name", "loans", "filled", "still_missing")

@@ -80,7 +80,8 @@ WITH fitted AS MATERIALIZED ({RESOLVED_LOANS_SQL})
 UNION ALL {stacked(f"{_GAPS}, NULL, {_MODE} FROM fitted", TEXT_FIELDS)}"""
 
 _BEFORE_AND_AFTER = """
-SELECT '@' AS column_name, count(*) AS loans, count(cleaned.@) FILTER (resolved.@ IS NULL) AS filled,
+SELECT '@' AS column_name, count(*) AS loans,
+    count(cleaned.@) FILTER (resolved.@ IS NULL) AS filled,
     count(*) - count(cleaned.@) AS still_missing
 FROM cleaned JOIN resolved USING (id)"""
 REMAINING_GAPS_SQL = f"{WITH_CLEANED} {stacked(_BEFORE_AND_AFTER, FILLED_FIELDS)}"

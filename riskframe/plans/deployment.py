@@ -66,9 +66,13 @@ def rollback_model(
     parsed = parsed.where(~F.col("is_bad") & F.lit(to_run != from_run))
     first = score(parsed.withColumn("_input", F.struct("*")), before, F.lit(run_date), ["_input"])
     first = first.selectExpr(
-        "_input.*", "probability_of_default AS probability_before", "prediction AS prediction_before"
+        "_input.*",
+        "probability_of_default AS probability_before",
+        "prediction AS prediction_before",
+    )
+    both = score(
+        first, after, F.lit(run_date), ["app_id", "probability_before", "prediction_before"]
     )
-    both = score(first, after, F.lit(run_date), ["app_id", "probability_before", "prediction_before"])
     return both.select(
         "app_id",
         _run(from_run).alias("from_run"),
@@ -89,12 +93,17 @@ def score_as_deployed(spark: SparkSession, tables: str) -> DataFrame:
     submitted = F.col("submitted_at")
     parsed = parse_applications(read_applications(spark, tables))
     dated = parsed.withColumn("run_id", _run_in_service(submitted, deployments))
-    scored = score(dated, ScorecardScorer(cards, "run_id"), submitted.cast("date"), ["app_id", "run_id"])
+    scored = score(
+        dated, ScorecardScorer(cards, "run_id"), submitted.cast("date"), ["app_id", "run_id"]
+    )
     return scored.select("app_id", "run_id", "prediction", "probability_of_default").distinct()
 
 
 def publish_scorecard(
-    spark: SparkSession, tables: str, output: str | None = None, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Fit a new scorecard on the loan book, and promote it if it beats the one in service.
 
@@ -112,12 +121,8 @@ def publish_scorecard(
     challenger = Scorecard.of(classifier, registry.next_run_id(), rules.income_edges)
     registry.publish(challenger)
     incumbents = registry.scorecards([registry.serving_run()]) if registry.is_serving() else []
-    held_out = parse_applications(held_out_rows(split).select("label", "raw.*"))
-    cards = [*incumbents, challenger]
-    entered = held_out.withColumn("run_id", F.explode(F.array(*(_run(card.run_id) for card in cards))))
-    scored = score(entered, ScorecardScorer(cards, "run_id"), F.lit(RUN_DATE), ["run_id", "label"])
-    scores = scored.selectExpr("run_id", "model_used AS model_label", "label", "probability AS score")
-    measured = stage(binary_metrics(stage(scores, "scores").dropna(), ["run_id", "model_label"]), "contest")
+    held_out = held_out_rows(split).select("label", "raw.*")
+    measured = stage(_measure_cards([*incumbents, challenger], held_out), "contest")
     winner = measured.orderBy(F.desc("roc_auc"), "run_id").first().run_id
     registry.deploy(winner, "promote")
     return measured.select(
@@ -130,6 +135,17 @@ def publish_scorecard(
     )
 
 
+def _measure_cards(cards: list[Scorecard], loans: DataFrame) -> DataFrame:
+    """The metrics of each card on the same raw loans with a `label`."""
+    runs = F.explode(F.array(*(_run(card.run_id) for card in cards)))
+    entered = parse_applications(loans).withColumn("run_id", runs)
+    scored = score(entered, ScorecardScorer(cards, "run_id"), F.lit(RUN_DATE), ["run_id", "label"])
+    scores = scored.selectExpr(
+        "run_id", "model_used AS model_label", "label", "probability AS score"
+    )
+    return binary_metrics(stage(scores, "scores").dropna(), ["run_id", "model_label"])
+
+
 def _run(run_id: int) -> Column:
     return F.lit(run_id).cast("long")
 
@@ -140,5 +156,5 @@ def _run_in_service(moment: Column, deployments: list[Row]) -> Column:
     started = moment >= F.lit(deployments[middle].deployed_at.isoformat()).cast("timestamp_ntz")
     if len(deployments) == 1:
         return F.when(started, _run(deployments[0].run_id))
-    earlier, later = deployments[:middle], deployments[middle:]
-    return F.when(started, _run_in_service(moment, later)).otherwise(_run_in_service(moment, earlier))
+    earlier = _run_in_service(moment, deployments[:middle])
+    return F.when(started, _run_in_service(moment, deployments[middle:])).otherwise(earlier)

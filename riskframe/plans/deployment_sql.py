@@ -16,7 +16,8 @@ FROM (
         ({_NAMES} FROM category_terms WHERE run_id = {SERVING_RUN}) AS categorical_features
     FROM ({MODEL_COMPARISON_SQL}) WHERE run_id = {SERVING_RUN})"""
 
-_PREVIOUS_RUN = f"(SELECT arg_max(run_id, deploy_id) FROM deployments WHERE run_id <> {SERVING_RUN})"
+_PREVIOUS_RUN = f"""(
+    SELECT arg_max(run_id, deploy_id) FROM deployments WHERE run_id <> {SERVING_RUN})"""
 
 ROLLBACK_MODEL_SQL = f"""
 WITH asked AS (

@@ -51,17 +51,21 @@ def out_of_time_validation(
         classifier = fit_logistic(TrainingSet.of(features.where(issued < year)), settings)
         return stored_scores(classifier, features.where(issued == year), issue_year=year)
 
-    report = local_table(spark, years, "issue_year int, train_rows long, test_rows long, test_positives long")
+    report = local_table(
+        spark, years, "issue_year int, train_rows long, test_rows long, test_positives long"
+    )
     if not fitted_years:
         return report.withColumn("roc_auc", F.lit(None).cast("double"))
     scores = _side_by_side(spark, scores_of, fitted_years)
-    return report.join(roc_auc(scores, ["issue_year"]).select("issue_year", "roc_auc"), "issue_year", "left")
+    return report.join(
+        roc_auc(scores, ["issue_year"]).select("issue_year", "roc_auc"), "issue_year", "left"
+    )
 
 
 def feature_group_ablation(
     spark: SparkSession, tables: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Measure how much the model relies on the lender's grading, and on proxies of protected traits."""
+    """Measure how much the model relies on the grading, and on proxies of protected traits."""
     split = split_features(read_loans(spark, tables))
     train = training_rows(split)
     encoding = Encoding.fit(train, NUMERIC_FEATURES, CATEGORICAL_FEATURES)
@@ -84,7 +88,9 @@ def feature_group_ablation(
     )
 
 
-def tune_class_weight(spark: SparkSession, tables: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def tune_class_weight(
+    spark: SparkSession, tables: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Choose the weight of defaulted loans by cross-validated F1, leaving the test side unused.
 
     A fold is encoded once, for all the weights.
@@ -102,11 +108,19 @@ def tune_class_weight(spark: SparkSession, tables: str, settings: Settings = DEF
 
         return _side_by_side(spark, scores_of, POSITIVE_WEIGHTS)
 
-    counts = confusion_counts(_side_by_side(spark, scores_of_fold, range(FOLDS)), ["positive_weight"])
+    counts = confusion_counts(
+        _side_by_side(spark, scores_of_fold, range(FOLDS)), ["positive_weight"]
+    )
     ratios = positive_class_ratios()
     rank = F.row_number().over(Window.orderBy(F.desc("f1_score"), "positive_weight"))
     return counts.withColumns(ratios).withColumn("is_best", rank == 1).selectExpr(
-        "positive_weight", "tn + fp + fn + tp AS n", "fn + tp AS positives", "tp", "fp", *ratios, "is_best"
+        "positive_weight",
+        "tn + fp + fn + tp AS n",
+        "fn + tp AS positives",
+        "tp",
+        "fp",
+        *ratios,
+        "is_best",
     )
 
 

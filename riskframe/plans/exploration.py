@@ -92,7 +92,9 @@ def states_with_most_defaults(loans: DataFrame, top: int = TOP_STATES) -> DataFr
 def volume_by_year(loans: DataFrame) -> DataFrame:
     """The loans and defaults of each year of the parsed issue date."""
     years = loans.groupBy(F.year("issue_d").alias("issue_year"))
-    counts = years.agg(F.count("*").alias("loans"), F.count_if(F.col("label") == 1).alias("charged_off"))
+    counts = years.agg(
+        F.count("*").alias("loans"), F.count_if(F.col("label") == 1).alias("charged_off")
+    )
     return counts.dropna()
 
 
@@ -109,7 +111,9 @@ def eda_report(spark: SparkSession, tables: str, output: str | None = None) -> D
     charts = {
         "outcome_by_category": outcome_by_category,
         "correlations": numeric_correlations,
-        "box_stats": partial(box_stats, columns=OUTCOME_MEASURES, by="loan_status", groups=statuses),
+        "box_stats": partial(
+            box_stats, columns=OUTCOME_MEASURES, by="loan_status", groups=statuses
+        ),
         "densities": partial(densities, columns=SHAPE_MEASURES, points=DENSITY_POINTS),
         "histograms": _shape_histograms,
         "outcome_by_amount": outcome_by_amount,
@@ -133,10 +137,13 @@ def class_balance_weights(spark: SparkSession, tables: str) -> DataFrame:
 def outcome_by_emp_length(spark: SparkSession, tables: str) -> DataFrame:
     """Show repayment by length of employment, in the natural order of the eleven labels."""
     loans = resolved_loans(read_loans(spark, tables), ["emp_length"])
-    labelled = loans.withColumn("emp_length", normalize("emp_length"))
-    counts = _count_outcomes(labelled.where(F.col("emp_length").isin(*EMPLOYMENT_LABELS)), "emp_length")
+    normalized = loans.withColumn("emp_length", normalize("emp_length"))
+    labelled = normalized.where(F.col("emp_length").isin(*EMPLOYMENT_LABELS))
+    counts = _count_outcomes(labelled, "emp_length")
     position = F.row_number().over(Window.orderBy(employment_years("emp_length")))
-    return counts.select("emp_length", position.alias("sort_no"), *_repayment(blank_zeros=F.lit(True)))
+    return counts.select(
+        "emp_length", position.alias("sort_no"), *_repayment(blank_zeros=F.lit(True))
+    )
 
 
 def outcome_by_income_and_rate(spark: SparkSession, tables: str) -> DataFrame:
@@ -158,8 +165,8 @@ def loans_per_year(spark: SparkSession, tables: str) -> DataFrame:
 
 def box_stats_by_status(spark: SparkSession, tables: str) -> DataFrame:
     """Give box-plot figures of income and rate for repaid and for defaulted loans."""
-    loans = stage(_measured_loans(spark, tables).select("loan_status", *OUTCOME_MEASURES), "measures")
-    return box_stats(loans, OUTCOME_MEASURES, "loan_status", RESOLVED_STATUSES)
+    loans = _measured_loans(spark, tables).select("loan_status", *OUTCOME_MEASURES)
+    return box_stats(stage(loans, "measures"), OUTCOME_MEASURES, "loan_status", RESOLVED_STATUSES)
 
 
 def amount_rate_histograms(spark: SparkSession, tables: str) -> DataFrame:
@@ -217,9 +224,11 @@ def _count_outcomes(loans: DataFrame, *by: str) -> DataFrame:
 
 def _repayment(blank_zeros: Column) -> list[Column]:
     """The two counts, their total and the percentage repaid. A blank count blanks the others."""
-    paid, lost = (
-        F.when(~blank_zeros | (F.col(name) > 0), F.col(name)) for name in ("fully_paid", "charged_off")
-    )
+
+    def shown(count: str) -> Column:
+        return F.when(~blank_zeros | (F.col(count) > 0), F.col(count))
+
+    paid, lost = shown("fully_paid"), shown("charged_off")
     return [
         paid.alias("fully_paid"),
         lost.alias("charged_off"),

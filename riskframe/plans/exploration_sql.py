@@ -43,7 +43,8 @@ FROM (
 
 CLASS_BALANCE_WEIGHTS_SQL = f"""
 SELECT label, loans, {rounded_percent("loans", "n")} AS share_pct,
-    n / (labels * loans) AS balanced_weight, if(label = 0, 1, (n - loans) / loans) AS boosting_weight
+    n / (labels * loans) AS balanced_weight,
+    if(label = 0, 1, (n - loans) / loans) AS boosting_weight
 FROM (
     SELECT label, count(*) AS loans, sum(count(*)) OVER () AS n, count(*) OVER () AS labels
     FROM ({RESOLVED_LOANS_SQL}) GROUP BY label)"""

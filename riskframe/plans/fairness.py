@@ -14,7 +14,7 @@ from riskframe.operators.metrics import predicted
 from riskframe.plans.loans import distinct_loans, read_loans
 from riskframe.plans.quality import BY_MODEL, Z_95, read_scores
 from riskframe.sources.scratch import stage
-from riskframe.sources.tables import require_columns
+from riskframe.sources.tables import read_table, require_columns
 
 # Application fields that can stand in for protected traits.
 PROXY_ATTRIBUTES = ("addr_state", "emp_length", "home_ownership")
@@ -40,11 +40,18 @@ def disparate_impact(spark: SparkSession, tables: str) -> DataFrame:
     """
     loans = distinct_loans(read_loans(spark, tables), PROXY_ATTRIBUTES)
     traits = loans.withColumns({name: normalize(name) for name in PROXY_ATTRIBUTES})
-    return _compare_groups(read_scores(spark, tables), traits, PROXY_ATTRIBUTES).select(*_IMPACT_COLUMNS)
+    groups = _compare_groups(read_scores(spark, tables), traits, PROXY_ATTRIBUTES)
+    return groups.select(*_IMPACT_COLUMNS)
+
+
+def protected_class_bias_review(spark: SparkSession, tables: str) -> DataFrame:
+    """Test decisions and errors for bias by race, sex and age; needs the table borrowers."""
+    borrowers = read_table(spark, tables, "borrowers")
+    return bias_review(read_scores(spark, tables), read_loans(spark, tables), borrowers)
 
 
 def bias_review(scores: DataFrame, loans: DataFrame, borrowers: DataFrame) -> DataFrame:
-    """Test decisions and errors for bias by race, sex and age.
+    """The decisions and errors of every run and model, by race, sex and age band.
 
     `scores` are rows of `read_scores`. `borrowers` has one row per member_id with race, sex and
     age; lenders keep these apart from the loan book. Each group is compared with the most often
@@ -58,14 +65,18 @@ def bias_review(scores: DataFrame, loans: DataFrame, borrowers: DataFrame) -> Da
         normalize("sex").alias("sex"),
         band(F.col("age"), AGE_CUTS, AGE_BANDS).alias("age"),
     )
-    members = look_up(distinct_loans(loans, ["member_id"]), traits.distinct(), ["member_id"], ["id"])
+    members = look_up(
+        distinct_loans(loans, ["member_id"]), traits.distinct(), ["member_id"], ["id"]
+    )
     groups = _compare_groups(scores, members, PROTECTED_ATTRIBUTES)
 
     good, best_good = F.col("good"), F.col("best_good")
     false_declines = F.try_divide("good_declined", good)
     gap = false_declines - F.try_divide("best_good_declined", best_good)
     pooled = F.try_divide(F.col("good_declined") + F.col("best_good_declined"), good + best_good)
-    error = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1), good) + F.try_divide(F.lit(1), best_good)))
+    error = F.sqrt(
+        pooled * (1 - pooled) * (F.try_divide(F.lit(1), good) + F.try_divide(F.lit(1), best_good))
+    )
     z_score = F.when(_is_judged(), F.try_divide(gap, error))
     return groups.select(
         *_IMPACT_COLUMNS,
@@ -84,7 +95,9 @@ def _is_judged() -> Column:
 def _compare_groups(scores: DataFrame, traits: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """The decisions in each category, and as `best_*` those in the most often approved one."""
     decisions = scores.join(traits.withColumnRenamed("id", "loan_id"), "loan_id")
-    categories = long_form(decisions, attributes, "attribute", "category", [*BY_MODEL, "label", "score"])
+    categories = long_form(
+        decisions, attributes, "attribute", "category", [*BY_MODEL, "label", "score"]
+    )
     approved, good, bad = predicted() == 0, F.col("label") == 0, F.col("label") == 1
     counted = {
         "loans": F.lit(True),
@@ -102,7 +115,9 @@ def _compare_groups(scores: DataFrame, traits: DataFrame, attributes: Sequence[s
         F.max(F.struct("approval_rate", *counted)).alias("best")
     )
     best = [F.col(f"best.{name}").alias(f"best_{name}") for name in counted]
-    compared = look_up(counts, benchmarks.select(*_BY_ATTRIBUTE, *best), _BY_ATTRIBUTE, ["category"])
+    compared = look_up(
+        counts, benchmarks.select(*_BY_ATTRIBUTE, *best), _BY_ATTRIBUTE, ["category"]
+    )
 
     approvals, loans = F.col("approved"), F.col("loans")
     best_approvals, best_loans = F.col("best_approved"), F.col("best_loans")

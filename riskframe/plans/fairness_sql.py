@@ -14,7 +14,8 @@ WITH counts AS (
     WHERE category IS NOT NULL GROUP BY 1, 2, 3, 4)
 SELECT * EXCLUDE (best),
     CASE WHEN loans >= 30 THEN approval_rate / nullif(best.rate, 0) END AS impact_ratio,
-    coalesce(loans >= 30 AND 5 * approved * best.loans < 4 * best.approved * loans, false) AS flagged
+    coalesce(loans >= 30 AND 5 * approved * best.loans < 4 * best.approved * loans, false)
+        AS flagged
 FROM (
     SELECT *, max({{'rate': approval_rate, 'approved': approved, 'loans': loans}})
         FILTER (loans >= 30) OVER (PARTITION BY run_id, model_name, attribute) AS best

@@ -23,7 +23,8 @@ _MEDIAN = f"(SELECT {quantile('@', 1, 2)} FROM derived WHERE is_fitted)"
 
 _FEATURE_STEPS = f"""
 edges AS MATERIALIZED (
-    SELECT {", ".join(f"{quantile('annual_inc', n, 3)} AS edge{n}" for n in range(4))} FROM cleaned),
+    SELECT {", ".join(f"{quantile('annual_inc', n, 3)} AS edge{n}" for n in range(4))}
+    FROM cleaned),
 derived AS MATERIALIZED (
     SELECT *, {EMPLOYMENT_YEARS} AS emp_length_years,
         CASE WHEN year(issue_d) < year(earliest_cr_line) THEN 0

@@ -39,4 +39,6 @@ def resolved_loans(loans: DataFrame, columns: Iterable[str] = ()) -> DataFrame:
 
 def with_parsed_percents(df: DataFrame) -> DataFrame:
     """The table with those percent fields that it has read as numbers."""
-    return df.withColumns({name: parse_percent(name) for name in PERCENT_FIELDS if name in df.columns})
+    return df.withColumns(
+        {name: parse_percent(name) for name in PERCENT_FIELDS if name in df.columns}
+    )

@@ -14,7 +14,12 @@ from riskframe.operators.profile import per_column
 from riskframe.plans.cleaning import CleaningRules, stage_resolved
 from riskframe.plans.features import FeatureRules
 from riskframe.plans.loans import read_loans, resolved_loans, with_parsed_percents
-from riskframe.plans.scoring import RUN_DATE, parse_applications, read_applications, scoring_features
+from riskframe.plans.scoring import (
+    RUN_DATE,
+    parse_applications,
+    read_applications,
+    scoring_features,
+)
 from riskframe.schema import (
     APPLICATION_FIELDS,
     CATEGORY_FIELDS,
@@ -58,7 +63,9 @@ def feature_drift(spark: SparkSession, tables: str) -> DataFrame:
     day = F.col("submitted_at").cast("date")
     dated = read_applications(spark, tables).where(F.isnotnull("submitted_at"))
     weekly = dated.withColumn("week_start", F.date_sub(day, F.weekday(day)))
-    compared = with_parsed_percents(distinct_rows(weekly, ["app_id", "week_start", *DRIFT_FEATURES]))
+    compared = with_parsed_percents(
+        distinct_rows(weekly, ["app_id", "week_start", *DRIFT_FEATURES])
+    )
     indexes = stability_index(baseline, compared, DRIFT_FEATURES, ["week_start"])
     return indexes.withColumnsRenamed({"column_name": "feature", "rows": "applications"})
 

@@ -42,7 +42,8 @@ shares AS (
     FROM (SELECT week_start, feature, count(*) AS applications, unnest(range(11)) AS bin
         FROM compared GROUP BY week_start, feature)
     LEFT JOIN observed USING (week_start, feature, bin) LEFT JOIN expected USING (feature, bin))
-SELECT week_start, feature, applications, sum((a - b) * ln(a / b)) AS psi FROM shares GROUP BY ALL"""
+SELECT week_start, feature, applications, sum((a - b) * ln(a / b)) AS psi
+FROM shares GROUP BY ALL"""
 
 _PAIRS = "s.@ IS NULL AS is_null FROM features AS t JOIN inputs AS s ON s.key = t.id"
 _SAME_TEXT = f"SELECT '@' AS feature, s.@ IS NOT DISTINCT FROM t.@ AS agrees, {_PAIRS}"

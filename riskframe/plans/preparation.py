@@ -1,4 +1,4 @@
-"""From features to model input: the held-out split, and the encoding fitted on its training side."""
+"""From features to model input: the held-out split, and the encoding of its training side."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

@@ -14,7 +14,8 @@ _WITH_ENCODING = f"""{_WITH_SPLIT},
 numbers AS (
     FROM {named_rows("feature", NUMERIC_FEATURES)}
     NATURAL LEFT JOIN ({stacked("SELECT '@' AS feature, @ AS x FROM train", NUMERIC_FEATURES)})),
-medians AS (SELECT feature, coalesce({quantile("x", 1, 2)}, 0) AS fill_value FROM numbers GROUP BY 1),
+medians AS (
+    SELECT feature, coalesce({quantile("x", 1, 2)}, 0) AS fill_value FROM numbers GROUP BY 1),
 encoding AS MATERIALIZED (
     SELECT feature, '' AS category, count(x) AS n, fill_value,
         avg(coalesce(x, fill_value)) AS center,
@@ -29,7 +30,8 @@ encoding AS MATERIALIZED (
 FIT_PREPROCESSOR_SQL = f"{_WITH_ENCODING} SELECT * FROM encoding"
 
 _FILL, _CENTER, _SPREAD = (
-    f"(SELECT {name} FROM encoding WHERE feature = '@')" for name in ("fill_value", "center", "spread")
+    f"(SELECT {name} FROM encoding WHERE feature = '@')"
+    for name in ("fill_value", "center", "spread")
 )
 _CATEGORY = "coalesce(@, (SELECT category FROM encoding WHERE feature = '@' AND is_fill))"
 ENCODE_FEATURES_SQL = f"""{_WITH_ENCODING}

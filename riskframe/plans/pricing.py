@@ -53,7 +53,9 @@ def price(scored: DataFrame, policy: PricingPolicy = DEFAULT_POLICY) -> DataFram
     monthly = F.col("offered_rate") / 1200
     installment = F.try_divide(F.col("amount") * monthly, 1 - F.pow(1 + monthly, -months))
     decision = F.when(yearly.isNull(), "refer").when(monthly.isNull(), "decline").otherwise("offer")
-    return offers.withColumns({"offered_installment": F.round(installment, 2), "decision": decision})
+    return offers.withColumns(
+        {"offered_installment": F.round(installment, 2), "decision": decision}
+    )
 
 
 def risk_based_pricing(

@@ -1,4 +1,4 @@
-"""What the raw loan book holds: gaps, constants, unreadable text and columns that leak the label."""
+"""What the raw loan book holds: gaps, constants, unreadable text and leaks of the label."""
 
 from collections.abc import Sequence
 from fractions import Fraction

@@ -72,7 +72,8 @@ SELECT column_name, raw_text,
         WHEN column_name = 'earliest_cr_line' AND {month("raw_text")} > {month("issued")}
             THEN 'after_issue' END AS problem,
     count(*) AS loans
-FROM ({stacked("SELECT '@' AS column_name, @ AS raw_text, issue_d AS issued FROM book", _PARSED_FIELDS)})
+FROM ({stacked("SELECT '@', @, issue_d FROM book", _PARSED_FIELDS)})
+    AS cells(column_name, raw_text, issued)
 WHERE raw_text IS NOT NULL AND problem IS NOT NULL GROUP BY ALL"""
 
 _COUNTED = ("loan_status", "emp_length", *CATEGORY_FIELDS)

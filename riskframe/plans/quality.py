@@ -33,7 +33,9 @@ _HISTORY_SCHEMA = "run_id long, model_name string, default_rate double, roc_auc
 def read_scores(spark: SparkSession, tables: str) -> DataFrame:
     """One row per run, model and scored loan: `score`, and `label`, which may be missing."""
     scores = read_table(spark, tables, "holdout_scores").where(F.col("probability").between(0, 1))
-    return scores.selectExpr(*BY_MODEL, "loan_id", "actual AS label", "probability AS score").distinct()
+    return scores.selectExpr(
+        *BY_MODEL, "loan_id", "actual AS label", "probability AS score"
+    ).distinct()
 
 
 def read_labelled_scores(spark: SparkSession, tables: str) -> DataFrame:
@@ -64,7 +66,11 @@ def confusion_matrices(spark: SparkSession, tables: str) -> DataFrame:
     """Count true against predicted outcomes for every run and model."""
     counts = metrics.confusion_counts(read_labelled_scores(spark, tables), BY_MODEL)
     cells = [
-        F.struct(F.lit(actual).alias("actual"), F.lit(guess).alias("predicted"), F.col(cell).alias("loans"))
+        F.struct(
+            F.lit(actual).alias("actual"),
+            F.lit(guess).alias("predicted"),
+            F.col(cell).alias("loans"),
+        )
         for cell, (actual, guess) in metrics.CELLS.items()
     ]
     return counts.select(*BY_MODEL, F.inline(F.array(*cells)))
@@ -72,8 +78,8 @@ def confusion_matrices(spark: SparkSession, tables: str) -> DataFrame:
 
 def classification_report(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Give and write precision, recall and F1 per class, with averages, for every run and model."""
-    counts = stage(metrics.confusion_counts(read_labelled_scores(spark, tables), BY_MODEL), "confusion")
-    report = metrics.class_report(counts, BY_MODEL)
+    counts = metrics.confusion_counts(read_labelled_scores(spark, tables), BY_MODEL)
+    report = metrics.class_report(stage(counts, "confusion"), BY_MODEL)
     reports.write_class_reports(Workspace.open(spark, output), report, BY_MODEL)
     return report
 
@@ -97,7 +103,8 @@ def metric_history(spark: SparkSession, tables: str, output: str | None = None)
     )
     if stored.last_number():
         measured = stage(measured, "history")
-        measured = measured.unionByName(stored.read_latest().join(measured, list(BY_MODEL), "left_anti"))
+        untouched = stored.read_latest().join(measured, list(BY_MODEL), "left_anti")
+        measured = measured.unionByName(untouched)
     runs, area = Window.partitionBy("model_name").orderBy("run_id"), F.col("roc_auc")
     best_before = F.max(area).over(runs.rowsBetween(Window.unboundedPreceding, -1))
     return stored.write(measured).withColumns(

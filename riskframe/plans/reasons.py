@@ -5,10 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.constants import constant
 from riskframe.models.registry import Registry
 from riskframe.operators.metrics import predicted
-from riskframe.plans.scoring import RUN_DATE, parse_applications, read_applications, scoring_features
+from riskframe.plans.scoring import (
+    RUN_DATE,
+    parse_applications,
+    read_applications,
+    scoring_features,
+)
 
 # A notice of adverse action usually names up to four principal reasons.
 PRINCIPAL_REASONS = 4
@@ -24,14 +28,16 @@ def decline_reasons(spark: SparkSession, tables: str, run_date: date = RUN_DATE)
     scorer = Registry(spark, tables).serving_scorer()
     parsed = parse_applications(read_applications(spark, tables)).where(~F.col("is_bad"))
     features = scoring_features(parsed, scorer.income_edges(), F.lit(run_date), ["app_id"])
-    terms = scorer.terms()
-    named = F.arrays_zip(F.array(*(-term for term in terms.values())), constant([*terms], "array<string>"))
-    strongest = F.slice(F.sort_array(named), 1, PRINCIPAL_REASONS)
-    reasons = F.when(predicted("probability") == 1, strongest)
-    ranked = scorer.with_probability(features).select(
-        "app_id", F.posexplode(reasons.cast("array<struct<relief: double, feature: string>>"))
+    terms = [
+        F.struct((-term).alias("relief"), F.lit(feature).alias("feature"))
+        for feature, term in scorer.terms().items()
+    ]
+    strongest = F.slice(F.sort_array(F.array(*terms)), 1, PRINCIPAL_REASONS)
+    reasons = F.posexplode(F.when(predicted("probability") == 1, strongest)).alias("place", "term")
+    return (
+        scorer.with_probability(features)
+        .select("app_id", reasons)
+        .selectExpr("app_id", "place + 1 AS reason_rank", "term.feature", "-term.relief log_odds")
+        .where("log_odds > 0")
+        .distinct()
     )
-    raising = ranked.where("col.relief < 0")
-    return raising.selectExpr(
-        "app_id", "pos + 1 AS reason_rank", "col.feature", "-col.relief AS log_odds"
-    ).distinct()

@@ -43,7 +43,8 @@ fields AS (
 faults AS MATERIALIZED (
     SELECT key, field, CASE
         WHEN type IS NULL THEN
-            if(field IN ('loan_amnt', 'installment', 'annual_inc', 'dti', 'int_rate'), 'absent', NULL)
+            if(field IN ('loan_amnt', 'installment', 'annual_inc', 'dti', 'int_rate'),
+                'absent', NULL)
         WHEN type = 'NULL' THEN if(field IN ({listed(EVENT_FIELDS + MONTH_FIELDS)}), NULL, 'null')
         WHEN field IN ({listed(PERCENT_FIELDS)}) THEN if({percent("text")} IS NULL, 'type', NULL)
         WHEN field IN ({listed(NUMBER_FIELDS)}) THEN CASE

@@ -107,14 +107,18 @@ def scoring_features(
             **{name: F.lower(name) for name in CATEGORY_FIELDS},
             **{f"has_{name}": F.isnull(name) for name in EVENT_FIELDS},
             "term": finite(joined_digits("term").try_cast("double")),
-            "emp_length_years": F.coalesce(employment_years("emp_length"), *stated_years, F.lit(0.0)),
+            "emp_length_years": F.coalesce(
+                employment_years("emp_length"), *stated_years, F.lit(0.0)
+            ),
         }
     )
     derived = read.withColumns(
         {
             "mths_since_last_delinq": F.coalesce("mths_since_last_delinq", F.lit(no_delinquency)),
             "employment_category": employment_band(F.col("emp_length_years")),
-            "credit_history_years": F.zeroifnull(credit_history_years("issue_d", "earliest_cr_line")),
+            "credit_history_years": F.zeroifnull(
+                credit_history_years("issue_d", "earliest_cr_line")
+            ),
             "loan_income_ratio": F.when(income == 0, 0.0).otherwise(loan_income_ratio()),
             "monthly_income": income / 12,
             "income_category": F.when(income.between(minimum, first_cut), low)
@@ -141,8 +145,10 @@ def score(
     kept = [*keep, "is_bad"]
     features = scoring_features(parsed, scorer.income_edges(), run_date, kept, no_delinquency)
     probability, is_good = F.col("probability"), ~F.col("is_bad")
-    scored = scorer.with_probability(features).withColumn("probability", F.when(is_good, probability))
-    verdict = F.when(probability >= THRESHOLD, CHARGED_OFF).when(probability < THRESHOLD, FULLY_PAID)
+    scored = scorer.with_probability(features)
+    scored = scored.withColumn("probability", F.when(is_good, probability))
+    is_flagged = probability >= THRESHOLD
+    verdict = F.when(is_flagged, CHARGED_OFF).when(~is_flagged, FULLY_PAID)
     results = (verdict, F.round(probability, _DECIMALS), F.round(1 - probability, _DECIMALS))
     return scored.select(
         *kept,
@@ -165,7 +171,7 @@ def score_file(
     They go to `scored` under the output folder. Rows with an unreadable percent have no results
     and are also written to `quarantine`.
     """
-    raw = read_csv(spark, source, multi_line)
+    raw = read_csv(spark, source, multi_line).drop(*RESULT_COLUMNS)
     absent = {
         name: F.lit(ABSENT_COLUMN_DEFAULTS.get(name)).cast(APPLICATION_SCHEMA[name].dataType)
         for name in APPLICATION_FIELDS

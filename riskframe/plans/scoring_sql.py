@@ -34,7 +34,8 @@ parsed AS (
 inputs AS MATERIALIZED (
     SELECT key, run_id, is_bad, {FEATURE_COLUMNS}
     FROM (
-        SELECT * REPLACE (coalesce(mths_since_last_delinq, no_delinquency) AS mths_since_last_delinq),
+        SELECT
+            * REPLACE (coalesce(mths_since_last_delinq, no_delinquency) AS mths_since_last_delinq),
             {each("@ IS NULL AS has_@", EVENT_FIELDS)}, {EMPLOYMENT_BAND} AS employment_category,
             greatest(year(issue_d) - year(earliest_cr_line), 0) AS credit_history_years,
             if(annual_inc = 0, 0, loan_amnt / annual_inc) AS loan_income_ratio,

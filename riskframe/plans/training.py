@@ -99,31 +99,43 @@ def trained_workspace(
 
 
 def train_models(
-    spark: SparkSession, tables: str, output: str | None = None, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Fit and save the three candidates, and choose the champion by held-out ROC AUC."""
     return train_from_raw(read_loans(spark, tables), Workspace.open(spark, output), settings)
 
 
 def train_logistic(
-    spark: SparkSession, tables: str, output: str | None = None, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Fit and save the class-balanced logistic model, and score the held-out loans."""
-    return _train_one(LOGISTIC, read_loans(spark, tables), Workspace.open(spark, output), settings)
+    return _train_one(LOGISTIC, tables, Workspace.open(spark, output), settings)
 
 
 def train_random_forest(
-    spark: SparkSession, tables: str, output: str | None = None, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Fit and save the class-balanced random forest, and score the held-out loans."""
-    return _train_one(RANDOM_FOREST, read_loans(spark, tables), Workspace.open(spark, output), settings)
+    return _train_one(RANDOM_FOREST, tables, Workspace.open(spark, output), settings)
 
 
 def train_boosted_trees(
-    spark: SparkSession, tables: str, output: str | None = None, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Fit and save boosted trees with the defaults weighted up, and score the held-out loans."""
-    return _train_one(TREE_BOOSTING, read_loans(spark, tables), Workspace.open(spark, output), settings)
+    return _train_one(TREE_BOOSTING, tables, Workspace.open(spark, output), settings)
 
 
 def logistic_coefficients(
@@ -136,8 +148,8 @@ def logistic_coefficients(
     return local_table(spark, rows, "feature string, category string, coefficient double")
 
 
-def _train_one(name: str, loans: DataFrame, workspace: Workspace, settings: Settings) -> DataFrame:
-    split = split_features(loans)
+def _train_one(name: str, tables: str, workspace: Workspace, settings: Settings) -> DataFrame:
+    split = split_features(read_loans(workspace.spark, tables))
     classifier = TRAINERS[name](TrainingSet.of(training_rows(split)), settings)
     classifier.save(workspace.folder(MODELS_FOLDER))
     return classifier.with_probability(held_out_rows(split)).select("id", "label", "probability")
@@ -145,7 +157,9 @@ def _train_one(name: str, loans: DataFrame, workspace: Workspace, settings: Sett
 
 def _side_sizes(split: DataFrame) -> dict[str, int]:
     """The rows of each side, once both are known to have both labels."""
-    counts = {(side, label): n for side, label, n in split.groupBy("side", "label").count().collect()}
+    counts = {
+        (side, label): n for side, label, n in split.groupBy("side", "label").count().collect()
+    }
     if len(counts) < 4:
         raise UnusableDataError(f"both sides need both labels, but the split has only {counts}")
     return {side: counts[side, 0] + counts[side, 1] for side in (TRAIN, TEST)}

@@ -11,6 +11,7 @@ MAX_CONCURRENT_ACTIONS = 8
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording a call site for every column expression triples the time to build wide plans.

@@ -3,7 +3,17 @@
 import numpy as np
 import pandas as pd
 
+from riskframe.plans.features_sql import ENGINEER_FEATURES_SQL
+from riskframe.plans.preparation_sql import STRATIFIED_SPLIT_SQL
 from riskframe.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from tests.support import sql_rows
+
+
+def split(tables: str) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The features of the training and of the held-out loans, in the order of their ids."""
+    features = pd.DataFrame(sql_rows(ENGINEER_FEATURES_SQL, tables))
+    loans = features.merge(pd.DataFrame(sql_rows(STRATIFIED_SPLIT_SQL, tables))).sort_values("id")
+    return loans[loans.side == "train"], loans[loans.side == "test"]
 
 
 def wins(labels, scores) -> np.ndarray:
@@ -21,7 +31,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def encode(train: pd.DataFrame, rows: pd.DataFrame, omitted=()) -> pd.DataFrame:
-    """The model input of the rows by the training rows' values; the last column is the intercept."""
+    """The rows as model input, by the training rows' values; the last column is the intercept."""
     columns = {}
     for name in (name for name in NUMERIC_FEATURES if name not in omitted):
         filled = train[name].fillna(train[name].median())

@@ -50,7 +50,12 @@ _ODD_FIELDS = [
     {"issue_d": "dEC-21", "earliest_cr_line": "Jan-68"},
     {"issue_d": " Mar-19", "earliest_cr_line": "Jan-69"},
     {"grade": " b\n", "purpose": "", "addr_state": " ny", "emp_length": " 10+ YEARS"},
-    {"grade": " ", "home_ownership": "Propriété", "purpose": 'a "quoted",\\ one', "emp_length": "n/a"},
+    {
+        "grade": " ",
+        "home_ownership": "Propriété",
+        "purpose": 'a "quoted",\\ one',
+        "emp_length": "n/a",
+    },
 ]
 _ODD_APPLICATIONS = [APPLICATION | fields for fields in _ODD_FIELDS]
 _STATUSES = ("Fully Paid", "Charged Off", "fully paid", None)
@@ -100,7 +105,9 @@ _DISTINCT_ROWS = {
     ],
     "batch_requests": [
         {"batch_id": -n, "received_at": MOMENT, "body": body}
-        for n, body in enumerate([json.dumps({"applications": [APPLICATION] * 2}), *_LISTS, None], 1)
+        for n, body in enumerate(
+            [json.dumps({"applications": [APPLICATION] * 2}), *_LISTS, None], 1
+        )
     ],
     "holdout_scores": [
         {"model_name": model, "loan_id": -n, **score}

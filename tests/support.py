@@ -58,7 +58,9 @@ def csv_rows(folder: Path) -> list[dict]:
 
 
 def json_rows(folder: Path) -> list[dict]:
-    return [json.loads(line) for part in folder.glob("*.json") for line in part.read_text().splitlines()]
+    return [
+        json.loads(line) for part in folder.glob("*.json") for line in part.read_text().splitlines()
+    ]
 
 
 def add_rows(tables: Path, name: str, rows: Iterable[Mapping]) -> None:

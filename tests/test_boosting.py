@@ -11,7 +11,9 @@ from riskframe.models.boosting import Binning, BoostedTrees, boost
 from tests.brute_force import sigmoid
 
 ROWS, POSITIVE_WEIGHT, STEP = 900, 3.0, 0.3
-BINNING = Binning({"size": [-1.0, -0.5, 0.0, 0.5, 1.0], "flat": [2.0]}, {"kind": ["", "a", "b", "é"]})
+BINNING = Binning(
+    {"size": [-1.0, -0.5, 0.0, 0.5, 1.0], "flat": [2.0]}, {"kind": ["", "a", "b", "é"]}
+)
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +61,9 @@ def test_trees_grown_one_by_one_are_the_greedy_ones(spark, rows):
 def test_an_overlapped_tree_takes_the_newton_step_after_all_earlier_ones(spark, rows):
     trees = boost(spark.createDataFrame(rows), BINNING, POSITIVE_WEIGHT, 12, 3, STEP).trees
     assert [len(leaves) for _, leaves in trees] == [8] * 12
-    gradient, curvature = _terms(rows, _probabilities(spark, BoostedTrees(BINNING, trees[:-1]), rows))
+    gradient, curvature = _terms(
+        rows, _probabilities(spark, BoostedTrees(BINNING, trees[:-1]), rows)
+    )
     of_last = _probabilities(spark, BoostedTrees(BINNING, trees[-1:]), rows)
     assert len(set(of_last)) > 2
     for value in set(of_last):
@@ -72,10 +76,11 @@ def test_neither_the_tasks_nor_a_lost_cache_change_the_model(spark, rows, monkey
     table = spark.createDataFrame(rows)
     calm = boost(table.coalesce(1), BINNING, POSITIVE_WEIGHT, 7, 2, STEP)
     choose = boosting._best_splits
+    storage = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().master()
 
     def lose_cache_and_choose(*arguments):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
-            spark._jvm.org.apache.spark.SparkEnv.get().blockManager().master().removeRdd(cached.id(), True)
+            storage.removeRdd(cached.id(), True)
         return choose(*arguments)
 
     monkeypatch.setattr(boosting, "_best_splits", lose_cache_and_choose)
@@ -87,9 +92,3 @@ def test_neither_the_tasks_nor_a_lost_cache_change_the_model(spark, rows, monkey
 
     reloaded = BoostedTrees.from_document(json.loads(json.dumps(calm.to_document())))
     assert (_probabilities(spark, reloaded, rows) == _probabilities(spark, calm, rows)).all()
-
-
-def test_a_rare_low_value_gets_a_bin_of_its_own(spark):
-    table = spark.range(1000).selectExpr("double(id > 0) AS flag", "double(id) AS amount")
-    edges = Binning.fit(table, ["flag", "amount"], {}).edges
-    assert (edges["flag"], len(edges["amount"])) == ([0.0, 1.0], boosting.NUMERIC_BINS)

@@ -25,7 +25,9 @@ def test_further_columns_stay_only_if_they_vary_and_are_half_filled(spark, table
         "late_change": F.when(F.col("id") == -2, 1.0).otherwise(0.0),
     }
     with caplog.at_level(logging.INFO, "riskframe"):
-        cleaned = run_cleaning(read_loans(spark, tables).withColumns(further), Workspace.open(spark, output))
+        cleaned = run_cleaning(
+            read_loans(spark, tables).withColumns(further), Workspace.open(spark, output)
+        )
     assert cleaned.columns[: len(CLEAN_COLUMNS)] == list(CLEAN_COLUMNS)
     assert set(cleaned.columns) & {*further, "url", "recoveries"} == {"branch", "late_change"}
     assert {row.branch for row in cleaned.collect()} == {"north", "south"}
@@ -43,7 +45,11 @@ def test_an_absent_column_is_named(spark, tables, output):
 
 
 def test_equal_income_edges_stop_the_feature_stage(spark, own_tables):
-    add_rows(own_tables, "loans", [APPLICATION | {"id": n, "loan_status": "Fully Paid"} for n in range(9)])
+    add_rows(
+        own_tables,
+        "loans",
+        [APPLICATION | {"id": n, "loan_status": "Fully Paid"} for n in range(9)],
+    )
     with pytest.raises(UnusableDataError, match="too alike"):
         engineer_features(spark, own_tables)
 
@@ -52,7 +58,9 @@ def test_held_out_loans_have_no_say_in_the_training_features(spark, tables, own_
     before = sql_rows(FEATURES_FITTED_ON_TRAIN_SQL, tables)
     held_out = {row["id"] for row in before if row["side"] == "test"}
     extreme = {"annual_inc": 1e9, "dti": -4.0, "grade": "Z", "emp_length": "1 year"}
-    loans = [loan | extreme if loan["id"] in held_out else loan for loan in table_rows(tables, "loans")]
+    loans = [
+        loan | extreme if loan["id"] in held_out else loan for loan in table_rows(tables, "loans")
+    ]
     add_rows(own_tables, "loans", loans)
     after = rows_of(features_fitted_on_train(spark, own_tables))
     assert {row["id"] for row in after if row["side"] == "test"} == held_out

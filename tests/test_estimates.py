@@ -7,7 +7,11 @@ import pandas as pd
 import pytest
 
 from riskframe.plans.cleaning import approx_outlier_filter
-from riskframe.plans.profiling import approx_distinct_counts, approx_frequent_values, approx_quantiles
+from riskframe.plans.profiling import (
+    approx_distinct_counts,
+    approx_frequent_values,
+    approx_quantiles,
+)
 from tests.support import add_rows, rows_by, rows_of, stored_rows
 
 LOANS = 60_000
@@ -21,7 +25,9 @@ def loans() -> pd.DataFrame:
         {
             "id": range(LOANS),
             "loan_status": "Fully Paid",
-            "annual_inc": np.where(random.random(LOANS) < 0.1, np.nan, random.lognormal(11, 1, LOANS)),
+            "annual_inc": np.where(
+                random.random(LOANS) < 0.1, np.nan, random.lognormal(11, 1, LOANS)
+            ),
             "loan_amnt": random.choice([1000.0, 5000.0, 9000.0], LOANS),
             "dti": random.normal(15, 5, LOANS),
             "int_rate": random.gamma(5, 2, LOANS).round(2),
@@ -70,7 +76,8 @@ def test_outlier_filter(spark, book, loans, output):
         _assert_near_quantile(step.q3, values.dropna(), 0.75)
         left = left[values.between(step.q1 - reach, step.q3 + reach)]
         assert (step.rows_in, step.rows_out) == (len(values), len(left))
-    assert sorted(row["id"] for row in stored_rows(output / "loans_without_outliers")) == list(left.id)
+    stored = stored_rows(output / "loans_without_outliers")
+    assert sorted(row["id"] for row in stored) == list(left.id)
 
 
 def test_distinct_counts(spark, book, raw):

@@ -77,7 +77,11 @@ def test_only_finite_numbers_are_values(check):
 
 
 def test_exact_halves_of_a_percentage_go_to_even(check):
-    check(lambda part: rounded_percent(part, F.lit(20_000)), {1: 0.0, 3: 0.02, 5: 0.02, 203: 1.02}, "long")
+    check(
+        lambda part: rounded_percent(part, F.lit(20_000)),
+        {1: 0.0, 3: 0.02, 5: 0.02, 203: 1.02},
+        "long",
+    )
 
 
 def test_pair_counts_do_not_overflow(check):

@@ -42,7 +42,9 @@ def _read_by_hand(text: str) -> list | None:
     """The typed fields of a record by Python's CSV reader, or None for a bad one."""
     try:
         (fields,) = csv.reader(io.StringIO(text, newline=""), strict=True)
-        values = [_typed(f, of.dataType.simpleString()) for f, of in zip(fields, LOAN_SCHEMA, strict=True)]
+        values = [
+            _typed(f, of.dataType.simpleString()) for f, of in zip(fields, LOAN_SCHEMA, strict=True)
+        ]
     except (csv.Error, ValueError):
         return None
     return None if values[0] is None else values
@@ -85,14 +87,16 @@ def test_ingestion_matches_a_plain_reader_and_a_rerun_replaces_its_outputs(spark
 
     ingest_loan_csv(spark, tables, output)
     assert_same_rows(rows_of(ingest_loan_csv(spark, tables, output)), expected)
-    assert sorted(row["record_text"] for row in stored_rows(output / "bad_records")) == sorted(bad_texts)
+    quarantined = [row["record_text"] for row in stored_rows(output / "bad_records")]
+    assert sorted(quarantined) == sorted(bad_texts)
     assert len(stored_rows(output / "loans.parquet")) == len(expected) - len(bad_texts)
 
 
 def test_ingested_records_are_cleaned_and_exported(spark, tables, output):
     cleaned = rows_of(clean_ingested_loans(spark, tables, output))
     assert_same_rows(cleaned, sql_rows(CLEAN_LOANS_SQL, output))
-    assert {int(row["id"]) for row in csv_rows(output / "clean_loans_csv")} == {r["id"] for r in cleaned}
+    exported = {int(row["id"]) for row in csv_rows(output / "clean_loans_csv")}
+    assert exported == {row["id"] for row in cleaned}
 
 
 def test_an_export_may_have_other_columns_than_the_schema(spark, tmp_path):

@@ -46,10 +46,14 @@ def test_job_matches_its_statement(spark, tables, name):
 
 @pytest.mark.parametrize("name", [name for name in STATEMENTS if name not in NEED_ROWS])
 def test_job_matches_its_statement_without_rows(spark, empty_tables, name):
-    assert_same_rows(rows_of(JOBS[name](spark, empty_tables)), sql_rows(STATEMENTS[name], empty_tables))
+    assert_same_rows(
+        rows_of(JOBS[name](spark, empty_tables)), sql_rows(STATEMENTS[name], empty_tables)
+    )
 
 
-@pytest.mark.parametrize("name", [*NEED_ROWS, "ingest_loan_csv", "train_logistic", "weekly_retrain"])
+@pytest.mark.parametrize(
+    "name", [*NEED_ROWS, "ingest_loan_csv", "train_logistic", "weekly_retrain"]
+)
 def test_job_refuses_to_run_without_rows(spark, empty_tables, name):
     with pytest.raises(RiskframeError):
         JOBS[name](spark, empty_tables)

@@ -37,7 +37,9 @@ def scored() -> pd.DataFrame:
         "separated": labels * 0.5 + smooth / 4,
     }
     groups = [pd.DataFrame({"model": m, "label": labels, "score": s}) for m, s in scores.items()]
-    return pd.concat([*groups, pd.DataFrame({"model": "one class", "label": 0, "score": smooth[:9]})])
+    return pd.concat(
+        [*groups, pd.DataFrame({"model": "one class", "label": 0, "score": smooth[:9]})]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +51,8 @@ def areas(scored) -> dict:
 def test_the_area_is_the_share_of_pairs_won(spark, scored, areas, many_slices):
     found = rows_by(roc.roc_auc(spark.createDataFrame(scored), ["model"]), "model")
     assert found.pop("one class")["roc_auc"] is None
-    assert {model: row["roc_auc"] for model, row in found.items()} == pytest.approx(areas, abs=1e-14)
+    measured = {model: row["roc_auc"] for model, row in found.items()}
+    assert measured == pytest.approx(areas, abs=1e-14)
 
 
 def test_the_estimated_area_is_enclosed_by_close_bounds(spark, scored, areas):
@@ -64,7 +67,9 @@ def test_the_estimating_job_encloses_the_exact_areas(spark, tables):
     exact = pd.DataFrame(sql_rows(quality_sql.MODEL_COMPARISON_SQL, tables))
     both = quality.approx_roc_auc(spark, tables).toPandas().merge(exact, how="outer")
     assert (both.positives + both.negatives == both.n).all()
-    assert (both.roc_auc.between(both.auc_low - 1e-12, both.auc_high + 1e-12) == both.roc_auc.notna()).all()
+    assert (
+        both.roc_auc.between(both.auc_low - 1e-12, both.auc_high + 1e-12) == both.roc_auc.notna()
+    ).all()
 
 
 def test_the_error_of_a_lead_follows_from_all_pairs(spark, scored, many_slices):
@@ -73,7 +78,9 @@ def test_the_error_of_a_lead_follows_from_all_pairs(spark, scored, many_slices):
     found = roc.compare_roc_aucs(spark.createDataFrame(paired), ["model"], "key").first()
     gaps = brute_force.wins(first.label, first.score) - brute_force.wins(second.label, second.score)
     variance = sum(gaps.mean(axis).var(ddof=1) / gaps.shape[1 - axis] for axis in (0, 1))
-    assert (found.auc_a - found.auc_b, found.std_error) == pytest.approx((gaps.mean(), variance**0.5))
+    assert (found.auc_a - found.auc_b, found.std_error) == pytest.approx(
+        (gaps.mean(), variance**0.5)
+    )
 
 
 @pytest.mark.parametrize("name", ["roc_curve_points", "cost_threshold_choice", "risk_tiers"])
@@ -97,7 +104,9 @@ def test_calibrated_scores_average_to_the_default_rate(spark, tables):
     lines = quality.recalibrate_scores(spark, tables).toPandas().dropna()
     rows = quality.read_labelled_scores(spark, tables).toPandas().merge(lines)
     clipped = rows.score.clip(1e-6, 1 - 1e-6)
-    rows["mapped"] = brute_force.sigmoid(rows.intercept + rows.slope * np.log(clipped / (1 - clipped)))
+    rows["mapped"] = brute_force.sigmoid(
+        rows.intercept + rows.slope * np.log(clipped / (1 - clipped))
+    )
     means = rows.groupby(["run_id", "model_name"])[["mapped", "default_rate"]].mean()
     assert len(means) > 5
     assert means.mapped.tolist() == pytest.approx(means.default_rate.tolist())
@@ -112,7 +121,13 @@ def test_a_worked_confusion_matrix(spark):
     assert found == pytest.approx((4676 / 7240, 674 / 2864, 674 / 1048, 1348 / 3912), abs=1e-15)
     report = rows_by(metrics.class_report(measured, ["model"]), "line")
     f1_scores = {line: round(row["f1_score"], 2) for line, row in report.items()}
-    assert f1_scores == {"0": 0.76, "1": 0.34, "accuracy": 0.65, "macro avg": 0.55, "weighted avg": 0.7}
+    assert f1_scores == {
+        "0": 0.76,
+        "1": 0.34,
+        "accuracy": 0.65,
+        "macro avg": 0.55,
+        "weighted avg": 0.7,
+    }
 
 
 def test_each_run_gets_its_reports(spark, tables, output):
@@ -132,7 +147,9 @@ def test_history_is_the_same_when_runs_come_apart_or_twice(spark, own_tables, tm
     scores = sample_rows("holdout_scores")
     runs = sorted({row["run_id"] for row in scores})
     for number, lot in enumerate([runs[2:], runs[:3]]):
-        add_rows(tmp_path / f"lot{number}", "holdout_scores", [r for r in scores if r["run_id"] in lot])
+        add_rows(
+            tmp_path / f"lot{number}", "holdout_scores", [r for r in scores if r["run_id"] in lot]
+        )
         history = quality.metric_history(spark, tmp_path / f"lot{number}", output)
     add_rows(own_tables, "holdout_scores", scores)
     assert_same_rows(rows_of(history), sql_rows(quality_sql.METRIC_HISTORY_SQL, own_tables))

@@ -58,9 +58,13 @@ def test_neighbours_carry_across_slices(table):
 @pytest.mark.parametrize("broadcast_bytes", [lookups.MAX_BROADCAST_BYTES, 0])
 def test_a_lookup_is_the_same_broadcast_or_salted(spark, table, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", broadcast_bytes)
-    names = local_table(spark, [("hot", "h"), ("single", "s"), (None, "n")], "group string, name string")
+    names = local_table(
+        spark, [("hot", "h"), ("single", "s"), (None, "n")], "group string, name string"
+    )
     found = lookups.look_up(table, names, ["group"], ["position"]).collect()
-    assert Counter(found) == Counter((*row, {"hot": "h", "single": "s"}.get(row[0])) for row in ROWS)
+    assert Counter(found) == Counter(
+        (*row, {"hot": "h", "single": "s"}.get(row[0])) for row in ROWS
+    )
 
 
 def test_the_newest_row_wins_with_its_nulls(spark):
@@ -92,6 +96,10 @@ def test_the_lowest_digests_of_each_label_are_held_out(spark, monkeypatch, candi
 
 
 def test_folds_are_dealt_in_turn(spark):
-    expected = {(key, label, n % 3) for label in (0, 1) for n, key in enumerate(_in_digest_order(label))}
-    folded = splitting.with_fold(local_table(spark, LABELLED, "id long, label int"), "id", "label", 3)
+    expected = {
+        (key, label, n % 3) for label in (0, 1) for n, key in enumerate(_in_digest_order(label))
+    }
+    folded = splitting.with_fold(
+        local_table(spark, LABELLED, "id long, label int"), "id", "label", 3
+    )
     assert set(folded.collect()) == expected

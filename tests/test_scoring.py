@@ -2,15 +2,12 @@
 
 import csv
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from riskframe.errors import MissingInputError
 from riskframe.models.registry import Registry
 from riskframe.plans import deployment, fairness, pricing, scoring
-from riskframe.plans.features_sql import ENGINEER_FEATURES_SQL
-from riskframe.plans.preparation_sql import STRATIFIED_SPLIT_SQL
 from riskframe.plans.scoring_sql import WITH_SCORED_APPLICATIONS
 from riskframe.sources.tables import local_table
 from tests import brute_force
@@ -33,19 +30,26 @@ def _write_csv(path, rows: list[dict]) -> str:
 
 def _probabilities_by_sql(tables, applications: list[dict]) -> list[float | None]:
     add_rows(tables, "applications", [row | {"app_id": n} for n, row in enumerate(applications)])
-    scores = {row["key"]: row for row in sql_rows(f"{WITH_SCORED_APPLICATIONS} FROM scores", tables)}
+    scores = {
+        row["key"]: row for row in sql_rows(f"{WITH_SCORED_APPLICATIONS} FROM scores", tables)
+    }
     return [scores.get(n, {}).get("probability_of_default") for n in range(len(applications))]
 
 
 def test_a_scored_file_keeps_every_row_and_column(spark, scorer, own_tables, tmp_path, output):
     changes = [{}, {"purpose": "unheard of", "dti": None}, {"int_rate": "tbd"}]
-    rows = [{"note": f'{n}, "quoted"\nnext line\\', **APPLICATION, **change} for n, change in enumerate(changes)]
+    rows = [
+        {"note": f'{n}, "quoted"\nnext line\\', **APPLICATION, **change}
+        for n, change in enumerate(changes)
+    ]
     source = _write_csv(tmp_path / "applications.csv", rows)
     for _ in range(2):
         scoring.score_file(spark, source, output, scorer)
     written = sorted(csv_rows(output / "scored"), key=lambda row: row["note"])
     assert list(written[0]) == [*rows[0], *scoring.RESULT_COLUMNS]
-    assert [(row["note"], row["term"]) for row in written] == [(row["note"], row["term"]) for row in rows]
+    assert [(row["note"], row["term"]) for row in written] == [
+        (row["note"], row["term"]) for row in rows
+    ]
     probabilities = [float(p) if (p := row["probability_of_default"]) else None for row in written]
     assert probabilities == _probabilities_by_sql(own_tables, rows)
     assert [row["int_rate"] for row in csv_rows(output / "quarantine")] == ["tbd"]
@@ -59,7 +63,9 @@ def test_columns_that_a_file_lacks_take_their_defaults(spark, scorer, own_tables
     add_rows(own_tables, "applications", [complete | {"app_id": 1}])
     parsed = scoring.parse_applications(scoring.read_applications(spark, own_tables))
     features = scoring.scoring_features(parsed, scorer.income_edges(), F.lit(scoring.RUN_DATE), [])
-    expected = scorer.with_probability(features.withColumn("has_mths_since_last_delinq", F.lit(1.0)))
+    expected = scorer.with_probability(
+        features.withColumn("has_mths_since_last_delinq", F.lit(1.0))
+    )
     assert scored.probability_of_default == round(expected.first().probability, 4)
 
 
@@ -96,23 +102,31 @@ def test_a_published_scorecard_is_the_fitted_model_and_serves_if_it_wins(spark,
     assert new["in_service"] == (new["roc_auc"] > old["roc_auc"]) != old["in_service"]
     assert registry.serving_run() == (new if new["in_service"] else old)["run_id"]
 
-    features, sides = (pd.DataFrame(sql_rows(s, tables)) for s in (ENGINEER_FEATURES_SQL, STRATIFIED_SPLIT_SQL))
-    train = features.merge(sides).query("side == 'train'")
+    train, held_out = brute_force.split(tables)
     registry.deploy(new["run_id"], "promote")
-    scored = registry.serving_scorer().with_probability(spark.createDataFrame(train.dropna())).toPandas()
-    assert scored.probability.tolist() == pytest.approx(brute_force.logistic_probabilities(train, scored), abs=0.002)
+    features = spark.createDataFrame(held_out.dropna())
+    scored = registry.serving_scorer().with_probability(features).toPandas()
+    assert scored.probability.tolist() == pytest.approx(
+        brute_force.logistic_probabilities(train, scored), abs=0.002
+    )
 
 
 def test_an_offered_rate_covers_the_expected_loss_and_pays_off_the_loan(spark, tables):
     policy, offers = pricing.DEFAULT_POLICY, pricing.risk_based_pricing(spark, tables).toPandas()
-    assert sorted(offers.app_id) == sorted({row["app_id"] for row in table_rows(tables, "applications")})
+    assert sorted(offers.app_id) == sorted(
+        {row["app_id"] for row in table_rows(tables, "applications")}
+    )
     assert set(offers.decision) == {"offer", "decline", "refer"}
     assert (offers.offered_rate.notna() == (offers.decision == "offer")).all()
     for offer in offers[offers.decision == "offer"].itertuples():
         risk, monthly = offer.yearly_default_probability, offer.offered_rate / 1200
         earned = offer.offered_rate * (1 - risk) - 100 * policy.loss_given_default * risk
-        assert 0 <= earned - policy.funding_cost - policy.servicing_cost - policy.profit_margin < 0.01
-        repaid = sum(offer.offered_installment / (1 + monthly) ** n for n in range(1, int(offer.term_months) + 1))
+        needed = policy.funding_cost + policy.servicing_cost + policy.profit_margin
+        assert needed <= earned < needed + 0.01
+        repaid = sum(
+            offer.offered_installment / (1 + monthly) ** n
+            for n in range(1, int(offer.term_months) + 1)
+        )
         assert repaid == pytest.approx(offer.amount, abs=0.005 * offer.term_months)
 
 
@@ -122,7 +136,9 @@ def test_the_bias_review_finds_a_group_that_is_declined_more_often(spark):
     declined = [n % 4 == 0 or n % 20 == 1 for n in range(400)]
     scores = [(1, "m", n, int(n % 7 == 0), 0.9 if declined[n] else 0.1) for n in range(400)]
     review = fairness.bias_review(
-        local_table(spark, scores, "run_id long, model_name string, loan_id long, label int, score double"),
+        local_table(
+            spark, scores, "run_id long, model_name string, loan_id long, label int, score double"
+        ),
         spark.range(400).withColumn("member_id", F.col("id")),
         local_table(spark, people, "member_id long, race string, sex string, age int"),
     )

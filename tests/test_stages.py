@@ -82,7 +82,9 @@ def test_reloaded_models_measure_as_they_did_in_training(spark, tables, trained,
 
 def test_held_out_predictions_give_the_champion_s_area(spark, tables, trained, summary):
     rows = evaluation.holdout_predictions(spark, tables, trained).toPandas()
-    assert brute_force.roc_auc(rows.actual, rows.probability_of_default) == pytest.approx(summary["roc_auc"])
+    assert brute_force.roc_auc(rows.actual, rows.probability_of_default) == pytest.approx(
+        summary["roc_auc"]
+    )
     assert (rows.predicted == (rows.probability_of_default >= 0.5)).all()
     unscaled = rows.merge(pd.DataFrame(stored_rows(trained / "features")), on=["id", *FEATURES])
     assert len(unscaled) == len(csv_rows(trained / "reports/predictions")) == summary["test_rows"]
@@ -95,7 +97,10 @@ def test_the_champion_scores_every_readable_application(spark, tables, trained,
         if is_bad:
             assert {prediction, default, repayment, model} == {None}
         else:
-            assert (default + repayment, model) == (pytest.approx(1, abs=1.1e-4), summary["best_model"])
+            assert (default + repayment, model) == (
+                pytest.approx(1, abs=1.1e-4),
+                summary["best_model"],
+            )
             assert default == 0.5 or (prediction == "Charged Off") == (default > 0.5)
 
 
@@ -103,7 +108,9 @@ def test_single_stages_from_a_csv_export_store_the_same_tables(tables, trained,
     export = tmp_path / "export.csv"
     loans = pd.DataFrame(table_rows(tables, "loans"), dtype=object)
     # The table holds some marks for a missing value as text; a space keeps them text in CSV.
-    loans.map(lambda cell: f"{cell} " if cell in MISSING_MARKS else cell).to_csv(export, index=False)
+    loans.map(lambda cell: f"{cell} " if cell in MISSING_MARKS else cell).to_csv(
+        export, index=False
+    )
     assert _command("run", "--csv", export, "--output", output, "--stage", "preprocess") == 0
     for _ in range(2):
         assert _command("run", "--output", output, "--stage", "features") == 0
@@ -130,7 +137,9 @@ def test_any_saved_candidate_can_take_over_scoring(trained, tmp_path, output):
     for name in TRAINERS:
         assert _command("use-model", name, "--trained", models) == 0
         assert _command("score", source, output, "--trained", models) == 0
-        probabilities |= {float(row["probability_of_default"]) for row in csv_rows(output / "scored")}
+        probabilities |= {
+            float(row["probability_of_default"]) for row in csv_rows(output / "scored")
+        }
     assert len(probabilities) == len(TRAINERS)
 
 
@@ -162,7 +171,8 @@ def test_the_weekly_run_retries_and_resumes(spark, tables, output, monkeypatch):
     assert (row["raw_loans"], row["new_loans"]) == (actions.total(), actions["inserted"])
     (document,) = json_rows(output / "reports/metrics")
     assert row["f1_score"] == document["models"][row["best_model"]]["f1_score"]
-    assert json.loads((output / "progress.json").read_text())["finished"] == ["merge", *stages.STAGES]
+    progress = json.loads((output / "progress.json").read_text())
+    assert progress["finished"] == ["merge", *stages.STAGES]
 
 
 def test_only_one_weekly_run_is_active(spark, tables, output):

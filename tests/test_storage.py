@@ -22,7 +22,9 @@ def workspace(spark, output) -> Workspace:
 
 
 def _failing(spark):
-    return spark.range(3).select(F.when(F.col("id") < 2, F.col("id")).otherwise(F.raise_error("stop")))
+    return spark.range(3).select(
+        F.when(F.col("id") < 2, F.col("id")).otherwise(F.raise_error("stop"))
+    )
 
 
 def test_outputs_come_back_as_they_were_saved(spark, workspace):
@@ -52,7 +54,8 @@ def test_a_stopped_write_leaves_a_numbered_table_as_it_was(spark, workspace):
         table.write(_failing(spark).toDF("id"))
     assert table.read_latest().count() == 2
     table.write(spark.range(5))
-    assert (table.numbers(), table.read_latest().count(), table.read_all().count()) == ([1, 2], 5, 7)
+    assert table.numbers() == [1, 2]
+    assert (table.read_latest().count(), table.read_all().count()) == (5, 7)
     with pytest.raises(ValueError):
         table.write(spark.range(1), 2)
 

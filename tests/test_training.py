@@ -9,37 +9,45 @@ import pytest
 from riskframe.errors import UnusableDataError
 from riskframe.models import encoding
 from riskframe.plans import experiments, preparation, training
-from riskframe.plans.features_sql import ENGINEER_FEATURES_SQL
-from riskframe.plans.preparation_sql import ENCODE_FEATURES_SQL, STRATIFIED_SPLIT_SQL
+from riskframe.plans.preparation_sql import ENCODE_FEATURES_SQL
 from tests import brute_force
-from tests.support import add_rows, assert_same_rows, rows_by, rows_of, sample_rows, sample_tables, sql_rows
-
-
-def _split(tables: str) -> tuple[pd.DataFrame, pd.DataFrame]:
-    features, sides = (pd.DataFrame(sql_rows(s, tables)) for s in (ENGINEER_FEATURES_SQL, STRATIFIED_SPLIT_SQL))
-    split = features.merge(sides).sort_values("id")
-    return split[split.side == "train"], split[split.side == "test"]
+from tests.support import (
+    add_rows,
+    assert_same_rows,
+    rows_by,
+    rows_of,
+    sample_rows,
+    sample_tables,
+    sql_rows,
+)
 
 
 @pytest.fixture(scope="module")
 def split(tables) -> tuple[pd.DataFrame, pd.DataFrame]:
-    return _split(tables)
+    return brute_force.split(tables)
 
 
 def test_the_coefficients_reach_the_minimum(spark, tables, split):
     train, _ = split
     inputs, weights = brute_force.encode(train, train), brute_force.balanced_weights(train.label)
-    found = {row[:2]: row.coefficient for row in training.logistic_coefficients(spark, tables).collect()}
+    found = {
+        row[:2]: row.coefficient for row in training.logistic_coefficients(spark, tables).collect()
+    }
     assert found.keys() == set(inputs)
-    fitted, exact = np.array([found[c] for c in inputs]), brute_force.fit_logistic(inputs, train.label, weights)
-    reached, least = (brute_force.logistic_objective(inputs, train.label, weights, c) for c in (fitted, exact))
+    fitted = np.array([found[column] for column in inputs])
+    exact = brute_force.fit_logistic(inputs, train.label, weights)
+    reached, least = (
+        brute_force.logistic_objective(inputs, train.label, weights, c) for c in (fitted, exact)
+    )
     assert least <= reached <= least * 1.0001
 
 
 def test_the_logistic_model_scores_like_the_exact_one(spark, tables, split):
     scored = training.train_logistic(spark, tables).toPandas().sort_values("id")
     assert scored.id.tolist() == split[1].id.tolist()
-    assert scored.probability.tolist() == pytest.approx(brute_force.logistic_probabilities(*split), abs=0.002)
+    assert scored.probability.tolist() == pytest.approx(
+        brute_force.logistic_probabilities(*split), abs=0.002
+    )
 
 
 def test_each_year_is_measured_by_a_model_of_the_earlier_ones(spark, tables, split):
@@ -50,7 +58,9 @@ def test_each_year_is_measured_by_a_model_of_the_earlier_ones(spark, tables, spl
         earlier, issued = loans[loans.issue_year < year], loans[loans.issue_year == year]
         sizes = [len(earlier), len(issued), issued.label.sum()]
         assert [row["train_rows"], row["test_rows"], row["test_positives"]] == sizes
-        area = brute_force.roc_auc(issued.label, brute_force.logistic_probabilities(earlier, issued))
+        area = brute_force.roc_auc(
+            issued.label, brute_force.logistic_probabilities(earlier, issued)
+        )
         assert row["roc_auc"] == pytest.approx(area, abs=0.01)
 
 
@@ -58,7 +68,9 @@ def test_each_variant_goes_without_its_features(spark, tables, split):
     found = rows_by(experiments.feature_group_ablation(spark, tables), "variant")
     for variant, omitted in experiments.ABLATIONS.items():
         row = found[variant]
-        area = brute_force.roc_auc(split[1].label, brute_force.logistic_probabilities(*split, omitted))
+        area = brute_force.roc_auc(
+            split[1].label, brute_force.logistic_probabilities(*split, omitted)
+        )
         assert (row["feature_count"], row["test_rows"]) == (31 - len(omitted), len(split[1]))
         assert row["roc_auc"] == pytest.approx(area, abs=0.005)
         assert row["auc_loss"] == found["all"]["roc_auc"] - row["roc_auc"]
@@ -72,7 +84,9 @@ def test_each_class_weight_is_cross_validated(spark, tables, split):
         flagged = []
         for fold, rows in train.groupby("fold"):
             others = train[train.fold != fold]
-            p = brute_force.logistic_probabilities(others, rows, weights=np.where(others.label, weight, 1))
+            p = brute_force.logistic_probabilities(
+                others, rows, weights=np.where(others.label, weight, 1)
+            )
             flagged += rows.label[p >= 0.5].tolist()
         row = found[weight]
         assert (row["n"], row["positives"]) == (len(train), train.label.sum())
@@ -84,18 +98,26 @@ def test_each_class_weight_is_cross_validated(spark, tables, split):
 @pytest.mark.parametrize("job", [training.train_random_forest, training.train_boosted_trees])
 def test_full_size_tree_models_rank_about_as_well_as_the_interest_rate(spark, job):
     tables = sample_tables("sf0.01")
-    scored = job(spark, tables).toPandas().merge(_split(tables)[1], how="outer")
+    scored = job(spark, tables).toPandas().merge(brute_force.split(tables)[1], how="outer")
     assert scored.probability.between(0, 1).all()
-    area, of_rate = (brute_force.roc_auc(scored.label, scored[c]) for c in ("probability", "int_rate"))
+    area, of_rate = (
+        brute_force.roc_auc(scored.label, scored[c]) for c in ("probability", "int_rate")
+    )
     assert area > of_rate - 0.05
 
 
 def test_training_needs_both_outcomes(spark, own_tables):
-    add_rows(own_tables, "loans", [row for row in sample_rows("loans") if row["loan_status"] == "Fully Paid"])
+    add_rows(
+        own_tables,
+        "loans",
+        [row for row in sample_rows("loans") if row["loan_status"] == "Fully Paid"],
+    )
     with pytest.raises(UnusableDataError, match="both labels"):
         training.train_models(spark, own_tables)
 
 
 def test_more_categories_than_a_model_holds_are_still_encoded(spark, tables, monkeypatch):
     monkeypatch.setattr(encoding, "MAX_INDICATORS", 10)
-    assert_same_rows(rows_of(preparation.encode_features(spark, tables)), sql_rows(ENCODE_FEATURES_SQL, tables))
+    assert_same_rows(
+        rows_of(preparation.encode_features(spark, tables)), sql_rows(ENCODE_FEATURES_SQL, tables)
+    )
