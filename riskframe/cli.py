@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.catalog import JOBS, TOPICS
 from riskframe.errors import MissingInputError, RiskframeError
-from riskframe.models.champion import Champion, switch_champion
+from riskframe.models.champion import Champion, TrainingRun
 from riskframe.models.classifiers import TRAINERS, Settings
 from riskframe.models.registry import Registry
 from riskframe.plans.ingest import read_loan_export
@@ -66,8 +66,10 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _use_model(spark: SparkSession, options: argparse.Namespace) -> None:
-    switch_champion(Workspace.open(spark, options.trained), options.name)
-    log.info("%s is now the champion of %s", options.name, options.trained)
+    workspace = Workspace.open(spark, options.trained)
+    run = TrainingRun(workspace, options.run) if options.run else TrainingRun.current(workspace)
+    run.make_champion(options.name)
+    log.info("%s of run %d is now the champion", options.name, run.number)
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -146,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     use_model = commands.add_parser("use-model", help="make another saved candidate the champion")
     use_model.add_argument("name", choices=TRAINERS)
     use_model.add_argument("--trained", required=True, help="an output folder of `run`")
+    use_model.add_argument("--run", type=int, help="take it from this earlier training run")
     use_model.set_defaults(action=_use_model)
 
     job = commands.add_parser("job", parents=[training, scoring], help="run one job")

@@ -15,3 +15,7 @@ class UnusableDataError(RiskframeError):
 
 class RunInProgressError(RiskframeError):
     """Another run holds the output folder."""
+
+
+class OutputTakenError(RiskframeError):
+    """Something that no job wrote lies where an output should go."""

@@ -113,7 +113,7 @@ class Classifier:
         if self.name == TREE_BOOSTING:
             folder.save_document("model", self.model.to_document())
         else:
-            self.model.write().overwrite().save(folder.path("model"))
+            self.model.write().overwrite().save(folder.claim("model"))
         self.encoding.save(folder.folder("encoding"))
         models.mark_complete(self.name)
 

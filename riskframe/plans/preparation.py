@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskframe.models.champion import SPLIT_TABLE
 from riskframe.models.encoding import Encoding
 from riskframe.operators.lookups import look_up
 from riskframe.operators.ordered import sum_before
@@ -14,8 +15,6 @@ from riskframe.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from riskframe.sources.scratch import stage
 from riskframe.sources.workspace import Workspace
 
-SPLIT_TABLE = "split"
-
 _NO_MONTH = -1
 
 

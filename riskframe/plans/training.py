@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.errors import UnusableDataError
-from riskframe.models.champion import MODELS_FOLDER, has_champion, save_champion
+from riskframe.models.champion import SPLIT_TABLE, TrainingRun, has_champion
 from riskframe.models.classifiers import (
     DEFAULT_SETTINGS,
     LOGISTIC,
@@ -25,7 +25,7 @@ from riskframe.operators.splitting import TEST, TRAIN, with_side
 from riskframe.plans.cleaning import run_cleaning
 from riskframe.plans.features import FEATURE_TABLE, INCOME_EDGES, run_features
 from riskframe.plans.loans import read_loans
-from riskframe.plans.preparation import SPLIT_TABLE, held_out_rows, split_features, training_rows
+from riskframe.plans.preparation import held_out_rows, split_features, training_rows
 from riskframe.session import in_parallel
 from riskframe.sources.scratch import stage
 from riskframe.sources.tables import local_table
@@ -44,10 +44,10 @@ def stored_scores(classifier: Classifier, rows: DataFrame, **tags: int | str) ->
 def run_training(workspace: Workspace, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """From the stored features to the stored split, models and champion; gives their ranking.
 
-    The candidates share one encoded copy of the training rows and are fitted side by side. The
-    last run's outputs are replaced only once all fits have succeeded.
+    The candidates share one encoding and are fitted side by side. The last champion stays in
+    service until everything of the new run is stored.
     """
-    spark, models = workspace.spark, workspace.folder(MODELS_FOLDER)
+    spark, run = workspace.spark, TrainingRun.start(workspace)
     split = with_side(workspace.load(FEATURE_TABLE, "the features stage"), "id", "label")
     income_edges = workspace.load_document(INCOME_EDGES, "the features stage")
     sizes = _side_sizes(split)
@@ -69,15 +69,15 @@ def run_training(workspace: Workspace, settings: Settings = DEFAULT_SETTINGS) ->
     ranking, *_ = in_parallel(
         spark,
         [
-            partial(workspace.save, "ranking", ranking),
-            partial(workspace.save, SPLIT_TABLE, split),
-            *(partial(classifier.save, models) for classifier in fitted),
+            partial(run.folder.save, "ranking", ranking),
+            partial(run.folder.save, SPLIT_TABLE, split),
+            *(partial(classifier.save, run.folder) for classifier in fitted),
         ],
     )
     best = ranking.where("is_champion").first()
     log.info("the champion is %s, with a held-out ROC AUC of %.4f", best.model_name, best.roc_auc)
     champion = next(classifier for classifier in fitted if classifier.name == best.model_name)
-    save_champion(workspace, champion, income_edges)
+    run.finish(champion, income_edges)
     return ranking
 
 
@@ -151,7 +151,7 @@ def logistic_coefficients(
 def _train_one(name: str, tables: str, workspace: Workspace, settings: Settings) -> DataFrame:
     split = split_features(read_loans(workspace.spark, tables))
     classifier = TRAINERS[name](TrainingSet.of(training_rows(split)), settings)
-    classifier.save(workspace.folder(MODELS_FOLDER))
+    classifier.save(workspace.folder("models"))
     return classifier.with_probability(held_out_rows(split)).select("id", "label", "probability")
 
 

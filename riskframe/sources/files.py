@@ -54,7 +54,7 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, True).close()
 
 
-def claim(spark: SparkSession, path: str) -> bool:
+def create_new(spark: SparkSession, path: str) -> bool:
     """Create an empty file unless it exists, and tell whether this call created it."""
     system, location = _locate(spark, path)
     try:

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from riskframe.errors import MissingInputError
+from riskframe.errors import MissingInputError, OutputTakenError
 from riskframe.session import in_parallel, tuned
 from riskframe.sources import files
 from riskframe.sources.csv_files import write_csv
@@ -16,6 +16,8 @@ from riskframe.sources.scratch import new_folder
 
 COMPLETE_MARKER = "_COMPLETE"
 
+_CLAIMS_FOLDER = "_outputs"
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -36,6 +38,15 @@ class Workspace:
     def folder(self, name: str) -> "Workspace":
         return Workspace(self.spark, self.path(name))
 
+    def claim(self, name: str) -> str:
+        """The path to write an output to. What lies there must have been written by a job."""
+        path, record = self.path(name), self.path(f"{_CLAIMS_FOLDER}/{name}")
+        if not files.exists(self.spark, record):
+            if files.exists(self.spark, path):
+                raise OutputTakenError(f"{path} was not written by a job; name another output")
+            files.touch(self.spark, record)
+        return path
+
     def mark_complete(self, name: str) -> None:
         files.touch(self.spark, self.path(f"{name}/{COMPLETE_MARKER}"))
 
@@ -50,7 +61,7 @@ class Workspace:
 
     def save(self, name: str, df: DataFrame) -> DataFrame:
         """Store the rows as Parquet and return the stored table."""
-        df.write.mode("overwrite").parquet(self.path(name))
+        df.write.mode("overwrite").parquet(self.claim(name))
         self.mark_complete(name)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
@@ -63,20 +74,20 @@ class Workspace:
         return reader.parquet(self.require(name, made_by))
 
     def save_csv(self, name: str, df: DataFrame, by: tuple[str, ...] = ()) -> None:
-        write_csv(df, self.path(name), by)
+        write_csv(df, self.claim(name), by)
         self.mark_complete(name)
 
     def save_json(self, name: str, df: DataFrame, by: tuple[str, ...] = ()) -> None:
         writer = df.write.mode("overwrite").partitionBy(*by)
-        writer.json(self.path(name), ignoreNullFields=False)
+        writer.json(self.claim(name), ignoreNullFields=False)
         self.mark_complete(name)
 
     def save_text(self, name: str, df: DataFrame, by: tuple[str, ...] = ()) -> None:
-        df.write.mode("overwrite").partitionBy(*by).text(self.path(name))
+        df.write.mode("overwrite").partitionBy(*by).text(self.claim(name))
         self.mark_complete(name)
 
     def save_document(self, name: str, document: Any) -> None:
-        files.write_document(self.spark, self.path(f"{name}.json"), document)
+        files.write_document(self.spark, self.claim(f"{name}.json"), document)
 
     def has_document(self, name: str) -> bool:
         return files.exists(self.spark, self.path(f"{name}.json"))

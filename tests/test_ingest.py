@@ -8,12 +8,22 @@ import re
 import pytest
 from pyspark.sql.types import StructType
 
+from riskframe.errors import OutputTakenError
 from riskframe.plans.cleaning_sql import CLEAN_LOANS_SQL
 from riskframe.plans.ingest import clean_ingested_loans, ingest_loan_csv, read_loan_export
 from riskframe.schema import LOAN_COLUMNS, LOAN_SCHEMA
 from riskframe.sources.csv_files import MISSING_MARKS, parse_records
 from riskframe.sources.tables import local_table
-from tests.support import assert_same_rows, csv_rows, rows_of, sql_rows, stored_rows, table_rows
+from tests.support import (
+    add_rows,
+    assert_same_rows,
+    csv_rows,
+    rows_of,
+    sample_rows,
+    sql_rows,
+    stored_rows,
+    table_rows,
+)
 
 GOOD_RECORDS = {
     "1,plain,2.5": (1, "plain", 2.5),
@@ -99,6 +109,14 @@ def test_ingested_records_are_cleaned_and_exported(spark, tables, output):
     assert exported == {row["id"] for row in cleaned}
 
 
+def test_a_source_table_is_never_replaced_by_an_output(spark, own_tables):
+    for name in ("loan_csv", "loans"):
+        add_rows(own_tables, name, sample_rows(name))
+    with pytest.raises(OutputTakenError):
+        ingest_loan_csv(spark, own_tables, own_tables)
+    assert len(table_rows(own_tables, "loans")) == len(sample_rows("loans"))
+
+
 def test_an_export_may_have_other_columns_than_the_schema(spark, tmp_path):
     export = tmp_path / "export.csv"
     export.write_text('annual_inc,desc,id,branch\n5e4,"two\nlines",1,north\nNA,n/a,2,\n')

@@ -1,7 +1,10 @@
-"""Every job that SQL can state returns what its statement says, on tables with odd rows."""
+"""Every job that SQL can state returns what its statement says, on odd and on empty tables."""
 
 import importlib
 import importlib.util
+import re
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -22,33 +25,46 @@ STATEMENTS = {name: statement for name in JOBS if (statement := _statement(name)
 
 NEED_ROWS = ("raw_arrival_check", "income_tercile_edges", "features_fitted_on_train")
 
+CASES = [
+    *((name, True) for name in STATEMENTS),
+    *((name, False) for name in STATEMENTS if name not in NEED_ROWS),
+]
 
-@pytest.fixture
-def empty_tables(own_tables) -> str:
-    for name in ODD_ROWS:
-        add_rows(own_tables, name, [])
-    return str(own_tables)
 
+@pytest.fixture(scope="module")
+def empty_tables(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name in (*ODD_ROWS, *REGISTRY_TABLES):
+        add_rows(folder, name, sample_rows(name) if name in REGISTRY_TABLES else [])
+    return str(folder)
 
-def test_the_statements_are_found():
-    assert len(STATEMENTS) >= 59
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tables, empty_tables) -> Iterator[dict]:
+    """The comparison of every selected case. Small jobs mostly wait, so they run side by side."""
+
+    def compare(name: str, has_rows: bool) -> None:
+        folder = tables if has_rows else empty_tables
+        result = JOBS[name](spark, folder)
+        rows = rows_of(result)
+        assert rows or not has_rows
+        assert_same_rows(rows, sql_rows(STATEMENTS[name], folder))
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+
+    cases = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, **case.callspec.params) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_statement(spark, tables, name):
-    result = JOBS[name](spark, tables)
-    rows = rows_of(result)
-    assert rows
-    assert_same_rows(rows, sql_rows(STATEMENTS[name], tables))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
+
+def test_the_statements_are_found():
+    assert len(STATEMENTS) >= 59
 
 
-@pytest.mark.parametrize("name", [name for name in STATEMENTS if name not in NEED_ROWS])
-def test_job_matches_its_statement_without_rows(spark, empty_tables, name):
-    assert_same_rows(
-        rows_of(JOBS[name](spark, empty_tables)), sql_rows(STATEMENTS[name], empty_tables)
-    )
+@pytest.mark.parametrize(("name", "has_rows"), CASES)
+def test_job_matches_its_statement(request, comparisons, name, has_rows):
+    comparisons[request.node].result()
 
 
 @pytest.mark.parametrize(

@@ -3,6 +3,7 @@
 import json
 import shutil
 from collections import Counter
+from unittest.mock import patch
 
 import pandas as pd
 import pytest
@@ -10,8 +11,9 @@ import pytest
 from riskframe.catalog import JOBS
 from riskframe.cli import main
 from riskframe.errors import RunInProgressError
+from riskframe.models.champion import TrainingRun
 from riskframe.models.classifiers import TRAINERS
-from riskframe.plans import evaluation, retraining, scoring, stages
+from riskframe.plans import evaluation, retraining, scoring, stages, training
 from riskframe.plans.updates_sql import MERGE_LOAN_UPDATES_SQL
 from riskframe.schema import FEATURES
 from riskframe.sources.csv_files import MISSING_MARKS
@@ -48,8 +50,8 @@ def _command(*words) -> int:
 
 
 def test_the_summary_describes_what_was_stored(tables, trained, summary):
-    sides = Counter((row["side"], row["label"]) for row in stored_rows(trained / "split"))
-    best = max(stored_rows(trained / "ranking"), key=lambda row: row["roc_auc"])
+    sides = Counter((row["side"], row["label"]) for row in stored_rows(trained / "runs/1/split"))
+    best = max(stored_rows(trained / "runs/1/ranking"), key=lambda row: row["roc_auc"])
     assert summary == {
         "raw_rows": len(table_rows(tables, "loans")),
         "clean_rows": sides.total(),
@@ -65,7 +67,7 @@ def test_the_summary_describes_what_was_stored(tables, trained, summary):
 
 def test_reloaded_models_measure_as_they_did_in_training(spark, tables, trained, summary):
     measured = rows_by(evaluation.evaluate_models(spark, tables, trained), "model_name")
-    for row in stored_rows(trained / "ranking"):
+    for row in stored_rows(trained / "runs/1/ranking"):
         again = measured[row["model_name"]]
         assert (again["roc_auc"], again["is_champion"]) == (row["roc_auc"], row["is_champion"])
         assert sum(again[cell] for cell in ("tn", "fp", "fn", "tp")) == row["test_rows"]
@@ -143,6 +145,20 @@ def test_any_saved_candidate_can_take_over_scoring(trained, tmp_path, output):
     assert len(probabilities) == len(TRAINERS)
 
 
+def test_a_stopped_training_leaves_the_champion_and_a_rerun_repeats_it(spark, trained, tmp_path):
+    workspace = Workspace.open(spark, shutil.copytree(trained, tmp_path / "models"))
+    with patch.object(TrainingRun, "finish", side_effect=OSError), pytest.raises(OSError):
+        training.run_training(workspace, FEW_TREES)
+    assert TrainingRun.current(workspace).number == 1
+    assert _command("use-model", "logistic", "--trained", workspace.root, "--run", 2) == 1
+
+    ranking = rows_of(training.run_training(workspace, FEW_TREES))
+    assert TrainingRun.current(workspace).number == 2
+    assert_same_rows(ranking, stored_rows(trained / "runs/1/ranking"))
+    assert _command("use-model", "logistic", "--trained", workspace.root, "--run", 1) == 0
+    assert (TrainingRun.current(workspace).number, TrainingRun.start(workspace).number) == (1, 3)
+
+
 def test_jobs_are_listed_and_run_by_name(tables, output, capsys):
     assert _command("jobs") == 0
     assert set(JOBS) <= set(capsys.readouterr().out.split())
