@@ -11,7 +11,14 @@ import pytest
 from riskframe.catalog import JOBS
 from riskframe.errors import RiskframeError
 from tests.odd_rows import ODD_ROWS
-from tests.support import add_rows, assert_same_rows, rows_of, sql_rows
+from tests.support import (
+    REGISTRY_TABLES,
+    add_rows,
+    assert_same_rows,
+    rows_of,
+    sample_rows,
+    sql_rows,
+)
 
 
 def _statement(name: str) -> str | None:
