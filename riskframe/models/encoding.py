@@ -4,11 +4,12 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskframe.errors import UnusableDataError
+from riskframe.functions.constants import constant
 from riskframe.operators.columns import long_form
 from riskframe.operators.imputation import fill, medians, most_frequent, value_counts
 from riskframe.operators.lookups import look_up
@@ -109,7 +110,7 @@ class Encoding:
         return numeric.unionByName(categorical, allowMissingColumns=True)
 
     def categories(self) -> dict[str, list[str]]:
-        """The sorted categories of each feature that has any, as a model needs them."""
+        """The categories of each feature that has any, most frequent first."""
         if self._categories is None:
             raise UnusableDataError(
                 f"a model cannot have more than {MAX_INDICATORS:,} categories; "
@@ -156,27 +157,34 @@ class Encoding:
         An unseen category goes to an extra last slot, which is dropped, so it sets no indicator.
         """
         categories = self.categories()
-        slots, hot = [f"_{name}_slot" for name in categories], [f"_{name}" for name in categories]
-        encoded = self.standardize(df).withColumns({name: _indicator(name) for name in categories})
-        for name, slot in zip(categories, slots):
-            labels = [f"{name}={category}" for category in categories[name]]
-            encoded = StringIndexerModel.from_labels(labels, name, slot, "keep").transform(encoded)
+        slots = {f"_{name}_slot": _slot(name, known) for name, known in categories.items()}
+        hot = [f"_{name}" for name in categories]
+        encoded = self.standardize(df).select("*", *slots.values())
         if categories:
-            encoded = OneHotEncoder(inputCols=slots, outputCols=hot).fit(encoded).transform(encoded)
+            encoder = OneHotEncoder(inputCols=list(slots), outputCols=hot)
+            encoded = encoder.fit(encoded).transform(encoded)
         assembler = VectorAssembler(inputCols=[*self.scalings, *hot], outputCol=VECTOR)
         return assembler.transform(encoded).drop(*self.scalings, *categories, *slots, *hot)
 
     @cached_property
     def _categories(self) -> dict[str, list[str]] | None:
-        """The sorted categories of each feature that has any; None if there are too many."""
+        """Like `categories`, but None if there are too many."""
         rows = collect_if_small(self.category_counts, MAX_INDICATORS)
         if rows is None:
             return None
         found = {name: [] for name in self.fill_categories}
-        for name, category, _ in sorted(rows):
+        for name, category, _ in sorted(rows, key=lambda row: (-row.n, row.value)):
             found[name].append(category)
         return {name: categories for name, categories in found.items() if categories}
 
 
+def _slot(feature: str, known: list[str]) -> Column:
+    """The category's place among the known ones. The metadata spares the encoder a scan."""
+    size = len(known) + 1
+    place = F.pmod(F.array_position(constant(known, "array<string>"), F.col(feature)) - 1, size)
+    metadata = {"ml_attr": {"type": "nominal", "num_vals": size}}
+    return place.cast("double").alias(f"_{feature}_slot", metadata=metadata)
+
+
 def _indicator(feature: str) -> Column:
     return F.concat(F.lit(f"{feature}="), feature)

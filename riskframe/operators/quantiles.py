@@ -82,7 +82,8 @@ def bin_edges(df: DataFrame, columns: Sequence[str], bins: int) -> dict[str, lis
     fractions = [Fraction(step, bins) for step in range(bins)]
     edges = {name: [] for name in columns}
     for cell in _cells_at(df, [*map(F.col, columns)], _cell_by_magnitude(), fractions):
-        if any(cell.stop - cell.size <= q * (cell.total - 1) < cell.stop for q in fractions):
+        held, last = range(cell.stop - cell.size, cell.stop), cell.total - 1
+        if any(last * step // bins in held for step in range(bins)):
             edges[columns[cell.series]].append(cell.high)
     return {name: sorted(found) for name, found in edges.items()}
 

@@ -16,7 +16,7 @@ from riskframe.plans.features import FeatureRules
 from riskframe.plans.loans import read_loans
 from riskframe.plans.preparation import held_out_rows, training_rows
 from riskframe.plans.quality import rank_models, read_labelled_scores
-from riskframe.plans.scoring import RUN_DATE, parse_applications, read_applications, score
+from riskframe.plans.scoring import RUN_DATE, applications_to_score, parse_applications, score
 from riskframe.schema import APPLICATION_FIELDS
 from riskframe.sources.scratch import stage
 from riskframe.sources.workspace import Workspace
@@ -62,7 +62,7 @@ def rollback_model(
     before, after = (ScorecardScorer([card]) for card in registry.scorecards([from_run, to_run]))
     registry.copy_to(Workspace.open(spark, output).root).deploy(to_run, "rollback")
 
-    parsed = parse_applications(read_applications(spark, tables))
+    parsed = applications_to_score(spark, tables)
     parsed = parsed.where(~F.col("is_bad") & F.lit(to_run != from_run))
     first = score(parsed.withColumn("_input", F.struct("*")), before, F.lit(run_date), ["_input"])
     first = first.selectExpr(
@@ -91,7 +91,7 @@ def score_as_deployed(spark: SparkSession, tables: str) -> DataFrame:
     deployments = sorted(registry.deployments(), key=lambda row: (row.deployed_at, row.deploy_id))
     cards = registry.scorecards(sorted({row.run_id for row in deployments}))
     submitted = F.col("submitted_at")
-    parsed = parse_applications(read_applications(spark, tables))
+    parsed = applications_to_score(spark, tables)
     dated = parsed.withColumn("run_id", _run_in_service(submitted, deployments))
     scored = score(
         dated, ScorecardScorer(cards, "run_id"), submitted.cast("date"), ["app_id", "run_id"]

@@ -34,7 +34,8 @@ def held_out_rows(split: DataFrame) -> DataFrame:
 def stratified_split(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Hold out a fifth of the loans, repeatably and with the same default rate on both sides."""
     split = split_features(read_loans(spark, tables))
-    return Workspace.open(spark, output).save(SPLIT_TABLE, split).select("id", "label", "side")
+    stored = Workspace.open(spark, output).save(SPLIT_TABLE, split, by=("side",))
+    return stored.select("id", "label", "side")
 
 
 def fit_preprocessor(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.numbers import logit, sigmoid
 from riskframe.functions.parsing import first_digits
 from riskframe.models.registry import Registry
-from riskframe.plans.scoring import RUN_DATE, parse_applications, read_applications, score
+from riskframe.plans.scoring import RUN_DATE, applications_to_score, score
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,7 @@ def risk_based_pricing(
         "term_months": first_digits("term"),
         "quoted_rate": F.col("int_rate"),
     }
-    parsed = parse_applications(read_applications(spark, tables)).withColumns(asked)
+    parsed = applications_to_score(spark, tables).withColumns(asked)
     scorer = Registry(spark, tables).serving_scorer()
     scored = score(parsed, scorer, F.lit(run_date), ["app_id", *asked])
     return price(scored.select("app_id", *asked, "probability").distinct(), policy)

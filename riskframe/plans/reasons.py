@@ -7,12 +7,7 @@ from pyspark.sql import functions as F
 
 from riskframe.models.registry import Registry
 from riskframe.operators.metrics import predicted
-from riskframe.plans.scoring import (
-    RUN_DATE,
-    parse_applications,
-    read_applications,
-    scoring_features,
-)
+from riskframe.plans.scoring import RUN_DATE, applications_to_score, scoring_features
 
 # A notice of adverse action usually names up to four principal reasons.
 PRINCIPAL_REASONS = 4
@@ -26,7 +21,7 @@ def decline_reasons(spark: SparkSession, tables: str, run_date: date = RUN_DATE)
     The terms are ranked within the row, so only the reasons are shuffled, to remove repeats.
     """
     scorer = Registry(spark, tables).serving_scorer()
-    parsed = parse_applications(read_applications(spark, tables)).where(~F.col("is_bad"))
+    parsed = applications_to_score(spark, tables).where(~F.col("is_bad"))
     features = scoring_features(parsed, scorer.income_edges(), F.lit(run_date), ["app_id"])
     terms = [
         F.struct((-term).alias("relief"), F.lit(feature).alias("feature"))

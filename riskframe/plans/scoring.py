@@ -71,7 +71,6 @@ _DECIMALS = 4
 
 
 def read_applications(spark: SparkSession, tables: str) -> DataFrame:
-    """The applications, repeats included. Jobs remove those from their few result columns."""
     applications, columns = read_table(spark, tables, "applications"), APPLICATION_SCHEMA.names
     return require_columns(applications, columns, "the application table").select(*columns)
 
@@ -84,6 +83,11 @@ def parse_applications(raw: DataFrame) -> DataFrame:
     return parsed.withColumn("is_bad", F.greatest(*unreadable)).drop(*given)
 
 
+def applications_to_score(spark: SparkSession, tables: str) -> DataFrame:
+    """The parsed applications, repeats included: jobs remove those from their narrow results."""
+    return parse_applications(on_all_cores(read_applications(spark, tables)))
+
+
 def scoring_features(
     parsed: DataFrame,
     income_edges: Sequence[Column],
@@ -212,7 +216,7 @@ def score_with_trained_champion(
     run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Score and store the applications with the saved champion, training first if need be."""
-    parsed = parse_applications(on_all_cores(read_applications(spark, tables)))
+    parsed = applications_to_score(spark, tables)
     workspace = trained_workspace(spark, tables, output, settings)
     scored = score(parsed, Champion.load(workspace), F.lit(run_date), ["app_id"])
     return workspace.save("scored_applications", scored.drop("probability").distinct())

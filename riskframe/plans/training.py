@@ -48,8 +48,9 @@ def run_training(workspace: Workspace, settings: Settings = DEFAULT_SETTINGS) ->
     service until everything of the new run is stored.
     """
     spark, run = workspace.spark, TrainingRun.start(workspace)
-    split = with_side(workspace.load(FEATURE_TABLE, "the features stage"), "id", "label")
+    features = workspace.load(FEATURE_TABLE, "the features stage")
     income_edges = workspace.load_document(INCOME_EDGES, "the features stage")
+    split = run.folder.save(SPLIT_TABLE, with_side(features, "id", "label"), by=("side",))
     sizes = _side_sizes(split)
     data = TrainingSet.of(training_rows(split))
 
@@ -70,7 +71,6 @@ def run_training(workspace: Workspace, settings: Settings = DEFAULT_SETTINGS) ->
         spark,
         [
             partial(run.folder.save, "ranking", ranking),
-            partial(run.folder.save, SPLIT_TABLE, split),
             *(partial(classifier.save, run.folder) for classifier in fitted),
         ],
     )

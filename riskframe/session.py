@@ -7,7 +7,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MAX_CONCURRENT_ACTIONS = 8
+# Every running fit caches its own copy of the rows; lower this where memory is short.
+CONCURRENCY_SETTING, DEFAULT_CONCURRENCY = "spark.riskframe.concurrentActions", "8"
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -52,6 +53,6 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> li
     Model fits and report writers spend much of their time between short stages; submitting them
     together keeps the executors busy. Job groups and tags of the caller carry over.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(int(spark.conf.get(CONCURRENCY_SETTING, DEFAULT_CONCURRENCY))) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -59,9 +59,9 @@ class Workspace:
             raise MissingInputError(f"{self.path(name)} is absent or unfinished; run {made_by}")
         return self.path(name)
 
-    def save(self, name: str, df: DataFrame) -> DataFrame:
-        """Store the rows as Parquet and return the stored table."""
-        df.write.mode("overwrite").parquet(self.claim(name))
+    def save(self, name: str, df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+        """Store the rows as Parquet, in a folder per value of `by`, and return the stored table."""
+        df.write.mode("overwrite").partitionBy(*by).parquet(self.claim(name))
         self.mark_complete(name)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
