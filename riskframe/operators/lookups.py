@@ -1,4 +1,4 @@
-"""Looking rows up in a table by a key that a large share of them may have in common."""
+"""Joins that measure their smaller side before they broadcast it, and cope with hot keys."""
 
 from collections.abc import Sequence
 
@@ -33,6 +33,15 @@ def look_up(
     return salted.join(copies, [*on, "_salt"], "left").drop("_salt")
 
 
+def keys_of(df: DataFrame, key: str) -> DataFrame:
+    """The distinct values of a numeric key, for a semi or anti join with a much larger table.
+
+    They are counted, and broadcast if they are few, so that the larger table is not shuffled.
+    """
+    keys = df.select(key).distinct()
+    return F.broadcast(keys) if keys.count() * _BYTES_PER_FIELD <= MAX_BROADCAST_BYTES else keys
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     """The unpacked size of a table of scalars, text and arrays of numbers."""
     row = F.lit(_BYTES_PER_FIELD * len(table.columns))

@@ -67,6 +67,14 @@ def test_a_lookup_is_the_same_broadcast_or_salted(spark, table, monkeypatch, bro
     )
 
 
+@pytest.mark.parametrize(("limit", "join"), [(80, "BroadcastHashJoin"), (79, "SortMergeJoin")])
+def test_keys_are_broadcast_only_if_they_are_few(spark, monkeypatch, capsys, limit, join):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", limit)
+    repeated = spark.range(5_000_000).selectExpr("id % 10 AS id")
+    spark.range(10**9).join(lookups.keys_of(repeated, "id"), "id", "left_anti").explain()
+    assert join in capsys.readouterr().out
+
+
 def test_the_newest_row_wins_with_its_nulls(spark):
     rows = [(1, None, 9, "undated"), (1, 5, 1, "older"), (1, 5, 2, None), (2, None, 1, "only")]
     versions = local_table(spark, rows, "key int, time int, tie int, text string")
