@@ -39,8 +39,8 @@ def _summarize(df: DataFrame, names: Sequence[str], partners: Sequence[str]) ->
 
     One group per column keeps the aggregate narrow enough for whole-stage code generation.
     """
-    flags = ", ".join(f"if({name} IS NULL, '-', 'x')" for name in names)
-    numbers = df.selectExpr(f"concat({flags}) AS pattern", *(f"double({n}) AS {n}" for n in names))
+    flags = ", ".join(f"if(`{name}` IS NULL, '-', 'x')" for name in names)
+    numbers = df.selectExpr(f"concat({flags}) AS pattern", *(f"double(`{n}`) `{n}`" for n in names))
     values = numbers.select("*", F.posexplode(F.array(*names)).alias("number", "value"))
     moments = {"mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
     summaries = values.dropna(subset="value").groupBy("pattern", "number").agg(

@@ -37,12 +37,12 @@ def modes(df: DataFrame, columns: Sequence[str]) -> dict[str, str | None]:
 
 
 def fit_fills(df: DataFrame) -> Fills:
-    """The fill value of every numeric and every text column."""
+    """The fill value of every column; None for those that hold neither numbers nor text."""
     numbers, texts = columns_of_type(df, NumericType), columns_of_type(df, StringType)
     of_numbers, of_texts = in_parallel(
         df.sparkSession, [lambda: medians(df, numbers), lambda: modes(df, texts)]
     )
-    return of_numbers | of_texts
+    return dict.fromkeys(df.columns) | of_numbers | of_texts
 
 
 def fill(df: DataFrame, fills: Mapping[str, float | str | None]) -> DataFrame:

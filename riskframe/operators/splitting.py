@@ -11,6 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.errors import UnusableDataError
 from riskframe.operators.ordered import with_row_number
 from riskframe.sources.tables import collect_bounded
 
@@ -90,6 +91,8 @@ def _count_prefixes(drawn: DataFrame, length: int) -> dict[int, dict[str, int]]:
     counts = defaultdict(dict)
     prefixes = drawn.groupBy("label", F.substring("draw", 1, length)).count()
     for label, prefix, rows in prefixes.collect():
+        if prefix is None:
+            raise UnusableDataError(f"{rows} rows of label {label} have no key to split them by")
         counts[label][prefix] = rows
     return counts
 

@@ -22,6 +22,8 @@ def test_further_columns_stay_only_if_they_vary_and_are_half_filled(spark, table
         "branch": F.when(F.pmod("id", 3) == 0, " North").when(F.pmod("id", 3) == 1, "SOUTH"),
         "currency": F.when(F.pmod("id", 9) > 0, "usd"),
         "rare_score": F.when(F.pmod("id", 5) == 0, F.col("dti")),
+        "is joint": F.pmod("id", 2) == 0,
+        "value": F.col("grade"),
         "late_change": F.when(F.col("id") == -2, 1.0).otherwise(0.0),
     }
     with caplog.at_level(logging.INFO, "riskframe"):
@@ -29,7 +31,8 @@ def test_further_columns_stay_only_if_they_vary_and_are_half_filled(spark, table
             read_loans(spark, tables).withColumns(further), Workspace.open(spark, output)
         )
     assert cleaned.columns[: len(CLEAN_COLUMNS)] == list(CLEAN_COLUMNS)
-    assert set(cleaned.columns) & {*further, "url", "recoveries"} == {"branch", "late_change"}
+    kept = set(cleaned.columns) & {*further, "url", "recoveries"}
+    assert kept == {"branch", "is joint", "value", "late_change"}
     assert {row.branch for row in cleaned.collect()} == {"north", "south"}
     steps = json.loads((output / "cleaning_funnel.json").read_text())
     assert steps[-1]["rows_left"] == cleaned.count()

@@ -119,8 +119,8 @@ def test_a_source_table_is_never_replaced_by_an_output(spark, own_tables):
 
 def test_an_export_may_have_other_columns_than_the_schema(spark, tmp_path):
     export = tmp_path / "export.csv"
-    export.write_text('annual_inc,desc,id,branch\n5e4,"two\nlines",1,north\nNA,n/a,2,\n')
+    export.write_text('annual_inc,desc,id,office.name\n5e4,"two\nlines",1,north\nNA,n/a,2,\n')
     assert sorted(rows_of(read_loan_export(spark, str(export))), key=lambda row: row["id"]) == [
-        {"annual_inc": 50_000.0, "loan_desc": "two\nlines", "id": 1, "branch": "north"},
-        {"annual_inc": None, "loan_desc": None, "id": 2, "branch": None},
+        {"annual_inc": 50_000.0, "loan_desc": "two\nlines", "id": 1, "office_name": "north"},
+        {"annual_inc": None, "loan_desc": None, "id": 2, "office_name": None},
     ]

@@ -7,6 +7,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
+from riskframe.errors import UnusableDataError
 from riskframe.operators import lookups, splitting
 from riskframe.operators.dedup import newest_per_key
 from riskframe.operators.ordered import SLICE, sliced, with_neighbours, with_running_sums
@@ -103,6 +104,12 @@ def test_the_lowest_digests_of_each_label_are_held_out(spark, monkeypatch, candi
     assert {row.id for row in split.collect() if row.side == "test"} == expected
 
 
+def test_rows_without_a_key_cannot_be_split(spark):
+    rows = local_table(spark, [(1, 0), (None, 0)], "id long, label int")
+    with pytest.raises(UnusableDataError, match="no key"):
+        splitting.with_side(rows, "id", "label")
+
+
 def test_folds_are_dealt_in_turn(spark):
     expected = {
         (key, label, n % 3) for label in (0, 1) for n, key in enumerate(_in_digest_order(label))

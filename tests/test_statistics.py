@@ -14,6 +14,7 @@ from riskframe.operators.distributions import densities, histograms
 from riskframe.operators.imputation import fill, fit_fills
 from riskframe.operators.moments import accumulate, sample_std, summarize
 from riskframe.operators.outliers import Fence, fit_fences
+from riskframe.operators.profile import constant_columns
 from riskframe.plans.cleaning_sql import CLEAN_LOANS_SQL
 from riskframe.plans.exploration import amount_rate_density
 from riskframe.sources.tables import local_table
@@ -88,6 +89,17 @@ def test_gaps_take_the_median_or_the_lowest_of_the_most_frequent_values(spark):
     assert fill(table, fills).collect()[-1] == (2.5, "a", None)
 
 
+def test_a_column_that_changes_only_in_its_last_row_is_not_constant(spark):
+    table = spark.range(5000).selectExpr(
+        "id",
+        "id = 4999 AS late",
+        "if(id % 2 = 0, 'a', NULL) AS gappy",
+        "array(0D, -0D, double('nan'))[id % 3] AS zero",
+        "string(NULL) AS empty",
+    )
+    assert constant_columns(table) == ["gappy", "zero", "empty"]
+
+
 def test_a_fence_sees_only_the_rows_that_the_earlier_ones_leave(spark):
     rows = [(1.0, 1.0), (2.0, 2.0), (3.0, 3.0), (4.0, 4.0), (99.0, 500.0), (None, 500.0)]
     fences = fit_fences(local_table(spark, rows, "a double, b double"), ["a", "b"])
