@@ -179,7 +179,10 @@ class Encoding:
 
 
 def _slot(feature: str, known: list[str]) -> Column:
-    """The category's place among the known ones. The metadata spares the encoder a scan."""
+    """The category's place among the known ones, where the frequent ones are found first.
+
+    The metadata tells the encoder the number of slots, which it would otherwise scan for.
+    """
     size = len(known) + 1
     place = F.pmod(F.array_position(constant(known, "array<string>"), F.col(feature)) - 1, size)
     metadata = {"ml_attr": {"type": "nominal", "num_vals": size}}
