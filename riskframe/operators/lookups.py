@@ -1,36 +1,76 @@
 """Joins that measure their smaller side before they broadcast it, and cope with hot keys."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from riskframe.operators.columns import columns_of_type
 from riskframe.session import shuffle_partitions
 from riskframe.sources.scratch import stage
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 _BYTES_PER_FIELD = 8
+_OF_VARYING_SIZE = (StringType, BinaryType, ArrayType, MapType, StructType)
+
+
+@dataclass(frozen=True)
+class Measured:
+    """A stored table, with what was counted while it was written."""
+
+    rows: DataFrame
+    count: int
+    size_bytes: int
+    totals: dict[str, Any]
+
+    @property
+    def is_small(self) -> bool:
+        return self.size_bytes <= MAX_BROADCAST_BYTES
+
+    def renamed(self, *columns: str) -> "Measured":
+        return replace(self, rows=self.rows.toDF(*columns))
+
+    def onto(
+        self, rows: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "left"
+    ) -> DataFrame:
+        """Add the other columns of this table, which has at most one row per key, to the rows.
+
+        A small table is broadcast. Otherwise the rows of each key are salted by `spread_by`,
+        columns that differ among them, and the table is copied only for the salts that occur: a
+        hot key is spread over all tasks, and a rare key costs no copy. Null keys find nothing.
+        """
+        if self.is_small:
+            return rows.join(F.broadcast(self.rows), list(on), how)
+        salt = F.pmod(F.xxhash64(*spread_by), shuffle_partitions(rows.sparkSession))
+        salted = rows.withColumn("_salt", salt)
+        copies = salted.select(*on, "_salt").distinct().join(self.rows.hint("merge"), list(on))
+        return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+    def filter(self, rows: DataFrame, how: str = "semi") -> DataFrame:
+        """The rows whose keys are in this table of keys, or with `anti`, those whose are not."""
+        keys = F.broadcast(self.rows) if self.is_small else self.rows
+        return rows.join(keys, self.rows.columns, how)
+
+
+def measured(df: DataFrame, label: str, **totals: Column) -> Measured:
+    """Store a scratch table, counting its rows, unpacked bytes and any other totals on the way."""
+    row_bytes = _size_in_bytes(F.struct("*"), df.schema)
+    aggregates = {"_count": F.count("*"), "_bytes": F.sum(row_bytes), **totals}
+    observation = Observation()
+    watched = df.observe(observation, *(of.alias(name) for name, of in aggregates.items()))
+    rows = stage(watched, label)
+    found = observation.get
+    return Measured(rows, found.pop("_count"), found.pop("_bytes") or 0, found)
 
 
 def look_up(
     rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:
-    """Add the other columns of a table that has at most one row per key; null keys find nothing.
-
-    The table is stored and measured. A small one is broadcast. Otherwise the rows of each key are
-    salted by `spread_by`, columns that differ among them, and the table is copied only for the
-    salts that occur: a hot key is spread over all tasks, and a rare key costs no copy.
-    """
-    table = stage(table, "lookup")
-    if _size_in_bytes(table) <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), list(on), "left")
-    salt = F.pmod(F.xxhash64(*spread_by), shuffle_partitions(rows.sparkSession))
-    salted = rows.withColumn("_salt", salt)
-    copies = salted.select(*on, "_salt").distinct().join(table.hint("merge"), list(on))
-    return salted.join(copies, [*on, "_salt"], "left").drop("_salt")
+    """Store and measure a table with at most one row per key, and add its columns to the rows."""
+    return measured(table, "lookup").onto(rows, on, spread_by)
 
 
 def keys_of(df: DataFrame, key: str) -> DataFrame:
@@ -42,11 +82,20 @@ def keys_of(df: DataFrame, key: str) -> DataFrame:
     return F.broadcast(keys) if keys.count() * _BYTES_PER_FIELD <= MAX_BROADCAST_BYTES else keys
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    """The unpacked size of a table of scalars, text and arrays of numbers."""
-    row = F.lit(_BYTES_PER_FIELD * len(table.columns))
-    for name in columns_of_type(table, StringType):
-        row += F.coalesce(F.octet_length(name), F.lit(0))
-    for name in columns_of_type(table, ArrayType):
-        row += F.coalesce(F.array_size(name), F.lit(0)) * _BYTES_PER_FIELD
-    return table.select(F.sum(row)).first()[0] or 0
+def _size_in_bytes(value: Column, kind: DataType) -> Column:
+    """The unpacked size of a value of any type."""
+    size = F.lit(_BYTES_PER_FIELD).cast("long")
+    if isinstance(kind, StructType):
+        varying = [field for field in kind if isinstance(field.dataType, _OF_VARYING_SIZE)]
+        fixed = size * (len(kind) - len(varying))
+        return sum((_size_in_bytes(value[of.name], of.dataType) for of in varying), fixed)
+    if isinstance(kind, MapType):
+        keys = _size_in_bytes(F.map_keys(value), ArrayType(kind.keyType))
+        return keys + _size_in_bytes(F.map_values(value), ArrayType(kind.valueType))
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, _OF_VARYING_SIZE):
+        whole = F.aggregate(value, size, lambda n, of: n + _size_in_bytes(of, kind.elementType))
+    elif isinstance(kind, ArrayType):
+        whole = size * (F.array_size(value) + 1)
+    else:
+        whole = size + F.octet_length(value)
+    return F.coalesce(whole, size)
