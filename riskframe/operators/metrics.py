@@ -81,7 +81,7 @@ def cheapest_thresholds(
     Ties go to the threshold that flags fewest rows, and a null threshold flags nobody.
     `cost_at_half` is what the usual threshold would cost.
     """
-    sums = with_running_sums(score_counts(scored, by), by, [F.desc("score")], CLASS_COUNTS)
+    sums = with_running_sums(score_counts(scored, by), by, [-F.col("score")], CLASS_COUNTS)
     candidates = sums.withColumn("miss_cost", F.explode(F.lit(list(miss_costs))))
     miss_cost, positives = F.col("miss_cost"), F.col("positives_total")
 

@@ -1,11 +1,12 @@
 """Running sums, row numbers and neighbours within groups of any size.
 
-A plain window puts a whole group into one task. Here the rows are cut by range into consecutive
-slices of about equal size, whatever the groups' sizes, and the window runs within a slice. What
-a group carries across a slice boundary is worked out separately and broadcast. At most one group
-crosses each boundary, so that table has fewer than two rows per shuffle partition.
+A plain window puts a whole group into one task. Here the rows are cut at sampled boundaries into
+consecutive slices of about equal size, whatever the groups' sizes, and the window runs within a
+slice. What a group carries across a boundary is worked out separately and broadcast. At most one
+group crosses each boundary, so that table has fewer than two rows per shuffle partition.
 
-The `order` columns must tell the rows of a group apart: aggregate ties first.
+The `order` is ascending with nulls first; negate a number to reverse it. Rows that tie in it share
+a slice, so aggregate heavy ties first.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,19 +14,20 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from riskframe.operators.lookups import measured
 from riskframe.session import shuffle_partitions
-from riskframe.sources.scratch import stage
 
 SLICE = "_slice"
 
+_SAMPLES_PER_SLICE = 32
+
 Order = Sequence[Column | str]
 
 
 def sliced(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
-    """The rows with the number of their slice, one slice per task. Earlier slices are reused."""
-    if SLICE not in df.columns:
-        df = df.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
-    return df.repartitionById(shuffle_partitions(df.sparkSession), SLICE)
+    """The rows with the number of their slice, one slice per task."""
+    rows, slices = _with_slice(df, by, order)
+    return rows.repartitionById(slices, SLICE)
 
 
 def up_to_here(window: WindowSpec) -> WindowSpec:
@@ -51,10 +53,9 @@ def with_running_sums(
         within[f"{amount}_total"] = F.sum(amount).over(whole_piece)
         carried[f"{amount}_so_far"] = sum_before(amount, group.orderBy(SLICE))
         carried[f"{amount}_total"] = F.sum(amount).over(group) - F.col(amount)
-    rows = stage(sliced(df, by, order).withColumns(within), "running-sums")
-    joined = _with_carry(rows, by, {amount: F.sum(amount) for amount in amounts}, carried)
+    summary = {amount: F.sum(amount) for amount in amounts}
     sums = {name: F.col(name) + F.coalesce(f"_carry.{name}", F.lit(0)) for name in within}
-    return joined.withColumns(sums).drop(SLICE, "_carry")
+    return _with_carry(df, by, order, within, summary, carried).withColumns(sums).drop("_carry")
 
 
 def with_row_number(df: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:
@@ -66,31 +67,50 @@ def with_row_number(df: DataFrame, by: Sequence[str], order: Order, name: str) -
 
 
 def with_neighbours(df: DataFrame, by: Sequence[str], order: Order, value: Column) -> DataFrame:
-    """Add a non-null value of the `previous` and the `next` row; null at the ends of a group.
-
-    The result keeps its slices, so a running sum in the same order need not cut it again.
-    """
+    """Add a non-null value of the `previous` and the `next` row; null at the ends of a group."""
     piece = Window.partitionBy(SLICE, *by).orderBy(*order)
     within = {"previous": F.lag(value).over(piece), "next": F.lead(value).over(piece)}
-    rows = stage(sliced(df, by, order).withColumns(within), "neighbours")
-    ends = {
-        "_first": F.max(F.when(F.isnull("previous"), value)),
-        "_last": F.max(F.when(F.isnull("next"), value)),
-    }
+    ends = {"_first": F.min_by(value, F.struct(*order)), "_last": F.max_by(value, F.struct(*order))}
     pieces = Window.partitionBy(*by).orderBy(SLICE)
     carried = {"previous": F.lag("_last").over(pieces), "next": F.lead("_first").over(pieces)}
-    joined = _with_carry(rows, by, ends, carried)
     neighbours = {name: F.coalesce(name, f"_carry.{name}") for name in within}
-    return joined.withColumns(neighbours).drop("_carry")
+    return _with_carry(df, by, order, within, ends, carried).withColumns(neighbours).drop("_carry")
+
+
+def _with_slice(df: DataFrame, by: Sequence[str], order: Order) -> tuple[DataFrame, int]:
+    """The stored rows with the slice that a binary search finds for each, and the slices' number."""
+    stored, tasks = measured(df, "ordered"), shuffle_partitions(df.sparkSession)
+    slices = max(min(tasks, stored.count // _SAMPLES_PER_SLICE), 1)
+    if slices == 1:
+        return stored.rows.withColumn(SLICE, F.lit(0)), 1
+    parts = [F.col(part) if isinstance(part, str) else part for part in (*by, *order)]
+    key = F.struct(*(part.alias(f"part{number}") for number, part in enumerate(parts)))
+    sample = stored.rows.sample(slices * _SAMPLES_PER_SLICE / stored.count, seed=0)
+    keys = sample.select(F.sort_array(F.collect_list(key)).alias("keys"))
+    evenly = F.transform(
+        F.sequence(F.lit(1), F.lit(slices - 1)),
+        lambda number: F.get("keys", (number / slices * F.size("keys")).cast("int")),
+    )
+    # As text, the boundaries become one constant of the plan instead of one per value.
+    bounds = F.from_json(F.lit(keys.select(F.to_json(evenly)).first()[0]), keys.schema[0].dataType)
+    steps = F.lit([2**power for power in reversed(range((slices - 1).bit_length()))])
+
+    def advance(below: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, below + step - 1) <= key, below + step).otherwise(below)
+
+    return stored.rows.withColumn(SLICE, F.aggregate(steps, F.lit(0), advance)), slices
 
 
 def _with_carry(
-    rows: DataFrame, by: Sequence[str], summary: Mapping[str, Column], carried: Mapping[str, Column]
+    df: DataFrame,
+    by: Sequence[str],
+    order: Order,
+    within: Mapping[str, Column],
+    summary: Mapping[str, Column],
+    carried: Mapping[str, Column],
 ) -> DataFrame:
-    """Add `_carry`: values worked out from a summary of each piece, for groups that were cut.
-
-    `rows` must be stored, because a second run would draw other slice boundaries.
-    """
+    """Add the values `within` each piece, and `_carry` from the summaries of a cut group's pieces."""
+    rows, slices = _with_slice(df, by, order)
     piece = F.struct(SLICE, *by)
     pieces = rows.groupBy(SLICE, *by).agg(*(of.alias(name) for name, of in summary.items()))
     carries = pieces.select(
@@ -99,4 +119,5 @@ def _with_carry(
         (F.count("*").over(Window.partitionBy(*by)) > 1).alias("_was_cut"),
     )
     crossing = F.broadcast(carries.where("_was_cut").drop("_was_cut"))
-    return rows.withColumn("_piece", piece).join(crossing, "_piece", "left").drop("_piece")
+    windowed = rows.repartitionById(slices, SLICE).withColumns({**within, "_piece": piece})
+    return windowed.join(crossing, "_piece", "left").drop("_piece", SLICE)

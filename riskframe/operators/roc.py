@@ -63,7 +63,7 @@ def roc_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
     A threshold is dropped if the step that leads to it equals the step that follows it.
     """
-    falling, step = [F.desc("score")], F.struct(*CLASS_COUNTS)
+    falling, step = [-F.col("score")], F.struct(*CLASS_COUNTS)
     steps = with_neighbours(score_counts(scored, by), by, falling, step)
     is_corner = F.isnull("previous") | ~F.col("next").eqNullSafe(step)
     marked = steps.withColumn("corners", is_corner.cast("int")).drop("previous", "next")

@@ -47,7 +47,7 @@ def outcome_by_category(loans: DataFrame, dimensions: Sequence[str] = DIMENSIONS
     """Repayment for each value of each dimension, ranked by size within the dimension."""
     categories = long_form(loans, dimensions, "dimension", "category", keep=["label"]).dropna()
     counts = _count_outcomes(categories, "dimension", "category")
-    largest_first = [(F.col("fully_paid") + F.col("charged_off")).desc(), "category"]
+    largest_first = [-F.col("fully_paid") - F.col("charged_off"), "category"]
     ranked = with_row_number(counts, ["dimension"], largest_first, "size_rank")
     repayment = _repayment(blank_zeros=~F.col("dimension").isin(*_ZERO_FILLED_DIMENSIONS))
     return ranked.select("dimension", "category", *repayment, F.col("size_rank").cast("int"))

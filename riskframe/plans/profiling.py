@@ -124,7 +124,7 @@ def category_value_counts(spark: SparkSession, tables: str) -> DataFrame:
     categories = spellings.groupBy("column_name", normalize("value").alias("category")).agg(
         F.sum("n").alias("loans"), F.count("*").alias("spellings"), F.lit(1).alias("categories")
     )
-    largest_first = [F.desc("loans"), "category"]
+    largest_first = [-F.col("loans"), "category"]
     ranked = with_running_sums(categories, ["column_name"], largest_first, ["loans", "categories"])
     return ranked.select(
         "column_name",

@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import accumulate, groupby
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from riskframe.errors import UnusableDataError
@@ -39,6 +40,12 @@ def test_a_hot_group_is_spread_over_the_tasks(table):
     assert max(sizes.values()) < len(ROWS) / 4
 
 
+def test_slicing_shuffles_once(table, capsys):
+    within = Window.partitionBy(SLICE, "group").orderBy("position")
+    sliced(table, ["group"], ["position"]).select(F.sum("amount").over(within)).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_running_sums_carry_across_slices(table):
     expected = set()
     for rows in _groups():
@@ -52,7 +59,7 @@ def test_neighbours_carry_across_slices(table):
     for rows in _groups():
         amounts = [None, *(amount for *_, amount in rows), None]
         expected |= {(*row, amounts[n], amounts[n + 2]) for n, row in enumerate(rows)}
-    found = with_neighbours(table, ["group"], ["position"], F.col("amount")).drop(SLICE)
+    found = with_neighbours(table, ["group"], ["position"], F.col("amount"))
     assert set(found.collect()) == expected
 
 
