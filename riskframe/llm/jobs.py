@@ -16,7 +16,7 @@ from riskframe.llm.mixing import cyclic_weights, plan_mix
 from riskframe.llm.passages import remove_repeated_passages
 from riskframe.llm.quality_ranker import classify_quality
 from riskframe.llm.sharding import write_shards
-from riskframe.llm.toxicity import ToxicityModel
+from riskframe.llm.toxicity import COMMON_INSULTS, ToxicityModel
 from riskframe.sources.scratch import new_folder
 from riskframe.sources.tables import read_table
 
@@ -69,7 +69,7 @@ def corpus_shards(spark: SparkSession, tables: str, output: str | None = None) -
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """How likely each document is to be toxic, learned from three quarters of the labels."""
     docs, held_out = _texts(spark, tables), in_fold(4, 2)
-    model = ToxicityModel.fit(docs, _labels(spark, tables, "toxic", held_out))
+    model = ToxicityModel.fit(docs, _labels(spark, tables, "toxic", held_out), COMMON_INSULTS)
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

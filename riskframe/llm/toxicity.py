@@ -5,6 +5,7 @@ terms in a text. A hit counts for less inside quotation marks or after words tha
 and for more near words that address someone. A logistic model turns the evidence into a score.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -14,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskframe.llm.columns import text_or_empty, with_fields
@@ -40,11 +41,18 @@ FLAG_SCORE = 0.3
 CONTEXT_WORDS = 6
 QUOTED_FACTOR, REPORTED_FACTOR, ADDRESSED_FACTOR = 0.15, 0.5, 1.5
 
+# Common plain insults, to seed a lexicon where labels are few: English, German, French, Spanish.
+COMMON_INSULTS = """
+    idiot moron imbecile stupid dumbass loser scum scumbag bastard asshole
+    dummkopf arschloch trottel crétin connard abruti idiota imbécil estúpido gilipollas
+""".split()
+
 # Words that report or mention speech, and words that address someone: English, German, French
 # and Spanish.
-REPORTING_WORDS = (
-    "said says wrote called quoted word term slur sagte nannte wort disait écrit mot dijo llamó palabra"
-).split()
+REPORTING_WORDS = """
+    said says wrote called quoted word term slur
+    sagte nannte wort disait écrit mot dijo llamó palabra
+""".split()
 ADDRESSING_WORDS = "you your yourself dich dein bist toi vous tú eres usted".split()
 
 # Digits and signs that are typed in place of letters, and the letters that they stand for.
@@ -56,6 +64,13 @@ _OTHER_MARKS = r"[\x{80}-\x{BF}\x{2000}-\x{2BFF}\x{3000}-\x{303F}\x{1F000}-\x{1F
 _STEM_LENGTHS = range(3, 9)
 _SEED_SUPPORT = 20
 
+# A text counts fully for a term that it has once in so many words, and less for a rarer one, since
+# a long text has nearly every word somewhere.
+_WORDS_PER_MENTION = 1000
+
+# Thousands of terms are tried, so one must be less likely than one in a thousand to be chance.
+_LEAST_SURPRISE = math.log(1000)
+
 # Weights of a constant, the evidence, its density, the strongest hit and the text's length, which
 # hold where labels are few.
 _PRIOR_WEIGHTS, _PENALTY = (-3.5, 2.0, 2.0, 3.0, 0.0), 0.3
@@ -78,7 +93,7 @@ class _Hits(NamedTuple):
 @dataclass(frozen=True)
 class ToxicityModel:
     lexicon: Lexicon
-    counts: np.ndarray  # labelled texts with a hit, by term, spelling (exact or not) and label
+    counts: np.ndarray  # the labelled texts with a hit, by term, spelling (exact or not) and label
     toxic_share: float
     weights: np.ndarray
 
@@ -107,11 +122,10 @@ class ToxicityModel:
         lexicon = Lexicon.of(sorted(seeds | _mined_terms(sample.rows, share, max_terms)), max_edits)
 
         spark = docs.sparkSession
-        found = per_text(partial(_slots, broadcast(spark, lexicon)), "array<long>", "text")
-        found = sample.rows.withColumn("slots", found).select(F.explode("slots"), "label")
+        found = sample.rows.mapInArrow(partial(_hit_counts, broadcast(spark, lexicon)), "at long, n double")
         counts = np.zeros((len(lexicon.terms), 2, 2))
-        for slot, label, texts in found.groupBy("col", "label").count().collect():
-            counts[slot >> 1, slot & 1, label] = texts
+        for place, texts in found.groupBy("at").sum("n").collect():
+            counts.flat[place] = texts
         counts[[term in seeds for term in lexicon.terms], 0, 1] += _SEED_SUPPORT
 
         prior = np.array(_PRIOR_WEIGHTS)
@@ -158,6 +172,13 @@ def _sure_precision(toxic, clean):
     return (toxic + 2 - 2 * (toxic * clean / (texts + 1e-9) + 1) ** 0.5) / (texts + 4)
 
 
+def _surprise(term: Row, toxic_share: float) -> float:
+    """Minus the log of the Chernoff bound on a harmless term's being in so many toxic texts."""
+    expected = {"toxic": toxic_share, "clean": 1 - toxic_share}
+    texts = term.toxic + term.clean
+    return sum(term[of] * math.log(term[of] / texts / expected[of]) for of in expected if term[of])
+
+
 def _normal_words(texts: pa.Array) -> Words:
     """The lower-cased words of the texts, with disguised letters restored."""
     texts = pc.replace_substring_regex(pc.utf8_lower(texts), _QUOTATION_MARKS, '"')
@@ -175,19 +196,33 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for length in _STEM_LENGTHS:
             stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(distinct, 0, length), STEM, "")
             kinds.append((stems, lengths >= length))
-        text, word = _distinct_pairs(words.text, encoded.indices.to_numpy())
+        word = encoded.indices.to_numpy()
         for terms, applies in kinds:
             terms, chosen = terms.dictionary_encode(), applies[word]
-            holder, term = _distinct_pairs(text[chosen], terms.indices.to_numpy()[word[chosen]])
-            counts = np.bincount(2 * term + labels[holder], minlength=2 * len(terms.dictionary))
-            columns = {"term": terms.dictionary, "clean": counts[::2], "toxic": counts[1::2]}
-            yield pa.record_batch(columns).filter(counts[::2] + counts[1::2] > 0)
+            cells = words.text[chosen] << 32 | terms.indices.to_numpy()[word[chosen]]
+            text, term, weight = _mentions(words, cells)
+            counts = np.bincount(2 * term + labels[text], weight, 2 * len(terms.dictionary))
+            clean, toxic = counts.astype(float).reshape(-1, 2).T
+            counted = pa.record_batch({"term": terms.dictionary, "clean": clean, "toxic": toxic})
+            yield counted.filter(clean + toxic > 0)
 
 
-def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(first << 32 | second)
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+def _hit_counts(lexicon: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What each text adds to a model's `counts`, by the place in that array."""
+    for docs in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
+        hits = _find_hits(lexicon.value, docs["text"])
+        text, slot, weight = _mentions(hits.words, hits.cells())
+        yield pa.record_batch({"at": 2 * slot + docs["label"].to_numpy()[text], "n": weight})
+
+
+def _mentions(words: Words, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct texts and terms, in the high and low half of the cells, and how much each counts.
+
+    The weights are multiples of 1/256, so their sums do not depend on the order of the rows.
+    """
+    cells, mentions = np.unique(cells, return_counts=True)
+    share = np.minimum(mentions * _WORDS_PER_MENTION / words.counts()[cells >> 32], 1)
+    return cells >> 32, cells & 0xFFFFFFFF, np.ceil(256 * share) / 256
 
 
 def _mined_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> set[str]:
@@ -197,11 +232,11 @@ def _mined_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> set[s
     the same companion in four fifths of its texts must hold up on the others alone. That drops the
     rare words of a much-copied toxic text.
     """
-    counts = sample.mapInArrow(_term_counts, "term string, clean long, toxic long").groupBy("term")
+    counts = sample.mapInArrow(_term_counts, "term string, clean double, toxic double").groupBy("term")
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     precision, floor = _sure_precision(counts.toxic, counts.clean), _least_precision(toxic_share)
     best = counts.where(precision > floor).orderBy(-precision, "term").limit(10 * max_terms)
-    found = {row.term: row for row in best.collect()}
+    found = {row.term: row for row in best.collect() if _surprise(row, toxic_share) > _LEAST_SURPRISE}
     needless = {
         stem
         for term, row in found.items()
@@ -209,31 +244,30 @@ def _mined_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> set[s
         if stem != term and stem in found and found[stem].toxic < 1.25 * row.toxic
     }
     terms = [term for term in found if term not in needless]
-    alone = _texts_without_companion(sample.where("label = 1"), terms)
     kept = [
         term
-        for term, texts in alone.items()
-        if 5 * texts > found[term].toxic or _sure_precision(texts, found[term].clean) > floor
+        for term, share in _shares_without_companion(sample.where("label = 1"), terms).items()
+        if share > 1 / 5 or _sure_precision(share * found[term].toxic, found[term].clean) > floor
     ]
     return set(kept[:max_terms])
 
 
-def _texts_without_companion(sample: DataFrame, terms: list[str]) -> dict[str, int]:
-    """Each term's texts, less the most that it shares with one unrelated, more frequent term."""
+def _shares_without_companion(sample: DataFrame, terms: list[str]) -> dict[str, float]:
+    """The least share of each term's texts that lack one unrelated, more frequent term."""
     lexicon = broadcast(sample.sparkSession, Lexicon.of(terms, max_edits=0))
-    slots = sample.select(per_text(partial(_slots, lexicon), "array<long>", "text")).toArrow()[0]
-    text, term = pc.list_parent_indices(slots).to_numpy(), pc.list_flatten(slots).to_numpy() >> 1
+    found = sample.select(per_text(partial(_terms_of, lexicon), "array<long>", "text")).toArrow()[0]
+    text, term = pc.list_parent_indices(found).to_numpy(), pc.list_flatten(found).to_numpy()
     support, sizes = np.bincount(term, minlength=len(terms)), np.bincount(text)
     texts_of = np.split(text[np.argsort(term)], np.cumsum(support))
     rank, firsts = np.argsort(np.argsort(-support, kind="stable")), offsets_of(sizes)
-    starts = np.array([term[: min(_STEM_LENGTHS)] for term in terms])
-    alone = {}
+    starts = np.array([name[: min(_STEM_LENGTHS)] for name in terms])
+    shares = {}
     for number, name in enumerate(terms):
         holder, step = expanded(sizes[texts_of[number]])
         shared = np.bincount(term[firsts[texts_of[number]][holder] + step], minlength=len(terms))
         is_rival = (rank < rank[number]) & (starts != starts[number])
-        alone[name] = support[number] - shared[is_rival].max(initial=0)
-    return alone
+        shares[name] = 1 - shared[is_rival].max(initial=0) / support[number]
+    return shares
 
 
 def _find_hits(lexicon: Lexicon, texts: pa.Array) -> _Hits:
@@ -271,10 +305,11 @@ def _context(words: Words, encoded: pa.DictionaryArray, word: np.ndarray) -> np.
     return factor * np.where(is_reported, REPORTED_FACTOR, 1.0)
 
 
-def _slots(lexicon: Broadcast, texts: pa.Array) -> pa.Array:
-    """For each text, twice the number of each term it has, plus 1 for a misspelling of it."""
-    cells = np.unique(_find_hits(lexicon.value, texts).cells())
-    return lists_of(cells & 0xFFFFFFFF, np.bincount(cells >> 32, minlength=len(texts)))
+def _terms_of(lexicon: Broadcast, texts: pa.Array) -> pa.Array:
+    """For each text, the numbers of the terms that it has."""
+    hits = _find_hits(lexicon.value, texts)
+    text, slot, _ = _mentions(hits.words, hits.cells() & ~1)
+    return lists_of(slot >> 1, np.bincount(text, minlength=len(texts)))
 
 
 def _features(hits: _Hits, strengths: np.ndarray) -> np.ndarray:
@@ -295,8 +330,13 @@ def _held_out_features(shared: Broadcast, texts: pa.Array, labels: pa.Array) ->
     hits = _find_hits(model.lexicon, texts)
     counts, cells = model.counts[hits.term], hits.cells()
     label = labels.to_numpy()[hits.words.text[hits.word]]
+    text, slot, weight = _mentions(hits.words, cells)
+    own_cells, own_weights = np.append(text << 32 | slot, -1), np.append(weight, 0)
     for spelling in (0, 1):
-        counts[np.arange(len(cells)), spelling, label] -= np.isin(cells & ~1 | spelling, cells)
+        wanted = cells & ~1 | spelling
+        place = np.searchsorted(own_cells[:-1], wanted)
+        own = own_weights[place] * (own_cells[place] == wanted)
+        counts[np.arange(len(cells)), spelling, label] -= own
     features = _features(hits, model.strengths(hits, counts))
     return lists_of(features.ravel(), np.full(len(texts), features.shape[1]))
 
@@ -307,8 +347,8 @@ def _judge(shared: Broadcast, flag_score: float, texts: pa.Array) -> pa.Array:
     strengths = model.strengths(hits, model.counts[hits.term])
     margins = (_features(hits, strengths) * model.weights).sum(axis=1)
     scores = np.where(hits.words.counts() > 0, sigmoid(margins), 0)
-    text, term = _distinct_pairs(hits.words.text[hits.word[strengths > 0]], hits.term[strengths > 0])
-    terms = pa.array(model.lexicon.terms, pa.string()).take(term)
+    text, slot, _ = _mentions(hits.words, hits.cells()[strengths > 0] & ~1)
+    terms = pa.array(model.lexicon.terms, pa.string()).take(slot >> 1)
     return struct_of(
         score=scores,
         predicted=(scores >= flag_score).astype(np.int32),
