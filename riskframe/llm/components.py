@@ -1,44 +1,38 @@
 """Connected components of a table of links, in a logarithmic number of passes."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.stored import store
+from riskframe.operators.lookups import Measured
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: Measured) -> Measured:
     """`node` and `root`, the least node of its component, for every node that is not that root.
 
     `links` has two integer columns. In each pass every node picks its least neighbour as its
     parent, moves on to its grandparent, and hands its other links to the parents of their ends
     (Liu and Tarjan, 2019). Parents are found by partial aggregation and fetched by lookups that
-    spread hot keys, so no task sees all links of a hub. Every pass starts from stored tables.
+    spread hot keys, so no task sees all links of a hub. Every pass starts from a stored table.
     """
-    ends = links.dropna().select(
-        F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("other")
+    ends = F.greatest(*links.rows.columns).alias("node"), F.least(*links.rows.columns).alias("other")
+    edges = replace(links, rows=links.rows.select(*ends).where("node != other"))
+    parent, above = F.col("parent"), F.coalesce("above", "other")
+    is_least = parent == F.col("other")
+    moves = F.array(
+        F.struct(F.greatest(parent, above).alias("node"), F.least(parent, above).alias("other")),
+        F.when(is_least, F.struct("node", above.alias("other"))),
     )
-    edges = store(ends.where("node != other"), "links").rows
-    while True:
-        parents = store(edges.groupBy("node").agg(F.min("other").alias("parent")), "parents")
-        of_node = parents.onto(edges, ["node"], spread_by=["other"])
-        of_both = parents.renamed("other", "above").onto(of_node, ["other"], spread_by=["node"])
-        above = F.coalesce("above", "other")
-        is_moved = (F.col("parent") != F.col("other")) | F.col("above").isNotNull()
-        moved = F.array(
-            F.struct(F.greatest("parent", above).alias("a"), F.least("parent", above).alias("b")),
-            F.when(
-                F.col("parent") == F.col("other"),
-                F.struct(F.col("node").alias("a"), above.alias("b")),
-            ),
-        )
-        step = store(
-            of_both.select(F.inline(moved).alias("from", "to"), is_moved.alias("is_moved"))
-            .where(F.col("from") != F.col("to"))
-            .groupBy(F.col("from").alias("node"), F.col("to").alias("other"))
-            .agg(F.bool_or("is_moved").alias("is_moved")),
-            "links",
-            moved=F.count_if("is_moved"),
-        )
-        edges = step.rows.drop("is_moved")
-        if not step.totals["moved"]:
-            return edges.toDF("node", "root")
+    is_moved = ~is_least | F.isnotnull("above")
+    while edges.count and edges.totals.get("moved", True):
+        # There are no more parents than edges, so the edges' size bounds theirs.
+        parents = replace(edges, rows=edges.rows.groupBy("node").min("other"))
+        both = parents.renamed("node", "parent").onto(edges.rows, ["node"], spread_by=["other"])
+        both = parents.renamed("other", "above").onto(both, ["other"], spread_by=["node"])
+        moved = both.select(F.inline(moves), is_moved.alias("is_moved")).where("node != other")
+        moved = moved.groupBy("node", "other").agg(F.bool_or("is_moved").alias("is_moved"))
+        edges = store(moved, "links", moved=F.count_if("is_moved"))
+        edges = replace(edges, rows=edges.rows.drop("is_moved"))
+    return edges.renamed("node", "root")

@@ -57,18 +57,16 @@ class JaccardJoin:
         if not 0 < min_percent <= 100 or shingle_words < 1:
             raise ValueError("min_percent must be from 1 to 100, and a shingle at least one word")
         members, sets = _sets_with_possible_partners(docs, shingle_words, min_percent)
-        tokens = _tokens(sets)
+        may_meet = 100 * F.col("rest") >= min_percent * F.col("size")
         fragment = F.floor(F.log2("frequency")).alias("fragment")
-        weights = F.map_from_entries(F.collect_list(F.struct("token", "weight")))
-        segments = tokens.groupBy("set_key", fragment).agg(weights.alias("weights"))
-        prefixes = (
-            tokens.where(100 * F.col("rest") >= min_percent * F.col("size"))
-            .join(sets.rows.select("set_key", "sketch"), "set_key")
-            .drop("frequency", "weight")
-        )
-        return cls(
-            min_percent, members, store(segments, "segments").rows, store(prefixes, "prefixes").rows
+        segments = _tokens(sets).groupBy("set_key", "size", "centrality", fragment).agg(
+            F.map_from_entries(F.collect_list(F.struct("token", "weight"))).alias("weights"),
+            F.collect_list(F.when(may_meet, F.struct("token", "rest"))).alias("prefix"),
         )
+        sketched = segments.join(sets.rows.select("set_key", "sketch"), "set_key")
+        index = store(sketched, "segments").rows
+        prefixes = index.select(F.inline("prefix"), "set_key", "size", "sketch", "centrality")
+        return cls(min_percent, members, index.select("set_key", "fragment", "weights"), prefixes)
 
     def links(self) -> DataFrame:
         """Every link between two different sets: `left`, `right`, `shared` and `jaccard`.
@@ -76,7 +74,8 @@ class JaccardJoin:
         `members` tells the documents of each set. The result is as large as the links are many,
         which is quadratic in a group of near copies; `groups` does not list them.
         """
-        return self._links_across(self.prefixes.withColumn("group", F.col("set_key")))
+        links = self._links_across(self.prefixes.withColumn("group", F.col("set_key")))
+        return links.select("left", "right", "shared", "jaccard")
 
     def groups(self) -> DataFrame:
         """`members` with `leader`: the `doc_id` and `row_key` of the first row that links reach.
@@ -85,20 +84,20 @@ class JaccardJoin:
         of near copies in linear time. Then every pair that is still in two different groups is
         examined, so the only links left uncounted are those that could change nothing.
         """
-        spokes = connected_components(self._links_to_hubs().select("left", "right"))
-        grouped = _with_group(self.prefixes, spokes, spread_by="token")
-        bridges = store(self._links_across(grouped).select("left", "right"), "bridges")
-        roots = connected_components(spokes.union(bridges.rows)) if bridges.count else spokes
-
+        spokes = store(self._links_to_hubs().select("left", "right"), "links")
+        stars = connected_components(spokes)
+        grouped = _at_root(self.prefixes.withColumn("group", F.col("set_key")), stars, "token")
+        bridges = self._links_across(grouped).select("left_group", "right_group")
+        roots = connected_components(store(bridges, "links"))
+
+        members = self.members.withColumn("group", F.col("set_key"))
+        members = _at_root(_at_root(members, stars, "row_key"), roots, "row_key")
         row = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "row_key")
-        firsts = self.members.where("size > 0").groupBy("set_key")
-        firsts = firsts.agg(F.min(row).alias("first"), F.count("*").alias("rows"))
-        sets = store(_with_group(firsts, roots, spread_by="set_key"), "sets").rows
-        leaders = sets.groupBy("group").agg(F.min("first").alias("leader"), F.sum("rows").alias("n"))
-        leaders = store(leaders.where("n > 1").drop("n"), "leaders")
-        led = leaders.onto(sets, ["group"], ["set_key"], "inner").select("set_key", "leader")
-        members = store(led, "leaders").onto(self.members, ["set_key"], spread_by=["row_key"])
-        return members.withColumn("leader", F.coalesce("leader", row))
+        leaders = members.where("size > 0").groupBy("group")
+        leaders = leaders.agg(F.min(row).alias("leader"), F.count("*").alias("rows"))
+        leaders = store(leaders.where("rows > 1").drop("rows"), "leaders")
+        led = leaders.onto(members, ["group"], spread_by=["row_key"])
+        return led.withColumn("leader", F.coalesce("leader", row))
 
     def _links_to_hubs(self) -> DataFrame:
         buckets = self.prefixes.groupBy("token").agg(
@@ -130,14 +129,13 @@ class JaccardJoin:
         overlaps = (
             pairs.join(self.segments.toDF("left", "fragment", "of_left"), "left")
             .join(self.segments.toDF("right", "fragment", "of_right"), ["right", "fragment"])
-            .select("left", "right", "sizes", overlap.alias("overlap"))
-            .groupBy("left", "right", "sizes")
+            .select(*pairs.columns, overlap.alias("overlap"))
+            .groupBy(*pairs.columns)
             .agg(F.sum("overlap").alias("shared"))
         )
         shared, union = F.col("shared"), F.col("sizes") - F.col("shared")
-        return overlaps.where(100 * shared >= self.min_percent * union).select(
-            "left", "right", shared, (shared / union).alias("jaccard")
-        )
+        links = overlaps.where(100 * shared >= self.min_percent * union)
+        return links.withColumn("jaccard", shared / union)
 
 
 def near_duplicate_groups(
@@ -249,7 +247,7 @@ def _tokens(sets: Measured) -> DataFrame:
     whole = from_end.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     commonness = F.sum(F.col("weight") * F.col("frequency")).over(whole)
     placed = {"rest": F.sum("weight").over(from_end), "centrality": commonness / F.col("size")}
-    return store(merged.withColumns(placed), "tokens").rows
+    return merged.withColumns(placed)
 
 
 def _candidates(entries: DataFrame, min_percent: int) -> DataFrame:
@@ -281,10 +279,11 @@ def _candidates(entries: DataFrame, min_percent: int) -> DataFrame:
     ]
     probes = tiled(entries.where("is_probe"), "probes", "sets").alias("a")
     pairs = probes.join(tiled(entries, "sets", "probes").alias("b"), meeting + may_link)
-    return pairs.select("a.set_key", "b.set_key", sizes).toDF("left", "right", "sizes").distinct()
+    pairs = pairs.select("a.set_key", "b.set_key", "a.group", "b.group", sizes)
+    return pairs.toDF("left", "right", "left_group", "right_group", "sizes").distinct()
 
 
-def _with_group(rows: DataFrame, roots: DataFrame, spread_by: str) -> DataFrame:
-    """Add `group`: the root of the row's set, or the set itself."""
-    rooted = store(roots.toDF("set_key", "group"), "roots").onto(rows, ["set_key"], [spread_by])
-    return rooted.withColumn("group", F.coalesce("group", "set_key"))
+def _at_root(rows: DataFrame, roots: Measured, spread_by: str) -> DataFrame:
+    """Replace each row's `group` by its root, if it has one."""
+    rooted = roots.renamed("group", "root").onto(rows, ["group"], [spread_by])
+    return rooted.withColumn("group", F.coalesce("root", "group")).drop("root")
