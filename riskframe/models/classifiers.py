@@ -5,6 +5,8 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
     LogisticRegression,
     LogisticRegressionModel,
     RandomForestClassificationModel,
@@ -15,9 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.errors import UnusableDataError
-from riskframe.models.boosting import Binning, BoostedTrees, boost
 from riskframe.models.encoding import VECTOR, Encoding
-from riskframe.operators.quantiles import bin_edges
 from riskframe.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from riskframe.sources.scratch import checkpoint
 from riskframe.sources.workspace import Workspace
@@ -26,7 +26,11 @@ log = logging.getLogger(__name__)
 
 LOGISTIC, RANDOM_FOREST, TREE_BOOSTING = "logistic", "random_forest", "tree_boosting"
 
-_MLLIB_TYPES = {LOGISTIC: LogisticRegressionModel, RANDOM_FOREST: RandomForestClassificationModel}
+_MODEL_TYPES = {
+    LOGISTIC: LogisticRegressionModel,
+    RANDOM_FOREST: RandomForestClassificationModel,
+    TREE_BOOSTING: GBTClassificationModel,
+}
 _COLUMNS = {"featuresCol": VECTOR, "labelCol": "label", "weightCol": "weight"}
 
 # A fit makes many passes. Smaller tasks cost more to start than to run, and larger ones no longer
@@ -36,7 +40,7 @@ _MIN_TASK_ROWS, _MIN_FOREST_TASK_ROWS, _MAX_TASK_ROWS = 10_000, 1_000, 500_000
 
 @dataclass(frozen=True)
 class Settings:
-    """The hyperparameters of the candidates. Only the forest draws at random, by the seed."""
+    """The hyperparameters of the candidates."""
 
     seed: int = 42
     penalty: float = 1.0
@@ -47,8 +51,7 @@ class Settings:
     boosting_trees: int = 300
     boosting_depth: int = 6
     boosting_step: float = 0.3
-    boosting_bins: int = 64
-    boosting_overlap: bool = True
+    boosting_bins: int = 32
 
 
 DEFAULT_SETTINGS = Settings()
@@ -77,43 +80,37 @@ class TrainingSet:
         half = (self.negatives + self.positives) / 2
         return half / self.negatives, half / self.positives
 
-    def spread(self, min_task_rows: int = _MIN_TASK_ROWS) -> DataFrame:
-        """The rows in even tasks, placed and ordered by id.
+    def vectors(self) -> DataFrame:
+        """The label and input vector of each row, wherever the row lies."""
+        return self.encoding.with_vector(self.rows).select("label", VECTOR)
+
+    def placed_vectors(self, min_task_rows: int = _MIN_TASK_ROWS) -> DataFrame:
+        """Like `vectors`, but in even tasks, placed and ordered by id, and checkpointed.
 
-        Resampling then draws the same rows after a lost executor and in a second run.
+        Trees draw their samples task by task. The number of tasks follows from the number of rows
+        alone, so a seed gives the same model on every cluster and after a lost executor.
         """
         size = self.negatives + self.positives
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, math.ceil(size / min_task_rows)), math.ceil(size / _MAX_TASK_ROWS))
-        return self.rows.repartition(tasks, "id").sortWithinPartitions("id")
-
-    def encode(self, min_task_rows: int = _MIN_TASK_ROWS) -> DataFrame:
-        """The label and input vector of each row, checkpointed."""
-        encoded = self.encoding.with_vector(self.spread(min_task_rows))
-        return checkpoint(encoded.select("label", VECTOR))
+        tasks = math.ceil(max(math.sqrt(size / min_task_rows), size / _MAX_TASK_ROWS))
+        encoded = self.encoding.with_vector(self.rows).select("id", "label", VECTOR)
+        return checkpoint(encoded.repartition(tasks, "id").sortWithinPartitions("id").drop("id"))
 
 
 @dataclass(frozen=True)
 class Classifier:
     name: str
     encoding: Encoding
-    model: LogisticRegressionModel | RandomForestClassificationModel | BoostedTrees
+    model: LogisticRegressionModel | RandomForestClassificationModel | GBTClassificationModel
 
     @classmethod
     def load(cls, models: Workspace, name: str) -> "Classifier":
         folder = Workspace(models.spark, models.require(name, "the train stage"))
-        if name == TREE_BOOSTING:
-            model = BoostedTrees.from_document(folder.load_document("model", "the train stage"))
-        else:
-            model = _MLLIB_TYPES[name].load(folder.path("model"))
+        model = _MODEL_TYPES[name].load(folder.path("model"))
         return cls(name, Encoding.load(folder.folder("encoding")), model)
 
     def save(self, models: Workspace) -> None:
         folder = models.folder(self.name)
-        if self.name == TREE_BOOSTING:
-            folder.save_document("model", self.model.to_document())
-        else:
-            self.model.write().overwrite().save(folder.claim("model"))
+        self.model.write().overwrite().save(folder.claim("model"))
         self.encoding.save(folder.folder("encoding"))
         models.mark_complete(self.name)
 
@@ -125,12 +122,8 @@ class Classifier:
     def with_probability(self, features: DataFrame) -> DataFrame:
         """Add `probability`, that of label 1."""
         given = features.withColumn("_given", F.struct("*"))
-        if self.name == TREE_BOOSTING:
-            scored, probability = self.encoding.fill(given), self.model.probability()
-        else:
-            scored = self.model.transform(self.encoding.with_vector(given))
-            probability = vector_to_array("probability")[1]
-        return scored.select("_given.*", probability.alias("probability"))
+        scored = self.model.transform(self.encoding.with_vector(given))
+        return scored.select("_given.*", vector_to_array("probability")[1].alias("probability"))
 
 
 def fit_logistic(
@@ -151,7 +144,7 @@ def fit_logistic(
         standardization=False,
         maxIter=settings.max_iterations,
         **_COLUMNS,
-    ).fit(_weighted(data.encode() if vectors is None else vectors, negative, positive))
+    ).fit(_weighted(data.vectors() if vectors is None else vectors, negative, positive))
     iterations = model.summary.totalIterations
     if iterations < settings.max_iterations:
         log.info("the logistic fit converged after %d iterations", iterations)
@@ -171,27 +164,26 @@ def fit_random_forest(data: TrainingSet, settings: Settings = DEFAULT_SETTINGS)
         cacheNodeIds=True,
         **_COLUMNS,
     )
-    model = forest.fit(_weighted(data.encode(_MIN_FOREST_TASK_ROWS), *data.balanced_weights()))
+    vectors = data.placed_vectors(_MIN_FOREST_TASK_ROWS)
+    model = forest.fit(_weighted(vectors, *data.balanced_weights()))
     return Classifier(RANDOM_FOREST, data.encoding, model)
 
 
 def fit_boosted_trees(data: TrainingSet, settings: Settings = DEFAULT_SETTINGS) -> Classifier:
     """Gradient-boosted trees for log loss, with label 1 weighted up to match label 0.
 
-    Splits do not depend on the scale of a number, so gaps are filled but nothing is standardized.
+    MLlib cuts the rounds' lineage with checkpoints in the shared folder.
     """
-    encoding = data.encoding
-    edges = bin_edges(encoding.fill(data.rows), [*encoding.scalings], settings.boosting_bins)
-    model = boost(
-        encoding.fill(data.spread()),
-        Binning(edges, encoding.categories()),
-        positive_weight=data.negatives / data.positives,
-        rounds=settings.boosting_trees,
-        depth=settings.boosting_depth,
-        step=settings.boosting_step,
-        overlap=settings.boosting_overlap,
+    boosting = GBTClassifier(
+        maxIter=settings.boosting_trees,
+        maxDepth=settings.boosting_depth,
+        stepSize=settings.boosting_step,
+        maxBins=settings.boosting_bins,
+        seed=settings.seed,
+        **_COLUMNS,
     )
-    return Classifier(TREE_BOOSTING, encoding, model)
+    model = boosting.fit(_weighted(data.placed_vectors(), 1, data.negatives / data.positives))
+    return Classifier(TREE_BOOSTING, data.encoding, model)
 
 
 TRAINERS = {

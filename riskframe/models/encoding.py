@@ -8,23 +8,20 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from riskframe.errors import UnusableDataError
-from riskframe.functions.constants import constant
 from riskframe.operators.columns import long_form
 from riskframe.operators.imputation import fill, medians, most_frequent, value_counts
-from riskframe.operators.lookups import look_up
+from riskframe.operators.lookups import Measured, measured_by
 from riskframe.operators.moments import summarize
+from riskframe.operators.ordered import with_row_number
 from riskframe.session import in_parallel
 from riskframe.sources.scratch import stage
-from riskframe.sources.tables import collect_if_small, local_table
+from riskframe.sources.tables import local_table
 from riskframe.sources.workspace import Workspace
 
 VECTOR = "encoded"
 
-# Every category is a column of the model, and MLlib keeps a model's columns in memory.
-MAX_INDICATORS = 100_000
-
-_COUNT_SCHEMA = "column_name string, value string, n long"
+# A category's slot is its place within its feature, from 0, the most frequent first.
+_COUNT_SCHEMA = "column_name string, value string, n long, slot long"
 
 
 @dataclass(frozen=True)
@@ -62,7 +59,10 @@ class Encoding:
         """Fit on stored training rows."""
 
         def categories() -> tuple[dict, DataFrame]:
-            counts = stage(value_counts(train, categorical), "categories")
+            order = [-F.col("n"), "value"]
+            counts = value_counts(train, categorical)
+            ranked = with_row_number(counts, ["column_name"], order, "slot")
+            counts = stage(ranked.withColumn("slot", F.col("slot") - 1), "categories")
             return most_frequent(counts, categorical), counts
 
         moments = summarize(long_form(train, numeric), ["column_name"], "value")
@@ -104,25 +104,19 @@ class Encoding:
             "spread double",
         )
         fill_of = F.create_map(*(F.lit(v) for pair in self.fill_categories.items() for v in pair))
-        categorical = self.category_counts.toDF("feature", "category", "n").withColumn(
-            "is_fill", F.col("category") == fill_of[F.col("feature")]
-        )
+        counts = self.category_counts.drop("slot").toDF("feature", "category", "n")
+        categorical = counts.withColumn("is_fill", F.col("category") == fill_of[F.col("feature")])
         return numeric.unionByName(categorical, allowMissingColumns=True)
 
-    def categories(self) -> dict[str, list[str]]:
-        """The categories of each feature that has any, most frequent first."""
-        if self._categories is None:
-            raise UnusableDataError(
-                f"a model cannot have more than {MAX_INDICATORS:,} categories; "
-                "is one of the categorical features free text?"
-            )
-        return self._categories
-
     def columns(self) -> list[tuple[str, str]]:
-        """The feature and category of each position of the vector; '' for a numeric feature."""
-        categories = self.categories()
-        indicators = [(name, category) for name in categories for category in categories[name]]
-        return [(name, "") for name in self.scalings] + indicators
+        """The feature and category of each position of the vector; '' for a numeric feature.
+
+        The list is as long as the weights of a model, which MLlib keeps in one place too.
+        """
+        features = list(self.fill_categories)
+        rows = self.category_counts.collect()
+        rows.sort(key=lambda row: (features.index(row.column_name), row.slot))
+        return [(name, "") for name in self.scalings] + [row[:2] for row in rows]
 
     def fill(self, df: DataFrame) -> DataFrame:
         """Fill the gaps of all features."""
@@ -134,59 +128,55 @@ class Encoding:
         scaled = {name: (F.col(name) - of.center) / of.spread for name, of in self.scalings.items()}
         return self.fill(df).withColumns(scaled)
 
-    def with_active_indicators(self, df: DataFrame, key: str) -> DataFrame:
-        """Standardize, and add `active`: the sorted 'feature=category' of each known category.
-
-        Categories few enough for a model become sets in the plan; more are looked up by a join.
-        """
-        df, known = self.standardize(df), {}
-        for name in self.fill_categories:
-            if self._categories is not None:
-                known[name] = F.col(name).isin(self._categories.get(name, []))
-            else:
-                seen = self.category_counts.where(F.col("column_name") == name)
-                seen = seen.select(F.col("value").alias(name), F.lit(True).alias(f"_{name}_seen"))
-                df, known[name] = look_up(df, seen, [name], [key]), F.col(f"_{name}_seen")
-        active = F.array(*(F.when(is_known, _indicator(name)) for name, is_known in known.items()))
-        marks = [f"_{name}_seen" for name in known]
-        return df.withColumn("active", F.sort_array(F.array_compact(active))).drop(*marks)
+    def with_active_indicators(self, df: DataFrame) -> DataFrame:
+        """Standardize, and add `active`: the sorted 'feature=category' of each known category."""
+        known = [F.when(F.isnotnull(_slot(name)), _indicator(name)) for name in self._slots]
+        active = F.sort_array(F.array_compact(F.array(*known).cast("array<string>")))
+        return self._with_slots(df).withColumn("active", active).drop(*map(_slot, self._slots))
 
     def with_vector(self, df: DataFrame) -> DataFrame:
-        """Replace the features by the model input, the column `encoded`.
+        """Replace the features by the model input, the sparse column `encoded`.
 
         An unseen category goes to an extra last slot, which is dropped, so it sets no indicator.
+        The metadata tells the encoder the number of slots, which it would otherwise scan for.
         """
-        categories = self.categories()
-        slots = {f"_{name}_slot": _slot(name, known) for name, known in categories.items()}
-        hot = [f"_{name}" for name in categories]
-        encoded = self.standardize(df).select("*", *slots.values())
-        if categories:
-            encoder = OneHotEncoder(inputCols=list(slots), outputCols=hot)
+        places = {
+            f"_{name}_place": (
+                F.coalesce(_slot(name), F.lit(known.count)).cast("double"),
+                {"ml_attr": {"type": "nominal", "num_vals": known.count + 1}},
+            )
+            for name, known in self._slots.items()
+        }
+        hot = [f"_{name}" for name in self._slots]
+        encoded = self._with_slots(df).select(
+            "*", *(place.alias(name, metadata=about) for name, (place, about) in places.items())
+        )
+        if hot:
+            encoder = OneHotEncoder(inputCols=list(places), outputCols=hot)
             encoded = encoder.fit(encoded).transform(encoded)
         assembler = VectorAssembler(inputCols=[*self.scalings, *hot], outputCol=VECTOR)
-        return assembler.transform(encoded).drop(*self.scalings, *categories, *slots, *hot)
+        used = [*self.scalings, *self._slots, *map(_slot, self._slots), *places, *hot]
+        return assembler.transform(encoded).drop(*used)
+
+    def _with_slots(self, df: DataFrame) -> DataFrame:
+        """Standardize, and look up each category's slot; null for a category that is unseen."""
+        df = self.standardize(df)
+        for name, known in self._slots.items():
+            # A salted join reads its rows twice, which must not add up over the features.
+            rows = df if known.is_small else stage(df, "encoding")
+            df = known.onto(rows, [name], spread_by=[*self.scalings, *self._slots])
+        return df
 
     @cached_property
-    def _categories(self) -> dict[str, list[str]] | None:
-        """Like `categories`, but None if there are too many."""
-        rows = collect_if_small(self.category_counts, MAX_INDICATORS)
-        if rows is None:
-            return None
-        found = {name: [] for name in self.fill_categories}
-        for name, category, _ in sorted(rows, key=lambda row: (-row.n, row.value)):
-            found[name].append(category)
-        return {name: categories for name, categories in found.items() if categories}
-
-
-def _slot(feature: str, known: list[str]) -> Column:
-    """The category's place among the known ones, where the frequent ones are found first.
-
-    The metadata tells the encoder the number of slots, which it would otherwise scan for.
-    """
-    size = len(known) + 1
-    place = F.pmod(F.array_position(constant(known, "array<string>"), F.col(feature)) - 1, size)
-    metadata = {"ml_attr": {"type": "nominal", "num_vals": size}}
-    return place.cast("double").alias(f"_{feature}_slot", metadata=metadata)
+    def _slots(self) -> dict[str, Measured]:
+        """For each feature that has categories, the table of them and their slots."""
+        tables = measured_by(self.category_counts.drop("n"), "column_name")
+        features = [name for name in self.fill_categories if name in tables]
+        return {name: tables[name].renamed(name, _slot(name)) for name in features}
+
+
+def _slot(feature: str) -> str:
+    return f"_{feature}_slot"
 
 
 def _indicator(feature: str) -> Column:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -19,7 +19,7 @@ _OF_VARYING_SIZE = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 @dataclass(frozen=True)
 class Measured:
-    """A stored table, with what was counted while it was written."""
+    """A stored table, with its size and any other totals."""
 
     rows: DataFrame
     count: int
@@ -55,22 +55,33 @@ class Measured:
         return rows.join(keys, self.rows.columns, how)
 
 
-def measured(df: DataFrame, label: str, **totals: Column) -> Measured:
-    """Store a scratch table, counting its rows, unpacked bytes and any other totals on the way."""
-    row_bytes = _size_in_bytes(F.struct("*"), df.schema)
-    aggregates = {"_count": F.count("*"), "_bytes": F.sum(row_bytes), **totals}
-    observation = Observation()
-    watched = df.observe(observation, *(of.alias(name) for name, of in aggregates.items()))
-    rows = stage(watched, label)
-    found = observation.get
-    return Measured(rows, found.pop("_count"), found.pop("_bytes") or 0, found)
+def measure(stored: DataFrame, **totals: Column) -> Measured:
+    """Count a stored table's rows, its unpacked bytes and any other totals, in one scan.
+
+    An observation of the write would save that scan, but leaves the session unable to send a
+    freshly fitted MLlib model to its executors.
+    """
+    row_bytes = _size_in_bytes(F.struct("*"), stored.schema)
+    count, size, *others = stored.select(F.count("*"), F.sum(row_bytes), *totals.values()).first()
+    return Measured(stored, count, size or 0, dict(zip(totals, others)))
+
+
+def measured_by(stored: DataFrame, column: str) -> dict[Any, Measured]:
+    """The parts of a stored table, for each of the few values of one of its columns."""
+    rest = stored.drop(column)
+    row_bytes = _size_in_bytes(F.struct(*rest.columns), rest.schema)
+    sizes = stored.groupBy(column).agg(F.count("*"), F.sum(row_bytes)).collect()
+    return {
+        value: Measured(stored.where(F.col(column) == value).drop(column), count, size, {})
+        for value, count, size in sizes
+    }
 
 
 def look_up(
     rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:
     """Store and measure a table with at most one row per key, and add its columns to the rows."""
-    return measured(table, "lookup").onto(rows, on, spread_by)
+    return measure(stage(table, "lookup")).onto(rows, on, spread_by)
 
 
 def keys_of(df: DataFrame, key: str) -> DataFrame:

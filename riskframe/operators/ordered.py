@@ -14,8 +14,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from riskframe.operators.lookups import measured
 from riskframe.session import shuffle_partitions
+from riskframe.sources.scratch import stage
 
 SLICE = "_slice"
 
@@ -78,14 +78,15 @@ def with_neighbours(df: DataFrame, by: Sequence[str], order: Order, value: Colum
 
 
 def _with_slice(df: DataFrame, by: Sequence[str], order: Order) -> tuple[DataFrame, int]:
-    """The stored rows with the slice that a binary search finds for each, and the slices' number."""
-    stored, tasks = measured(df, "ordered"), shuffle_partitions(df.sparkSession)
-    slices = max(min(tasks, stored.count // _SAMPLES_PER_SLICE), 1)
+    """The stored rows, each with the slice that a binary search finds, and the slices' number."""
+    stored, tasks = stage(df, "ordered"), shuffle_partitions(df.sparkSession)
+    count = stored.count()
+    slices = max(min(tasks, count // _SAMPLES_PER_SLICE), 1)
     if slices == 1:
-        return stored.rows.withColumn(SLICE, F.lit(0)), 1
+        return stored.withColumn(SLICE, F.lit(0)), 1
     parts = [F.col(part) if isinstance(part, str) else part for part in (*by, *order)]
     key = F.struct(*(part.alias(f"part{number}") for number, part in enumerate(parts)))
-    sample = stored.rows.sample(slices * _SAMPLES_PER_SLICE / stored.count, seed=0)
+    sample = stored.sample(slices * _SAMPLES_PER_SLICE / count, seed=0)
     keys = sample.select(F.sort_array(F.collect_list(key)).alias("keys"))
     evenly = F.transform(
         F.sequence(F.lit(1), F.lit(slices - 1)),
@@ -98,7 +99,7 @@ def _with_slice(df: DataFrame, by: Sequence[str], order: Order) -> tuple[DataFra
     def advance(below: Column, step: Column) -> Column:
         return F.when(F.get(bounds, below + step - 1) <= key, below + step).otherwise(below)
 
-    return stored.rows.withColumn(SLICE, F.aggregate(steps, F.lit(0), advance)), slices
+    return stored.withColumn(SLICE, F.aggregate(steps, F.lit(0), advance)), slices
 
 
 def _with_carry(
@@ -109,7 +110,7 @@ def _with_carry(
     summary: Mapping[str, Column],
     carried: Mapping[str, Column],
 ) -> DataFrame:
-    """Add the values `within` each piece, and `_carry` from the summaries of a cut group's pieces."""
+    """Add the values `within` each piece, and `_carry` from the other pieces of a cut group."""
     rows, slices = _with_slice(df, by, order)
     piece = F.struct(SLICE, *by)
     pieces = rows.groupBy(SLICE, *by).agg(*(of.alias(name) for name, of in summary.items()))

@@ -73,21 +73,6 @@ def exact_quartiles(df: DataFrame, column: str) -> tuple[float | None, float | N
     return known.interpolated(first), known.interpolated(third)
 
 
-def bin_edges(df: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:
-    """For each column, the upper edges of up to `bins` bins of about equal size, from one pass.
-
-    An edge is a value within 0.03% of an exact quantile, the first being the minimum. Unlike a
-    sketch, it does not depend on how the rows are divided between tasks.
-    """
-    fractions = [Fraction(step, bins) for step in range(bins)]
-    edges = {name: [] for name in columns}
-    for cell in _cells_at(df, [*map(F.col, columns)], _cell_by_magnitude(), fractions):
-        held, last = range(cell.stop - cell.size, cell.stop), cell.total - 1
-        if any(last * step // bins in held for step in range(bins)):
-            edges[columns[cell.series]].append(cell.high)
-    return {name: sorted(found) for name, found in edges.items()}
-
-
 def estimated_quantiles(value: Column | str, fractions: Sequence[Fraction | float]) -> Column:
     """An aggregate that gives one of the values near each fraction, from a fixed-size sketch."""
     wanted = F.expr(f"array({', '.join(f'{float(fraction)!r}D' for fraction in fractions)})")

@@ -15,7 +15,7 @@ from riskframe.plans.features import build_features
 from riskframe.plans.loans import read_loans
 from riskframe.plans.preparation import held_out_rows, split_features, training_rows
 from riskframe.plans.training import stored_scores
-from riskframe.schema import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
+from riskframe.schema import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES, PROXY_FEATURES
 from riskframe.session import in_parallel
 from riskframe.sources.scratch import stage
 from riskframe.sources.tables import local_table
@@ -24,7 +24,7 @@ from riskframe.sources.tables import local_table
 ABLATIONS = {
     "all": (),
     "no_grading": ("grade", "sub_grade", "int_rate"),
-    "no_proxies": ("addr_state", "home_ownership", "emp_length_years", "employment_category"),
+    "no_proxies": PROXY_FEATURES,
 }
 
 POSITIVE_WEIGHTS = (1, 3, 6, 9)
@@ -100,7 +100,7 @@ def tune_class_weight(
 
     def scores_of_fold(number: int) -> DataFrame:
         data, unseen = TrainingSet.of(folded.where(fold != number)), folded.where(fold == number)
-        vectors = data.encode()
+        vectors = data.placed_vectors()
 
         def scores_of(weight: int) -> DataFrame:
             classifier = fit_logistic(data, settings, (1, weight), vectors)

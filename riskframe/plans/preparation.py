@@ -50,7 +50,7 @@ def encode_features(spark: SparkSession, tables: str) -> DataFrame:
     """Apply the fitted encoding to all loans: fill, standardize, and mark the known categories."""
     split = split_features(read_loans(spark, tables))
     encoding = Encoding.fit(training_rows(split), NUMERIC_FEATURES, CATEGORICAL_FEATURES)
-    encoded = encoding.with_active_indicators(split, "id")
+    encoded = encoding.with_active_indicators(split)
     return encoded.select("id", "side", *NUMERIC_FEATURES, "active")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import (
 FULLY_PAID = "Fully Paid"
 CHARGED_OFF = "Charged Off"
 RESOLVED_STATUSES = (FULLY_PAID, CHARGED_OFF)
+RUNNING = "Current"
 UNKNOWN_GRADE = "unknown"
 
 # The columns of a loan export, in file order.
@@ -77,6 +78,9 @@ NUMERIC_FEATURES = tuple(
 CATEGORICAL_FEATURES = (*CATEGORY_FIELDS, "employment_category", "income_category")
 FEATURES = NUMERIC_FEATURES + CATEGORICAL_FEATURES
 
+# Features that can stand in for protected traits.
+PROXY_FEATURES = ("addr_state", "home_ownership", "emp_length_years", "employment_category")
+
 # Employment labels; a label's position is its number of years.
 EMPLOYMENT_LABELS = ("< 1 year", "1 year", *(f"{n} years" for n in range(2, 10)), "10+ years")
 
@@ -106,3 +110,11 @@ APPLICATION_SCHEMA = _log_schema(
     "app_id", ["submitted_at"], [_loan_field(name) for name in APPLICATION_FIELDS]
 )
 REQUEST_SCHEMA = _log_schema("request_id", ["received_at"], [StructField("body", StringType())])
+BATCH_SCHEMA = _log_schema("batch_id", ["received_at"], [StructField("body", StringType())])
+RECORD_SCHEMA = (
+    StructType()
+    .add("file_name", StringType())
+    .add("record_no", LongType())
+    .add("arrived_at", TimestampNTZType())
+    .add("record_text", StringType())
+)

@@ -75,12 +75,6 @@ def test_quantiles_are_exact_however_many_passes_they_take(spark, numbers, monke
         assert [known.nearest_rank(fraction) for fraction in FRACTIONS] == ranked
 
 
-def test_bins_are_even_and_a_rare_low_value_gets_its_own(spark):
-    table = spark.range(1001).selectExpr("double(id > 0) AS flag", "double(id) AS amount")
-    edges = quantiles.bin_edges(table, ["flag", "amount"], bins=4)
-    assert edges == {"flag": [0, 1], "amount": [0, 250, 500, 750]}
-
-
 def test_gaps_take_the_median_or_the_lowest_of_the_most_frequent_values(spark):
     rows = zip([1.0, 2.0, 3.0, 10.0, None], ["b", "a", "b", "a", None], [None] * 5)
     table = local_table(spark, rows, "number double, text string, nothing string")

@@ -1,17 +1,26 @@
 """The logistic fits against their exact minima, and the tree models on held-out loans."""
 
 import hashlib
+from functools import partial
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
+from pyspark.sql import functions as F
 
 from riskframe.errors import UnusableDataError
-from riskframe.models import encoding
+from riskframe.models.classifiers import TrainingSet, fit_logistic, fit_random_forest
+from riskframe.models.encoding import Encoding
+from riskframe.operators import lookups
 from riskframe.plans import experiments, preparation, training
+from riskframe.plans.loans import read_loans
 from riskframe.plans.preparation_sql import ENCODE_FEATURES_SQL
+from riskframe.session import in_parallel
 from tests import brute_force
 from tests.support import (
+    FEW_TREES,
     add_rows,
     assert_same_rows,
     rows_by,
@@ -21,6 +30,15 @@ from tests.support import (
     sql_rows,
 )
 
+# How far each model's held-out ROC AUC may lie below that of the interest rate alone.
+MARGINS = {
+    (training.train_boosted_trees, "sf0.1"): 0.07,
+    (training.train_boosted_trees, "sf0.01"): 0.05,
+    (training.train_random_forest, "sf0.1"): 0.01,
+    (training.train_random_forest, "sf0.01"): 0.05,
+    (training.train_logistic, "sf0.1"): 0.01,
+}
+
 
 @pytest.fixture(scope="module")
 def split(tables) -> tuple[pd.DataFrame, pd.DataFrame]:
@@ -95,15 +113,42 @@ def test_each_class_weight_is_cross_validated(spark, tables, split):
     assert [weight for weight, row in found.items() if row["is_best"]] == [best]
 
 
-@pytest.mark.parametrize("job", [training.train_random_forest, training.train_boosted_trees])
-def test_full_size_tree_models_rank_about_as_well_as_the_interest_rate(spark, job):
-    tables = sample_tables("sf0.01")
-    scored = job(spark, tables).toPandas().merge(brute_force.split(tables)[1], how="outer")
+@pytest.fixture(scope="module")
+def full_size(spark) -> dict[tuple, pd.DataFrame]:
+    """The held-out loans under each full-size model. Fits mostly wait, so they run side by side."""
+
+    def held_out(job, scale: str) -> pd.DataFrame:
+        tables = sample_tables(scale)
+        return job(spark, tables).toPandas().merge(brute_force.split(tables)[1], how="outer")
+
+    return dict(zip(MARGINS, in_parallel(spark, [partial(held_out, *fit) for fit in MARGINS])))
+
+
+@pytest.mark.parametrize(("job", "scale"), MARGINS)
+def test_full_size_models_rank_about_as_well_as_the_interest_rate(full_size, job, scale):
+    scored = full_size[job, scale]
     assert scored.probability.between(0, 1).all()
     area, of_rate = (
         brute_force.roc_auc(scored.label, scored[c]) for c in ("probability", "int_rate")
     )
-    assert area > of_rate - 0.05
+    assert area > of_rate - MARGINS[job, scale]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_the_forest_weighs_both_outcomes_alike(full_size, scale):
+    scored = full_size[training.train_random_forest, scale]
+    assert 0.3 < scored.groupby("label").probability.mean().mean() < 0.6
+
+
+def test_the_forest_is_the_same_on_any_number_of_cores(spark, tables):
+    rows, forests = preparation.split_features(read_loans(spark, tables)), set()
+    for cores in (2, 5):
+        with patch.object(SparkContext, "defaultParallelism", cores):
+            doubled = rows.union(rows.withColumn("id", -F.col("id") - 99))
+            data = TrainingSet.of(doubled.repartition(cores))
+            scored = fit_random_forest(data, FEW_TREES).with_probability(rows)
+        forests.add(frozenset(scored.select("id", F.round("probability", 9)).collect()))
+    assert len(forests) == 1
 
 
 def test_training_needs_both_outcomes(spark, own_tables):
@@ -116,8 +161,18 @@ def test_training_needs_both_outcomes(spark, own_tables):
         training.train_models(spark, own_tables)
 
 
-def test_more_categories_than_a_model_holds_are_still_encoded(spark, tables, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_INDICATORS", 10)
+def test_categories_too_many_to_broadcast_are_encoded_alike(spark, tables, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 300)
     assert_same_rows(
         rows_of(preparation.encode_features(spark, tables)), sql_rows(ENCODE_FEATURES_SQL, tables)
     )
+
+
+def test_a_model_has_an_indicator_for_each_of_very_many_categories(spark):
+    rows = spark.range(240_000).selectExpr(
+        "id", "int(id % 3 = 0) AS label", "double(id % 7) AS size", "string(id % 120000) AS kind"
+    )
+    classifier = fit_logistic(TrainingSet.of(rows, Encoding.fit(rows, ["size"], ["kind"])))
+    _, *indicators = classifier.coefficients()
+    assert len(indicators) == 120_000
+    assert all((weight > 0) == (int(kind) % 3 == 0) for _, kind, weight in indicators)
