@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from riskframe.llm import chat_template as template
 from riskframe.llm.columns import text_or_empty
 from riskframe.llm.stored import store
+from riskframe.operators.lookups import measure
 from riskframe.operators.ordered import with_running_sums
 
 MAX_TOKENS = 2048
@@ -48,11 +49,11 @@ def format_windows(
     """
     if max_tokens < 1 or history_tokens < 0:
         raise ValueError("the budget must be positive, and the history not negative")
-    placed = store(_placed_turns(turns, text_tokens, train_end_marker), "turns").rows
+    placed = store(_placed_turns(turns, text_tokens, train_end_marker), "turns")
     is_system = (F.col("number") == 0) & (F.col("role") == template.SYSTEM)
     turn = F.struct("number", "start", "end", "rendered", "target_start", "target_end")
     systems = placed.where(is_system)
-    sizes = store(systems.select(*_CONVERSATION, F.col("end").alias("reserved")), "system-sizes")
+    sizes = measure(store(systems.selectExpr(*_CONVERSATION, "`end` AS reserved"), "system-sizes"))
     placed = sizes.onto(placed, _CONVERSATION, spread_by=["number"]).fillna({"reserved": 0})
 
     # A cell leaves one allowance for history, and one for its last turn to run past its end.
@@ -77,7 +78,7 @@ def format_windows(
     own_windows = F.filter("windows", lambda window: window >= 2 * F.col("cell"))
     windows = cells.withColumn("window", F.explode(own_windows))
     system = turn.withField("window", F.lit(0).cast("long")).alias("system")
-    systems = store(systems.select(*_CONVERSATION, system), "system-turns")
+    systems = measure(store(systems.select(*_CONVERSATION, system), "system-turns"))
     windows = _assembled(systems.onto(windows, _CONVERSATION, spread_by=["window"]))
     return windows.withColumn("over_budget", F.col("n_tokens") > max_tokens)
 
@@ -127,7 +128,9 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     )
 
 
-def _placed_turns(turns: DataFrame, text_tokens: Column | None, train_end_marker: bool) -> DataFrame:
+def _placed_turns(
+    turns: DataFrame, text_tokens: Column | None, train_end_marker: bool
+) -> DataFrame:
     """Each turn rendered, with its `number`, its token range and its conversation's `total`."""
     counted = F.regexp_count(text_or_empty(), F.lit(TOKEN)) if text_tokens is None else text_tokens
     rows = turns.select(
@@ -143,7 +146,8 @@ def _placed_turns(turns: DataFrame, text_tokens: Column | None, train_end_marker
     # The task that read a row parts its repeats, so that they need not share a slice.
     ties = F.struct(role, F.octet_length(text), F.xxhash64(text), F.spark_partition_id())
     order = [F.isnull("turn"), "turn", "ties"]
-    rows = with_running_sums(rows.withColumn("ties", ties), _CONVERSATION, order, ["tokens", "turns"])
+    rows = rows.withColumn("ties", ties)
+    rows = with_running_sums(rows, _CONVERSATION, order, ["tokens", "turns"])
     opening, closing = template.opening(role), template.closing(role)
     rows = rows.withColumn("rendered", F.concat(opening, template.escape(text), closing))
     unmasked_end = F.lit(0) if train_end_marker else F.length(closing)
@@ -183,7 +187,8 @@ def _assembled(windows: DataFrame) -> DataFrame:
     )
     chosen = windows.withColumn("turns", F.array_compact(F.array_prepend(body, F.col("system"))))
     unmasked = F.struct(
-        F.lit(0).alias("chars"), F.array().cast("array<struct<start: int, end: int>>").alias("spans")
+        F.lit(0).alias("chars"),
+        F.array().cast("array<struct<start: int, end: int>>").alias("spans"),
     )
     tokens = F.aggregate("turns", F.lit(0).cast("long"), lambda n, of: n + of["end"] - of["start"])
     return chosen.select(

@@ -2,11 +2,10 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.stored import store
-from riskframe.operators.lookups import Measured
+from riskframe.operators.lookups import Measured, measure
 
 
 def connected_components(links: Measured) -> Measured:
@@ -17,7 +16,8 @@ def connected_components(links: Measured) -> Measured:
     (Liu and Tarjan, 2019). Parents are found by partial aggregation and fetched by lookups that
     spread hot keys, so no task sees all links of a hub. Every pass starts from a stored table.
     """
-    ends = F.greatest(*links.rows.columns).alias("node"), F.least(*links.rows.columns).alias("other")
+    sides = links.rows.columns
+    ends = F.greatest(*sides).alias("node"), F.least(*sides).alias("other")
     edges = replace(links, rows=links.rows.select(*ends).where("node != other"))
     parent, above = F.col("parent"), F.coalesce("above", "other")
     is_least = parent == F.col("other")
@@ -33,6 +33,6 @@ def connected_components(links: Measured) -> Measured:
         both = parents.renamed("other", "above").onto(both, ["other"], spread_by=["node"])
         moved = both.select(F.inline(moves), is_moved.alias("is_moved")).where("node != other")
         moved = moved.groupBy("node", "other").agg(F.bool_or("is_moved").alias("is_moved"))
-        edges = store(moved, "links", moved=F.count_if("is_moved"))
+        edges = measure(store(moved, "links"), moved=F.count_if("is_moved"))
         edges = replace(edges, rows=edges.rows.drop("is_moved"))
     return edges.renamed("node", "root")

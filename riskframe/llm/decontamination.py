@@ -167,7 +167,8 @@ def _scan(windows: Broadcast, texts: pa.Array, earlier: pa.Array | None = None)
 def _judged(
     docs: DataFrame, benchmark: DataFrame, window_words: int, min_hit_percent: int, block_bytes: int
 ) -> DataFrame:
-    items = benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset="text").distinct()
+    items = benchmark.select(F.col("item_id").cast("string"), "text")
+    items = items.dropna(subset="text").distinct()
     size = items.select(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
     blocks = max(math.ceil((size or 0) / block_bytes), 1)
     rows, inputs = packed(docs), [F.col(ROW)["text"]]

@@ -27,7 +27,7 @@ from riskframe.llm.columns import content_key, packed, unpacked
 from riskframe.llm.components import connected_components
 from riskframe.llm.stored import store
 from riskframe.llm.words import Words, lists_of, mixed, offsets_of, per_text, struct_of
-from riskframe.operators.lookups import Measured
+from riskframe.operators.lookups import Measured, measure
 from riskframe.session import shuffle_partitions
 
 SHINGLE_WORDS = 5
@@ -63,8 +63,8 @@ class JaccardJoin:
             F.map_from_entries(F.collect_list(F.struct("token", "weight"))).alias("weights"),
             F.collect_list(F.when(may_meet, F.struct("token", "rest"))).alias("prefix"),
         )
-        sketched = segments.join(sets.rows.select("set_key", "sketch"), "set_key")
-        index = store(sketched, "segments").rows
+        sketched = segments.join(sets.select("set_key", "sketch"), "set_key")
+        index = store(sketched, "segments")
         prefixes = index.select(F.inline("prefix"), "set_key", "size", "sketch", "centrality")
         return cls(min_percent, members, index.select("set_key", "fragment", "weights"), prefixes)
 
@@ -84,18 +84,18 @@ class JaccardJoin:
         of near copies in linear time. Then every pair that is still in two different groups is
         examined, so the only links left uncounted are those that could change nothing.
         """
-        spokes = store(self._links_to_hubs().select("left", "right"), "links")
+        spokes = measure(store(self._links_to_hubs().select("left", "right"), "links"))
         stars = connected_components(spokes)
         grouped = _at_root(self.prefixes.withColumn("group", F.col("set_key")), stars, "token")
         bridges = self._links_across(grouped).select("left_group", "right_group")
-        roots = connected_components(store(bridges, "links"))
+        roots = connected_components(measure(store(bridges, "links")))
 
         members = self.members.withColumn("group", F.col("set_key"))
         members = _at_root(_at_root(members, stars, "row_key"), roots, "row_key")
         row = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "row_key")
         leaders = members.where("size > 0").groupBy("group")
         leaders = leaders.agg(F.min(row).alias("leader"), F.count("*").alias("rows"))
-        leaders = store(leaders.where("rows > 1").drop("rows"), "leaders")
+        leaders = measure(store(leaders.where("rows > 1").drop("rows"), "leaders"))
         led = leaders.onto(members, ["group"], spread_by=["row_key"])
         return led.withColumn("leader", F.coalesce("leader", row))
 
@@ -120,7 +120,7 @@ class JaccardJoin:
 
     def _links(self, entries: DataFrame, buckets: DataFrame, is_probe: Column) -> DataFrame:
         """Count the overlap of each candidate pair fragment by fragment, and sum it."""
-        entries = store(buckets, "buckets").onto(entries, ["token"], ["set_key"], "inner")
+        entries = measure(store(buckets, "buckets")).onto(entries, ["token"], ["set_key"], "inner")
         pairs = _candidates(entries.withColumn("is_probe", is_probe), self.min_percent)
         in_both = F.map_zip_with("of_left", "of_right", lambda _, a, b: F.when(a == b, a))
         overlap = F.aggregate(
@@ -159,7 +159,8 @@ def drop_near_duplicates(
     groups = JaccardJoin.of(docs, shingle_words, min_percent).groups()
     leads = (F.col("row_key") == F.col("leader.row_key")).alias("leads")
     counted = groups.groupBy("row_key", leads).count()
-    surplus = store(counted.where("count > 1 OR NOT leads"), "surplus", led=F.count_if("leads"))
+    surplus = store(counted.where("count > 1 OR NOT leads"), "surplus")
+    surplus = measure(surplus, led=F.count_if("leads"))
     rows = packed(docs, row_key=content_key(), task=F.spark_partition_id())
     rows = surplus.onto(rows, ["row_key"], spread_by=["task"])
     kept = rows.where(F.isnull("leads"))
@@ -198,7 +199,7 @@ def _shingle_sets(width: int, share: float, texts: pa.Array) -> pa.Array:
 
 def _sets_with_possible_partners(
     docs: DataFrame, width: int, min_percent: int
-) -> tuple[DataFrame, Measured]:
+) -> tuple[DataFrame, DataFrame]:
     """The set of every row, and the whole shingles of the sets that may be linked with another.
 
     A linked set has at most 100 - `min_percent` percent of its shingles to itself. Counting those
@@ -209,7 +210,7 @@ def _sets_with_possible_partners(
     rows = docs.select(F.col("doc_id").cast("long"), content_key().alias("row_key"), "text")
     found = per_text(partial(_shingle_sets, width, share), _SET, "text")
     heads = rows.withColumn("found", found).select("doc_id", "row_key", "found.*").drop("sketch")
-    heads = store(heads, "shingle-heads").rows
+    heads = store(heads, "shingle-heads")
     owners = heads.select("set_key", F.explode("shingles").alias("shingle")).groupBy("shingle")
     owners = owners.agg(F.min("set_key").alias("set_key"), F.max("set_key").alias("last"))
     alone = owners.where("set_key = last").groupBy("set_key").agg(F.count("*").alias("alone"))
@@ -220,29 +221,31 @@ def _sets_with_possible_partners(
     wanted = distinct.join(alone, "set_key", "left").where(
         (shared > 0) & (100 * shared >= min_percent * F.col("size"))
     )
-    texts = store(wanted.select("row_key"), "wanted").filter(rows).select("text").distinct()
+    wanted = measure(store(wanted.select("row_key"), "wanted"))
+    texts = wanted.filter(rows).select("text").distinct()
     sets = texts.select(per_text(partial(_shingle_sets, width, 1), _SET, "text").alias("found"))
-    return heads.drop("shingles"), store(sets.select("found.*"), "sets", shingles=F.sum("size"))
+    return heads.drop("shingles"), store(sets.select("found.*"), "sets")
 
 
-def _tokens(sets: Measured) -> DataFrame:
+def _tokens(sets: DataFrame) -> DataFrame:
     """Each set's shared shingles as weighted tokens; `rest` is its weight from that token on.
 
     Frequent shingles get their counts by broadcast, and the others by a join in which none is hot.
     The frequent ones are those above an equal share of all occurrences, which bounds their number.
     """
-    postings = sets.rows.select("set_key", "size", F.explode("shingles").alias("shingle"))
+    postings = sets.select("set_key", "size", F.explode("shingles").alias("shingle"))
     counts = postings.groupBy("shingle").agg(
         F.count("*").alias("frequency"), F.bit_xor("set_key").alias("token")
     )
-    counts = store(counts.where("frequency > 1"), "shingle-counts").rows
+    counts = store(counts.where("frequency > 1"), "shingle-counts")
     tasks = shuffle_partitions(counts.sparkSession)
     most_hot = min(_HOT_SHINGLES_PER_TASK * tasks, _MOST_HOT_SHINGLES)
-    is_hot = F.col("frequency") > (sets.totals["shingles"] or 0) / most_hot
+    is_hot = F.col("frequency") > (sets.select(F.sum("size")).first()[0] or 0) / most_hot
     hot = F.broadcast(counts.where(is_hot))
     cold = postings.join(hot, "shingle", "anti").join(counts.where(~is_hot), "shingle")
     merged = cold.unionByName(postings.join(hot, "shingle"))
-    merged = merged.groupBy("set_key", "size", "frequency", "token").agg(F.count("*").alias("weight"))
+    merged = merged.groupBy("set_key", "size", "frequency", "token")
+    merged = merged.agg(F.count("*").alias("weight"))
     from_end = Window.partitionBy("set_key").orderBy(F.desc("frequency"), F.desc("token"))
     whole = from_end.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     commonness = F.sum(F.col("weight") * F.col("frequency")).over(whole)
@@ -270,7 +273,8 @@ def _candidates(entries: DataFrame, min_percent: int) -> DataFrame:
     )
     most_shared = F.least("a.rest", "b.rest", F.shiftright(sizes - differing, 1))
     meeting = [
-        F.col(f"a.{key}") == F.col(f"b.{key}") for key in ("token", "tile_of_probes", "tile_of_sets")
+        F.col(f"a.{key}") == F.col(f"b.{key}")
+        for key in ("token", "tile_of_probes", "tile_of_sets")
     ]
     may_link = [
         F.col("a.group") != F.col("b.group"),

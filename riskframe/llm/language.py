@@ -103,7 +103,9 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return codes[~is_surplus], offsets - np.searchsorted(np.flatnonzero(is_surplus), offsets)
 
 
-def _buckets(codes: np.ndarray, offsets: np.ndarray, bits: int, longest: int) -> Iterator[np.ndarray]:
+def _buckets(
+    codes: np.ndarray, offsets: np.ndarray, bits: int, longest: int
+) -> Iterator[np.ndarray]:
     """For each length, the bucket of the n-gram at every place; 2^bits where it leaves its text."""
     hashes = np.ones(len(codes), np.uint32)
     is_outside = np.zeros(len(codes), bool)
@@ -131,7 +133,8 @@ def _count_grams(
                     own[:-1] += np.bincount(buckets, minlength=len(own))[:-1]
     for language, own in counts.items():
         used = np.flatnonzero(own).astype(np.int32)
-        yield pa.record_batch({"lang": pa.repeat(language, len(used)), "bucket": used, "n": own[used]})
+        names = pa.repeat(language, len(used))
+        yield pa.record_batch({"lang": names, "bucket": used, "n": own[used]})
 
 
 def _identify(shared: Broadcast, texts: pa.Array) -> pa.Array:

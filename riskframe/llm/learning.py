@@ -17,7 +17,8 @@ def in_fold(folds: int, fold: int) -> Column:
 def known_labels(labels: DataFrame) -> DataFrame:
     """`doc_id` and `label` of the documents whose rows agree on 0 or on 1; nulls say nothing."""
     stated = labels.select(F.col("doc_id").cast("long"), F.col("label").cast("int")).dropna()
-    ranges = stated.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("top"))
+    ends = F.min("label").alias("label"), F.max("label").alias("top")
+    ranges = stated.groupBy("doc_id").agg(*ends)
     return ranges.where("label = top AND label IN (0, 1)").drop("top")
 
 

@@ -56,7 +56,7 @@ class Lexicon:
         for number, (term, spelling) in enumerate(zip(terms, spellings, strict=True)):
             (word_at if term == spelling else stem_at)[node_of[spelling]] = number
         first_child = 1 + np.cumsum(children) - children
-        return cls(list(terms), max_edits, alphabet, letter, first_child, children, word_at, stem_at)
+        return cls([*terms], max_edits, alphabet, letter, first_child, children, word_at, stem_at)
 
     def matches(self, words: pa.Array) -> np.ndarray:
         """Three rows, sorted by the first: the number of a word, of its term, and the edits."""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.columns import ROW, content_key, packed, text_or_empty, unpacked, word_count
 from riskframe.llm.stored import store
+from riskframe.operators.lookups import measure
 from riskframe.operators.ordered import with_row_number, with_running_sums
 
 MAX_COPIES = 3
@@ -90,11 +91,11 @@ def _planned(
         liking=F.greatest(F.nanvl(preference(size).cast("double"), F.lit(0.0)), F.lit(1e-9)),
         draw=(F.shiftrightunsigned(content_key(seed), 12) + 0.5) / 2.0**52,
     )
-    sizes = store(rows.drop(ROW), "sizes").rows
+    sizes = store(rows.drop(ROW), "sizes")
     # Summed as decimals, so that the ranks do not depend on the order of the rows.
     mass = F.sum((F.col("liking") * F.col("size")).cast("decimal(28, 9)")).cast("double")
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), mass.alias("mass"))
-    sources = store(_with_targets(sources, weights, budget_share, max_copies), "targets")
+    sources = measure(store(_with_targets(sources, weights, budget_share, max_copies), "targets"))
 
     ranked = _with_rank(sources.onto(sizes, ["source"], spread_by=["draw"])).where("rest > 0")
     steps = ranked.groupBy("source", "rest", "rank").agg(F.sum("size").alias("words"))
@@ -102,7 +103,7 @@ def _planned(
     inside = summed.where(F.col("words_so_far") - F.col("words") / 2 <= F.col("rest"))
     cuts = inside.groupBy("source").agg(F.max("rank").alias("last_rank"))
 
-    plans = store(sources.rows.join(cuts, "source", "left"), "cuts")
+    plans = measure(store(sources.rows.join(cuts, "source", "left"), "cuts"))
     is_drawn = F.coalesce(F.col("rank") <= F.col("last_rank"), F.lit(False))
     planned = _with_rank(plans.onto(rows, ["source"], spread_by=["draw"]))
     planned = planned.withColumn("copies", F.col("whole") + is_drawn.cast("int"))
@@ -131,7 +132,7 @@ def _with_targets(
             "corpus": F.lit(0),
         }
     )
-    sources = store(sources, "sources", words=F.sum("source_size"))
+    sources = measure(store(sources, "sources"), words=F.sum("source_size"))
     filling = sources.rows.where(weight > 0).withColumn("room", limit / weight.cast("double"))
     filling = with_running_sums(filling, ["corpus"], ["room", "source"], ["limit", "weight"])
     words_left = budget_share * (sources.totals["words"] or 0) - (F.col("limit_so_far") - limit)

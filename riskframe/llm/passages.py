@@ -33,6 +33,7 @@ from riskframe.llm.words import (
     per_text,
     struct_of,
 )
+from riskframe.operators.lookups import measure
 from riskframe.session import shuffle_partitions
 
 MIN_WORDS = 50
@@ -69,9 +70,9 @@ def find_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     )
     text = F.col(ROW)["text"]
     suffixes = _sorted_suffixes(rows.select(*_DOCUMENT, text.alias("text")), min_words)
-    matches = store(suffixes.mapInArrow(partial(_matches, min_words), _MATCH), "matches").rows
+    matches = store(suffixes.mapInArrow(partial(_matches, min_words), _MATCH), "matches")
     ranges = F.collect_list(F.struct("start", "end", "is_later")).alias("ranges")
-    marked = store(_across_parts(matches).groupBy(*_DOCUMENT).agg(ranges), "ranges").rows
+    marked = store(_across_parts(matches).groupBy(*_DOCUMENT).agg(ranges), "ranges")
     found = rows.join(marked, _DOCUMENT, "left")
     found = found.withColumn("found", per_text(_passages, _FOUND, text, "ranges"))
     found = found.select(ROW, "found.*")
@@ -93,18 +94,18 @@ def _sorted_suffixes(texts: DataFrame, min_words: int) -> DataFrame:
     seeds = texts.withColumn("seeds", per_text(partial(_seeds, min_words), _SEEDS, "text"))
     places = [F.min(name).alias(name) for name in (*_DOCUMENT, "position")]
     counts = seeds.select(*_DOCUMENT, F.inline("seeds")).groupBy("seed")
-    counts = store(counts.agg(F.count("*").alias("n"), *places), "seeds", suffixes=F.sum("n"))
+    counts = store(counts.agg(F.count("*").alias("n"), *places), "seeds")
 
-    lone = counts.rows.where("n = 1").groupBy(*_DOCUMENT)
+    lone = counts.where("n = 1").groupBy(*_DOCUMENT)
     lone = lone.agg(F.collect_list("position").alias("lone"))
     suffixes = texts.dropDuplicates(_DOCUMENT).join(lone, _DOCUMENT, "left")
     suffixes = suffixes.mapInArrow(partial(_suffixes, min_words), _SUFFIX)
 
-    per_task = (counts.totals["suffixes"] or 0) // shuffle_partitions(texts.sparkSession)
+    per_task = (counts.select(F.sum("n")).first()[0] or 0) // shuffle_partitions(texts.sparkSession)
     part_size = min(max(per_task // _PARTS_PER_TASK, _SMALLEST_PART), _LARGEST_PART)
-    crowded = counts.rows.select("seed", F.ceil(F.col("n") / part_size).alias("parts"))
+    crowded = counts.select("seed", F.ceil(F.col("n") / part_size).alias("parts"))
     place = [*_DOCUMENT, "position"]
-    suffixes = store(crowded.where("parts > 1"), "crowded").onto(suffixes, ["seed"], place)
+    suffixes = measure(store(crowded.where("parts > 1"), "crowded")).onto(suffixes, ["seed"], place)
     part = F.coalesce(F.pmod(F.xxhash64(*place), "parts") + 1, F.lit(0))
     parted = suffixes.withColumn("part", part).drop("parts")
     return parted.repartition("seed", "part").sortWithinPartitions("seed", "part", "after")

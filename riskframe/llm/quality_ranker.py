@@ -6,7 +6,6 @@ logistic loss on the feature differences of preference pairs. Merits have no nat
 cut-off is an exact quantile of the merits of all documents.
 """
 
-import math
 import string
 from dataclasses import dataclass
 from fractions import Fraction
@@ -121,12 +120,14 @@ class QualityRanker:
         from there up. Null and blank texts score 0. Repeated rows each count. No rows give none.
         """
         share = Fraction(reject_share).limit_denominator(100_000)
-        cut = exact_quantiles(features, {"merit": self.merit()}, [share])["merit"].interpolated(share)
+        merits = exact_quantiles(features, {"merit": self.merit()}, [share])["merit"]
+        cut = merits.interpolated(share)
         behind = F.exp(F.lit(cut or 0.0) - F.col("merit"))
         chance = pass_score / (pass_score + (1 - pass_score) * behind)
         is_blank = F.col("features")[FEATURES.index("is_blank")] == 1
         scored = features.withColumn("merit", self.merit())
-        scored = scored.select("doc_id", "merit", F.when(is_blank, 0.0).otherwise(chance).alias("score"))
+        score = F.when(is_blank, 0.0).otherwise(chance)
+        scored = scored.select("doc_id", "merit", score.alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= pass_score).cast("int"))
 
 

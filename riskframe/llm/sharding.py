@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.columns import ROW, content_key, packed, text_or_empty, unpacked
 from riskframe.llm.stored import store
+from riskframe.operators.lookups import measure
 from riskframe.operators.ordered import with_row_number
 from riskframe.session import shuffle_partitions
 
@@ -78,12 +79,12 @@ def _assigned(docs: DataFrame, max_bytes: int, seed: int) -> DataFrame:
         hash=F.shiftrightunsigned(content_key(seed), 64 - _HASH_BITS) + (1 << _HASH_BITS),
         n_bytes=F.octet_length(text_or_empty()).cast("long"),
     )
-    sizes = store(rows.drop(ROW), "shard-sizes", text=F.sum("n_bytes"))
+    sizes = measure(store(rows.drop(ROW), "shard-sizes"), text=F.sum("n_bytes"))
     least_shards = min((sizes.totals["text"] or 0) // max_bytes, sizes.count)
     global_depth = least_shards.bit_length()
     buckets, has_overflow = _buckets(sizes.rows, max_bytes, global_depth + _SPARE_BITS)
 
-    directory = store(_directory(buckets, global_depth), "shard-directory")
+    directory = measure(store(_directory(buckets, global_depth), "shard-directory"))
     rows = rows.withColumn("slot", _above("hash", _HASH_BITS - global_depth))
     entry = F.array_max(F.filter("entries", lambda entry: entry["first"] <= F.col("hash")))
     rows = directory.onto(rows, ["slot"], spread_by=["hash"]).withColumn("entry", entry)
@@ -131,17 +132,13 @@ def _buckets(sizes: DataFrame, max_bytes: int, first_depth: int) -> tuple[DataFr
         levels = deepest.withColumn("local_depth", F.explode(F.sequence(F.lit(top), F.lit(bottom))))
         nodes = levels.groupBy(_above("cell", bottom - depth).alias("bucket"), depth).agg(*sums)
         is_open = F.col("splits") & (depth == bottom)
-        reached = store(
-            nodes.withColumns(states).where("is_reached"),
-            "buckets",
-            open=F.count_if(is_open),
-            overflowing=F.count("page_rows"),
-        )
+        reached = store(nodes.withColumns(states).where("is_reached"), "buckets")
+        reached = measure(reached, open=F.count_if(is_open), overflowing=F.count("page_rows"))
         settled.append(reached.rows.where(~F.col("splits")).select("bucket", depth, "page_rows"))
         has_overflow |= reached.totals["overflowing"] > 0
         if not reached.totals["open"]:
             return reduce(DataFrame.union, settled), has_overflow
-        oversized = store(reached.rows.where(is_open).select("bucket"), "oversized")
+        oversized = measure(store(reached.rows.where(is_open).select("bucket"), "oversized"))
         cells = oversized.filter(cells.withColumn("bucket", _above("low", _HASH_BITS - bottom)))
         top, bottom = bottom + 1, min(bottom + _BITS_PER_PASS, _HASH_BITS)
 

@@ -5,22 +5,22 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.operators.lookups import Measured, measured
 from riskframe.session import with_setting
+from riskframe.sources.scratch import stage
 
 _DISCARD_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def store(df: DataFrame, label: str, **totals: Column) -> Measured:
-    """Write and measure the rows, and let Spark discard the shuffle files that led to them.
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Write a scratch table, and let Spark discard the shuffle files that led to it.
 
     Later steps recover from the table, so those files, which can be as large as the corpus,
     would only hold disk until the next garbage collection.
     """
     with with_setting(df.sparkSession, _DISCARD_SHUFFLES, "true"):
-        return measured(df, label, **totals)
+        return stage(df, label)
 
 
 def broadcast(spark: SparkSession, model: Any) -> Broadcast:

@@ -32,6 +32,7 @@ from riskframe.llm.words import (
     per_text,
     struct_of,
 )
+from riskframe.operators.lookups import measure
 
 MAX_LABELLED = 20_000
 MAX_TERMS = 2_000
@@ -116,13 +117,14 @@ class ToxicityModel:
         chosen = F.broadcast(sample_of(known_labels(labels), max_labelled))
         texts = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
         sample = texts.join(chosen, "doc_id").select("text", "label").distinct()
-        sample = store(sample, "toxicity-sample", toxic=F.count_if(F.col("label") == 1))
+        sample = measure(store(sample, "toxicity-sample"), toxic=F.count_if(F.col("label") == 1))
         share = (sample.totals["toxic"] + 1) / (sample.count + 10)
         seeds = {term.lower().encode().translate(_DISGUISES).decode() for term in seed_terms}
         lexicon = Lexicon.of(sorted(seeds | _mined_terms(sample.rows, share, max_terms)), max_edits)
 
         spark = docs.sparkSession
-        found = sample.rows.mapInArrow(partial(_hit_counts, broadcast(spark, lexicon)), "at long, n double")
+        count_hits = partial(_hit_counts, broadcast(spark, lexicon))
+        found = sample.rows.mapInArrow(count_hits, "at long, n double")
         counts = np.zeros((len(lexicon.terms), 2, 2))
         for place, texts in found.groupBy("at").sum("n").collect():
             counts.flat[place] = texts
@@ -194,7 +196,8 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         distinct, lengths = encoded.dictionary, pc.utf8_length(encoded.dictionary).to_numpy()
         kinds = [(distinct, lengths <= LONGEST_TERM)]
         for length in _STEM_LENGTHS:
-            stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(distinct, 0, length), STEM, "")
+            starts = pc.utf8_slice_codeunits(distinct, 0, length)
+            stems = pc.binary_join_element_wise(starts, STEM, "")
             kinds.append((stems, lengths >= length))
         word = encoded.indices.to_numpy()
         for terms, applies in kinds:
@@ -216,7 +219,7 @@ def _hit_counts(lexicon: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 
 def _mentions(words: Words, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct texts and terms, in the high and low half of the cells, and how much each counts.
+    """The distinct texts and terms, the high and low half of the cells, and how much each counts.
 
     The weights are multiples of 1/256, so their sums do not depend on the order of the rows.
     """
@@ -232,11 +235,12 @@ def _mined_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> set[s
     the same companion in four fifths of its texts must hold up on the others alone. That drops the
     rare words of a much-copied toxic text.
     """
-    counts = sample.mapInArrow(_term_counts, "term string, clean double, toxic double").groupBy("term")
+    counts = sample.mapInArrow(_term_counts, "term string, clean double, toxic double")
+    counts = counts.groupBy("term")
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     precision, floor = _sure_precision(counts.toxic, counts.clean), _least_precision(toxic_share)
     best = counts.where(precision > floor).orderBy(-precision, "term").limit(10 * max_terms)
-    found = {row.term: row for row in best.collect() if _surprise(row, toxic_share) > _LEAST_SURPRISE}
+    found = {of.term: of for of in best.collect() if _surprise(of, toxic_share) > _LEAST_SURPRISE}
     needless = {
         stem
         for term, row in found.items()

@@ -68,7 +68,7 @@ def with_clashes(df: DataFrame) -> DataFrame:
 
 
 def assert_own_columns_kept(df: DataFrame, rows: list[dict], results: Iterable[str] = ()) -> None:
-    """No name occurs twice, and the columns of `with_clashes` are intact unless they are results."""
+    """No name occurs twice, and the columns of `with_clashes` are intact, except for results."""
     assert len({name.lower() for name in df.columns}) == len(df.columns)
     own = {*CLASHING, "a.b `c`"} - set(results)
     assert {row[name] for row in rows for name in own} == {"own"}

@@ -20,7 +20,8 @@ BUDGET, HISTORY = 120, 25
 def _turns() -> list[tuple]:
     """Each conversation's rows in their order."""
     draw = random.Random(8)
-    pieces = [*CONTROL_STRINGS, "<\\s>", "[\\\\INST]", "<", "[", "\\", "s>", "$1", "%s", "\n", "𝒳 ", "ok "]
+    pieces = [*CONTROL_STRINGS, "<\\s>", "[\\\\INST]", "<", "[", "\\", "s>"]
+    pieces += ["$1", "%s", "\n", "𝒳 ", "ok "]
     rows = []
     for conv_id, length in [(1, 600), (None, 9), *((n, n % 9) for n in range(2, 40))]:
         for turn in range(length):

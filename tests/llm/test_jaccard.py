@@ -25,7 +25,8 @@ from tests.support import rows_of
 
 def _corpus() -> list[tuple]:
     draw, base, line = random.Random(1), prose(1, 150), prose(2, 30)
-    texts = [edited(base, draw.sample(range(150), draw.randint(1, 5)), f"n{n}_") for n in range(120)]
+    edits = [draw.sample(range(150), draw.randint(1, 5)) for _ in range(120)]
+    texts = [edited(base, places, f"n{n}_") for n, places in enumerate(edits)]
     texts += [prose(3, 80)] * 40 + [prose(3, 80).upper().replace(" ", "\n")]
     texts += [f"{line} {prose(100 + n, draw.randint(1, 40))}" for n in range(60)]
     # A chain in which only close neighbours link, and pairs at and just below the threshold.
@@ -47,7 +48,9 @@ def _shingles(text: str | None, width: int) -> frozenset:
 def _links(sets: list[frozenset], percent: int) -> list[tuple[int, int, int]]:
     shared = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(range(len(sets)), 2))
     return [
-        (a, b, n) for a, b, n in shared if n and 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)
+        (a, b, n)
+        for a, b, n in shared
+        if n and 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)
     ]
 
 
@@ -62,8 +65,9 @@ def _groups(rows: list[tuple], width: int = 5, percent: int = 80) -> list[set[in
 
 
 def _expected(rows: list[tuple], width: int = 5, percent: int = 80) -> Counter:
-    least = [min({rows[n][0] for n in of} - {None}, default=None) for of in _groups(rows, width, percent)]
-    return Counter((key, len(_shingles(text, width)), root) for (key, text), root in zip(rows, least))
+    groups = _groups(rows, width, percent)
+    least = [min({rows[n][0] for n in group} - {None}, default=None) for group in groups]
+    return Counter((key, len(_shingles(text, width)), of) for (key, text), of in zip(rows, least))
 
 
 def test_groups_are_those_of_all_pairs(spark):
@@ -82,7 +86,8 @@ def test_every_link_between_different_sets_is_listed_with_its_overlap(spark):
     join = jaccard.JaccardJoin.of(documents(spark, rows))
     key_of = {row.doc_id: row.set_key for row in join.members.collect()}
     pairs = _links([_shingles(text, 5) for _, text in rows], 80)
-    expected = {(frozenset((key_of[a], key_of[b])), n) for a, b, n in pairs if key_of[a] != key_of[b]}
+    across = [(key_of[a], key_of[b], n) for a, b, n in pairs if key_of[a] != key_of[b]]
+    expected = {(frozenset(keys), n) for *keys, n in across}
     found = [(frozenset((row.left, row.right)), row.shared) for row in join.links().collect()]
     assert Counter(found) == Counter(expected)
 

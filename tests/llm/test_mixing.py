@@ -27,7 +27,7 @@ def _targets(sizes: dict) -> dict:
         left = sum(sizes.values()) - sum(full.values())
         weight = sum(WEIGHTS[source] for source in sizes.keys() - full.keys())
         shares = {source: left * WEIGHTS[source] / weight for source in sizes.keys() - full.keys()}
-        over = {source: 3 * sizes[source] for source in shares if shares[source] > 3 * sizes[source]}
+        over = {name: 3 * sizes[name] for name in shares if shares[name] > 3 * sizes[name]}
         if not over:
             return shares | full
         full |= over
@@ -59,7 +59,8 @@ def test_each_source_comes_within_half_a_document_of_its_target(plan):
         whole = target // sizes[source] if sizes[source] else 0
         assert (rows[0]["source_size"], rows[0]["target"]) == (sizes[source], pytest.approx(target))
         assert {row["copies"] for row in rows} <= {whole, whole + 1}
-        assert abs(sum(row["taken"] for row in rows) - target) <= max(row["size"] for row in rows) / 2
+        taken, longest = sum(row["taken"] for row in rows), max(row["size"] for row in rows)
+        assert abs(taken - target) <= longest / 2
 
 
 def test_the_mix_repeats_rows_as_planned_however_they_are_laid_out(spark, plan, at_scale):

@@ -46,7 +46,8 @@ def test_passages_are_those_of_all_windows(spark):
     draw = random.Random(3)
     shared = [prose(length, length) for length in (20, 49, 50, 51, 130)]
     texts = [
-        f"{prose(1000 + n, draw.randint(0, 90))} é{n}\n{draw.choice(shared)}\tü{n} {prose(2000 + n, 30)}"
+        f"{prose(1000 + n, draw.randint(0, 90))} é{n}\n"
+        f"{draw.choice(shared)}\tü{n} {prose(2000 + n, 30)}"
         for n in range(450)
     ]
     corpus = [*enumerate([*texts, *texts[:5], f"{prose(7, 60)} between {prose(7, 60)}"]), *ODD_DOCS]

@@ -5,7 +5,12 @@ import pytest
 
 from riskframe.llm import jobs
 from riskframe.llm.learning import sigmoid
-from riskframe.llm.quality_ranker import FEATURES, QualityRanker, classify_quality, pairs_from_labels
+from riskframe.llm.quality_ranker import (
+    FEATURES,
+    QualityRanker,
+    classify_quality,
+    pairs_from_labels,
+)
 from riskframe.sources.tables import local_table
 from tests.llm.corpus import ODD_DOCS, documents, prose, with_clashes, words_of
 from tests.support import sample_tables, table_rows
@@ -19,9 +24,11 @@ def _labels(spark, rows):
 
 def test_the_weights_behind_noisy_preferences_are_recovered(spark):
     random = np.random.default_rng(9)
-    values, weights = random.normal(size=(500, len(FEATURES))), random.normal(size=len(FEATURES)) / 3
+    values = random.normal(size=(500, len(FEATURES)))
+    weights = random.normal(size=len(FEATURES)) / 3
     pairs = random.integers(500, size=(20_000, 2))
-    upset = random.random(len(pairs)) > sigmoid((values[pairs[:, 0]] - values[pairs[:, 1]]) @ weights)
+    leads = (values[pairs[:, 0]] - values[pairs[:, 1]]) @ weights
+    upset = random.random(len(pairs)) > sigmoid(leads)
     pairs[upset] = pairs[upset, ::-1]
     ranker = QualityRanker.fit(
         local_table(spark, enumerate(values.tolist()), FEATURE_TABLE),
@@ -43,13 +50,15 @@ def test_held_out_sample_documents_get_their_label(spark):
     tables = sample_tables("sf0.01")
     truth = {row["doc_id"]: row["quality"] for row in table_rows(tables, "labels")}
     scored = jobs.quality_scores(spark, tables).where("held_out").collect()
-    assert np.mean([row.predicted == truth[row.doc_id] for row in scored if row.doc_id in truth]) > 0.94
+    is_right = [row.predicted == truth[row.doc_id] for row in scored if row.doc_id in truth]
+    assert np.mean(is_right) > 0.94
 
 
 def test_odd_documents_and_labels(spark):
     # Made-up junk beside made-up prose.
     corpus = [(n, prose(n, 80).replace(" ", "$$ " if n % 4 == 0 else " ")) for n in range(80)]
-    labels = [(n, int(n % 4 > 0)) for n in range(40)] * 2 + [(None, 1), (41, None), (1, 0), (777, 1)]
+    labels = [(n, int(n % 4 > 0)) for n in range(40)] * 2
+    labels += [(None, 1), (41, None), (1, 0), (777, 1)]
     docs = with_clashes(documents(spark, corpus + ODD_DOCS))
     rows = classify_quality(docs, _labels(spark, labels)).collect()
     assert len(rows) == len(corpus) + len(ODD_DOCS)

@@ -18,7 +18,10 @@ from tests.support import rows_by, rows_of
 CASES = [
     (prose(1, 50), set()),
     (prose(2, 49), {"too_short"}),
-    (f"{prose(3, 26)} x {prose(4, 46)} y {prose(3, 26)}", {"repeated_phrases", "some_repeated_phrases"}),
+    (
+        f"{prose(3, 26)} x {prose(4, 46)} y {prose(3, 26)}",
+        {"repeated_phrases", "some_repeated_phrases"},
+    ),
     (f"{prose(3, 25)} x {prose(4, 48)} y {prose(3, 25)}", {"some_repeated_phrases"}),
     (prose(5, 60).replace(" ", "| "), {"symbols"}),
     (prose(6, 10).replace(" ", "# "), {"symbols", "too_short"}),

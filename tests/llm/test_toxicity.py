@@ -70,14 +70,16 @@ def test_the_insults_are_learned_but_not_the_words_of_a_copied_text(model):
 
 
 def test_misspelled_and_disguised_terms_are_caught(spark, model):
-    spellings = ("Blockhead!", "blokhead", "nittwit", "dummkoff", "n1tw1t", "…NITWIT—", "blockhed")
+    spellings = "Blockhead! blokhead nittwit dummkoff n1tw1t …NITWIT— blockhed".split()
     *caught, harmless = _scores(spark, model, *spellings, "blocked")
     assert min(caught) >= 0.3 > harmless
 
 
 def test_quotation_scores_below_abuse(spark, model):
     addressed, plain, reported, *quoted = _scores(
-        spark, model, "you nitwit", "a nitwit", "said nitwit", 'the word "nitwit"', "said «a nitwit»"
+        spark,
+        model,
+        *("you nitwit", "a nitwit", "said nitwit", 'the word "nitwit"', "said «a nitwit»"),
     )
     assert addressed > plain > reported > max(quoted)
     assert plain >= 0.3 > max(quoted)
@@ -105,6 +107,7 @@ def test_held_out_sample_documents_get_their_label(spark):
 def test_without_labels_only_seed_terms_are_found(spark):
     nothing = documents(spark, [])
     seeded = ToxicityModel.fit(nothing, _labels(spark, []), seed_terms=["Nitwit"])
-    assert [score >= 0.3 for score in _scores(spark, seeded, "nitwitt", "blockhead")] == [True, False]
+    misspelled, unknown = _scores(spark, seeded, "nitwitt", "blockhead")
+    assert misspelled >= 0.3 > unknown
     assert seeded.score(nothing).collect() == []
     assert _scores(spark, ToxicityModel.fit(nothing, _labels(spark, [])), "nitwit")[0] < 0.3
