@@ -1,17 +1,9 @@
 """Small files and folder listings on whatever file system the session is configured for."""
 
-import json
-from typing import Any, NamedTuple
-
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-from riskframe.errors import MissingInputError
-
-
-class FolderSize(NamedTuple):
-    files: int
-    size_bytes: int
+from riskframe.errors import OutputTakenError
 
 
 def _locate(spark: SparkSession, path: str):
@@ -35,11 +27,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
-def size_of(spark: SparkSession, path: str) -> FolderSize:
-    """The number of files at or under a path, and their bytes."""
-    system, location = _locate(spark, path)
-    summary = system.getContentSummary(location)
-    return FolderSize(summary.getFileCount(), summary.getLength())
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what lies directly in a folder; none if the folder does not exist."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
 def modified_at(spark: SparkSession, path: str) -> float:
@@ -72,23 +65,32 @@ def remove_at_exit(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
-def write_document(spark: SparkSession, path: str, document: Any) -> None:
-    """Store a few fitted values or settings as one JSON file."""
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder that this application made a name that is not in use."""
+    (system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if system.exists(new) or not system.rename(old, new):
+        raise OutputTakenError(f"{source} could not become {target}")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that does not exist yet."""
     system, location = _locate(spark, path)
-    stream = system.create(location, True)
+    stream = system.create(location, False)
     try:
-        stream.write(bytearray(json.dumps(document, indent=2) + "\n", "utf-8"))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
-def read_document(spark: SparkSession, path: str) -> Any:
-    """Read back what `write_document` stored."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file; none if a stopped write left it at odds with its checksum."""
     system, location = _locate(spark, path)
-    if not system.exists(location):
-        raise MissingInputError(f"{path} does not exist")
     stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "ChecksumException":
+            return b""
+        raise
     finally:
         stream.close()

@@ -1,6 +1,9 @@
 """The folder in which a job keeps its outputs, each under a fixed name."""
 
-from collections.abc import Mapping
+import json
+import re
+from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -86,14 +89,30 @@ class Workspace:
         df.write.mode("overwrite").partitionBy(*by).text(self.claim(name))
         self.mark_complete(name)
 
-    def save_document(self, name: str, document: Any) -> None:
-        files.write_document(self.spark, self.claim(f"{name}.json"), document)
+    def save_document(self, name: str, document: dict | list | tuple) -> None:
+        """Store a few values as the next numbered JSON file; a stop leaves the last one intact."""
+        number = max(self._document_numbers(name), default=0) + 1
+        content = json.dumps(document, indent=2) + "\n"
+        files.write_bytes(self.spark, self._document_path(name, number), content.encode())
 
     def has_document(self, name: str) -> bool:
-        return files.exists(self.spark, self.path(f"{name}.json"))
+        return next(self._whole_documents(name), None) is not None
 
     def load_document(self, name: str, made_by: str) -> Any:
-        path = self.path(f"{name}.json")
-        if not self.has_document(name):
-            raise MissingInputError(f"{path} is absent; run {made_by}")
-        return files.read_document(self.spark, path)
+        """The newest version of a document that was written to its end."""
+        for document in self._whole_documents(name):
+            return document
+        raise MissingInputError(f"{self.root} has no document {name}; run {made_by}")
+
+    def _whole_documents(self, name: str) -> Iterator[Any]:
+        for number in sorted(self._document_numbers(name), reverse=True):
+            with suppress(ValueError):
+                yield json.loads(files.read_bytes(self.spark, self._document_path(name, number)))
+
+    def _document_numbers(self, name: str) -> list[int]:
+        numbered = re.compile(rf"{re.escape(name)}\.([0-9]+)\.json")
+        matches = map(numbered.fullmatch, files.names_in(self.spark, self.root))
+        return [int(found[1]) for found in matches if found]
+
+    def _document_path(self, name: str, number: int) -> str:
+        return self.path(f"{name}.{number:06d}.json")

@@ -5,7 +5,9 @@ import json
 import math
 import os
 from collections.abc import Iterable, Mapping
+from contextlib import AbstractContextManager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from riskframe.models.classifiers import Settings
+from riskframe.sources import files
 
 REGISTRY_TABLES = ("saved_models", "numeric_terms", "category_terms", "deployments")
 
@@ -72,6 +75,19 @@ def add_rows(tables: Path, name: str, rows: Iterable[Mapping]) -> None:
     pq.write_table(pa.Table.from_pylist(list(rows), schema), part)
 
 
+def stop_while_writing(document: str, written: int = 0) -> AbstractContextManager:
+    """Make every write of the document fail after so many bytes."""
+    write = files.write_bytes
+
+    def write_or_stop(spark, path: str, content: bytes) -> None:
+        stops = Path(path).name.startswith(f"{document}.")
+        write(spark, path, content[:written] if stops else content)
+        if stops:
+            raise OSError("a stop made up for the test")
+
+    return patch.object(files, "write_bytes", write_or_stop)
+
+
 def sql_rows(statement: str, tables: str | Path) -> list[dict]:
     """The result of DuckDB SQL, with every table of the folder as a view."""
     with duckdb.connect() as database:

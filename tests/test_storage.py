@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from riskframe.errors import MissingInputError, RunInProgressError, UnusableDataError
 from riskframe.session import RUNTIME_SETTINGS, in_parallel, tuned
-from riskframe.sources import files
+from riskframe.sources import files, numbered
 from riskframe.sources.leases import exclusive_run
 from riskframe.sources.numbered import NumberedTable
 from riskframe.sources.scratch import shared_folder, stage
 from riskframe.sources.tables import collect_bounded, on_all_cores, read_table
 from riskframe.sources.workspace import Workspace
+from tests.support import stop_while_writing
 
 
 @pytest.fixture
@@ -54,12 +55,33 @@ def test_a_stopped_write_leaves_a_numbered_table_as_it_was(spark, workspace):
         table.write(_failing(spark).toDF("id"))
     assert table.read_latest().count() == 2
     table.write(spark.range(5))
-    assert table.numbers() == [1, 2]
+    assert table.ranges() == [(1, 1), (2, 2)]
     assert (table.read_latest().count(), table.read_all().count()) == (5, 7)
     with pytest.raises(ValueError):
         table.write(spark.range(1), 2)
 
 
+@pytest.mark.parametrize("written", [0, 9])
+def test_a_document_whose_write_stopped_leaves_the_one_before(workspace, written):
+    for earlier in (None, {"run": 1}):
+        with stop_while_writing("state", written), pytest.raises(OSError):
+            workspace.save_document("state", {"run": 2})
+        assert workspace.has_document("state") == bool(earlier)
+        assert not earlier or workspace.load_document("state", "the test") == earlier
+        workspace.save_document("state", {"run": 1})
+
+
+def test_a_compacted_log_is_read_from_few_sorted_folders(spark, workspace, monkeypatch):
+    monkeypatch.setattr(numbered, "FOLDERS_PER_MERGE", 2)
+    log = NumberedTable(workspace, "id long")
+    for number in range(1, 8):
+        log.write(spark.range(-number, 1 - number, numPartitions=1))
+        log.compact("id")
+    assert log.ranges() == [(1, 4), (5, 6), (7, 7)]
+    assert [row.id for row in log.read_all(up_to=4).collect()] == [-4, -3, -2, -1]
+    assert sorted(row.id for row in log.read_all(after=1, up_to=5).collect()) == [-5, -4, -3, -2]
+
+
 def test_only_one_run_holds_a_workspace_however_long_it_takes(workspace):
     with exclusive_run(workspace, lease_seconds=2):
         time.sleep(2.5)
