@@ -15,9 +15,9 @@ from riskframe.errors import MissingInputError, RiskframeError
 from riskframe.models.champion import Champion, TrainingRun
 from riskframe.models.classifiers import TRAINERS, Settings
 from riskframe.models.registry import Registry
+from riskframe.plans.file_scoring import score_file
 from riskframe.plans.ingest import read_loan_export
 from riskframe.plans.loans import read_loans
-from riskframe.plans.scoring import score_file
 from riskframe.plans.stages import STAGES, Stages
 from riskframe.session import build_session
 from riskframe.sources.workspace import Workspace
@@ -42,14 +42,16 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    workspace = Workspace.open(spark, options.output)
+
     def raw_loans() -> DataFrame:
         if options.csv:
-            return read_loan_export(spark, options.csv, options.multi_line)
+            return read_loan_export(workspace, options.csv, options.multi_line)
         if options.tables:
             return read_loans(spark, options.tables)
         raise MissingInputError("the preprocess stage needs --tables or --csv")
 
-    stages = Stages(Workspace.open(spark, options.output), raw_loans, Settings(**dict(options.set)))
+    stages = Stages(workspace, raw_loans, Settings(**dict(options.set)))
     if options.stage:
         stages.run(options.stage)
     else:
@@ -61,7 +63,8 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
         scorer = Registry(spark, options.registry).serving_scorer()
     else:
         scorer = Champion.load(Workspace.open(spark, options.trained))
-    score_file(spark, options.input, options.output, scorer, options.run_date, options.multi_line)
+    reading = {"multi_line": options.multi_line, "missing_marks": options.missing_marks}
+    score_file(spark, options.input, options.output, scorer, options.run_date, **reading)
     log.info("the scored applications are in %s", options.output)
 
 
@@ -79,6 +82,8 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> None:
         "settings": Settings(**dict(options.set)),
         "run_date": options.run_date,
         "to_run": options.to_run,
+        "trained": options.trained,
+        "model_name": options.model,
     }
     taken = inspect.signature(job).parameters.keys() & offered.keys()
     result = job(spark, options.tables, **{name: offered[name] for name in taken})
@@ -94,7 +99,7 @@ def _job_list() -> str:
     return "\n".join(lines).strip()
 
 
-def _setting(text: str) -> tuple[str, int | float | bool]:
+def _setting(text: str) -> tuple[str, int | float]:
     name, _, value = text.partition("=")
     names = [field.name for field in fields(Settings)]
     if name not in names:
@@ -122,7 +127,7 @@ def _parser() -> argparse.ArgumentParser:
         "--single-line",
         dest="multi_line",
         action="store_false",
-        help="no CSV field holds a line break, so a large file can be split between tasks",
+        help="no CSV field holds a line break, so a quote that stays open spoils only its line",
     )
 
     parser = argparse.ArgumentParser(prog="riskframe", description=__doc__)
@@ -143,6 +148,12 @@ def _parser() -> argparse.ArgumentParser:
     model = score.add_mutually_exclusive_group(required=True)
     model.add_argument("--trained", help="score with the champion in this output folder of `run`")
     model.add_argument("--registry", help="score with the scorecard in service in this registry")
+    score.add_argument(
+        "--no-missing-marks",
+        dest="missing_marks",
+        action="store_false",
+        help="texts such as NA and n/a mean themselves; only an empty unquoted field is a gap",
+    )
     score.set_defaults(action=_score)
 
     use_model = commands.add_parser("use-model", help="make another saved candidate the champion")
@@ -156,6 +167,8 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--tables", required=True, help="the folder of input tables")
     job.add_argument("--output", help="the folder for the job's stored outputs and its result")
     job.add_argument("--to-run", type=int, help="the run that rollback_model puts in service")
+    job.add_argument("--trained", help="an output folder of `run`, whose held-out scores to check")
+    job.add_argument("--model", choices=TRAINERS, help="serve this model instead of the champion")
     job.set_defaults(action=_job)
 
     commands.add_parser("jobs", help="list the jobs")

@@ -4,14 +4,12 @@ An application is scored on its own, so gaps take fixed stand-ins where training
 `training_scoring_skew` counts the loans for which that makes a difference.
 """
 
-import logging
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.errors import MissingInputError
 from riskframe.functions.numbers import finite
 from riskframe.functions.parsing import joined_digits, parse_decimal, parse_month
 from riskframe.models.champion import Champion
@@ -31,42 +29,21 @@ from riskframe.plans.features import (
 from riskframe.plans.loans import with_parsed_percents
 from riskframe.plans.training import trained_workspace
 from riskframe.schema import (
-    APPLICATION_FIELDS,
     APPLICATION_SCHEMA,
     CATEGORY_FIELDS,
     CHARGED_OFF,
     EVENT_FIELDS,
     FULLY_PAID,
     MONTH_FIELDS,
-    NUMBER_FIELDS,
     PERCENT_FIELDS,
 )
-from riskframe.session import in_parallel
-from riskframe.sources.csv_files import read_csv, with_types
-from riskframe.sources.scratch import stage
 from riskframe.sources.tables import on_all_cores, read_table, require_columns
-from riskframe.sources.workspace import Workspace
-
-log = logging.getLogger(__name__)
 
 # The day on which an application without an issue date counts as issued, unless a run names one.
 RUN_DATE = date(2026, 3, 1)
 
 RESULT_COLUMNS = ("prediction", "probability_of_default", "probability_of_full_repayment")
 
-# What stands in for a column that an application file does not have at all.
-ABSENT_COLUMN_DEFAULTS = {
-    **{name: 0.0 for name in NUMBER_FIELDS if name not in EVENT_FIELDS},
-    **dict.fromkeys(PERCENT_FIELDS, "0"),
-    "term": "36",
-    "grade": "c",
-    "sub_grade": "c1",
-    "home_ownership": "rent",
-    "verification_status": "not verified",
-    "purpose": "debt_consolidation",
-    "addr_state": "ca",
-}
-
 _DECIMALS = 4
 
 
@@ -162,45 +139,6 @@ def score(
     )
 
 
-def score_file(
-    spark: SparkSession,
-    source: str,
-    output: str | None,
-    scorer: Scorer,
-    run_date: date = RUN_DATE,
-    multi_line: bool = True,
-) -> DataFrame:
-    """Score CSV files of applications; gives and writes every input row with its three results.
-
-    They go to `scored` under the output folder. Rows with an unreadable percent have no results
-    and are also written to `quarantine`.
-    """
-    raw = read_csv(spark, source, multi_line).drop(*RESULT_COLUMNS)
-    absent = {
-        name: F.lit(ABSENT_COLUMN_DEFAULTS.get(name)).cast(APPLICATION_SCHEMA[name].dataType)
-        for name in APPLICATION_FIELDS
-        if name not in raw.columns
-    }
-    if len(absent) == len(APPLICATION_FIELDS):
-        raise MissingInputError(f"{source} has no header that names an application field")
-    if absent:
-        log.warning("%s lacks the columns %s, which take their defaults", source, list(absent))
-    typed = with_types(on_all_cores(raw).withColumn("_input", F.struct("*")), APPLICATION_SCHEMA)
-    parsed = parse_applications(typed.withColumns(absent))
-    no_delinquency = 0.0 if "mths_since_last_delinq" in absent else None
-    scored = score(parsed, scorer, F.lit(run_date), ["_input"], no_delinquency)
-    scored = stage(scored.select("_input", "is_bad", *RESULT_COLUMNS), "scored")
-    results, workspace = scored.select("_input.*", *RESULT_COLUMNS), Workspace.open(spark, output)
-    in_parallel(
-        spark,
-        [
-            lambda: workspace.save_csv("scored", results),
-            lambda: workspace.save_csv("quarantine", scored.where("is_bad").select("_input.*")),
-        ],
-    )
-    return with_types(results, APPLICATION_SCHEMA)
-
-
 def application_features(spark: SparkSession, tables: str, run_date: date = RUN_DATE) -> DataFrame:
     """Turn raw applications into the 31 features, by the income edges of the run in service."""
     edges = Registry(spark, tables).serving_scorer().income_edges()

@@ -1,14 +1,26 @@
-"""CSV as lenders export it: quotes are doubled, backslashes are text, and 'NA' means missing."""
+"""CSV as lenders export it: quotes are doubled, backslashes are text, and 'NA' means missing.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Spark's own reader is not used. It closes an open quote and pads a short record silently, and it
+reads a file whose fields may hold line breaks in a single task.
+"""
+
+import csv
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructType
 
-from riskframe.errors import MissingInputError
+from riskframe.errors import MissingInputError, UnusableDataError
 from riskframe.functions.constants import constant
 from riskframe.functions.parsing import parse_decimal, parse_integer
+from riskframe.operators.lookups import look_up
+from riskframe.operators.ordered import up_to_here
 from riskframe.session import tuned
 from riskframe.sources import files
+from riskframe.sources.scratch import stage
+from riskframe.sources.tables import on_all_cores
 
 # Field contents that stand for a missing value, quoted or not.
 MISSING_MARKS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
@@ -20,75 +32,91 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# With Spark's default mark for null, the empty string, a quoted empty field would be null too.
-_NEVER_WRITTEN = "\0\0"
-
 # One field and the comma after it. A quote opens only at the start of a field, and `\G` stops
 # the matching at a quote that never closes.
 _QUOTED = r'"((?:[^"]++|"")*+)"([^,]*+)'
 _FIELD = rf'\G({_QUOTED}|(?!")[^,]*+),'
+_ALL_CLOSED = rf'\A(?:(?:{_QUOTED}|(?!")[^,]*+),)*+\z'
 
 
-def _typed(text: Column, data_type: DataType) -> Column:
-    if data_type == StringType():
-        return text
-    if data_type == DoubleType():
-        return parse_decimal(text)
-    if data_type == LongType():
-        return parse_integer(text)
-    return text.try_cast(data_type)
-
+class CsvRecords(NamedTuple):
+    header: list[str]
+    records: DataFrame  # file_name and record_text
 
-def _unmarked(text: Column) -> Column:
-    return F.when(~F.array_contains(constant(MISSING_MARKS, "array<string>"), text), text)
 
+def read_records(spark: SparkSession, path: str, multi_line: bool = True) -> CsvRecords:
+    """The header that CSV files share, and their other records without the blank ones.
 
-def _unquoted(field: Column) -> Column:
-    inside = F.replace(F.regexp_extract(field, rf"\A{_QUOTED}", 1), F.lit('""'), F.lit('"'))
-    trailing = F.regexp_extract(field, rf"\A{_QUOTED}", 2)
-    return F.when(field.startswith('"'), F.concat(inside, trailing)).otherwise(field)
+    A large file is read in splits. Each split works out its records twice, as if it began outside
+    and inside quotes; one row per split then settles which is true. Without `multi_line` every
+    line is a record, so a quote that stays open spoils one line and not all up to the next quote.
+    """
+    if not files.matching(spark, path):
+        raise MissingInputError(f"there is no CSV file at {path}")
+    header = F.when(F.col("is_header"), _without_line_end("text"))
+    lines = stage(_lines(tuned(spark), path), "lines")
+    first, last, open_quotes = lines.select(F.min(header), F.max(header), F.sum("after_0")).first()
+    if first is None:
+        raise MissingInputError(f"the CSV files at {path} have no header")
+    if first != last:
+        raise UnusableDataError(f"the CSV files at {path} have different headers")
+    records = on_all_cores(lines.where(~F.col("is_header")))
+    if multi_line and open_quotes:
+        records = _joined_lines(records, lines)
+    records = records.select("file_name", _without_line_end("text").alias("record_text"))
+    return CsvRecords(_column_names(first), records.where(F.col("record_text") != ""))
+
+
+def with_fields(records: DataFrame, text: str, missing_marks: bool = True) -> DataFrame:
+    """Add `fields`, the unquoted texts of a record's fields, and `is_closed` if no quote is open.
+
+    Without `missing_marks`, a field that is empty and unquoted is null, unlike a quoted one.
+    """
+    is_plain = ~F.col(text).contains('"') & F.lit(missing_marks)
+    matched = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), 1)
+    split = records.withColumn("fields", F.when(is_plain, F.split(text, ",")).otherwise(matched))
+    unquoted = F.when(is_plain, F.col("fields")).otherwise(F.transform("fields", _unquoted))
+    is_closed = is_plain | (F.octet_length(F.array_join("fields", ",")) == F.octet_length(text))
+    return split.withColumns({"is_closed": is_closed, "fields": unquoted})
 
 
-def parse_records(records: DataFrame, text: str, schema: StructType, key: str) -> DataFrame:
-    """Add the schema's columns, read from one CSV record per row, and a column `problem`.
+def with_typed_fields(
+    split: DataFrame,
+    header: Sequence[str],
+    schema: StructType,
+    key: str | None = None,
+    missing_marks: bool = True,
+) -> DataFrame:
+    """Replace what `with_fields` added by the schema's columns in the header, and by `problem`.
 
     `problem` is null for a good record. Otherwise it is 'open_quote', 'field_count',
-    'missing_key' or 'bad_number', and the typed columns hold whatever could be read. Spark's own
-    CSV parser is not used here, because it closes an open quote silently.
+    'missing_key' or 'bad_number', and the typed columns hold whatever could be read.
     """
-    is_plain = ~F.col(text).contains('"')
-    matched = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), 1)
-    split = records.withColumn("_fields", F.when(is_plain, F.split(text, ",")).otherwise(matched))
-    unquoted = F.when(is_plain, F.col("_fields")).otherwise(F.transform("_fields", _unquoted))
-    is_whole = is_plain | (F.octet_length(F.array_join("_fields", ",")) == F.octet_length(text))
-    values = split.withColumns({"_whole": is_whole, "_fields": unquoted}).withColumns(
-        {f"_{name}": _unmarked(F.get("_fields", place)) for place, name in enumerate(schema.names)}
+    present = [field for field in schema if field.name in header]
+    texts = {field.name: F.get("fields", header.index(field.name)) for field in present}
+    values = split.withColumns(
+        {f"_{name}": _unmarked(text) if missing_marks else text for name, text in texts.items()}
     )
-    raw = {name: F.col(f"_{name}") for name in schema.names}
-    typed = values.withColumns({f.name: _typed(raw[f.name], f.dataType) for f in schema})
+    raw = {name: F.col(f"_{name}") for name in texts}
+    typed = values.withColumns({f.name: _typed(raw[f.name], f.dataType) for f in present})
     unreadable = [
         raw[field.name].isNotNull() & F.isnull(field.name)
-        for field in schema
+        for field in present
         if field.dataType != StringType()
     ]
     problem = (
-        F.when(~F.col("_whole"), "open_quote")
-        .when(F.size("_fields") != len(schema), "field_count")
-        .when(raw[key].isNull(), "missing_key")
+        F.when(~F.col("is_closed"), "open_quote")
+        .when(F.size("fields") != len(header), "field_count")
+        .when(raw[key].isNull() if key in raw else F.lit(False), "missing_key")
         .when(F.array_contains(F.array(F.lit(False), *unreadable), True), "bad_number")
     )
-    return typed.select(*records.columns, *schema.names, problem.alias("problem"))
-
+    kept = split.drop("fields", "is_closed").columns
+    return typed.select(*kept, *texts, problem.alias("problem"))
 
-def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """CSV files with a header, as text. Only a field that is empty and unquoted is null.
 
-    Files whose fields hold no line breaks can be split between tasks: pass `multi_line=False`.
-    """
-    if not files.matching(spark, path):
-        raise MissingInputError(f"there is no CSV file at {path}")
-    reader = tuned(spark).read.options(multiLine=multi_line, enforceSchema=False, **_DIALECT)
-    return reader.csv(path, nullValue=_NEVER_WRITTEN)
+def parse_records(records: DataFrame, text: str, schema: StructType, key: str) -> DataFrame:
+    """Add the schema's columns, read in its order from one record per row, and `problem`."""
+    return with_typed_fields(with_fields(records, text), schema.names, schema, key)
 
 
 def with_types(text: DataFrame, schema: StructType) -> DataFrame:
@@ -98,6 +126,107 @@ def with_types(text: DataFrame, schema: StructType) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, by: tuple[str, ...] = ()) -> None:
-    """Write CSV files with a header, in the dialect that `read_csv` reads."""
+    """Write CSV files with a header, in the dialect that this module reads."""
     writer = df.write.mode("overwrite").partitionBy(*by).options(**_DIALECT)
     writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the files, read as if their split began outside (0) and inside (1) quotes.
+
+    `after_N` is 1 if the line ends inside quotes. `record_N` is the position of the first line of
+    its record, or null if that lies in an earlier split.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("text"),
+    )
+
+    def ends_inside(began: int) -> Column:
+        fields = F.concat(F.lit('"' * began), "text", F.lit(","))
+        is_open = (~fields.rlike(_ALL_CLOSED)).cast("int")
+        return F.when(F.col("text").contains('"'), is_open).otherwise(began)
+
+    in_split = Window.partitionBy("file_name", "split").orderBy("position")
+    is_filled = ~F.col("text").isin("", "\r")
+    is_first = is_filled & (F.count_if(is_filled).over(up_to_here(in_split)) == 1)
+    states = {"is_header": (F.col("split") == 0) & is_first}
+    records = {}
+    for began in (0, 1):
+        states[f"after_{began}"] = _state_after(in_split, began)
+        opens = F.when(F.lag(f"after_{began}", 1, began).over(in_split) == 0, F.col("position"))
+        records[f"record_{began}"] = F.max(opens).over(up_to_here(in_split))
+    steps = {f"from_{began}": ends_inside(began) for began in (0, 1)}
+    return lines.withColumns(steps).withColumns(states).withColumns(records).drop(*steps)
+
+
+def _state_after(order: WindowSpec, began: int) -> Column:
+    """The state after each row, which leads from state 0 to `from_0` and from 1 to `from_1`.
+
+    A row keeps the state, flips it or sets it, so the flips since the last setting row decide.
+    """
+    flips = F.sum("from_0").over(up_to_here(order))
+    at_setting = F.when(F.col("from_0") == F.col("from_1"), flips - F.col("from_0"))
+    outdated = F.last(at_setting, ignorenulls=True).over(up_to_here(order))
+    return ((flips - F.coalesce(outdated, F.lit(-began))) % 2).cast("int")
+
+
+def _joined_lines(lines: DataFrame, all_lines: DataFrame) -> DataFrame:
+    """The `text` of whole records. Only the lines of records that have several are shuffled."""
+    splits = all_lines.groupBy("file_name", "split").agg(
+        *(F.max_by(f"after_{began}", "position").alias(f"from_{began}") for began in (0, 1)),
+        *(F.max(f"record_{began}").alias(f"record_{began}") for began in (0, 1)),
+    )
+
+    def true(column: str) -> Column:
+        return F.when(F.col("began") == 0, F.col(f"{column}_0")).otherwise(F.col(f"{column}_1"))
+
+    in_file = Window.partitionBy("file_name").orderBy("split")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    settled = splits.withColumn("ended", _state_after(in_file, 0))
+    settled = settled.withColumn("began", F.lag("ended", 1, 0).over(in_file))
+    unfinished = F.last(true("record"), ignorenulls=True).over(earlier).alias("unfinished")
+    settled = settled.select("file_name", "split", "began", unfinished)
+
+    lines = look_up(lines, settled, ["file_name", "split"], ["position"])
+    record = F.coalesce(true("record"), "unfinished")
+    is_whole = (record == F.col("position")) & (true("after") == 0)
+    in_order = F.sort_array(F.collect_list(F.struct("split", "position", "text")))
+    joined = lines.where(~is_whole).groupBy("file_name", record)
+    joined = joined.agg(F.array_join(in_order["text"], "\n").alias("text"))
+    return lines.where(is_whole).select("file_name", "text").union(joined["file_name", "text"])
+
+
+def _column_names(header: str) -> list[str]:
+    """The header's names; one that is empty or taken gets its position added."""
+    names = []
+    for place, name in enumerate(next(csv.reader([header]))):
+        is_free = name and name.lower() not in map(str.lower, names)
+        names.append(name if is_free else f"{name}_c{place}")
+    return names
+
+
+def _without_line_end(text: str) -> Column:
+    return F.rtrim(text, F.lit("\r"))
+
+
+def _typed(text: Column, data_type: DataType) -> Column:
+    if data_type == StringType():
+        return text
+    if data_type == DoubleType():
+        return parse_decimal(text)
+    if data_type == LongType():
+        return parse_integer(text)
+    return text.try_cast(data_type)
+
+
+def _unmarked(text: Column) -> Column:
+    return F.when(~F.array_contains(constant(MISSING_MARKS, "array<string>"), text), text)
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.regexp_extract(field, rf"\A{_QUOTED}", 1), F.lit('""'), F.lit('"'))
+    trailing = F.regexp_extract(field, rf"\A{_QUOTED}", 2)
+    return F.when(field.startswith('"'), F.concat(inside, trailing)).when(field != "", field)

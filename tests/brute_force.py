@@ -1,11 +1,17 @@
 """Slow and plain versions of what the library computes at scale."""
 
+import csv
+import io
+import math
+import re
+
 import numpy as np
 import pandas as pd
 
 from riskframe.plans.features_sql import ENGINEER_FEATURES_SQL
 from riskframe.plans.preparation_sql import STRATIFIED_SPLIT_SQL
-from riskframe.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from riskframe.schema import CATEGORICAL_FEATURES, LOAN_SCHEMA, NUMERIC_FEATURES
+from riskframe.sources.csv_files import MISSING_MARKS
 from tests.support import sql_rows
 
 
@@ -70,3 +76,24 @@ def logistic_probabilities(train: pd.DataFrame, rows: pd.DataFrame, omitted=(),
     weights = balanced_weights(train.label) if weights is None else weights
     coefficients = fit_logistic(encode(train, train, omitted), train.label, weights)
     return sigmoid(encode(train, rows, omitted).to_numpy() @ coefficients)
+
+
+def read_by_hand(text: str) -> list | None:
+    """The typed fields of a record by Python's CSV reader, or None for a bad one."""
+    try:
+        (fields,) = csv.reader(io.StringIO(text, newline=""), strict=True)
+        values = [
+            _typed(f, of.dataType.simpleString()) for f, of in zip(fields, LOAN_SCHEMA, strict=True)
+        ]
+    except (csv.Error, ValueError):
+        return None
+    return None if values[0] is None else values
+
+
+def _typed(field: str, data_type: str):
+    if field in MISSING_MARKS or data_type == "string":
+        return None if field in MISSING_MARKS else field
+    number = int(field) if data_type == "bigint" else float(field)
+    if not math.isfinite(number) or re.search(r"[^-+.eE0-9\s]", field):
+        raise ValueError(field)
+    return number

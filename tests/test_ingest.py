@@ -1,19 +1,22 @@
 """Reading CSV records and files. The broken records are made up for the tests."""
 
-import csv
-import io
-import math
-import re
+import random
 
 import pytest
 from pyspark.sql.types import StructType
 
-from riskframe.errors import OutputTakenError
+from riskframe.errors import OutputTakenError, UnusableDataError
 from riskframe.plans.cleaning_sql import CLEAN_LOANS_SQL
+from riskframe.plans.file_scoring import score_dropped_csv
 from riskframe.plans.ingest import clean_ingested_loans, ingest_loan_csv, read_loan_export
-from riskframe.schema import LOAN_COLUMNS, LOAN_SCHEMA
-from riskframe.sources.csv_files import MISSING_MARKS, parse_records
+from riskframe.plans.scoring import RESULT_COLUMNS
+from riskframe.plans.scoring_sql import WITH_SCORED_APPLICATIONS
+from riskframe.schema import LOAN_COLUMNS
+from riskframe.session import with_setting
+from riskframe.sources.csv_files import parse_records, read_records
 from riskframe.sources.tables import local_table
+from riskframe.sources.workspace import Workspace
+from tests.brute_force import read_by_hand
 from tests.support import (
     add_rows,
     assert_same_rows,
@@ -48,27 +51,6 @@ BAD_RECORDS = {
 }
 
 
-def _read_by_hand(text: str) -> list | None:
-    """The typed fields of a record by Python's CSV reader, or None for a bad one."""
-    try:
-        (fields,) = csv.reader(io.StringIO(text, newline=""), strict=True)
-        values = [
-            _typed(f, of.dataType.simpleString()) for f, of in zip(fields, LOAN_SCHEMA, strict=True)
-        ]
-    except (csv.Error, ValueError):
-        return None
-    return None if values[0] is None else values
-
-
-def _typed(field: str, data_type: str):
-    if field in MISSING_MARKS or data_type == "string":
-        return None if field in MISSING_MARKS else field
-    number = int(field) if data_type == "bigint" else float(field)
-    if not math.isfinite(number) or re.search(r"[^-+.eE0-9\s]", field):
-        raise ValueError(field)
-    return number
-
-
 @pytest.fixture(scope="module")
 def parsed(spark) -> dict:
     records = local_table(spark, zip([*GOOD_RECORDS, *BAD_RECORDS]), "record string")
@@ -90,7 +72,7 @@ def test_ingestion_matches_a_plain_reader_and_a_rerun_replaces_its_outputs(spark
     expected, bad_texts = [], []
     for record in table_rows(tables, "loan_csv"):
         if record["record_no"] and record["record_text"]:
-            values = _read_by_hand(record["record_text"])
+            values = read_by_hand(record["record_text"])
             typed = dict(zip(LOAN_COLUMNS, values)) if values else dict.fromkeys(LOAN_COLUMNS)
             expected.append({"file_name": record["file_name"], "is_bad": not values, **typed})
             bad_texts += [] if values else [record["record_text"]]
@@ -120,7 +102,64 @@ def test_a_source_table_is_never_replaced_by_an_output(spark, own_tables):
 def test_an_export_may_have_other_columns_than_the_schema(spark, tmp_path):
     export = tmp_path / "export.csv"
     export.write_text('annual_inc,desc,id,office.name\n5e4,"two\nlines",1,north\nNA,n/a,2,\n')
-    assert sorted(rows_of(read_loan_export(spark, str(export))), key=lambda row: row["id"]) == [
+    loans = read_loan_export(Workspace.open(spark), str(export))
+    assert sorted(rows_of(loans), key=lambda row: row["id"]) == [
         {"annual_inc": 50_000.0, "loan_desc": "two\nlines", "id": 1, "office_name": "north"},
         {"annual_inc": None, "loan_desc": None, "id": 2, "office_name": None},
     ]
+
+
+def test_an_export_s_bad_records_are_set_aside(spark, tmp_path, output):
+    export, bad = tmp_path / "export.csv", {"2": "field_count", "3,4,5": "field_count"}
+    bad |= {",6": "missing_key", "4,$7": "bad_number", "id,dti": "bad_number", '5,"8': "open_quote"}
+    export.write_text("\n".join(["", "id,dti", *bad, "1,2", ""]))
+    loans = read_loan_export(Workspace.open(spark, output), str(export), multi_line=False)
+    assert loans.collect() == [(1, 2.0)]
+    quarantined = stored_rows(output / "bad_records")
+    assert {row["record_text"]: row["problem"] for row in quarantined} == bad
+
+
+def test_a_file_with_line_breaks_in_its_fields_is_read_by_many_tasks(spark, tmp_path):
+    draw = random.Random(3)
+    fields = ["plain", "", '5" disk', '""', '"a,b"']
+    fields += ['"x\ny"', '"\n"', '"\n\n""\r\n,"', '",\n,""\n"']
+    records = [",".join([str(n), *draw.choices(fields, k=3)]) for n in range(300)]
+    records.insert(100, '300,"' + "longer than a split\n" * 60 + '",,')
+    (tmp_path / "a.csv").write_bytes("\n".join(["\ufeffid,a,a,", *records[:200]]).encode())
+    (tmp_path / "b.csv").write_bytes("\r\n".join(["id,a,a,", *records[200:], "", ""]).encode())
+    with with_setting(spark, "spark.sql.files.maxPartitionBytes", "300"):
+        assert spark.read.text(str(tmp_path / "a.csv")).rdd.getNumPartitions() > 10
+        header, read = read_records(spark, str(tmp_path))
+    assert header == ["id", "a", "a_c2", "_c3"]
+    assert sorted(row.record_text for row in read.collect()) == sorted(records)
+
+
+def test_files_must_share_their_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,dti\n1,2\n")
+    (tmp_path / "b.csv").write_text("dti,id\n2,1\n")
+    with pytest.raises(UnusableDataError, match="different headers"):
+        read_records(spark, str(tmp_path))
+
+
+def test_dropped_records_score_like_applications_or_not_at_all(spark, tables, own_tables, output):
+    records = [of for of in table_rows(tables, "loan_csv") if of["record_no"] and of["record_text"]]
+    loans = [dict(zip(LOAN_COLUMNS, read_by_hand(row["record_text"]) or ())) for row in records]
+    applications = [loan | {"app_id": n} for n, loan in enumerate(loans) if loan]
+    add_rows(own_tables, "applications", applications)
+    scored = sql_rows(f"{WITH_SCORED_APPLICATIONS} FROM scores", own_tables)
+    scores = {row["key"]: row for row in scored}
+    expected = [
+        {
+            "file_name": record["file_name"],
+            "record_no": record["record_no"],
+            "id": loan.get("id"),
+            "status": "scored" if n in scores else "bad_percent" if loan else "bad_record",
+            **{name: scores.get(n, {}).get(name) for name in RESULT_COLUMNS},
+        }
+        for n, (record, loan) in enumerate(zip(records, loans))
+    ]
+    assert_same_rows(rows_of(score_dropped_csv(spark, tables, output)), expected)
+    assert list(csv_rows(output / "scored")[0]) == [*LOAN_COLUMNS, *RESULT_COLUMNS]
+    assert sorted(row["record_text"] for row in csv_rows(output / "quarantine")) == sorted(
+        record["record_text"] for n, record in enumerate(records) if n not in scores
+    )
