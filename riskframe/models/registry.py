@@ -1,7 +1,8 @@
 """The stored scorecards of all training runs, and the log of which one is in service.
 
 A registry is a folder with four small tables: saved_models, numeric_terms, category_terms and
-deployments. They are only ever appended to. The run of the greatest deploy_id is in service.
+deployments. A fifth, category_fills, is there once a card that fills null categories is published.
+They are only ever appended to. The run of the greatest deploy_id is in service.
 """
 
 import logging
@@ -32,9 +33,10 @@ _SCHEMAS = {
     "numeric_terms": "run_id long, feature string, fill_value double, center double, "
     "spread double, weight double",
     "category_terms": "run_id long, feature string, category string, weight double",
+    "category_fills": "run_id long, feature string, category string",
     "deployments": "deploy_id long, deployed_at timestamp_ntz, run_id long, reason string",
 }
-_MODEL_TABLES = ("saved_models", "numeric_terms", "category_terms")
+_MODEL_TABLES = ("saved_models", "numeric_terms", "category_terms", "category_fills")
 
 
 @dataclass(frozen=True)
@@ -68,8 +70,10 @@ class Registry:
         """The cards of the runs, in that order."""
 
         def rows_by_run(name: str) -> dict[int, list[Row]]:
-            wanted = self.table(name).where(F.col("run_id").isin(*run_ids))
             found = defaultdict(list)
+            if name == "category_fills" and not self._has(name):
+                return found
+            wanted = self.table(name).where(F.col("run_id").isin(*run_ids))
             for row in collect_bounded(wanted, MAX_ROWS, f"rows in {name}"):
                 found[row.run_id].append(row)
             return found
@@ -94,6 +98,7 @@ class Registry:
                 for term in of.items()
             ],
         )
+        self._append("category_fills", [(run, *fill) for fill in card.fill_categories.items()])
         self._append(
             "saved_models", [(run, card.label, _now(), card.intercept, *card.income_edges)]
         )
@@ -139,14 +144,15 @@ def _now() -> datetime:
 
 
 def _scorecard(
-    run_id: int, saved: list[Row], numeric: list[Row], categories: list[Row]
+    run_id: int, saved: list[Row], numeric: list[Row], categories: list[Row], fills: list[Row]
 ) -> Scorecard:
     terms = {row.feature: NumericTerm(*row[2:]) for row in numeric}
     if not saved or not terms.keys() >= set(NUMERIC_FEATURES):
         raise MissingInputError(f"no complete model is saved for run {run_id}")
-    weights = defaultdict(dict)
+    weights = {}
     for row in categories:
-        weights[row.feature][row.category] = row.weight
+        weights.setdefault(row.feature, {})[row.category] = row.weight
     model = saved[0]
     edges = [model.income_min, model.income_cut1, model.income_cut2, model.income_max]
-    return Scorecard(run_id, model.model_label, model.intercept, edges, terms, dict(weights))
+    filled = {row.feature: row.category for row in fills}
+    return Scorecard(run_id, model.model_label, model.intercept, edges, terms, weights, filled)

@@ -1,7 +1,7 @@
 """Linear models as plain numbers, scored by one column expression without a join."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Any, NamedTuple, Protocol
 
@@ -36,7 +36,7 @@ class NumericTerm(NamedTuple):
 
 @dataclass(frozen=True)
 class Scorecard:
-    """The linear model of one training run."""
+    """The linear model of one training run. `fill_categories` stand in for null categories."""
 
     run_id: int
     label: str
@@ -44,6 +44,7 @@ class Scorecard:
     income_edges: Sequence[float]
     numeric_terms: dict[str, NumericTerm]
     category_weights: dict[str, dict[str, float]]
+    fill_categories: dict[str, str | None] = field(default_factory=dict)
 
     @classmethod
     def of(cls, logistic: Classifier, run_id: int, income_edges: Sequence[float]) -> "Scorecard":
@@ -56,8 +57,8 @@ class Scorecard:
                 )
             else:
                 weights.setdefault(feature, {})[category] = weight
-        label = f"{logistic.name}_run_{run_id}"
-        return cls(run_id, label, logistic.model.intercept, income_edges, terms, weights)
+        label, fills = f"{logistic.name}_run_{run_id}", logistic.encoding.fill_categories
+        return cls(run_id, label, logistic.model.intercept, income_edges, terms, weights, fills)
 
 
 @dataclass(frozen=True)
@@ -95,11 +96,12 @@ class ScorecardScorer:
         return term.weight * (F.coalesce(feature, term.fill_value) - term.center) / term.spread
 
     def _category_term(self, feature: str) -> Column:
-        """A category that the run never saw adds nothing, and neither does a null."""
+        """A category that the run never saw adds nothing, and neither does an unfilled null."""
         weights = self._parameter(
             lambda card: card.category_weights.get(feature, {}), "map<string, double>"
         )
-        return F.coalesce(F.try_element_at(weights, feature), F.lit(0.0))
+        fill = self._parameter(lambda card: card.fill_categories.get(feature), "string")
+        return F.coalesce(F.try_element_at(weights, F.coalesce(feature, fill)), F.lit(0.0))
 
     def _parameter(self, of_card: Callable[[Scorecard], Any], data_type: str) -> Column:
         values = constant([of_card(card) for card in self.cards], f"array<{data_type}>")

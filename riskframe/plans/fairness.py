@@ -1,6 +1,7 @@
 """Fair-lending checks of the decisions that the held-out scores would have led to."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from riskframe.operators.columns import long_form
 from riskframe.operators.lookups import look_up
 from riskframe.operators.metrics import predicted
 from riskframe.plans.loans import distinct_loans, read_loans
-from riskframe.plans.quality import BY_MODEL, Z_95, read_scores
+from riskframe.plans.quality import BY_MODEL, read_scores
 from riskframe.sources.scratch import stage
 from riskframe.sources.tables import read_table, require_columns
 
@@ -26,6 +27,17 @@ AGE_CUTS = (24, 44, 61)
 # Smaller groups are neither judged nor taken as the benchmark.
 MIN_GROUP_LOANS = 30
 
+FALSE_ALARM_RATE = 0.025
+
+_COUNTS = ("loans", "approved", "good", "good_declined", "bad", "bad_approved")
+
+# Of one borrower's counts; their sums give the variance between borrowers.
+_PRODUCTS = {
+    "declined_squared": "double(good_declined) * good_declined",
+    "crossed": "double(good_declined) * good",
+    "good_squared": "double(good) * good",
+}
+
 _BY_ATTRIBUTE = (*BY_MODEL, "attribute")
 _IMPACT_COLUMNS = (
     *_BY_ATTRIBUTE,
@@ -33,30 +45,38 @@ _IMPACT_COLUMNS = (
 )
 
 
-def disparate_impact(spark: SparkSession, tables: str) -> DataFrame:
+def disparate_impact(spark: SparkSession, tables: str, trained: str | None = None) -> DataFrame:
     """Compare approval rates across states, employment lengths and home ownership.
 
-    A category is flagged by the four-fifths rule: its rate is below 80% of the best one.
+    A category is flagged by the four-fifths rule: its rate is below 80% of the best one. The
+    scores are those of the output folder `trained`, if one is named.
     """
     loans = distinct_loans(read_loans(spark, tables), PROXY_ATTRIBUTES)
     traits = loans.withColumns({name: normalize(name) for name in PROXY_ATTRIBUTES})
-    groups = _compare_groups(read_scores(spark, tables), traits, PROXY_ATTRIBUTES)
-    return groups.select(*_IMPACT_COLUMNS)
+    decisions = _decisions(read_scores(spark, trained or tables), traits)
+    return _compare_groups(decisions, PROXY_ATTRIBUTES, _COUNTS).select(*_IMPACT_COLUMNS)
 
 
-def protected_class_bias_review(spark: SparkSession, tables: str) -> DataFrame:
+def protected_class_bias_review(
+    spark: SparkSession, tables: str, trained: str | None = None
+) -> DataFrame:
     """Test decisions and errors for bias by race, sex and age; needs the table borrowers."""
     borrowers = read_table(spark, tables, "borrowers")
-    return bias_review(read_scores(spark, tables), read_loans(spark, tables), borrowers)
+    scores = read_scores(spark, trained or tables)
+    return bias_review(scores, read_loans(spark, tables), borrowers)
 
 
 def bias_review(scores: DataFrame, loans: DataFrame, borrowers: DataFrame) -> DataFrame:
     """The decisions and errors of every run and model, by race, sex and age band.
 
     `scores` are rows of `read_scores`. `borrowers` has one row per member_id with race, sex and
-    age; lenders keep these apart from the loan book. Each group is compared with the most often
-    approved one of its attribute. Beside the four-fifths rule, `unequal_errors` marks a group
-    whose good borrowers are declined significantly more often.
+    age; lenders keep these apart from the loan book. The four-fifths rule compares each group with
+    the most often approved one of its attribute.
+
+    `unequal_errors` marks a group whose good loans are declined significantly more often than all
+    others. A borrower's loans tend to fare alike, so the test counts borrowers as its independent
+    units. Its level is divided among a model's groups, so a fair model gets any mark at all with a
+    chance of at most `FALSE_ALARM_RATE`.
     """
     require_columns(borrowers, ["member_id", *PROTECTED_ATTRIBUTES], "the borrower table")
     traits = borrowers.select(
@@ -65,56 +85,69 @@ def bias_review(scores: DataFrame, loans: DataFrame, borrowers: DataFrame) -> Da
         normalize("sex").alias("sex"),
         band(F.col("age"), AGE_CUTS, AGE_BANDS).alias("age"),
     )
-    members = look_up(
-        distinct_loans(loans, ["member_id"]), traits.distinct(), ["member_id"], ["id"]
+    members = _decisions(scores, distinct_loans(loans, ["member_id"]))
+    members = members.groupBy(*BY_MODEL, "member_id").agg(*_sums(_COUNTS))
+    good, declined = F.col("good"), F.col("good_declined")
+    members = members.join(traits.distinct(), "member_id").withColumns(
+        {name: F.expr(product) for name, product in _PRODUCTS.items()}
     )
-    groups = _compare_groups(scores, members, PROTECTED_ATTRIBUTES)
-
-    good, best_good = F.col("good"), F.col("best_good")
-    false_declines = F.try_divide("good_declined", good)
-    gap = false_declines - F.try_divide("best_good_declined", best_good)
-    pooled = F.try_divide(F.col("good_declined") + F.col("best_good_declined"), good + best_good)
-    error = F.sqrt(
-        pooled * (1 - pooled) * (F.try_divide(F.lit(1), good) + F.try_divide(F.lit(1), best_good))
-    )
-    z_score = F.when(_is_judged(), F.try_divide(gap, error))
-    return groups.select(
+    groups = stage(_compare_groups(members, PROTECTED_ATTRIBUTES, [*_COUNTS, *_PRODUCTS]), "groups")
+    tested = groups.where(_is_judged()).groupBy(*BY_MODEL).count().agg(F.max("count")).first()[0]
+    critical = NormalDist().inv_cdf(1 - FALSE_ALARM_RATE / (tested or 1))
+    return _with_z_score(groups).select(
         *_IMPACT_COLUMNS,
         F.try_divide("bad", good + F.col("bad")).alias("default_rate"),
         F.try_divide("bad_approved", "bad").alias("missed_default_rate"),
-        false_declines.alias("false_decline_rate"),
-        z_score.alias("false_decline_z"),
-        F.coalesce(z_score > Z_95, F.lit(False)).alias("unequal_errors"),
+        F.try_divide(declined, good).alias("false_decline_rate"),
+        "false_decline_z",
+        F.coalesce(F.col("false_decline_z") > critical, F.lit(False)).alias("unequal_errors"),
     )
 
 
+def _with_z_score(groups: DataFrame) -> DataFrame:
+    """Add a group's surplus of declined good loans, as the z of a cluster-robust score test."""
+    sums = F.struct(*_sums(["good", "good_declined", *_PRODUCTS])).alias("all")
+    groups = look_up(groups, groups.groupBy(*_BY_ATTRIBUTE).agg(sums), _BY_ATTRIBUTE, ["category"])
+    rate, share = F.try_divide("all.good_declined", "all.good"), F.try_divide("good", "all.good")
+
+    def squared_surpluses(of: str) -> Column:
+        declined_squared, crossed, good_squared = (F.col(of + name) for name in _PRODUCTS)
+        return declined_squared - 2 * rate * crossed + rate**2 * good_squared
+
+    inside, everywhere = squared_surpluses(""), squared_surpluses("all.")
+    variance = (1 - share) ** 2 * inside + share**2 * (everywhere - inside)
+    z_score = (F.col("good_declined") - rate * F.col("good")) / F.sqrt(variance)
+    return groups.withColumn("false_decline_z", F.when(_is_judged() & (variance > 1e-9), z_score))
+
+
 def _is_judged() -> Column:
     return F.col("loans") >= MIN_GROUP_LOANS
 
 
-def _compare_groups(scores: DataFrame, traits: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """The decisions in each category, and as `best_*` those in the most often approved one."""
-    decisions = scores.join(traits.withColumnRenamed("id", "loan_id"), "loan_id")
-    categories = long_form(
-        decisions, attributes, "attribute", "category", [*BY_MODEL, "label", "score"]
-    )
+def _sums(names: Iterable[str]) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
+def _decisions(scores: DataFrame, loans: DataFrame) -> DataFrame:
+    """Each scored loan with its columns, and with 1 or 0 for each of the counts."""
     approved, good, bad = predicted() == 0, F.col("label") == 0, F.col("label") == 1
-    counted = {
-        "loans": F.lit(True),
-        "approved": approved,
-        "good": good,
-        "good_declined": good & ~approved,
-        "bad": bad,
-        "bad_approved": bad & approved,
-    }
-    counts = categories.dropna(subset="category").groupBy(*_BY_ATTRIBUTE, "category").agg(
-        *(F.count_if(condition).alias(name) for name, condition in counted.items())
-    )
+    conditions = (F.lit(True), approved, good, good & ~approved, bad, bad & approved)
+    counts = {name: F.when(holds, 1).otherwise(0) for name, holds in zip(_COUNTS, conditions)}
+    return scores.join(loans.withColumnRenamed("id", "loan_id"), "loan_id").withColumns(counts)
+
+
+def _compare_groups(
+    decisions: DataFrame, attributes: Sequence[str], amounts: Sequence[str]
+) -> DataFrame:
+    """The amounts summed in each category, and how it fares against the most often approved one."""
+    categories = long_form(decisions, attributes, "attribute", "category", [*BY_MODEL, *amounts])
+    counts = categories.dropna(subset="category").groupBy(*_BY_ATTRIBUTE, "category")
+    counts = counts.agg(*_sums(amounts))
     counts = stage(counts.withColumn("approval_rate", F.col("approved") / F.col("loans")), "groups")
     benchmarks = counts.where(_is_judged()).groupBy(*_BY_ATTRIBUTE).agg(
-        F.max(F.struct("approval_rate", *counted)).alias("best")
+        F.max(F.struct("approval_rate", "loans", "approved")).alias("best")
     )
-    best = [F.col(f"best.{name}").alias(f"best_{name}") for name in counted]
+    best = [F.col(f"best.{name}").alias(f"best_{name}") for name in ("loans", "approved")]
     compared = look_up(
         counts, benchmarks.select(*_BY_ATTRIBUTE, *best), _BY_ATTRIBUTE, ["category"]
     )

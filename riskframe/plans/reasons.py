@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskframe.models.registry import Registry
 from riskframe.operators.metrics import predicted
 from riskframe.plans.scoring import RUN_DATE, applications_to_score, scoring_features
+from riskframe.schema import PROXY_FEATURES
 
 # A notice of adverse action usually names up to four principal reasons.
 PRINCIPAL_REASONS = 4
@@ -18,6 +19,8 @@ def decline_reasons(spark: SparkSession, tables: str, run_date: date = RUN_DATE)
 
     `log_odds` is what a feature adds to the margin: a number against the training mean, a category
     against having none. Only features that raise the risk count, and ties go to the lowest name.
+    `is_proxy` marks a reason that may stand in for a protected trait.
+
     The terms are ranked within the row, so only the reasons are shuffled, to remove repeats.
     """
     scorer = Registry(spark, tables).serving_scorer()
@@ -35,4 +38,5 @@ def decline_reasons(spark: SparkSession, tables: str, run_date: date = RUN_DATE)
         .selectExpr("app_id", "place + 1 AS reason_rank", "term.feature", "-term.relief log_odds")
         .where("log_odds > 0")
         .distinct()
+        .withColumn("is_proxy", F.col("feature").isin(*PROXY_FEATURES))
     )

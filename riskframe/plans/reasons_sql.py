@@ -1,9 +1,11 @@
 """The principal reasons of flagged applications, in DuckDB SQL."""
 
+from riskframe.functions.sql import listed
 from riskframe.plans.scoring_sql import WITH_SCORED_APPLICATIONS
+from riskframe.schema import PROXY_FEATURES
 
 DECLINE_REASONS_SQL = f"""{WITH_SCORED_APPLICATIONS}
 SELECT key AS app_id,
     (row_number() OVER (PARTITION BY key ORDER BY term DESC, feature))::INTEGER AS reason_rank,
-    feature, term AS log_odds
+    feature, term AS log_odds, feature IN ({listed(PROXY_FEATURES)}) AS is_proxy
 FROM terms JOIN scores USING (key) WHERE p >= 0.5 AND term > 0 QUALIFY reason_rank <= 4"""

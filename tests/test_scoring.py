@@ -1,13 +1,16 @@
 """Scoring files, changing the model in service, pricing, and the bias review."""
 
 import csv
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from riskframe.errors import MissingInputError
 from riskframe.models.registry import Registry
+from riskframe.operators.columns import nan_to_null
 from riskframe.plans import deployment, fairness, pricing, scoring
+from riskframe.plans.file_scoring import ABSENT_COLUMN_DEFAULTS, score_file
 from riskframe.plans.scoring_sql import WITH_SCORED_APPLICATIONS
 from riskframe.sources.tables import local_table
 from tests import brute_force
@@ -44,7 +47,7 @@ def test_a_scored_file_keeps_every_row_and_column(spark, scorer, own_tables, tmp
     ]
     source = _write_csv(tmp_path / "applications.csv", rows)
     for _ in range(2):
-        scoring.score_file(spark, source, output, scorer)
+        score_file(spark, source, output, scorer)
     written = sorted(csv_rows(output / "scored"), key=lambda row: row["note"])
     assert list(written[0]) == [*rows[0], *scoring.RESULT_COLUMNS]
     assert [(row["note"], row["term"]) for row in written] == [
@@ -52,14 +55,37 @@ def test_a_scored_file_keeps_every_row_and_column(spark, scorer, own_tables, tmp
     ]
     probabilities = [float(p) if (p := row["probability_of_default"]) else None for row in written]
     assert probabilities == _probabilities_by_sql(own_tables, rows)
-    assert [row["int_rate"] for row in csv_rows(output / "quarantine")] == ["tbd"]
+    (rejected,) = csv_rows(output / "quarantine")
+    assert rejected["reason"] == "bad_percent" and ",tbd," in rejected["record_text"]
+    assert rejected["file_name"].endswith("applications.csv")
+
+
+@pytest.mark.parametrize("marks", [True, False])
+def test_marks_are_gaps_and_malformed_records_get_no_verdict(
+    spark, scorer, own_tables, tmp_path, output, marks
+):
+    # Made-up mistakes, as people make them.
+    changes = [{"loan_amnt": "$35000"}, *({"revol_util": gap} for gap in ("", "NA", '""'))]
+    usual = APPLICATION | {"mths_since_last_record": ""}
+    lines = [",".join(map(str, [n, *(usual | of).values()])) for n, of in enumerate(changes)]
+    source, header = tmp_path / "applications.csv", ",".join(["note", *APPLICATION])
+    lines += [f"4{lines[1][1:]},surplus", "Total: 5 rows", header]
+    source.write_text("\n".join([header, *lines]))
+    scored = sorted(score_file(spark, str(source), output, scorer, missing_marks=marks).collect())
+    (of_gap,) = _probabilities_by_sql(own_tables, [APPLICATION | {"revol_util": None}])
+    of_mark = of_gap if marks else None
+    probabilities = [row.probability_of_default for row in scored]
+    assert probabilities == [None, of_gap, of_mark, of_mark, None, None, None]
+    assert Counter(row["reason"] for row in csv_rows(output / "quarantine")) == Counter(
+        bad_number=2, field_count=2, bad_percent=0 if marks else 2
+    )
 
 
 def test_columns_that_a_file_lacks_take_their_defaults(spark, scorer, own_tables, tmp_path):
     source = _write_csv(tmp_path / "sparse.csv", [{"loan_amnt": 5000, "emp_length_years": 7}])
-    scored = scoring.score_file(spark, source, None, scorer, multi_line=False).first()
+    scored = score_file(spark, source, None, scorer, multi_line=False).first()
     meant = {"loan_amnt": 5000.0, "emp_length": "7 years", "mths_since_last_delinq": 0.0}
-    complete = scoring.ABSENT_COLUMN_DEFAULTS | meant
+    complete = ABSENT_COLUMN_DEFAULTS | meant
     add_rows(own_tables, "applications", [complete | {"app_id": 1}])
     parsed = scoring.parse_applications(scoring.read_applications(spark, own_tables))
     features = scoring.scoring_features(parsed, scorer.income_edges(), F.lit(scoring.RUN_DATE), [])
@@ -73,9 +99,9 @@ def test_scoring_needs_a_model_and_a_file_of_applications(spark, scorer, tmp_pat
     with pytest.raises(MissingInputError, match="no model"):
         Registry(spark, str(tmp_path)).serving_scorer()
     with pytest.raises(MissingInputError, match="no CSV file"):
-        scoring.score_file(spark, str(tmp_path / "absent.csv"), None, scorer)
+        score_file(spark, str(tmp_path / "absent.csv"), None, scorer)
     with pytest.raises(MissingInputError, match="no header"):
-        scoring.score_file(spark, _write_csv(tmp_path / "other.csv", [{"a": 1}]), None, scorer)
+        score_file(spark, _write_csv(tmp_path / "other.csv", [{"a": 1}]), None, scorer)
 
 
 def test_a_rollback_is_recorded_once_and_only_in_the_copy(spark, tables, output):
@@ -104,10 +130,12 @@ def test_a_published_scorecard_is_the_fitted_model_and_serves_if_it_wins(spark,
 
     train, held_out = brute_force.split(tables)
     registry.deploy(new["run_id"], "promote")
-    features = spark.createDataFrame(held_out.dropna())
+    blanked = {name: F.when(F.col("id") % 2 == 0, F.col(name)) for name in ("grade", "sub_grade")}
+    features = nan_to_null(spark.createDataFrame(held_out)).withColumns(blanked)
     scored = registry.serving_scorer().with_probability(features).toPandas()
+    filled = scored.fillna({name: train[name].mode()[0] for name in blanked})
     assert scored.probability.tolist() == pytest.approx(
-        brute_force.logistic_probabilities(train, scored), abs=0.002
+        brute_force.logistic_probabilities(train, filled), abs=0.002
     )
 
 
@@ -147,3 +175,24 @@ def test_the_bias_review_finds_a_group_that_is_declined_more_often(spark):
     assert groups["x"]["impact_ratio"] == pytest.approx(0.5 / 0.9)
     assert [name for name, row in groups.items() if row["flagged"]] == ["x"]
     assert [name for name, row in groups.items() if row["unequal_errors"]] == ["x"]
+
+
+def test_the_bias_review_rarely_marks_a_fair_model(spark):
+    def draw(choices: int, *of: str):
+        return F.pmod(F.xxhash64(F.lit(choices), *of), choices)
+
+    # Made-up borrowers with four loans each and one pooled account. A run's verdict on a borrower
+    # is random, and holds for all their loans.
+    runs, member = 400, F.greatest(F.floor(F.col("id") / 4), F.lit(50)).alias("member_id")
+    loans = spark.range(2000).select("id", member)
+    traits = {name: draw(n, "member_id").cast("string") for name, n in (("race", 5), ("sex", 2))}
+    borrowers = loans.drop("id").withColumns(traits | {"age": 18 + draw(60, "member_id")})
+    scores = loans.withColumn("run_id", F.explode(F.sequence(F.lit(1), F.lit(runs)))).select(
+        "run_id",
+        F.lit("m").alias("model_name"),
+        F.col("id").alias("loan_id"),
+        F.lit(0).alias("label"),
+        (draw(3, "run_id", "member_id") == 0).cast("double").alias("score"),
+    )
+    marked = fairness.bias_review(scores, loans, borrowers).where("unequal_errors")
+    assert marked.select("run_id").distinct().count() <= fairness.FALSE_ALARM_RATE * runs
