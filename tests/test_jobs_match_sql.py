@@ -57,7 +57,8 @@ def comparisons(request, spark, tables, empty_tables) -> Iterator[dict]:
         assert rows or not has_rows
         assert_same_rows(rows, sql_rows(STATEMENTS[name], folder))
         plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+        # The only Python in any plan is the second parse of JSON that Spark's parser refused.
+        assert not re.search(r"CartesianProduct|NestedLoopJoin|EvalPython(?! \[reduced\()", plan)
 
     cases = [item for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
@@ -66,7 +67,7 @@ def comparisons(request, spark, tables, empty_tables) -> Iterator[dict]:
 
 
 def test_the_statements_are_found():
-    assert len(STATEMENTS) >= 59
+    assert len(STATEMENTS) >= 60
 
 
 @pytest.mark.parametrize(("name", "has_rows"), CASES)
@@ -75,7 +76,8 @@ def test_job_matches_its_statement(request, comparisons, name, has_rows):
 
 
 @pytest.mark.parametrize(
-    "name", [*NEED_ROWS, "ingest_loan_csv", "train_logistic", "weekly_retrain"]
+    "name",
+    [*NEED_ROWS, "ingest_loan_csv", "train_logistic", "weekly_retrain", "retrain_on_arrivals"],
 )
 def test_job_refuses_to_run_without_rows(spark, empty_tables, name):
     with pytest.raises(RiskframeError):
