@@ -8,8 +8,10 @@ from riskframe.plans import (
     exploration,
     fairness,
     features,
+    file_scoring,
     ingest,
     monitoring,
+    outcomes,
     preparation,
     pricing,
     profiling,
@@ -22,10 +24,16 @@ from riskframe.plans import (
     training,
     updates,
 )
-from riskframe.streaming import intake, loan_updates
+from riskframe.streaming import intake, loan_updates, serving
 
 TOPICS = {
-    "End to end": (stages.run_all_stages, retraining.weekly_retrain),
+    "End to end": (
+        stages.run_all_stages,
+        retraining.weekly_retrain,
+        retraining.retrain_on_arrivals,
+        retraining.record_training_runs,
+        serving.serve_trained_champion,
+    ),
     "Taking data in": (
         ingest.raw_arrival_check,
         ingest.ingest_loan_csv,
@@ -104,6 +112,7 @@ TOPICS = {
     "Scoring": (
         scoring.application_features,
         scoring.score_with_trained_champion,
+        file_scoring.score_dropped_csv,
         requests.validate_requests,
         requests.score_request_batches,
         requests.rule_violation_counts,
@@ -118,6 +127,8 @@ TOPICS = {
         monitoring.unseen_categories,
         monitoring.feature_drift,
         monitoring.training_scoring_skew,
+        outcomes.realized_performance,
+        outcomes.open_book_risk,
     ),
     "Streams": (
         intake.score_request_stream,

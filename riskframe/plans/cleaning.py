@@ -137,11 +137,12 @@ def run_cleaning(loans: DataFrame, workspace: Workspace) -> DataFrame:
     resolved = stage_resolved(loans, [*APPLICATION_FIELDS, *_extras(loans)])
     rules = CleaningRules.fit(resolved, _informative_extras(resolved))
     workspace.save_document("cleaning_rules", asdict(rules))
-    cleaned, steps = in_parallel(
+    cleaned, steps, _ = in_parallel(
         workspace.spark,
         [
             lambda: workspace.save(CLEAN_TABLE, rules.apply(resolved)),
             lambda: funnel(loans, resolved, rules),
+            lambda: _log_missing_values(resolved),
         ],
     )
     workspace.save_document(FUNNEL_DOCUMENT, [step._asdict() for step in steps])
@@ -241,6 +242,14 @@ def approx_outlier_filter(spark: SparkSession, tables: str, output: str | None =
     return report.select("step_no", "column_name", "rows_in", "q1", "q3", "rows_out")
 
 
+def _log_missing_values(resolved: DataFrame) -> None:
+    """Say which of the columns in use have gaps, worst first."""
+    gaps = null_counts(resolved).where("null_count > 0").collect()
+    for row in sorted(gaps, key=lambda row: (-row.null_count, row.column_name)):
+        share = 100 * row.null_count / row.total_rows
+        log.info("missing values in %s: %d (%.2f%%)", row.column_name, row.null_count, share)
+
+
 def _stage_measures(loans: DataFrame, columns: Sequence[str]) -> DataFrame:
     return stage(with_parsed_percents(resolved_loans(loans, columns)), "measures")
 

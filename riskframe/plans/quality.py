@@ -1,5 +1,7 @@
 """How good the candidates of all earlier runs were, judged from their stored held-out scores."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from riskframe.plans import reports
 from riskframe.plans.loans import distinct_loans, read_loans
 from riskframe.schema import UNKNOWN_GRADE
 from riskframe.session import in_parallel
+from riskframe.sources import files
 from riskframe.sources.numbered import NumberedTable
 from riskframe.sources.scratch import stage
 from riskframe.sources.tables import read_table
@@ -27,17 +30,35 @@ DECAY_MARGIN = 0.02
 # Standard errors beyond which a difference is significant at the 5% level.
 Z_95 = 1.96
 
+_SCORE_TABLE = "holdout_scores"
 _HISTORY_SCHEMA = "run_id long, model_name string, default_rate double, roc_auc double"
 
 
 def read_scores(spark: SparkSession, tables: str) -> DataFrame:
     """One row per run, model and scored loan: `score`, and `label`, which may be missing."""
-    scores = read_table(spark, tables, "holdout_scores").where(F.col("probability").between(0, 1))
+    scores = read_table(spark, tables, _SCORE_TABLE).where(F.col("probability").between(0, 1))
     return scores.selectExpr(
-        *BY_MODEL, "loan_id", "actual AS label", "probability AS score"
+        "bigint(run_id) AS run_id",
+        "model_name",
+        "loan_id",
+        "actual AS label",
+        "probability AS score",
     ).distinct()
 
 
+def record_scores(workspace: Workspace, run_id: int, scores: DataFrame) -> None:
+    """Add a run's model_name, id, label and score to the table that `read_scores` reads, once.
+
+    The rows are written under a hidden name and then renamed, so readers see all or none of them.
+    """
+    spark, table = workspace.spark, workspace.claim(f"{_SCORE_TABLE}.parquet")
+    pending, recorded = f"{table}/_pending-{uuid.uuid4().hex}", f"{table}/run_id={run_id}"
+    if not files.exists(spark, recorded):
+        columns = ("model_name", "id AS loan_id", "label AS actual", "score AS probability")
+        scores.selectExpr(*columns).write.parquet(pending)
+        files.rename(spark, pending, recorded)
+
+
 def read_labelled_scores(spark: SparkSession, tables: str) -> DataFrame:
     return read_scores(spark, tables).where(F.col("label").isin(0, 1))
 
@@ -94,20 +115,28 @@ def approx_roc_auc(spark: SparkSession, tables: str) -> DataFrame:
     return roc.bounded_roc_auc(read_labelled_scores(spark, tables), BY_MODEL)
 
 
-def metric_history(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Upsert each run's held-out quality into a stored history, and flag decay."""
-    stored = NumberedTable(Workspace.open(spark, output).folder("metric_history"), _HISTORY_SCHEMA)
-    areas = roc.roc_auc(read_labelled_scores(spark, tables), BY_MODEL).dropna(subset="roc_auc")
-    measured = areas.selectExpr(
-        *BY_MODEL, "positives / (positives + negatives) AS default_rate", "roc_auc"
+def extend_history(workspace: Workspace, areas: DataFrame) -> DataFrame:
+    """Upsert the class counts and roc_auc of runs and models into the stored history; gives it."""
+    stored = NumberedTable(workspace.folder("metric_history"), _HISTORY_SCHEMA)
+    measured = areas.dropna(subset="roc_auc").selectExpr(
+        "bigint(run_id) AS run_id",
+        "model_name",
+        "positives / (positives + negatives) AS default_rate",
+        "roc_auc",
     )
     if stored.last_number():
         measured = stage(measured, "history")
         untouched = stored.read_latest().join(measured, list(BY_MODEL), "left_anti")
         measured = measured.unionByName(untouched)
+    return stored.write(measured)
+
+
+def metric_history(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Upsert each run's held-out quality into a stored history, and flag decay."""
+    areas = roc.roc_auc(read_labelled_scores(spark, tables), BY_MODEL)
     runs, area = Window.partitionBy("model_name").orderBy("run_id"), F.col("roc_auc")
     best_before = F.max(area).over(runs.rowsBetween(Window.unboundedPreceding, -1))
-    return stored.write(measured).withColumns(
+    return extend_history(Workspace.open(spark, output), areas).withColumns(
         {
             "previous_run": F.lag("run_id").over(runs),
             "auc_change": area - F.lag(area).over(runs),
@@ -160,10 +189,13 @@ def recalibrate_scores(spark: SparkSession, tables: str) -> DataFrame:
     return lines.withColumnRenamed("positive_rate", "default_rate")
 
 
-def auc_within_grade(spark: SparkSession, tables: str) -> DataFrame:
-    """Check whether the models rank risk within a grade, or only repeat the lender's grading."""
+def auc_within_grade(spark: SparkSession, tables: str, trained: str | None = None) -> DataFrame:
+    """Check whether the models rank risk within a grade, or only repeat the lender's grading.
+
+    The scores are those of the output folder `trained`, if one is named.
+    """
     grades = distinct_loans(read_loans(spark, tables), ["grade"]).withColumnRenamed("id", "loan_id")
-    graded = read_labelled_scores(spark, tables).join(grades, "loan_id", "left")
+    graded = read_labelled_scores(spark, trained or tables).join(grades, "loan_id", "left")
     by = [*BY_MODEL, "grade"]
     areas = roc.roc_auc(graded.withColumn("grade", normalize_or("grade", UNKNOWN_GRADE)), by)
     return areas.selectExpr(*by, "positives + negatives AS n", "positives", "roc_auc")

@@ -35,10 +35,10 @@ log = logging.getLogger(__name__)
 
 
 def stored_scores(classifier: Classifier, rows: DataFrame, **tags: int | str) -> DataFrame:
-    """The label and score of the rows, stored beside constant columns that name the model."""
+    """The id, label and score of the rows, stored beside constant columns that name the model."""
     named = [F.lit(value).alias(name) for name, value in tags.items()]
-    scored = classifier.with_probability(rows)
-    return stage(scored.select(*named, "label", F.col("probability").alias("score")), "scores")
+    scored = classifier.with_probability(rows).withColumnRenamed("probability", "score")
+    return stage(scored.select(*named, "id", "label", "score"), "scores")
 
 
 def run_training(workspace: Workspace, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

@@ -1,6 +1,5 @@
 """The four stages together: their stored outputs, the command line, and the scheduled run."""
 
-import json
 import shutil
 from collections import Counter
 from unittest.mock import patch
@@ -10,25 +9,31 @@ import pytest
 
 from riskframe.catalog import JOBS
 from riskframe.cli import main
-from riskframe.errors import RunInProgressError
+from riskframe.errors import MissingInputError, RunInProgressError
 from riskframe.models.champion import TrainingRun
 from riskframe.models.classifiers import TRAINERS
 from riskframe.plans import evaluation, retraining, scoring, stages, training
+from riskframe.plans.requests_sql import SCORE_REQUEST_BATCHES_SQL
 from riskframe.plans.updates_sql import MERGE_LOAN_UPDATES_SQL
 from riskframe.schema import FEATURES
 from riskframe.sources.csv_files import MISSING_MARKS
 from riskframe.sources.leases import exclusive_run
 from riskframe.sources.workspace import Workspace
+from riskframe.streaming import serving
+from riskframe.streaming.intake_sql import SCORE_REQUEST_STREAM_SQL
 from tests import brute_force
 from tests.odd_rows import APPLICATION
 from tests.support import (
     FEW_TREES,
+    add_rows,
     assert_same_rows,
     csv_rows,
     json_rows,
     rows_by,
     rows_of,
+    sample_tables,
     sql_rows,
+    stop_while_writing,
     stored_rows,
     table_rows,
 )
@@ -159,6 +164,62 @@ def test_a_stopped_training_leaves_the_champion_and_a_rerun_repeats_it(spark, tr
     assert (TrainingRun.current(workspace).number, TrainingRun.start(workspace).number) == (1, 3)
 
 
+def test_the_champion_rates_grade_e_riskier_than_grade_a(spark, trained):
+    tables = sample_tables("sf0.01")
+    scored = scoring.score_with_trained_champion(spark, tables, trained).toPandas()
+    graded = scored.merge(pd.DataFrame(table_rows(tables, "applications"))).groupby("grade")
+    observed = pd.DataFrame(stored_rows(trained / "features")).groupby("grade").label.mean()
+    predicted = graded.probability_of_default.mean()
+    assert graded.size()[["A", "E"]].min() >= 100
+    assert observed["a"] < observed["e"] and predicted["A"] < predicted["E"]
+
+
+def test_a_switch_of_model_changes_only_the_answers_to_new_requests(
+    spark, tables, own_tables, trained, summary, tmp_path
+):
+    models = shutil.copytree(trained, tmp_path / "models")
+    channels = {"score_requests": "request_id", "batch_requests": "batch_id"}
+    other = next(name for name in TRAINERS if name != summary["best_model"])
+
+    def answers_after(parity: int) -> list[dict]:
+        for name, key in channels.items():
+            arrived = [row for row in table_rows(tables, name) if row[key] % 2 <= parity]
+            add_rows(own_tables, name, arrived)
+        return rows_of(serving.serve_trained_champion(spark, own_tables, models))
+
+    with stop_while_writing("champion"), pytest.raises(OSError):
+        _command("use-model", other, "--trained", models)
+    earlier = answers_after(0)
+    assert _command("use-model", other, "--trained", models) == 0
+    answers = answers_after(1)
+    assert_same_rows([row for row in answers if row["request_id"] % 2 == 0], earlier, tolerance=0)
+    scored = [row for row in answers if row["probability_of_default"] is not None]
+    used = {(row["request_id"] % 2, row["model_used"]) for row in scored}
+    assert used == {(0, summary["best_model"]), (1, other)}
+
+    expected = sql_rows(
+        f"""SELECT 'single', request_id, 0, status, prediction IS NULL
+        FROM ({SCORE_REQUEST_STREAM_SQL})
+        UNION ALL SELECT 'batch', batch_id, item_no, status, prediction IS NULL
+        FROM ({SCORE_REQUEST_BATCHES_SQL})""",
+        tables,
+    )
+    assert Counter((*list(row.values())[:4], not row["prediction"]) for row in answers) == Counter(
+        tuple(row.values()) for row in expected
+    )
+    batches = [row for row in answers if row["channel"] == "batch"]
+    rejected = {row["request_id"] for row in batches if row["status"] == "rejected"}
+    assert {row["batch_id"] for row in stored_rows(models / "rejected_batch_requests")} == rejected
+    (info,) = (row for row in json_rows(models / "model_info") if row["is_serving"])
+    assert (info["model_name"], info["best_model"]) == (other, summary["best_model"])
+    assert info["features"] == list(FEATURES)
+
+
+def test_serving_needs_a_saved_champion(spark, tables, output):
+    with pytest.raises(MissingInputError, match="train stage"):
+        serving.serve(Workspace.open(spark, output), tables)
+
+
 def test_jobs_are_listed_and_run_by_name(tables, output, capsys):
     assert _command("jobs") == 0
     assert set(JOBS) <= set(capsys.readouterr().out.split())
@@ -177,6 +238,8 @@ def test_the_weekly_run_retries_and_resumes(spark, tables, output, monkeypatch):
 
     monkeypatch.setattr(stages.Stages, "run", flaky)
     monkeypatch.setattr(retraining, "RETRY_DELAY_SECONDS", 0)
+    with stop_while_writing("progress"), pytest.raises(OSError):
+        retraining.weekly_retrain(spark, tables, output, FEW_TREES)
     with pytest.raises(OSError):
         retraining.weekly_retrain(spark, tables, output, FEW_TREES)
     assert not (output / "summary").exists()
@@ -187,7 +250,7 @@ def test_the_weekly_run_retries_and_resumes(spark, tables, output, monkeypatch):
     assert (row["raw_loans"], row["new_loans"]) == (actions.total(), actions["inserted"])
     (document,) = json_rows(output / "reports/metrics")
     assert row["f1_score"] == document["models"][row["best_model"]]["f1_score"]
-    progress = json.loads((output / "progress.json").read_text())
+    progress = Workspace.open(spark, output).load_document("progress", "the test")
     assert progress["finished"] == ["merge", *stages.STAGES]
 
 
