@@ -15,7 +15,7 @@ and sets are told apart by 64-bit hashes.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -161,11 +161,11 @@ def drop_near_duplicates(
     counted = groups.groupBy("row_key", leads).count()
     surplus = store(counted.where("count > 1 OR NOT leads"), "surplus")
     surplus = measure(surplus, led=F.count_if("leads"))
-    rows = packed(docs, row_key=content_key(), task=F.spark_partition_id())
-    rows = surplus.onto(rows, ["row_key"], spread_by=["task"])
-    kept = rows.where(F.isnull("leads"))
+    rows = packed(docs, row_key=content_key())
+    kept = replace(surplus, rows=surplus.rows.select("row_key")).filter(rows, "anti")
     if surplus.totals["led"]:
-        kept = kept.union(rows.where("leads").dropDuplicates(["row_key"]))
+        repeated_leaders = replace(surplus, rows=surplus.rows.where("leads").select("row_key"))
+        kept = kept.union(repeated_leaders.filter(rows).dropDuplicates(["row_key"]))
     return unpacked(kept)
 
 
