@@ -54,6 +54,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the table `documents` through all stages, and return the rows of the shards."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, step in STAGES:
+    *filters, (_, write) = STAGES
+    for name, step in filters:
         docs = stage(step(spark, docs, sf_dir), name)
-    return docs
+    return write(spark, docs, sf_dir)
