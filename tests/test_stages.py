@@ -1,7 +1,9 @@
 """The four stages together: their stored outputs, the command line, and the scheduled run."""
 
+import csv
 import shutil
 from collections import Counter
+from math import inf
 from unittest.mock import patch
 
 import pandas as pd
@@ -15,7 +17,7 @@ from riskframe.models.classifiers import TRAINERS
 from riskframe.plans import evaluation, retraining, scoring, stages, training
 from riskframe.plans.requests_sql import SCORE_REQUEST_BATCHES_SQL
 from riskframe.plans.updates_sql import MERGE_LOAN_UPDATES_SQL
-from riskframe.schema import FEATURES
+from riskframe.schema import FEATURES, LOAN_COLUMNS
 from riskframe.sources.csv_files import MISSING_MARKS
 from riskframe.sources.leases import exclusive_run
 from riskframe.sources.workspace import Workspace
@@ -113,11 +115,12 @@ def test_the_champion_scores_every_readable_application(spark, tables, trained,
 
 def test_single_stages_from_a_csv_export_store_the_same_tables(tables, trained, tmp_path, output):
     export = tmp_path / "export.csv"
-    loans = pd.DataFrame(table_rows(tables, "loans"), dtype=object)
     # The table holds some marks for a missing value as text; a space keeps them text in CSV.
-    loans.map(lambda cell: f"{cell} " if cell in MISSING_MARKS else cell).to_csv(
-        export, index=False
-    )
+    # Its infinite numbers are gaps, which an export leaves empty.
+    spelled = {mark: f"{mark} " for mark in MISSING_MARKS} | dict.fromkeys([inf, -inf])
+    cells = ([spelled.get(of, of) for of in row.values()] for row in table_rows(tables, "loans"))
+    with export.open("w", newline="") as lines:
+        csv.writer(lines).writerows([LOAN_COLUMNS, *cells])
     assert _command("run", "--csv", export, "--output", output, "--stage", "preprocess") == 0
     for _ in range(2):
         assert _command("run", "--output", output, "--stage", "features") == 0
