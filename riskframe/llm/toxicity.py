@@ -92,10 +92,30 @@ class _Hits(NamedTuple):
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
+class TermStatistics:
+    """A lexicon, and what the labels say about its terms."""
+
     lexicon: Lexicon
     counts: np.ndarray  # the labelled texts with a hit, by term, spelling (exact or not) and label
     toxic_share: float
+
+    def strengths(self, hits: _Hits, counts: np.ndarray) -> np.ndarray:
+        """How much each hit says, from 0 to about 1, given the counts of its term.
+
+        A misspelling is trusted almost like its term, until the labels show that the words near
+        that term are mostly harmless.
+        """
+        (clean, toxic), (near_clean, near_toxic) = counts.transpose(1, 2, 0)
+        floor = _least_precision(self.toxic_share)
+        exact = np.maximum(_sure_precision(toxic, clean) - floor, 0) / (1 - floor)
+        near = (near_toxic + 1.9) / (near_toxic + near_clean + 2)
+        trust = np.maximum(near - floor, 0) / (1 - floor)
+        return exact * np.where(hits.is_misspelled, trust, 1) * hits.context
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    statistics: TermStatistics
     weights: np.ndarray
 
     @classmethod
@@ -130,14 +150,14 @@ class ToxicityModel:
             counts.flat[place] = texts
         counts[[term in seeds for term in lexicon.terms], 0, 1] += _SEED_SUPPORT
 
-        prior = np.array(_PRIOR_WEIGHTS)
-        untuned = broadcast(spark, cls(lexicon, counts, share, prior))
-        features = per_text(partial(_held_out_features, untuned), "array<double>", "text", "label")
+        statistics, prior = TermStatistics(lexicon, counts, share), np.array(_PRIOR_WEIGHTS)
+        describe = partial(_held_out_features, broadcast(spark, statistics))
+        features = per_text(describe, "array<double>", "text", "label")
         table = sample.rows.select("label", features.alias("x"), F.xxhash64("text").alias("key"))
         table = table.toArrow().sort_by("key")
         matrix = table["x"].combine_chunks().flatten().to_numpy().reshape(-1, len(prior))
         weights = fit_logistic(matrix, table["label"].to_numpy(), _PENALTY, prior)
-        return cls(lexicon, counts, share, weights)
+        return cls(statistics, weights)
 
     def score(self, docs: DataFrame, flag_score: float = FLAG_SCORE) -> DataFrame:
         """Add `score`, the chance that the whole text is toxic, and `predicted`, 1 from a score up.
@@ -145,23 +165,11 @@ class ToxicityModel:
         `toxic_terms` are the terms that raised the score. Null and empty texts score 0. Each row is
         judged by its text alone, whatever its id and however often it repeats. No rows give none.
         """
-        judge = partial(_judge, broadcast(docs.sparkSession, self), flag_score)
+        statistics = broadcast(docs.sparkSession, self.statistics)
+        judge = partial(_judge, statistics, self.weights, flag_score)
         returns = "score double, predicted int, toxic_terms array<string>"
         return with_fields(docs, per_text(judge, returns, F.make_valid_utf8(text_or_empty())))
 
-    def strengths(self, hits: _Hits, counts: np.ndarray) -> np.ndarray:
-        """How much each hit says, from 0 to about 1, given the counts of its term.
-
-        A misspelling is trusted almost like its term, until the labels show that the words near
-        that term are mostly harmless.
-        """
-        (clean, toxic), (near_clean, near_toxic) = counts.transpose(1, 2, 0)
-        floor = _least_precision(self.toxic_share)
-        exact = np.maximum(_sure_precision(toxic, clean) - floor, 0) / (1 - floor)
-        near = (near_toxic + 1.9) / (near_toxic + near_clean + 2)
-        trust = np.maximum(near - floor, 0) / (1 - floor)
-        return exact * np.where(hits.is_misspelled, trust, 1) * hits.context
-
 
 def _least_precision(toxic_share: float) -> float:
     """The share of toxic texts among those with a term, below which the term says nothing."""
@@ -211,7 +219,7 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _hit_counts(lexicon: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What each text adds to a model's `counts`, by the place in that array."""
+    """What each text adds to the `counts` of `TermStatistics`, by the place in that array."""
     for docs in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
         hits = _find_hits(lexicon.value, docs["text"])
         text, slot, weight = _mentions(hits.words, hits.cells())
@@ -330,9 +338,9 @@ def _features(hits: _Hits, strengths: np.ndarray) -> np.ndarray:
 
 def _held_out_features(shared: Broadcast, texts: pa.Array, labels: pa.Array) -> pa.Array:
     """The features of training texts, each as if the lexicon had been counted without it."""
-    model = shared.value
-    hits = _find_hits(model.lexicon, texts)
-    counts, cells = model.counts[hits.term], hits.cells()
+    known = shared.value
+    hits = _find_hits(known.lexicon, texts)
+    counts, cells = known.counts[hits.term], hits.cells()
     label = labels.to_numpy()[hits.words.text[hits.word]]
     text, slot, weight = _mentions(hits.words, cells)
     own_cells, own_weights = np.append(text << 32 | slot, -1), np.append(weight, 0)
@@ -341,18 +349,18 @@ def _held_out_features(shared: Broadcast, texts: pa.Array, labels: pa.Array) ->
         place = np.searchsorted(own_cells[:-1], wanted)
         own = own_weights[place] * (own_cells[place] == wanted)
         counts[np.arange(len(cells)), spelling, label] -= own
-    features = _features(hits, model.strengths(hits, counts))
+    features = _features(hits, known.strengths(hits, counts))
     return lists_of(features.ravel(), np.full(len(texts), features.shape[1]))
 
 
-def _judge(shared: Broadcast, flag_score: float, texts: pa.Array) -> pa.Array:
-    model = shared.value
-    hits = _find_hits(model.lexicon, texts)
-    strengths = model.strengths(hits, model.counts[hits.term])
-    margins = (_features(hits, strengths) * model.weights).sum(axis=1)
+def _judge(shared: Broadcast, weights: np.ndarray, flag_score: float, texts: pa.Array) -> pa.Array:
+    known = shared.value
+    hits = _find_hits(known.lexicon, texts)
+    strengths = known.strengths(hits, known.counts[hits.term])
+    margins = (_features(hits, strengths) * weights).sum(axis=1)
     scores = np.where(hits.words.counts() > 0, sigmoid(margins), 0)
     text, slot, _ = _mentions(hits.words, hits.cells()[strengths > 0] & ~1)
-    terms = pa.array(model.lexicon.terms, pa.string()).take(slot >> 1)
+    terms = pa.array(known.lexicon.terms, pa.string()).take(slot >> 1)
     return struct_of(
         score=scores,
         predicted=(scores >= flag_score).astype(np.int32),

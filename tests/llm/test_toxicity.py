@@ -66,7 +66,7 @@ def test_the_automata_find_what_edit_distances_find(max_edits):
 
 
 def test_the_insults_are_learned_but_not_the_words_of_a_copied_text(model):
-    assert sorted(model.lexicon.terms) == sorted(INSULTS)
+    assert sorted(model.statistics.lexicon.terms) == sorted(INSULTS)
 
 
 def test_misspelled_and_disguised_terms_are_caught(spark, model):
