@@ -1,10 +1,14 @@
 """One Spark session and one folder of tables for the whole suite."""
 
+from collections.abc import Iterator
+from contextlib import chdir
+from multiprocessing import get_context
 from pathlib import Path
 
 import pytest
 
 from riskframe.session import build_session
+from tests.full_size import fit_all
 from tests.odd_rows import ODD_ROWS
 from tests.support import REGISTRY_TABLES, add_rows, sample_rows
 
@@ -16,11 +20,29 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }
-    session = build_session("local[*]", settings)
+    # Started elsewhere, the executors cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("executors")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def _full_size_fits(request, tmp_path_factory) -> Iterator:
+    """Full-size fits take minutes, so they start at once, in a process of their own."""
+    if not any("full_size" in item.fixturenames for item in request.session.items):
+        yield None
+        return
+    with get_context("spawn").Pool(1) as pool:
+        yield pool.apply_async(fit_all, [str(tmp_path_factory.mktemp("fits"))])
+
+
+@pytest.fixture(scope="session")
+def full_size(_full_size_fits) -> dict:
+    """The held-out loans with their probability under each full-size model."""
+    return _full_size_fits.get(timeout=3600)
+
+
 @pytest.fixture(scope="session")
 def tables(tmp_path_factory) -> str:
     """The smallest sample tables, each with odd rows added."""

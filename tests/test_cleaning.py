@@ -1,6 +1,5 @@
 """What the cleaning and feature stages store, log and refuse."""
 
-import json
 import logging
 
 import pytest
@@ -34,9 +33,10 @@ def test_further_columns_stay_only_if_they_vary_and_are_half_filled(spark, table
     kept = set(cleaned.columns) & {*further, "url", "recoveries"}
     assert kept == {"branch", "is joint", "value", "late_change"}
     assert {row.branch for row in cleaned.collect()} == {"north", "south"}
-    steps = json.loads((output / "cleaning_funnel.json").read_text())
+    steps = Workspace.open(spark, output).load_document("cleaning_funnel", "the test")
     assert steps[-1]["rows_left"] == cleaned.count()
     assert f"distinct: {steps[2]['rows_removed']} rows removed" in caplog.text
+    assert "missing values in mths_since_last_record" in caplog.text
 
 
 def test_an_absent_column_is_named(spark, tables, output):

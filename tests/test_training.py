@@ -1,7 +1,6 @@
 """The logistic fits against their exact minima, and the tree models on held-out loans."""
 
 import hashlib
-from functools import partial
 from unittest.mock import patch
 
 import numpy as np
@@ -17,7 +16,6 @@ from riskframe.operators import lookups
 from riskframe.plans import experiments, preparation, training
 from riskframe.plans.loans import read_loans
 from riskframe.plans.preparation_sql import ENCODE_FEATURES_SQL
-from riskframe.session import in_parallel
 from tests import brute_force
 from tests.support import (
     FEW_TREES,
@@ -26,19 +24,9 @@ from tests.support import (
     rows_by,
     rows_of,
     sample_rows,
-    sample_tables,
     sql_rows,
 )
 
-# How far each model's held-out ROC AUC may lie below that of the interest rate alone.
-MARGINS = {
-    (training.train_boosted_trees, "sf0.1"): 0.07,
-    (training.train_boosted_trees, "sf0.01"): 0.05,
-    (training.train_random_forest, "sf0.1"): 0.01,
-    (training.train_random_forest, "sf0.01"): 0.05,
-    (training.train_logistic, "sf0.1"): 0.01,
-}
-
 
 @pytest.fixture(scope="module")
 def split(tables) -> tuple[pd.DataFrame, pd.DataFrame]:
@@ -113,33 +101,6 @@ def test_each_class_weight_is_cross_validated(spark, tables, split):
     assert [weight for weight, row in found.items() if row["is_best"]] == [best]
 
 
-@pytest.fixture(scope="module")
-def full_size(spark) -> dict[tuple, pd.DataFrame]:
-    """The held-out loans under each full-size model. Fits mostly wait, so they run side by side."""
-
-    def held_out(job, scale: str) -> pd.DataFrame:
-        tables = sample_tables(scale)
-        return job(spark, tables).toPandas().merge(brute_force.split(tables)[1], how="outer")
-
-    return dict(zip(MARGINS, in_parallel(spark, [partial(held_out, *fit) for fit in MARGINS])))
-
-
-@pytest.mark.parametrize(("job", "scale"), MARGINS)
-def test_full_size_models_rank_about_as_well_as_the_interest_rate(full_size, job, scale):
-    scored = full_size[job, scale]
-    assert scored.probability.between(0, 1).all()
-    area, of_rate = (
-        brute_force.roc_auc(scored.label, scored[c]) for c in ("probability", "int_rate")
-    )
-    assert area > of_rate - MARGINS[job, scale]
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_the_forest_weighs_both_outcomes_alike(full_size, scale):
-    scored = full_size[training.train_random_forest, scale]
-    assert 0.3 < scored.groupby("label").probability.mean().mean() < 0.6
-
-
 def test_the_forest_is_the_same_on_any_number_of_cores(spark, tables):
     rows, forests = preparation.split_features(read_loans(spark, tables)), set()
     for cores in (2, 5):
