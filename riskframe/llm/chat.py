@@ -1,18 +1,18 @@
 """Formatting conversations as training windows that fit a token budget.
 
 Prefix sums of the turns' tokens put every turn in a cell of fixed width, so windows need no walk
-along the conversation. The sums run in slices of even size, and a task gathers one cell at a time,
-so a conversation may be of any length. Everything is built-in SQL.
+along the conversation. An ordinary conversation is shuffled once. A huge one is summed in slices of
+even size and gathered one cell at a time, with the same result. Everything is built-in SQL.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm import chat_template as template
 from riskframe.llm.columns import text_or_empty
 from riskframe.llm.stored import store
-from riskframe.operators.lookups import measure
-from riskframe.operators.ordered import with_running_sums
+from riskframe.operators.lookups import look_up, measure
+from riskframe.operators.ordered import up_to_here, with_running_sums
 
 MAX_TOKENS = 2048
 HISTORY_TOKENS = 256
@@ -21,7 +21,8 @@ HISTORY_TOKENS = 256
 TOKEN = r"\p{L}+|\p{N}+|\S"
 MARKER_TOKENS = 2
 
-_CONVERSATION = ["has_id", "id"]
+# A larger conversation is not given to one task.
+_MAX_WHOLE_BYTES, _BYTES_PER_TURN = 1 << 20, 100
 
 
 def format_windows(
@@ -49,37 +50,14 @@ def format_windows(
     """
     if max_tokens < 1 or history_tokens < 0:
         raise ValueError("the budget must be positive, and the history not negative")
-    placed = store(_placed_turns(turns, text_tokens, train_end_marker), "turns")
-    is_system = (F.col("number") == 0) & (F.col("role") == template.SYSTEM)
-    turn = F.struct("number", "start", "end", "rendered", "target_start", "target_end")
-    systems = placed.where(is_system)
-    sizes = measure(store(systems.selectExpr(*_CONVERSATION, "`end` AS reserved"), "system-sizes"))
-    placed = sizes.onto(placed, _CONVERSATION, spread_by=["number"]).fillna({"reserved": 0})
-
-    # A cell leaves one allowance for history, and one for its last turn to run past its end.
-    room = F.greatest(max_tokens - F.col("reserved"), F.lit(1))
-    allowance = F.least(F.lit(history_tokens), F.floor(room / 4))
-    width = F.when(F.col("total") <= max_tokens, room).otherwise(room - 2 * allowance)
-    offset = F.greatest(F.col("start") - F.col("reserved"), F.lit(0))
-    cell = F.floor(offset / width)
-    overruns = F.col("end") - F.col("reserved") > (cell + 1) * width + allowance
-    offered = placed.select(
-        *_CONVERSATION,
-        room.alias("room"),
-        allowance.alias("allowance"),
-        turn.withField("window", 2 * cell + overruns.cast("int")).alias("turn"),
-        is_system.alias("is_system"),
-        F.explode(F.sequence(cell, F.floor((offset + allowance) / width))).alias("cell"),
-    )
-    cells = offered.groupBy(*_CONVERSATION, "cell", "room", "allowance").agg(
-        F.sort_array(F.collect_list(F.when(~F.col("is_system"), F.col("turn")))).alias("near"),
-        F.collect_set("turn.window").alias("windows"),
-    )
-    own_windows = F.filter("windows", lambda window: window >= 2 * F.col("cell"))
-    windows = cells.withColumn("window", F.explode(own_windows))
-    system = turn.withField("window", F.lit(0).cast("long")).alias("system")
-    systems = measure(store(systems.select(*_CONVERSATION, system), "system-turns"))
-    windows = _assembled(systems.onto(windows, _CONVERSATION, spread_by=["window"]))
+    size = F.sum(F.octet_length(text_or_empty()) + _BYTES_PER_TURN).alias("size")
+    huge = turns.groupBy(_conversation()).agg(size).where(F.col("size") > _MAX_WHOLE_BYTES)
+    huge = measure(store(huge.drop("size"), "huge-conversations"))
+    rows = _rendered(turns, text_tokens, train_end_marker)
+    windows = _windows(_placed_whole(huge.filter(rows, "anti")), max_tokens, history_tokens)
+    if huge.count:
+        sliced = _placed_in_slices(huge.filter(rows))
+        windows = windows.union(_windows(sliced, max_tokens, history_tokens))
     return windows.withColumn("over_budget", F.col("n_tokens") > max_tokens)
 
 
@@ -128,42 +106,96 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     )
 
 
-def _placed_turns(
-    turns: DataFrame, text_tokens: Column | None, train_end_marker: bool
-) -> DataFrame:
-    """Each turn rendered, with its `number`, its token range and its conversation's `total`."""
-    counted = F.regexp_count(text_or_empty(), F.lit(TOKEN)) if text_tokens is None else text_tokens
-    rows = turns.select(
-        F.isnotnull("conv_id").alias("has_id"),
-        F.coalesce(F.col("conv_id").cast("long"), F.lit(0)).alias("id"),
-        "turn",
-        F.coalesce("role", F.lit("")).alias("role"),
-        text_or_empty().alias("text"),
+def _conversation() -> Column:
+    """The id as a join key that matches null too."""
+    return F.struct(F.col("conv_id").cast("long").alias("id")).alias("conversation")
+
+
+def _rendered(turns: DataFrame, text_tokens: Column | None, train_end_marker: bool) -> DataFrame:
+    """Each turn `rendered` by the template, with its `tokens`, its target and its `order`."""
+    role, text = F.coalesce("role", F.lit("")), text_or_empty()
+    counted = F.regexp_count(text, F.lit(TOKEN)) if text_tokens is None else text_tokens
+    opening, closing = template.opening(role), template.closing(role)
+    order = F.struct(F.isnull("turn"), "turn", role, F.octet_length(text), F.xxhash64(text))
+    return turns.select(
+        F.col("conv_id").cast("long"),
+        _conversation(),
+        order.alias("order"),
+        role.alias("role"),
+        F.concat(opening, template.escape(text), closing).alias("rendered"),
+        F.when(role == template.ASSISTANT, F.length(opening)).alias("before_target"),
+        (F.lit(0) if train_end_marker else F.length(closing)).alias("after_target"),
         (F.greatest(counted.cast("long"), F.lit(0)) + MARKER_TOKENS).alias("tokens"),
         F.lit(1).alias("turns"),
     )
-    role, text = F.col("role"), F.col("text")
-    # The task that read a row parts its repeats, so that they need not share a slice.
-    ties = F.struct(role, F.octet_length(text), F.xxhash64(text), F.spark_partition_id())
-    order = [F.isnull("turn"), "turn", "ties"]
-    rows = rows.withColumn("ties", ties)
-    rows = with_running_sums(rows, _CONVERSATION, order, ["tokens", "turns"])
-    opening, closing = template.opening(role), template.closing(role)
-    rows = rows.withColumn("rendered", F.concat(opening, template.escape(text), closing))
-    unmasked_end = F.lit(0) if train_end_marker else F.length(closing)
-    return rows.select(
-        *_CONVERSATION,
-        "role",
-        "rendered",
+
+
+def _turn() -> Column:
+    """A rendered turn with its `number` and its range of tokens, from its running sums."""
+    return F.struct(
         (F.col("turns_so_far") - 1).alias("number"),
         (F.col("tokens_so_far") - F.col("tokens")).alias("start"),
         F.col("tokens_so_far").alias("end"),
-        F.col("tokens_total").alias("total"),
-        F.when(role == template.ASSISTANT, F.length(opening)).alias("target_start"),
-        (F.length("rendered") - unmasked_end).alias("target_end"),
+        *("rendered", "before_target", "after_target"),
+        F.lit(0).cast("long").alias("window"),
     )
 
 
+def _is_system_turn() -> Column:
+    return (F.col("turns_so_far") == 1) & (F.col("role") == template.SYSTEM)
+
+
+def _placed_whole(rows: DataFrame) -> DataFrame:
+    """Add the running sums and the `system` turn, with each conversation in one task."""
+    so_far = up_to_here(Window.partitionBy("conv_id").orderBy("order"))
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {f"{amount}_so_far": F.sum(amount).over(so_far) for amount in ("tokens", "turns")}
+    summed = rows.withColumns(sums | {"tokens_total": F.sum("tokens").over(whole)})
+    return summed.withColumn("system", F.first(F.when(_is_system_turn(), _turn())).over(so_far))
+
+
+def _placed_in_slices(rows: DataFrame) -> DataFrame:
+    """Like `_placed_whole`, with each conversation spread over the tasks."""
+    # The task that read a row parts its repeats, so that they need not share a slice.
+    rows = rows.withColumn("task", F.spark_partition_id())
+    summed = with_running_sums(rows, ["conv_id"], ["order", "task"], ["tokens", "turns"])
+    summed = store(summed, "turns")
+    systems = summed.where(_is_system_turn()).select("conversation", _turn().alias("system"))
+    return look_up(summed, systems, ["conversation"], spread_by=["turns_so_far"])
+
+
+def _windows(placed: DataFrame, max_tokens: int, history_tokens: int) -> DataFrame:
+    """Gather the turns of each cell, with those just before it, and make its one or two windows.
+
+    A cell leaves one allowance of the budget for history, and one for its last turn to run past
+    its end. A turn that runs further gets a window of its own.
+    """
+    reserved = F.coalesce("system.end", F.lit(0))
+    room = F.greatest(max_tokens - reserved, F.lit(1))
+    allowance = F.least(F.lit(history_tokens), F.floor(room / 4))
+    width = F.when(F.col("tokens_total") <= max_tokens, room).otherwise(room - 2 * allowance)
+    end = F.col("tokens_so_far") - reserved
+    start = F.greatest(end - F.col("tokens"), F.lit(0))
+    cell = F.floor(start / width)
+    overruns = end > (cell + 1) * width + allowance
+    offered = placed.select(
+        "conv_id",
+        "system",
+        room.alias("room"),
+        allowance.alias("allowance"),
+        _turn().withField("window", 2 * cell + overruns.cast("int")).alias("turn"),
+        _is_system_turn().alias("is_system"),
+        F.explode(F.sequence(cell, F.floor((start + allowance) / width))).alias("cell"),
+    )
+    cells = offered.groupBy("conv_id", "cell", "room", "allowance").agg(
+        F.first("system").alias("system"),
+        F.sort_array(F.collect_list(F.when(~F.col("is_system"), F.col("turn")))).alias("near"),
+        F.collect_set("turn.window").alias("windows"),
+    )
+    own_windows = F.filter("windows", lambda window: window >= 2 * F.col("cell"))
+    return _assembled(cells.withColumn("window", F.explode(own_windows)))
+
+
 def _assembled(windows: DataFrame) -> DataFrame:
     """Choose each window's turns among those `near` its cell, and join and mask them."""
 
@@ -171,13 +203,14 @@ def _assembled(windows: DataFrame) -> DataFrame:
         return turn["window"] == F.col("window")
 
     def masked(so_far: Column, turn: Column) -> Column:
-        at = so_far["chars"]
+        start, end = so_far["chars"], so_far["chars"] + F.length(turn["rendered"])
         span = F.struct(
-            (at + turn["target_start"]).alias("start"), (at + turn["target_end"]).alias("end")
+            (start + turn["before_target"]).alias("start"),
+            (end - turn["after_target"]).alias("end"),
         )
-        is_target = is_own(turn) & turn["target_start"].isNotNull()
+        is_target = is_own(turn) & turn["before_target"].isNotNull()
         spans = F.when(is_target, F.array_append(so_far["spans"], span)).otherwise(so_far["spans"])
-        return F.struct((at + F.length(turn["rendered"])).alias("chars"), spans.alias("spans"))
+        return F.struct(end.alias("chars"), spans.alias("spans"))
 
     own = F.filter("near", is_own)
     first, last = F.array_min(own["start"]), F.array_max(own["end"])
@@ -192,7 +225,7 @@ def _assembled(windows: DataFrame) -> DataFrame:
     )
     tokens = F.aggregate("turns", F.lit(0).cast("long"), lambda n, of: n + of["end"] - of["start"])
     return chosen.select(
-        F.when(F.col("has_id"), F.col("id")).alias("conv_id"),
+        "conv_id",
         F.array_min(F.filter("turns", is_own)["number"]).alias("first_turn"),
         F.array_join("turns.rendered", "").alias("text"),
         F.aggregate("turns", unmasked, masked)["spans"].alias("loss_spans"),

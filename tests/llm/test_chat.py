@@ -11,7 +11,7 @@ from riskframe.llm import chat
 from riskframe.llm.chat_template import CONTROL_STRINGS
 from riskframe.sources.tables import local_table
 from tests.llm.corpus import prose, with_clashes
-from tests.support import rows_by, rows_of
+from tests.support import assert_same_rows, rows_by, rows_of
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 BUDGET, HISTORY = 120, 25
@@ -71,10 +71,24 @@ def test_every_turn_and_target_is_read_back_once(windows):
     _assert_round_trip(windows)
 
 
-def test_so_it_is_with_a_budget_that_no_turn_fits(spark, at_scale):
+def test_ordinary_conversations_are_shuffled_once_and_without_python(windows, capsys):
+    chat.conversation_digests(windows).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1 and "Python" not in plan
+
+
+def test_the_round_trip_holds_with_a_budget_that_no_turn_fits(spark):
     _assert_round_trip(chat.format_windows(local_table(spark, TURNS, SCHEMA), 1, 0))
 
 
+def test_conversations_spread_over_the_tasks_get_the_same_windows(
+    spark, windows, at_scale, monkeypatch
+):
+    monkeypatch.setattr(chat, "_MAX_WHOLE_BYTES", 800)
+    spread = chat.format_windows(local_table(spark, TURNS, SCHEMA), BUDGET, HISTORY)
+    assert_same_rows(rows_of(spread), rows_of(windows))
+
+
 def test_windows_keep_the_budget_and_the_system_turn(windows):
     rows = rows_of(windows)
     assert all(row["n_tokens"] <= BUDGET for row in rows if not row["over_budget"])
