@@ -1,6 +1,7 @@
 """Handing results on: tables through the shared checkpoint folder, and models by broadcast."""
 
 import pickle
+from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import Any
 
@@ -10,16 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.session import with_setting
 from riskframe.sources.scratch import stage
 
-_DISCARD_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    # Later steps recover from the table, so the shuffle files behind it, which can be as large as
+    # the corpus, would only hold disk until the next garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Python workers keep the memory of their largest batch while later steps need it.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 
 
 def store(df: DataFrame, label: str) -> DataFrame:
-    """Write a scratch table, and let Spark discard the shuffle files that led to it.
-
-    Later steps recover from the table, so those files, which can be as large as the corpus,
-    would only hold disk until the next garbage collection.
-    """
-    with with_setting(df.sparkSession, _DISCARD_SHUFFLES, "true"):
+    """Write a scratch table and read it, holding as little disk and memory as possible after."""
+    with ExitStack() as settings:
+        for name, value in _WHILE_STORING.items():
+            settings.enter_context(with_setting(df.sparkSession, name, value))
         return stage(df, label)
 
 
