@@ -119,7 +119,11 @@ class JaccardJoin:
         return self._links(entries, buckets.where("probes > 0"), F.col("group") != F.col("largest"))
 
     def _links(self, entries: DataFrame, buckets: DataFrame, is_probe: Column) -> DataFrame:
-        """Count the overlap of each candidate pair fragment by fragment, and sum it."""
+        """Count the overlap of each candidate pair fragment by fragment, and sum it.
+
+        A hub is a hot key among the pairs. Both sides of each join with the segments are shuffled
+        just for that join, which lets adaptive execution split the hub's partition between tasks.
+        """
         entries = measure(store(buckets, "buckets")).onto(entries, ["token"], ["set_key"], "inner")
         pairs = _candidates(entries.withColumn("is_probe", is_probe), self.min_percent)
         in_both = F.map_zip_with("of_left", "of_right", lambda _, a, b: F.when(a == b, a))
