@@ -8,7 +8,7 @@ import pytest
 
 from riskframe.llm import jaccard
 from riskframe.llm.components import connected_components
-from riskframe.llm.stored import store
+from riskframe.operators.lookups import measure
 from riskframe.sources.tables import local_table
 from tests.llm.corpus import (
     ODD_DOCS,
@@ -115,6 +115,6 @@ def test_a_threshold_of_nothing_is_refused(spark):
 def test_components_of_a_long_path_and_a_hub(spark):
     path = random.Random(2).sample(range(100), 100)
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(200, 500)), (7, 7), (None, 3)]
-    roots = connected_components(store(local_table(spark, links, "a long, b long"), "links")).rows
+    roots = connected_components(measure(local_table(spark, links, "a long, b long"))).rows
     expected = dict.fromkeys(range(1, 100), 0) | dict.fromkeys([*range(201, 500), 999], 200)
     assert sorted(roots.collect()) == sorted(expected.items())
