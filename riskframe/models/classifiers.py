@@ -81,8 +81,9 @@ class TrainingSet:
         return half / self.negatives, half / self.positives
 
     def vectors(self) -> DataFrame:
-        """The label and input vector of each row, wherever the row lies."""
-        return self.encoding.with_vector(self.rows).select("label", VECTOR)
+        """The label and input vector of each row. Small files are combined, without a shuffle."""
+        encoded = self.encoding.with_vector(self.rows).select("label", VECTOR)
+        return encoded.coalesce(self._tasks(_MIN_TASK_ROWS))
 
     def placed_vectors(self, min_task_rows: int = _MIN_TASK_ROWS) -> DataFrame:
         """Like `vectors`, but in even tasks, placed and ordered by id, and checkpointed.
@@ -90,11 +91,14 @@ class TrainingSet:
         Trees draw their samples task by task. The number of tasks follows from the number of rows
         alone, so a seed gives the same model on every cluster and after a lost executor.
         """
-        size = self.negatives + self.positives
-        tasks = math.ceil(max(math.sqrt(size / min_task_rows), size / _MAX_TASK_ROWS))
+        tasks = self._tasks(min_task_rows)
         encoded = self.encoding.with_vector(self.rows).select("id", "label", VECTOR)
         return checkpoint(encoded.repartition(tasks, "id").sortWithinPartitions("id").drop("id"))
 
+    def _tasks(self, min_task_rows: int) -> int:
+        size = self.negatives + self.positives
+        return math.ceil(max(math.sqrt(size / min_task_rows), size / _MAX_TASK_ROWS))
+
 
 @dataclass(frozen=True)
 class Classifier:
