@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.columns import ROW, content_key, packed, text_or_empty, unpacked, word_count
 from riskframe.llm.stored import store
-from riskframe.operators.lookups import measure
+from riskframe.operators.lookups import Measured, measure
 from riskframe.operators.ordered import with_row_number, with_running_sums
 
 MAX_COPIES = 3
@@ -22,6 +22,8 @@ SEED = 42
 
 _PLAN = ("size", "source_size", "target", "inclusion", "copies", "taken")
 
+_LEAST_LIKING = 1e-9
+
 Preference = Callable[[Column], Column]
 
 
@@ -52,7 +54,7 @@ def plan_mix(
     A `target` stops at `max_copies` times its `source_size`, and the excess is shared again. A
     document has `size` words, of which the mix has `taken` all copies. `inclusion` is its chance
     of one copy beyond the certain ones, in proportion to `preference(size)`, which may also read
-    other columns, such as a quality score.
+    other columns, such as a quality score. A chance stops at 1, and its excess raises the others.
 
     Null is a source like any other. A source without a positive weight gives nothing, and of
     repeated weights the greatest counts. A null or empty text has size 0. Documents without a
@@ -84,18 +86,18 @@ def _planned(
     seed: int,
 ) -> DataFrame:
     size = word_count(text_or_empty())
+    liking = F.nanvl(preference(size).cast("double"), F.lit(0.0))
     rows = packed(
         docs,
         source=_source_key(),
         size=size,
-        liking=F.greatest(F.nanvl(preference(size).cast("double"), F.lit(0.0)), F.lit(1e-9)),
+        liking=F.greatest(liking, F.lit(_LEAST_LIKING)) / _LEAST_LIKING,
         draw=(F.shiftrightunsigned(content_key(seed), 12) + 0.5) / 2.0**52,
     )
     sizes = store(rows.drop(ROW), "sizes")
-    # Summed as decimals, so that the ranks do not depend on the order of the rows.
-    mass = F.sum((F.col("liking") * F.col("size")).cast("decimal(28, 9)")).cast("double")
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), mass.alias("mass"))
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = measure(store(_with_targets(sources, weights, budget_share, max_copies), "targets"))
+    sources = measure(store(_with_scale(sources, sizes), "scales"))
 
     ranked = _with_rank(sources.onto(sizes, ["source"], spread_by=["draw"])).where("rest > 0")
     steps = ranked.groupBy("source", "rest", "rank").agg(F.sum("size").alias("words"))
@@ -146,9 +148,25 @@ def _with_targets(
     return sources.rows.withColumns(split).drop("weight", "limit", "corpus")
 
 
+def _with_scale(sources: Measured, sizes: DataFrame) -> DataFrame:
+    """Add the `scale` from liking to chance at which a source expects to draw its `rest`.
+
+    Were all documents above some liking certain, the others would share what remains at some
+    scale. As with the targets, the true one is the greatest of these.
+    """
+    steps = sizes.groupBy("source", "liking").agg(F.sum("size").alias("words"))
+    # Summed as whole numbers, so that the ranks do not depend on the order of the rows.
+    steps = steps.withColumn("mass", (F.col("liking") * F.col("words")).cast("decimal(38, 0)"))
+    summed = with_running_sums(steps, ["source"], ["liking"], ["words", "mass"])
+    words_left = F.col("rest") - (F.col("words_total") - F.col("words_so_far"))
+    scale = F.max(F.try_divide(words_left, F.col("mass_so_far").cast("double")))
+    by_source = sources.onto(summed, ["source"], spread_by=["liking"]).groupBy(sources.rows.columns)
+    return by_source.agg(F.coalesce(scale, F.lit(0.0)).alias("scale"))
+
+
 def _with_rank(rows: DataFrame) -> DataFrame:
     """Add `inclusion` and the Pareto `rank`: 0 for a certain document, null for an excluded one."""
-    share = F.coalesce(F.try_divide(F.col("rest") * F.col("liking"), "mass"), F.lit(0.0))
+    share = F.col("scale") * F.col("liking")
     inclusion, draw = F.col("inclusion"), F.col("draw")
     rank = draw / (1 - draw) * F.try_divide(1 - inclusion, inclusion)
     return rows.withColumn("inclusion", F.least(share, F.lit(1.0))).withColumn("rank", rank)

@@ -81,6 +81,28 @@ def test_documents_are_drawn_as_often_as_their_unequal_chances_say(spark):
         assert drawn == pytest.approx(inclusion, abs=0.025)
 
 
+def test_what_certain_documents_cannot_take_raises_the_chances_of_the_others(spark):
+    # The best tenth is certain at once, and the next one only after it has shared their excess.
+    chances = {1000: 1, 20: 1, 3: 0.6, 1: 0.2}
+    merits = [1000, 20, 3, 3, 3, 3, 1, 1, 1, 1]
+    corpus = [(n, "a b", "only", merits[n % 10]) for n in range(10_000)]
+    docs = documents(spark, corpus, ", source string, merit int")
+    weights = _weights(spark, [("only", 1.0)])
+    planned = mixing.plan_mix(docs, weights, 0.52, preference=lambda _: F.col("merit"))
+    rates = planned.groupBy("merit").agg(F.avg("inclusion"), F.avg("copies")).collect()
+    assert {merit: inclusion for merit, inclusion, _ in rates} == pytest.approx(chances)
+    assert {merit: drawn for merit, _, drawn in rates} == pytest.approx(chances, abs=0.025)
+
+
+def test_the_chances_of_each_source_add_up_to_its_target(plan):
+    expected, targets = Counter(), {}
+    for row in plan:
+        whole = row["target"] // (row["source_size"] or 1)
+        expected[row["source"]] += (whole + row["inclusion"]) * row["size"]
+        targets[row["source"]] = row["target"]
+    assert dict(expected) == pytest.approx(targets)
+
+
 def test_no_documents_mix_to_none(spark):
     docs = documents(spark, [], ", source string")
     assert mixing.plan_mix(docs, mixing.cyclic_weights(docs, (5, 2, 1))).collect() == []
