@@ -1,13 +1,15 @@
 """Each corpus operator with its usual settings, applied to a folder of tables.
 
-The tables are `documents` (doc_id, text, lang, source), `benchmark` (item_id, text) and `labels`
-(doc_id, quality, toxic). The classifiers hold a fold of the documents out, to be measured on.
+The tables are `documents` (doc_id, text, lang, source), `benchmark` (item_id, text), `labels`
+(doc_id, quality, toxic) and `conversations` (conv_id, turn, role, text). The classifiers hold a
+fold of the documents out, to be measured on.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm import quality_rules
+from riskframe.llm.chat import format_windows
 from riskframe.llm.decontamination import find_contamination
 from riskframe.llm.jaccard import near_duplicate_groups
 from riskframe.llm.language import LanguageModel
@@ -45,6 +47,11 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def chat_windows(spark: SparkSession, tables: str) -> DataFrame:
+    """The conversations as training windows within a token budget, with their loss masks."""
+    return format_windows(read_table(spark, tables, "conversations"))
+
+
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Each document without the passages that occurred earlier, and where its repeats were."""
     found = remove_repeated_passages(_texts(spark, tables))
@@ -59,6 +66,13 @@ def rule_verdicts(spark: SparkSession, tables: str, output: str | None = None) -
     return judged.select(*leading, base_failed, "kept", "failure_bits", "policy_version")
 
 
+def rule_contributions(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """The documents that each rule of each policy rejects, and those that only it rejects."""
+    policies = quality_rules.BASE, quality_rules.STANDARD, quality_rules.STRICT
+    ledger = quality_rules.write_ledger(_texts(spark, tables), output)
+    return quality_rules.rule_ablations(ledger, policies)
+
+
 def corpus_shards(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write the documents as shards, and tell from the files where each one lies."""
     docs = read_table(spark, tables, "documents")
