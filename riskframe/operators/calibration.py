@@ -1,55 +1,31 @@
 """Platt scaling: the line in log odds that turns scores into observed rates, for every group.
 
 All groups are fitted together by Newton's method. One aggregation over the distinct scores gives
-every group's gradient and curvature, so the number of passes does not grow with the groups.
+every group's gradient and curvature, so the number of passes does not grow with the groups. The
+lines are a stored table between the passes, so there may be any number of them.
 """
 
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import replace
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from riskframe.functions.numbers import logit, sigmoid
+from riskframe.operators.lookups import Measured, measure
 from riskframe.operators.roc import score_counts
 from riskframe.sources.scratch import stage
-from riskframe.sources.tables import collect_bounded, local_table
 
 log = logging.getLogger(__name__)
 
-MAX_GROUPS = 100_000
-
 _MAX_PASSES = 100
 _STEP_TOLERANCE = 1e-6
 _LOSS_NOISE = 1e-11
 
-
-@dataclass
-class _Search:
-    """One group's line, as its level at the mean log odds and its slope."""
-
-    center: float
-    line: np.ndarray
-    step: np.ndarray = field(default_factory=lambda: np.zeros(2))
-    loss: float = math.inf
-    converged: bool = False
-
-    def trial(self) -> list[float]:
-        return (self.line + self.step).tolist()
-
-    def advance(self, at_trial: Row) -> None:
-        """Move to the trial line and aim anew, or try half the step if the fit got worse."""
-        if at_trial.loss > self.loss * (1 + _LOSS_NOISE):
-            self.step = self.step / 2
-            return
-        self.line, self.loss = self.line + self.step, at_trial.loss
-        curvature = [[at_trial.h00, at_trial.h01], [at_trial.h01, at_trial.h11]]
-        self.step = np.linalg.solve(curvature, [at_trial.g0, at_trial.g1])
-        self.converged = bool(np.all(abs(self.step) <= _STEP_TOLERANCE * (1 + abs(self.line))))
+# A line is its level at the group's mean log odds, and its slope.
+_PARTS = ("level", "slope")
 
 
 def fit_calibration(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -61,39 +37,23 @@ def fit_calibration(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         {"rows": F.col("positives") + F.col("negatives"), "z": logit(F.col("score"))}
     )
     counts = stage(counts.withColumn("group", F.struct(*by)).drop(*by), "score-counts")
-    summaries = _summarize(counts)
-    groups = collect_bounded(summaries, MAX_GROUPS, "groups to calibrate")
-    searches = {
-        row.group: _Search(row.center, np.array([_log_odds(row.positive_rate), 0.0]))
-        for row in groups
-        if row.overlaps
-    }
+    lines = _stored(_flat_lines(counts))
     for _ in range(_MAX_PASSES):
-        running = {group: search for group, search in searches.items() if not search.converged}
-        if not running:
+        if not lines.totals["moving"]:
             break
-        for row in _evaluate(counts, running):
-            running[row.group].advance(row)
+        lines = _stored(_advanced(lines.rows, _evaluate(counts, lines)))
     else:
         log.warning("calibration stopped after %d passes without converging", _MAX_PASSES)
+    intercept = (F.col("level") - F.col("slope") * F.col("center")).alias("intercept")
+    return lines.rows.select("group.*", "n", "mean_score", "positive_rate", "slope", intercept)
 
-    def line_of(group: Row) -> tuple:
-        if group not in searches:
-            return None, None
-        level, slope = searches[group].trial()
-        return slope, level - slope * searches[group].center
-
-    figures = summaries.select("group.*", "n", "mean_score", "positive_rate").schema
-    rows = [(*g.group, g.n, g.mean_score, g.positive_rate, *line_of(g.group)) for g in groups]
-    schema = StructType([*figures]).add("slope", "double").add("intercept", "double")
-    return local_table(scored.sparkSession, rows, schema)
 
+def _stored(lines: DataFrame) -> Measured:
+    return measure(stage(lines, "lines"), moving=F.count_if("is_moving"))
 
-def _log_odds(rate: float) -> float:
-    return math.log(rate / (1 - rate))
 
-
-def _summarize(counts: DataFrame) -> DataFrame:
+def _flat_lines(counts: DataFrame) -> DataFrame:
+    """Each group's figures and first line, with the step that led there and the loss before it."""
     rows, z = F.col("rows"), F.col("z")
     of_1, of_0 = (F.when(F.col(name) > 0, z) for name in ("positives", "negatives"))
     overlaps = (F.max(of_1) > F.min(of_0)) & (F.max(of_0) > F.min(of_1))
@@ -102,16 +62,18 @@ def _summarize(counts: DataFrame) -> DataFrame:
         (F.sum(rows * F.col("score")) / F.sum(rows)).alias("mean_score"),
         (F.sum("positives") / F.sum(rows)).alias("positive_rate"),
         (F.sum(rows * z) / F.sum(rows)).alias("center"),
-        overlaps.alias("overlaps"),
+        F.when(overlaps, F.log(F.sum("positives")) - F.log(F.sum("negatives"))).alias("level"),
+        F.when(overlaps, 0.0).alias("slope"),
+        *(F.lit(0.0).alias(f"{part}_step") for part in _PARTS),
+        F.lit(math.inf).alias("loss_before"),
+        overlaps.alias("is_moving"),
     )
 
 
-def _evaluate(counts: DataFrame, searches: dict[Row, _Search]) -> list[Row]:
-    """Each group's log loss, gradient and curvature at its trial line."""
-    schema = StructType([counts.schema["group"]])
-    schema = schema.add("center", "double").add("level", "double").add("slope", "double")
-    trials = [(group.asDict(), of.center, *of.trial()) for group, of in searches.items()]
-    joined = counts.join(F.broadcast(local_table(counts.sparkSession, trials, schema)), "group")
+def _evaluate(counts: DataFrame, lines: Measured) -> DataFrame:
+    """The log loss, gradient and curvature at each line that is still moving."""
+    moving = replace(lines, rows=lines.rows.where("is_moving").select("group", "center", *_PARTS))
+    joined = moving.onto(counts, ["group"], spread_by=["score"], how="inner")
     x, rows, positives = F.col("z") - F.col("center"), F.col("rows"), F.col("positives")
     margin = F.col("level") + F.col("slope") * x
     residual = positives - rows * sigmoid(margin)
@@ -126,4 +88,27 @@ def _evaluate(counts: DataFrame, searches: dict[Row, _Search]) -> list[Row]:
         "h01": weight * x,
         "h11": weight * x * x,
     }
-    return joined.groupBy("group").agg(*(F.sum(t).alias(n) for n, t in terms.items())).collect()
+    return joined.groupBy("group").agg(*(F.sum(t).alias(n) for n, t in terms.items()))
+
+
+def _advanced(lines: DataFrame, fits: DataFrame) -> DataFrame:
+    """Each line after a Newton step, or after taking back half of a step that made it worse."""
+    is_worse = F.col("loss") > F.col("loss_before") * (1 + _LOSS_NOISE)
+    changes = {"loss_before": F.when(~is_worse, F.col("loss")).otherwise(F.col("loss_before"))}
+    is_moving = is_worse
+    for part, newton in zip(_PARTS, _newton_step(), strict=True):
+        now, half = F.col(part), F.col(f"{part}_step") / 2
+        changes[part] = F.when(is_worse, now - half).when(~is_worse, now + newton).otherwise(now)
+        changes[f"{part}_step"] = F.when(is_worse, half).otherwise(newton)
+        is_moving |= F.abs(newton) > _STEP_TOLERANCE * (1 + F.abs(now))
+    moved = lines.join(fits, "group", "left").withColumns(changes | {"is_moving": is_moving})
+    return moved.select(lines.columns)
+
+
+def _newton_step() -> tuple[Column, Column]:
+    g0, g1, h00, h01, h11 = map(F.col, ("g0", "g1", "h00", "h01", "h11"))
+    determinant = h00 * h11 - h01 * h01
+    return (
+        F.try_divide(h11 * g0 - h01 * g1, determinant),
+        F.try_divide(h00 * g1 - h01 * g0, determinant),
+    )

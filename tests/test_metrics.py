@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from riskframe.operators import metrics, roc
+from riskframe.operators import lookups, metrics, roc
 from riskframe.operators.calibration import fit_calibration
 from riskframe.plans import quality, quality_sql
 from riskframe.sources.tables import local_table
@@ -100,6 +100,26 @@ def test_calibration_finds_the_line_of_greatest_likelihood(spark, scored):
         assert [line["slope"], line["intercept"]] == pytest.approx(exact, rel=1e-7)
 
 
+def test_any_number_of_groups_is_calibrated_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", -1)
+    # In each group, null included, a score with the odds 1/4 meets the odds 1/2, and 4 meets 2.
+    rows = spark.range(100_001).selectExpr(
+        "nullif(id, 0) AS model",
+        "stack(6, .2d, 0, .2d, 0, .2d, 1, .8d, 0, .8d, 1, .8d, 1) AS (score, label)",
+    )
+    lines = fit_calibration(rows, ["model"]).toPandas()
+    assert len(lines) == 100_001
+    assert np.allclose(lines.slope, 0.5) and np.allclose(lines.intercept, 0)
+
+
+def test_calibration_takes_back_a_step_that_overshoots(spark):
+    cells = {(0, 0.5): 2000, (1, 0.5): 2, (0, 0.9): 1, (1, 0.9): 3}
+    rows = [("m", *cell) for cell, size in cells.items() for _ in range(size)]
+    table = local_table(spark, rows, "model string, label int, score double")
+    line = fit_calibration(table, ["model"]).first()
+    assert (line.intercept, line.slope) == pytest.approx((-np.log(1000), np.log(3000) / np.log(9)))
+
+
 def test_calibrated_scores_average_to_the_default_rate(spark, tables):
     lines = quality.recalibrate_scores(spark, tables).toPandas().dropna()
     rows = quality.read_labelled_scores(spark, tables).toPandas().merge(lines)
