@@ -3,6 +3,7 @@
 import logging
 import math
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 
 from riskframe.errors import UnusableDataError
 from riskframe.models.encoding import VECTOR, Encoding
+from riskframe.operators.splitting import TEST, with_side
 from riskframe.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
-from riskframe.sources.scratch import checkpoint
+from riskframe.sources.scratch import checkpoint, stage
 from riskframe.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -40,7 +42,11 @@ _MIN_TASK_ROWS, _MIN_FOREST_TASK_ROWS, _MAX_TASK_ROWS = 10_000, 1_000, 500_000
 
 @dataclass(frozen=True)
 class Settings:
-    """The hyperparameters of the candidates."""
+    """The hyperparameters of the candidates.
+
+    Every model is fitted on all training rows. The forest caches about 8 bytes per row and tree;
+    where that is too much, `max_tree_rows` fits both tree models on a sample of that many rows.
+    """
 
     seed: int = 42
     penalty: float = 1.0
@@ -52,6 +58,7 @@ class Settings:
     boosting_depth: int = 6
     boosting_step: float = 0.3
     boosting_bins: int = 32
+    max_tree_rows: int | None = None
 
 
 DEFAULT_SETTINGS = Settings()
@@ -75,6 +82,15 @@ class TrainingSet:
         encoding = encoding or Encoding.fit(train, NUMERIC_FEATURES, CATEGORICAL_FEATURES)
         return cls(encoding, train, counts[0], counts[1])
 
+    def at_most(self, rows: int | None, seed: int) -> "TrainingSet":
+        """A repeatable sample of so many rows, with the same class shares and encoding."""
+        size = self.negatives + self.positives
+        if rows is None or rows >= size:
+            return self
+        log.info("fitting on a sample of %d of the %d training rows", rows, size)
+        drawn = with_side(self.rows, "id", "label", Fraction(rows) / size, seed)
+        return self.of(stage(drawn.where(F.col("side") == TEST), "sample"), self.encoding)
+
     def balanced_weights(self) -> tuple[float, float]:
         """Weights of label 0 and 1 that average 1 and give both classes the same total."""
         half = (self.negatives + self.positives) / 2
@@ -168,6 +184,7 @@ def fit_random_forest(data: TrainingSet, settings: Settings = DEFAULT_SETTINGS)
         cacheNodeIds=True,
         **_COLUMNS,
     )
+    data = data.at_most(settings.max_tree_rows, settings.seed)
     vectors = data.placed_vectors(_MIN_FOREST_TASK_ROWS)
     model = forest.fit(_weighted(vectors, *data.balanced_weights()))
     return Classifier(RANDOM_FOREST, data.encoding, model)
@@ -186,6 +203,7 @@ def fit_boosted_trees(data: TrainingSet, settings: Settings = DEFAULT_SETTINGS)
         seed=settings.seed,
         **_COLUMNS,
     )
+    data = data.at_most(settings.max_tree_rows, settings.seed)
     model = boosting.fit(_weighted(data.placed_vectors(), 1, data.negatives / data.positives))
     return Classifier(TREE_BOOSTING, data.encoding, model)
 

@@ -1,6 +1,7 @@
 """The logistic fits against their exact minima, and the tree models on held-out loans."""
 
 import hashlib
+from dataclasses import replace
 from unittest.mock import patch
 
 import numpy as np
@@ -10,7 +11,12 @@ from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from riskframe.errors import UnusableDataError
-from riskframe.models.classifiers import TrainingSet, fit_logistic, fit_random_forest
+from riskframe.models.classifiers import (
+    TrainingSet,
+    fit_boosted_trees,
+    fit_logistic,
+    fit_random_forest,
+)
 from riskframe.models.encoding import Encoding
 from riskframe.operators import lookups
 from riskframe.plans import experiments, preparation, training
@@ -112,6 +118,19 @@ def test_the_forest_is_the_same_on_any_number_of_cores(spark, tables):
     assert len(forests) == 1
 
 
+def test_the_trees_are_fitted_on_a_sample_only_if_asked(spark):
+    rows = spark.range(1000).selectExpr(
+        "id", "int(id % 5 = 0) AS label", "double(id) AS size", "string(id % 3) AS kind"
+    )
+    data = TrainingSet.of(rows, Encoding.fit(rows, ["size"], ["kind"]))
+    assert data.at_most(FEW_TREES.max_tree_rows, 1) is data.at_most(1000, 1) is data
+    sample = data.at_most(500, FEW_TREES.seed)
+    assert (sample.negatives, sample.positives, sample.rows.count()) == (400, 100, 500)
+    for fit in (fit_random_forest, fit_boosted_trees):
+        fits = fit(data, replace(FEW_TREES, max_tree_rows=500)), fit(sample, FEW_TREES)
+        assert_same_rows(*(rows_of(fitted.with_probability(rows)) for fitted in fits))
+
+
 def test_training_needs_both_outcomes(spark, own_tables):
     add_rows(
         own_tables,
