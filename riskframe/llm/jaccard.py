@@ -77,6 +77,20 @@ class JaccardJoin:
         links = self._links_across(self.prefixes.withColumn("group", F.col("set_key")))
         return links.select("left", "right", "shared", "jaccard")
 
+    def link_counts(self) -> DataFrame:
+        """`members` with `n_links`, the number of other rows that each is linked with.
+
+        Copies are counted without being paired, and a blank text has 0. It costs what `links` does.
+        """
+        copies = measure(store(self.members.where("size > 0").groupBy("set_key").count(), "copies"))
+        ends = self.links().select(F.stack(F.lit(2), "left", "right", "right", "left"))
+        partners = copies.onto(store(ends.toDF("own", "set_key"), "links"), ["set_key"], ["own"])
+        others = copies.rows.withColumn("count", F.col("count") - 1)
+        sums = others.union(partners.select("own", "count")).groupBy("set_key")
+        sums = sums.agg(F.sum("count").alias("n_links")).where("n_links > 0")
+        counted = measure(store(sums, "link-counts")).onto(self.members, ["set_key"], ["row_key"])
+        return counted.fillna({"n_links": 0})
+
     def groups(self) -> DataFrame:
         """`members` with `leader`: the `doc_id` and `row_key` of the first row that links reach.
 

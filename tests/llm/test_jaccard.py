@@ -81,17 +81,30 @@ def test_small_tiles_and_salted_joins_change_nothing(spark, at_scale, monkeypatc
     assert Counter(map(tuple, groups.collect())) == _expected(CORPUS[:200], 3, 88)
 
 
-def test_every_link_between_different_sets_is_listed_with_its_overlap(spark):
-    rows = CORPUS[:240]
-    join = jaccard.JaccardJoin.of(documents(spark, rows))
+@pytest.fixture(scope="module")
+def joined(spark) -> tuple[jaccard.JaccardJoin, list[tuple]]:
+    """The join of rows whose ids are their numbers, and the links among all their pairs."""
+    texts = [text for _, text in CORPUS[:240] + ODD_DOCS[:6]]
+    join = jaccard.JaccardJoin.of(documents(spark, enumerate(texts)))
+    return join, _links([_shingles(text, 5) for text in texts], 80)
+
+
+def test_every_link_between_different_sets_is_listed_with_its_overlap(joined):
+    join, pairs = joined
     key_of = {row.doc_id: row.set_key for row in join.members.collect()}
-    pairs = _links([_shingles(text, 5) for _, text in rows], 80)
     across = [(key_of[a], key_of[b], n) for a, b, n in pairs if key_of[a] != key_of[b]]
     expected = {(frozenset(keys), n) for *keys, n in across}
     found = [(frozenset((row.left, row.right)), row.shared) for row in join.links().collect()]
     assert Counter(found) == Counter(expected)
 
 
+def test_each_row_counts_its_links_with_copies_and_near_copies(joined):
+    join, pairs = joined
+    ends = Counter(end for a, b, _ in pairs for end in (a, b))
+    found = sorted(join.link_counts().select("doc_id", "n_links").collect())
+    assert found == [(number, ends[number]) for number in range(246)]
+
+
 def test_one_row_of_each_group_stays(spark):
     kept = jaccard.drop_near_duplicates(with_clashes(documents(spark, CORPUS)))
     rows = rows_of(kept)
