@@ -5,14 +5,19 @@ All but the last return the columns that they were given, whatever their names,
 none. The stages hand over through Parquet tables in the shared checkpoint folder.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.errors import OutputTakenError
 from riskframe.llm.decontamination import drop_contaminated
 from riskframe.llm.jaccard import drop_near_duplicates
 from riskframe.llm.jobs import SOURCE_WEIGHTS
 from riskframe.llm.mixing import cyclic_weights, mix_sources
 from riskframe.llm.quality_rules import drop_rejected
-from riskframe.llm.sharding import write_shards
+from riskframe.llm.sharding import shard_manifest, write_shards
+from riskframe.session import build_session
+from riskframe.sources import files
 from riskframe.sources.scratch import new_folder, stage
 from riskframe.sources.tables import read_table
 
@@ -37,9 +42,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
-def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def shard(spark: SparkSession, docs: DataFrame, sf_dir: str, path: str | None = None) -> DataFrame:
     """Write every row, repeats included, to shards of bounded size, and add where it lies."""
-    return write_shards(docs, new_folder(spark, "shards"))
+    return write_shards(docs, path or new_folder(spark, "shards"))
 
 
 STAGES = [
@@ -51,10 +56,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the table `documents` through all stages, and return the rows of the shards."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Take the table `documents` through all stages, and return the rows of the shards.
+
+    The shards go to `output`, a path that does not exist yet, or else to the checkpoint folder.
+    """
+    if output and files.exists(spark, output):
+        raise OutputTakenError(f"{output} exists already; name another output")
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, write) = STAGES
     for name, step in filters:
         docs = stage(step(spark, docs, sf_dir), name)
-    return write(spark, docs, sf_dir)
+    return write(spark, docs, sf_dir, output)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="the folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="a new path for the shards")
+    options = parser.parse_args()
+    shard_manifest(run(build_session(), options.tables, options.output)).show()
+
+
+if __name__ == "__main__":
+    main()
