@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from riskframe.errors import OutputTakenError
 from riskframe.sources.scratch import stage
 from tests.llm.corpus import (
     ODD_DOCS,
@@ -14,7 +15,8 @@ from tests.llm.corpus import (
     prose,
     with_clashes,
 )
-from tests.support import add_rows, rows_of
+from tests.failures import losing_shuffles
+from tests.support import add_rows, assert_same_rows, rows_of, stored_rows
 
 CLEAN = [(n, prose(n, 200), ("a", "b", None)[n % 3]) for n in range(60)]
 JUNK, COPY, NEAR_COPY, LEAK = 100, 101, 102, 103
@@ -26,12 +28,18 @@ PLANTED = [
 ]
 
 
-@pytest.fixture
-def folder(tmp_path) -> str:
-    add_rows(tmp_path, "benchmark", [{"item_id": 1, "text": prose(999, 30)}, {}])
+@pytest.fixture(scope="module")
+def folder(tmp_path_factory) -> str:
+    path = tmp_path_factory.mktemp("planted")
+    add_rows(path, "benchmark", [{"item_id": 1, "text": prose(999, 30)}, {}])
     names = ("doc_id", "text", "source")
-    add_rows(tmp_path, "documents", [dict(zip(names, row)) for row in CLEAN + PLANTED])
-    return str(tmp_path)
+    add_rows(path, "documents", [dict(zip(names, row)) for row in CLEAN + PLANTED])
+    return str(path)
+
+
+@pytest.fixture(scope="module")
+def whole_run(spark, folder) -> list[dict]:
+    return rows_of(corpus_pipeline.run(spark, folder))
 
 
 def test_each_stage_removes_its_own_cases_and_keeps_all_columns(spark, folder):
@@ -52,11 +60,21 @@ def test_each_stage_removes_its_own_cases_and_keeps_all_columns(spark, folder):
     assert sharded == mixed
 
 
-def test_a_whole_run_gives_each_source_its_share(spark, folder):
-    rows = corpus_pipeline.run(spark, folder).collect()
-    shares = Counter(row.source for row in rows)
+def test_a_whole_run_gives_each_source_its_share(whole_run):
+    shares = Counter(row["source"] for row in whole_run)
     assert [shares["a"], shares["b"], shares[None]] == pytest.approx([37.5, 15, 7.5], abs=0.5)
-    assert all(row.doc_id < 60 and row.shard_id for row in rows)
+    assert all(row["doc_id"] < 60 and row["shard_id"] for row in whole_run)
+
+
+def test_the_same_shards_are_written_while_shuffles_are_lost(spark, folder, output, whole_run):
+    with losing_shuffles(spark):
+        corpus_pipeline.run(spark, folder, str(output))
+    assert_same_rows(stored_rows(output), whole_run)
+
+
+def test_a_taken_output_is_refused_before_any_stage_runs(spark, tmp_path):
+    with pytest.raises(OutputTakenError):
+        corpus_pipeline.run(spark, str(tmp_path / "no tables"), str(tmp_path))
 
 
 def test_every_stage_passes_an_empty_table_on(spark, folder):
