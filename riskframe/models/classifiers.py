@@ -57,6 +57,7 @@ class Settings:
     boosting_trees: int = 300
     boosting_depth: int = 6
     boosting_step: float = 0.3
+    boosting_min_leaf: int = 100
     boosting_bins: int = 32
     max_tree_rows: int | None = None
 
@@ -193,12 +194,15 @@ def fit_random_forest(data: TrainingSet, settings: Settings = DEFAULT_SETTINGS)
 def fit_boosted_trees(data: TrainingSet, settings: Settings = DEFAULT_SETTINGS) -> Classifier:
     """Gradient-boosted trees for log loss, with label 1 weighted up to match label 0.
 
-    MLlib cuts the rounds' lineage with checkpoints in the shared folder.
+    MLlib puts no penalty on the values of leaves, so only their least size keeps the trees from
+    learning single loans by heart. It cuts the rounds' lineage with checkpoints in the shared
+    folder.
     """
     boosting = GBTClassifier(
         maxIter=settings.boosting_trees,
         maxDepth=settings.boosting_depth,
         stepSize=settings.boosting_step,
+        minInstancesPerNode=settings.boosting_min_leaf,
         maxBins=settings.boosting_bins,
         seed=settings.seed,
         **_COLUMNS,
