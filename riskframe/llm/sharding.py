@@ -42,13 +42,16 @@ def write_shards(
 ) -> DataFrame:
     """Write the rows of `assign_shards` to a new path, one file per shard, and read them back.
 
-    Within a file the rows are in the order of their hashes, which is a repeatable shuffle.
+    Within a file the rows are shuffled, the same way on every run. Each copy of a row gets a place
+    of its own, so a reader does not meet the repeats of an upsampled document one after another.
     """
     spark = docs.sparkSession
     tasks = shuffle_partitions(spark)
     task = F.pmod(F.col("bucket") + F.col("page"), tasks).cast("int")
-    dealt = _assigned(docs, max_bytes, seed).repartitionById(tasks, task)
-    shards = unpacked(dealt.sortWithinPartitions("shard_id", "hash"), *_RESULTS)
+    dealt = _assigned(docs, max_bytes, seed).withColumn("task", task).repartitionById(tasks, "task")
+    copy = F.row_number().over(Window.partitionBy("task", "hash", "page").orderBy("n_bytes"))
+    placed = dealt.withColumn("place", F.xxhash64("hash", copy))
+    shards = unpacked(placed.sortWithinPartitions("shard_id", "place"), *_RESULTS)
     shards.write.partitionBy("shard_id").parquet(path, compression="zstd")
     return spark.read.schema(shards.schema).parquet(path)
 

@@ -2,13 +2,15 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
 from riskframe.llm import sharding
 from riskframe.llm.columns import content_key
+from riskframe.session import with_setting
 from tests.llm.corpus import ODD_DOCS, assert_own_columns_kept, documents, with_clashes
-from tests.support import rows_of
+from tests.support import rows_of, stored_rows
 
 LIMIT = 5_000
 
@@ -47,6 +49,17 @@ def test_written_shards_hold_every_row_and_a_hot_row_overflows(spark, output, at
     assert len(list(output.glob("shard_id=*/*.parquet"))) == len(manifest)
 
 
+def test_copies_lie_apart_in_the_same_order_on_any_cluster(spark, tmp_path):
+    corpus, orders = [(n, f"text {n}") for n in range(300)] * 3, []
+    for tasks in ("1", "5"):
+        with with_setting(spark, "spark.sql.shuffle.partitions", tasks):
+            sharding.write_shards(documents(spark, corpus), str(tmp_path / tasks), LIMIT)
+        orders.append([row["doc_id"] for row in stored_rows(tmp_path / tasks)])
+        corpus.reverse()
+    assert orders[0] == orders[1] and len(orders[0]) == len(corpus)
+    assert sum(a == b for a, b in pairwise(orders[0])) < 20
+
+
 def test_an_existing_path_is_never_replaced(spark, tmp_path):
     (tmp_path / "precious").touch()
     with pytest.raises(Exception, match="already exists"):
