@@ -4,6 +4,8 @@ The terms form a trie. Each word has a Levenshtein automaton, whose states are b
 1992): bit i at level e says that the trie's path so far is within e edits of the word's first i
 letters. The automata of many words walk the trie together, and each leaves a branch as soon as it
 has no state left, so the work hardly depends on the size of the lexicon.
+
+An edit adds, drops or replaces a letter, or swaps two neighbours (Schulz and Mihov, 2002).
 """
 
 from collections.abc import Sequence
@@ -85,7 +87,7 @@ class Lexicon:
         whole = (1 << lengths).astype(np.int32)
         word, node = np.arange(len(words)), np.zeros(len(words), np.intp)
         states = [((2 << edits) - 1) & (2 * whole - 1) for edits in range(self.max_edits + 1)]
-        depth = 0
+        swaps, depth = [np.zeros_like(whole)] * self.max_edits, 0
         while len(word):
             depth += 1
             branch, child = expanded(self.children[node])
@@ -97,9 +99,12 @@ class Lexicon:
                 if edits:
                     # The path has a letter more, another letter, or a letter fewer than the word.
                     state |= before[edits - 1] | (before[edits - 1] | states[-1]) << 1
+                    state |= swaps[edits - 1][branch] & equal << 1
                 states.append(state)
             alive = np.flatnonzero(states[-1])
             word, node = word[alive], node[alive]
+            # A swap starts where the path has the word's next letter but one.
+            swaps = [state[alive] << 2 & equal[alive] for state in before[:-1]]
             states = [state[alive] & (2 * whole[word] - 1) for state in states]
             edits = sum((state & whole[word]) == 0 for state in states)
             allowed = min(self.max_edits, depth // _LETTERS_PER_EDIT)

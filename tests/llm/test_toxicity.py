@@ -16,11 +16,13 @@ INSULTS = ("blockhead", "nitwit", "dummkopf")
 
 
 def _distance(a: str, b: str) -> int:
-    row = list(range(len(b) + 1))
+    above, row = [], list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
-        above, row = row, [i]
+        two_above, above, row = above, row, [i]
         for j, y in enumerate(b, 1):
             row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
+            if min(i, j) > 1 and (a[i - 2], x) == (y, b[j - 2]):
+                row[j] = min(row[j], two_above[j - 2] + 1)
     return row[-1]
 
 
@@ -52,6 +54,7 @@ def test_the_automata_find_what_edit_distances_find(max_edits):
     draw = random.Random(max_edits)
     strings = ["".join(draw.choices("abé", k=draw.randint(1, 10))) for _ in range(460)]
     terms = sorted({*strings[:60], "ab*", "abé*", "b" * 24})
+    strings += [term[0] + term[2:0:-1] + term[3:] for term in strings[:60]]
     words = [*strings, "b" * 23, "b" * 25, "b" * 26, "b" * 500, "ab" + "𝒳" * 50, "z"]
     expected = [
         (w, t, 0 if term.endswith("*") else _distance(word, term))
@@ -70,7 +73,7 @@ def test_the_insults_are_learned_but_not_the_words_of_a_copied_text(model):
 
 
 def test_misspelled_and_disguised_terms_are_caught(spark, model):
-    spellings = "Blockhead! blokhead nittwit dummkoff n1tw1t …NITWIT— blockhed".split()
+    spellings = "Blockhead! blokhead nittwit dummkoff n1tw1t …NITWIT— blockhed blokchead nitwti".split()
     *caught, harmless = _scores(spark, model, *spellings, "blocked")
     assert min(caught) >= 0.3 > harmless
 
