@@ -25,22 +25,34 @@ JOBS = {
         jobs.language_predictions,
         jobs.quality_scores,
         jobs.toxicity_scores,
+        jobs.saved_model_scores,
         jobs.source_mix,
         jobs.corpus_shards,
         jobs.chat_windows,
     )
 }
 
-# The jobs that write files of their own beside their result, and the folder for those.
-_OWN_FILES = {"rule_verdicts": "ledger", "rule_contributions": "ledger", "corpus_shards": "shards"}
+# The jobs that write files of their own beside their result, and the name for those.
+_OWN_FILES = {
+    "rule_verdicts": "ledger",
+    "rule_contributions": "ledger",
+    "language_predictions": "model.npz",
+    "quality_scores": "model.npz",
+    "toxicity_scores": "model.npz",
+    "corpus_shards": "shards",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. If it refuses to run, say why and end with status 1."""
-    options = _parser().parse_args(argv)
+    parser = _parser()
+    options = parser.parse_args(argv)
+    if (JOBS[options.job] is jobs.saved_model_scores) != bool(options.model):
+        parser.error("saved_model_scores needs --model, and no other job takes it")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    spark = build_session(options.master)
     try:
-        result = run_job(build_session(options.master), options.job, options.tables, options.output)
+        result = run_job(spark, options.job, options.tables, options.output, options.model)
     except RiskframeError as error:
         log.error("%s", error)
         return 1
@@ -48,13 +60,17 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def run_job(spark: SparkSession, name: str, tables: str, output: str) -> DataFrame:
+def run_job(
+    spark: SparkSession, name: str, tables: str, output: str, model: str | None = None
+) -> DataFrame:
     """Store the job's table as `result` in an output folder that is new or empty, and read it."""
     if files.names_in(spark, output):
         raise OutputTakenError(f"{output} is not empty; name another output")
     workspace = Workspace.open(spark, output)
-    own_files = [workspace.path(_OWN_FILES[name])] if name in _OWN_FILES else []
-    return workspace.save("result", JOBS[name](spark, tables, *own_files))
+    paths = {"model": model} if model else {}
+    if name in _OWN_FILES:
+        paths["output"] = workspace.path(_OWN_FILES[name])
+    return workspace.save("result", JOBS[name](spark, tables, **paths))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -68,5 +84,6 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs below")
     parser.add_argument("--tables", required=True, help="the folder of input tables")
     parser.add_argument("--output", required=True, help="a new or empty folder")
+    parser.add_argument("--model", help="the model.npz in the output of a classifier's job")
     parser.add_argument("--master", help="where Spark runs, unless spark-submit says so")
     return parser

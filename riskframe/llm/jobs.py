@@ -2,7 +2,7 @@
 
 The tables are `documents` (doc_id, text, lang, source), `benchmark` (item_id, text), `labels`
 (doc_id, quality, toxic) and `conversations` (conv_id, turn, role, text). The classifiers hold a
-fold of the documents out, to be measured on.
+fold of the documents out, to be measured on, and save their model if they are given a path.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,8 +15,9 @@ from riskframe.llm.jaccard import near_duplicate_groups
 from riskframe.llm.language import LanguageModel
 from riskframe.llm.learning import in_fold
 from riskframe.llm.mixing import cyclic_weights, plan_mix
+from riskframe.llm.model_files import read_model
 from riskframe.llm.passages import remove_repeated_passages
-from riskframe.llm.quality_ranker import classify_quality
+from riskframe.llm.quality_ranker import QualityModel, quality_features
 from riskframe.llm.sharding import write_shards
 from riskframe.llm.toxicity import COMMON_INSULTS, ToxicityModel
 from riskframe.sources.scratch import new_folder
@@ -80,28 +81,47 @@ def corpus_shards(spark: SparkSession, tables: str, output: str | None = None) -
     return shards.select("doc_id", "shard_id", "local_depth", "n_bytes")
 
 
-def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """How likely each document is to be toxic, learned from three quarters of the labels."""
     docs, held_out = _texts(spark, tables), in_fold(4, 2)
     model = ToxicityModel.fit(docs, _labels(spark, tables, "toxic", held_out), COMMON_INSULTS)
+    if output:
+        model.save(spark, output)
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
-def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+def quality_scores(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """How likely each document is to be of good quality, learned from four fifths of the labels."""
-    held_out = in_fold(5, 0)
-    scored = classify_quality(_texts(spark, tables), _labels(spark, tables, "quality", held_out))
+    features, held_out = quality_features(_texts(spark, tables)), in_fold(5, 0)
+    model = QualityModel.fit(features, _labels(spark, tables, "quality", held_out))
+    if output:
+        model.save(spark, output)
+    scored = model.classify(features)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "merit")
 
 
-def language_predictions(spark: SparkSession, tables: str) -> DataFrame:
+def language_predictions(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The language of each document, learned from four fifths of them."""
     held_out = in_fold(5, 0)
     model = LanguageModel.fit(read_table(spark, tables, "documents").where(~held_out))
+    if output:
+        model.save(spark, output)
     predicted = model.predict(_texts(spark, tables))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def saved_model_scores(spark: SparkSession, tables: str, model: str) -> DataFrame:
+    """What a saved classifier says of each document; needs neither labels nor languages."""
+    docs = _texts(spark, tables)
+    match read_model(spark, model, "language", "quality", "toxicity")["kind"]:
+        case "language":
+            return LanguageModel.load(spark, model).predict(docs).drop("text")
+        case "quality":
+            return QualityModel.load(spark, model).classify(quality_features(docs))
+        case _:
+            return ToxicityModel.load(spark, model).score(docs).drop("text")
+
+
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_duplicate_groups(_texts(spark, tables))

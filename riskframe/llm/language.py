@@ -6,17 +6,19 @@ with it. Letters are lower-cased, and every run of other characters is one space
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import partial
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.columns import text_or_empty, with_fields
+from riskframe.llm.model_files import read_model, write_model
 from riskframe.llm.stored import broadcast
 from riskframe.llm.words import chunks, joined, offsets_of, per_text, struct_of
 
@@ -70,13 +72,21 @@ class LanguageModel:
         log_priors, matrix = np.log(texts / texts.sum()), np.log(chances).astype(np.float32)
         return cls(languages.to_pylist(), log_priors, matrix, bits, longest_gram)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        saved = read_model(spark, path, "language")
+        return cls(*(saved[field.name] for field in fields(cls)))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        write_model(spark, path, "language", **vars(self))
+
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add `lang_pred`, the likeliest language of the whole text, and its probability `score`.
 
         A null text, a text without a letter, and any text if nothing was learned, gets `und` and 0.
         A tie goes to the language that sorts first. Each row is judged by its text alone.
         """
-        model = broadcast(docs.sparkSession, self)
+        model = broadcast(docs.sparkSession, SimpleNamespace(**vars(self)))
         text = F.make_valid_utf8(text_or_empty())
         found = per_text(partial(_identify, model), "lang_pred string, score double", text)
         return with_fields(docs, found)

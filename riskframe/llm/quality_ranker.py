@@ -12,10 +12,11 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.learning import SEED, fit_logistic, known_labels, sample_of
+from riskframe.llm.model_files import read_model, write_model
 from riskframe.llm.words import Words, lists_of, mixed, per_text
 from riskframe.operators.quantiles import exact_quantiles
 from riskframe.sources.scratch import stage
@@ -131,6 +132,37 @@ class QualityRanker:
         return scored.withColumn("predicted", (F.col("score") >= pass_score).cast("int"))
 
 
+@dataclass(frozen=True)
+class QualityModel:
+    """A ranker, and the share of any corpus that it rejects."""
+
+    ranker: QualityRanker
+    reject_share: float
+
+    @classmethod
+    def fit(
+        cls, features: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED
+    ) -> "QualityModel":
+        """The weights come from at most `max_labelled` labels, and the share from all of them."""
+        pairs = pairs_from_labels(labels, max_labelled)
+        ranker = QualityRanker.fit(features, pairs, max_labelled * RIVALS)
+        reject_share = known_labels(labels).select(F.avg(1 - F.col("label"))).first()[0]
+        return cls(ranker, reject_share or 0.0)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        saved = read_model(spark, path, "quality")
+        return cls(QualityRanker(saved["weights"]), saved["reject_share"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        weights = self.ranker.weights
+        write_model(spark, path, "quality", weights=weights, reject_share=self.reject_share)
+
+    def classify(self, features: DataFrame) -> DataFrame:
+        """`QualityRanker.classify`, with the cut-off taken from these rows' own merits."""
+        return self.ranker.classify(features, self.reject_share)
+
+
 def classify_quality(
     docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED
 ) -> DataFrame:
@@ -140,10 +172,7 @@ def classify_quality(
     its quantile that of all documents. Without labels of both kinds, every text with a word passes.
     """
     features = quality_features(docs)
-    pairs = pairs_from_labels(labels, max_labelled)
-    ranker = QualityRanker.fit(features, pairs, max_labelled * RIVALS)
-    reject_share = known_labels(labels).select(F.avg(1 - F.col("label"))).first()[0]
-    return ranker.classify(features, reject_share or 0.0)
+    return QualityModel.fit(features, labels, max_labelled).classify(features)
 
 
 def _repeated_share(units: Words, hashes: np.ndarray) -> np.ndarray:

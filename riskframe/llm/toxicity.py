@@ -15,12 +15,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.columns import text_or_empty, with_fields
 from riskframe.llm.learning import fit_logistic, known_labels, sample_of, sigmoid
 from riskframe.llm.lexicon import LONGEST_TERM, STEM, Lexicon
+from riskframe.llm.model_files import read_model, write_model
 from riskframe.llm.stored import broadcast, store
 from riskframe.llm.words import (
     ALPHANUMERIC,
@@ -159,6 +160,25 @@ class ToxicityModel:
         weights = fit_logistic(matrix, table["label"].to_numpy(), _PENALTY, prior)
         return cls(statistics, weights)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        saved = read_model(spark, path, "toxicity")
+        lexicon = Lexicon.of(saved["terms"], saved["max_edits"])
+        return cls(TermStatistics(lexicon, saved["counts"], saved["toxic_share"]), saved["weights"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        known = self.statistics
+        write_model(
+            spark,
+            path,
+            "toxicity",
+            terms=known.lexicon.terms,
+            max_edits=known.lexicon.max_edits,
+            counts=known.counts,
+            toxic_share=known.toxic_share,
+            weights=self.weights,
+        )
+
     def score(self, docs: DataFrame, flag_score: float = FLAG_SCORE) -> DataFrame:
         """Add `score`, the chance that the whole text is toxic, and `predicted`, 1 from a score up.
 

@@ -3,7 +3,7 @@
 import pytest
 
 from riskframe.llm.cli import main
-from tests.support import sample_rows, sample_tables, stored_rows
+from tests.support import add_rows, sample_rows, sample_tables, stored_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -33,6 +33,27 @@ def test_the_contributions_of_the_rules_agree_with_the_stored_ledger(output):
     assert short and [row["failed"] for row in rules if row["rule"] == "too_short"] == [short] * 3
 
 
+@pytest.mark.parametrize("job", ["language_predictions", "quality_scores", "toxicity_scores"])
+def test_a_saved_model_gives_the_same_scores_from_the_texts_alone(tmp_path, output, job):
+    texts = [{"doc_id": row["doc_id"], "text": row["text"]} for row in sample_rows("documents")]
+    add_rows(tmp_path, "documents", texts)
+    assert _run(job, output) == 0
+    paths = ["--tables", tmp_path, "--output", tmp_path / "again", "--model", output / "model.npz"]
+    assert main(["saved_model_scores", *map(str, paths)]) == 0
+    verdict = "lang_pred" if job == "language_predictions" else "predicted"
+    fitted, loaded = (
+        sorted((row["doc_id"], row["score"], row[verdict]) for row in stored_rows(run / "result"))
+        for run in (output, tmp_path / "again")
+    )
+    assert loaded == fitted and len({said for *_, said in loaded}) > 1
+
+
+def test_scoring_with_a_saved_model_needs_one(output, capsys):
+    with pytest.raises(SystemExit):
+        _run("saved_model_scores", output)
+    assert "needs --model" in capsys.readouterr().err
+
+
 def test_a_missing_table_is_named(tmp_path, output, caplog):
     assert _run("near_duplicates", output, tmp_path) == 1
     assert "the table documents" in caplog.text
