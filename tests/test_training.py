@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark import SparkContext
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from riskframe.errors import UnusableDataError
@@ -156,3 +157,12 @@ def test_a_model_has_an_indicator_for_each_of_very_many_categories(spark):
     _, *indicators = classifier.coefficients()
     assert len(indicators) == 120_000
     assert all((weight > 0) == (int(kind) % 3 == 0) for _, kind, weight in indicators)
+
+
+def test_boosting_on_many_rows_runs_in_whole_waves_of_tasks(spark):
+    rows = spark.range(100).selectExpr("id", "int(id % 2) AS label", "1d AS size", "'a' AS kind")
+    encoding = Encoding.fit(rows, ["size"], ["kind"])
+    for per_label, tasks in ((20_000, 2), (225_000, 12), (2_250_000, 24)):
+        with patch.object(GBTClassifier, "fit") as fit:
+            fit_boosted_trees(TrainingSet(encoding, rows, per_label, per_label))
+        assert fit.call_args.args[0].rdd.getNumPartitions() == tasks
