@@ -1,6 +1,7 @@
 """The training stage: split, fit the three candidates, save them all, and choose the champion."""
 
 import logging
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,11 +42,26 @@ def stored_scores(classifier: Classifier, rows: DataFrame, **tags: int | str) ->
     return stage(scored.select(*named, "id", "label", "score"), "scores")
 
 
+def for_each_candidate(data: TrainingSet, fit: Callable[[str], tuple]) -> list[tuple]:
+    """What `fit` gives for each candidate's name. The fits run side by side while cores are spare.
+
+    Boosting is a long chain of short jobs, each tied to the executors that cached its rows. If it
+    can fill the cores, it goes first and alone: its rows are then cached evenly, do not compete
+    with the forest's for memory, and its jobs do not wait behind the forest's long tasks.
+    """
+    spark, results = data.rows.sparkSession, {}
+    if data.boosting_tasks() >= spark.sparkContext.defaultParallelism:
+        results[TREE_BOOSTING] = fit(TREE_BOOSTING)
+    others = [name for name in TRAINERS if name not in results]
+    results.update(zip(others, in_parallel(spark, [partial(fit, name) for name in others])))
+    return [results[name] for name in TRAINERS]
+
+
 def run_training(workspace: Workspace, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """From the stored features to the stored split, models and champion; gives their ranking.
 
-    The candidates share one encoding and are fitted side by side. The last champion stays in
-    service until everything of the new run is stored.
+    The candidates share one encoding. The last champion stays in service until everything of the
+    new run is stored.
     """
     spark, run = workspace.spark, TrainingRun.start(workspace)
     features = workspace.load(FEATURE_TABLE, "the features stage")
@@ -58,7 +74,7 @@ def run_training(workspace: Workspace, settings: Settings = DEFAULT_SETTINGS) ->
         classifier = TRAINERS[name](data, settings)
         return classifier, stored_scores(classifier, held_out_rows(split), model_name=name)
 
-    fitted, scores = zip(*in_parallel(spark, [partial(fit_and_score, name) for name in TRAINERS]))
+    fitted, scores = zip(*for_each_candidate(data, fit_and_score))
     areas = roc_auc(reduce(DataFrame.union, scores), ["model_name"])
     ranking = with_champion(areas, [], "model_name").select(
         "model_name",

@@ -2,6 +2,7 @@
 
 import hashlib
 from dataclasses import replace
+from threading import Barrier
 from unittest.mock import patch
 
 import numpy as np
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from riskframe.errors import UnusableDataError
 from riskframe.models.classifiers import (
+    TRAINERS,
+    TREE_BOOSTING,
     TrainingSet,
     fit_boosted_trees,
     fit_logistic,
@@ -166,3 +169,20 @@ def test_boosting_on_many_rows_runs_in_whole_waves_of_tasks(spark):
         with patch.object(GBTClassifier, "fit") as fit:
             fit_boosted_trees(TrainingSet(encoding, rows, per_label, per_label))
         assert fit.call_args.args[0].rdd.getNumPartitions() == tasks
+
+
+@pytest.mark.parametrize(("cores", "alone"), [(12, [TREE_BOOSTING]), (48, [])])
+def test_boosting_runs_alone_only_if_it_fills_the_cores(spark, cores, alone):
+    together, finished = Barrier(len(TRAINERS) - len(alone), timeout=60), []
+
+    def fit(name: str) -> tuple:
+        earlier = list(finished)
+        if name not in alone:
+            together.wait()
+        finished.append(name)
+        return name, earlier
+
+    data = TrainingSet(None, spark.range(0), 400_000, 50_000)
+    with patch.object(SparkContext, "defaultParallelism", cores):
+        found = training.for_each_candidate(data, fit)
+    assert found == [(name, [] if name in alone else alone) for name in TRAINERS]
