@@ -2,7 +2,7 @@
 
 import logging
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 from pyspark.ml.classification import (
@@ -205,7 +205,7 @@ def fit_boosted_trees(data: TrainingSet, settings: Settings = DEFAULT_SETTINGS)
 
     MLlib puts no penalty on the values of leaves, so only their least size keeps the trees from
     learning single loans by heart. It cuts the rounds' lineage with checkpoints in the shared
-    folder.
+    folder. Each level of each tree reads every column of every row, so categories share columns.
     """
     boosting = GBTClassifier(
         maxIter=settings.boosting_trees,
@@ -216,6 +216,7 @@ def fit_boosted_trees(data: TrainingSet, settings: Settings = DEFAULT_SETTINGS)
         seed=settings.seed,
         **_COLUMNS,
     )
+    data = replace(data, encoding=data.encoding.paired(data.negatives + data.positives))
     data = data.at_most(settings.max_tree_rows, settings.seed)
     vectors = data.placed_vectors(data.boosting_tasks())
     model = boosting.fit(_weighted(vectors, 1, data.negatives / data.positives))

@@ -1,7 +1,7 @@
 """How features become model input: numbers are filled and standardized, categories one-hot."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -23,6 +23,10 @@ VECTOR = "encoded"
 # A category's slot is its place within its feature, from 0, the most frequent first.
 _COUNT_SCHEMA = "column_name string, value string, n long, slot long"
 
+# MLlib finds the values of a numeric column in a sample of 10,000 rows. That misses a category of
+# this share once in 10^13 times; rarer ones keep their indicator, which needs no sample.
+_MIN_PAIRED_SHARE = 0.003
+
 
 @dataclass(frozen=True)
 class Scaling:
@@ -46,11 +50,15 @@ class Scaling:
 
 @dataclass(frozen=True)
 class Encoding:
-    """The scaling of each numeric feature, and the fill value and counts of each categorical."""
+    """The scaling of each numeric feature, and the fill value and counts of each categorical.
+
+    `pairs` tells how many of a feature's columns stand for two categories; see `paired`.
+    """
 
     scalings: dict[str, Scaling]
     fill_categories: dict[str, str | None]
     category_counts: DataFrame
+    pairs: dict[str, int] = field(default_factory=dict)
 
     @classmethod
     def fit(
@@ -78,14 +86,13 @@ class Encoding:
         values = folder.load_document("values", "the train stage")
         scalings = {name: Scaling(**scaling) for name, scaling in values["scalings"].items()}
         counts = folder.load("categories", "the train stage", _COUNT_SCHEMA)
-        return cls(scalings, values["fill_categories"], counts)
+        return cls(scalings, values["fill_categories"], counts, values.get("pairs", {}))
 
     def save(self, folder: Workspace) -> None:
         folder.save("categories", self.category_counts)
         scalings = {name: asdict(scaling) for name, scaling in self.scalings.items()}
-        folder.save_document(
-            "values", {"scalings": scalings, "fill_categories": self.fill_categories}
-        )
+        values = {"scalings": scalings, "fill_categories": self.fill_categories}
+        folder.save_document("values", values | ({"pairs": self.pairs} if self.pairs else {}))
 
     def without(self, omitted: Sequence[str]) -> "Encoding":
         """The same encoding for fewer features."""
@@ -93,8 +100,20 @@ class Encoding:
             {name: value for name, value in self.scalings.items() if name not in omitted},
             {name: value for name, value in self.fill_categories.items() if name not in omitted},
             self.category_counts.where(~F.col("column_name").isin(*omitted)),
+            {name: value for name, value in self.pairs.items() if name not in omitted},
         )
 
+    def paired(self, training_rows: int) -> "Encoding":
+        """The same encoding in fewer columns, for trees that try every column at every split.
+
+        Two categories of a feature share a column, as -1 and 1. Its two thresholds each part one
+        of them from all others, just as their indicators do. The most frequent category stays
+        alone, so 0 is common in every such column.
+        """
+        common = (F.col("slot") > 0) & (F.col("n") >= training_rows * _MIN_PAIRED_SHARE)
+        counts = self.category_counts.where(common).groupBy("column_name").count().collect()
+        return replace(self, pairs={name: count // 2 for name, count in sorted(counts)})
+
     def table(self) -> DataFrame:
         """One row per numeric feature, with category '', and one per category."""
         numeric = local_table(
@@ -140,22 +159,30 @@ class Encoding:
         An unseen category goes to an extra last slot, which is dropped, so it sets no indicator.
         The metadata tells the encoder the number of slots, which it would otherwise scan for.
         """
-        places = {
-            f"_{name}_place": (
-                F.coalesce(_slot(name), F.lit(known.count)).cast("double"),
-                {"ml_attr": {"type": "nominal", "num_vals": known.count + 1}},
-            )
-            for name, known in self._slots.items()
-        }
+        places, shared, inputs = {}, {}, list(self.scalings)
+        for name, known in self._slots.items():
+            slot, paired = F.coalesce(_slot(name), F.lit(known.count)), 2 * self.pairs.get(name, 0)
+            alone = known.count - paired
+            place = F.when(slot > paired, slot - paired).when(slot > 0, alone).otherwise(0)
+            about = {"ml_attr": {"type": "nominal", "num_vals": alone + 1}}
+            places[f"_{name}_place"] = place.cast("double"), about
+            signs = {
+                f"_{name}_pair_{n}": F.when(slot == n, -1.0).when(slot == n + 1, 1.0).otherwise(0.0)
+                for n in range(1, paired, 2)
+            }
+            shared |= signs
+            inputs += [f"_{name}", *signs]
         hot = [f"_{name}" for name in self._slots]
         encoded = self._with_slots(df).select(
-            "*", *(place.alias(name, metadata=about) for name, (place, about) in places.items())
+            "*",
+            *(place.alias(name, metadata=about) for name, (place, about) in places.items()),
+            *(sign.alias(name) for name, sign in shared.items()),
         )
         if hot:
             encoder = OneHotEncoder(inputCols=list(places), outputCols=hot)
             encoded = encoder.fit(encoded).transform(encoded)
-        assembler = VectorAssembler(inputCols=[*self.scalings, *hot], outputCol=VECTOR)
-        used = [*self.scalings, *self._slots, *map(_slot, self._slots), *places, *hot]
+        assembler = VectorAssembler(inputCols=inputs, outputCol=VECTOR)
+        used = [*self.scalings, *self._slots, *map(_slot, self._slots), *places, *hot, *shared]
         return assembler.transform(encoded).drop(*used)
 
     def _with_slots(self, df: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from riskframe.errors import UnusableDataError
 from riskframe.models.classifiers import (
     TRAINERS,
     TREE_BOOSTING,
+    Classifier,
     TrainingSet,
     fit_boosted_trees,
     fit_logistic,
@@ -26,6 +27,7 @@ from riskframe.operators import lookups
 from riskframe.plans import experiments, preparation, training
 from riskframe.plans.loans import read_loans
 from riskframe.plans.preparation_sql import ENCODE_FEATURES_SQL
+from riskframe.sources.workspace import Workspace
 from tests import brute_force
 from tests.support import (
     FEW_TREES,
@@ -186,3 +188,21 @@ def test_boosting_runs_alone_only_if_it_fills_the_cores(spark, cores, alone):
     with patch.object(SparkContext, "defaultParallelism", cores):
         found = training.for_each_candidate(data, fit)
     assert found == [(name, [] if name in alone else alone) for name in TRAINERS]
+
+
+def test_boosting_learns_the_same_from_fewer_columns(spark, output):
+    rows = spark.range(12_000).selectExpr(
+        "id",
+        "int(pmod(hash(id), 100) < 5 + id % 12 * 7 % 12 * 4 + id % 7) AS label",
+        "double(id % 7) AS size",
+        "CASE WHEN id < 20 THEN 'rare' WHEN id % 101 > 0 THEN string(id % 12) END AS kind",
+    )
+    data = TrainingSet.of(rows, Encoding.fit(rows, ["size"], ["kind"]))
+    models = Workspace.open(spark, str(output))
+    fit_boosted_trees(data, FEW_TREES).save(models)
+    paired = Classifier.load(models, TREE_BOOSTING)
+    with patch.object(Encoding, "paired", return_value=data.encoding):
+        plain = fit_boosted_trees(data, FEW_TREES)
+    assert (plain.model.numFeatures, paired.model.numFeatures) == (14, 9)
+    asked = rows.where("id < 200").union(spark.sql("SELECT -1L, 0, 3d, 'unseen'"))
+    assert_same_rows(*(rows_of(fitted.with_probability(asked)) for fitted in (paired, plain)))
