@@ -2,8 +2,10 @@
 
 import logging
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
+from functools import partial
 
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -14,13 +16,16 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.errors import UnusableDataError
+from riskframe.models import newton
 from riskframe.models.encoding import VECTOR, Encoding
 from riskframe.operators.splitting import TEST, with_side
 from riskframe.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from riskframe.session import in_parallel
 from riskframe.sources.scratch import checkpoint, stage
 from riskframe.sources.workspace import Workspace
 
@@ -42,6 +47,9 @@ _MIN_TASK_ROWS, _MIN_FOREST_TASK_ROWS, _MAX_TASK_ROWS = 10_000, 1_000, 500_000
 # So many even tasks leave none of 2, 3, 4, 6 or 12 cores idle.
 _WAVE = 12
 
+# Newton's method needs few passes, but each uses Python workers and costs the width squared.
+_MIN_NEWTON_ROWS, _MAX_NEWTON_WIDTH = 100_000, 500
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -152,35 +160,45 @@ class Classifier:
     def with_probability(self, features: DataFrame) -> DataFrame:
         """Add `probability`, that of label 1."""
         given = features.withColumn("_given", F.struct("*"))
-        scored = self.model.transform(self.encoding.with_vector(given))
-        return scored.select("_given.*", vector_to_array("probability")[1].alias("probability"))
+        return self.score(self.encoding.with_vector(given), "_given.*")
+
+    def score(self, encoded: DataFrame, *kept: str) -> DataFrame:
+        """The kept columns and the `probability` of rows that have their input vector already."""
+        scored = self.model.transform(encoded)
+        return scored.select(*kept, vector_to_array("probability")[1].alias("probability"))
 
 
 def fit_logistic(
     data: TrainingSet,
     settings: Settings = DEFAULT_SETTINGS,
     weights: tuple[float, float] | None = None,
-    vectors: DataFrame | None = None,
 ) -> Classifier:
-    """Ridge logistic regression, with balanced classes unless other weights are given.
+    """Ridge logistic regression, with balanced classes unless other weights are given."""
+    return fit_logistics(data, [weights or data.balanced_weights()], settings)[0]
+
+
+def fit_logistics(
+    data: TrainingSet,
+    weightings: Sequence[tuple[float, float]],
+    settings: Settings = DEFAULT_SETTINGS,
+) -> list[Classifier]:
+    """A ridge logistic regression for each pair of weights of label 0 and 1.
 
     The objective is the weighted sum of log losses plus penalty / 2 times the squared
-    coefficients. MLlib averages the losses, so its penalty is divided by the total weight.
-    Several fits on one set can share its encoded `vectors`.
+    coefficients. On a long and narrow set, Newton's method finds its minimum in a few passes that
+    all weightings share; MLlib's L-BFGS does so on any other.
     """
-    negative, positive = weights or data.balanced_weights()
-    model = LogisticRegression(
-        regParam=settings.penalty / (negative * data.negatives + positive * data.positives),
-        standardization=False,
-        maxIter=settings.max_iterations,
-        **_COLUMNS,
-    ).fit(_weighted(data.vectors() if vectors is None else vectors, negative, positive))
-    iterations = model.summary.totalIterations
-    if iterations < settings.max_iterations:
-        log.info("the logistic fit converged after %d iterations", iterations)
-    else:
-        log.warning("the logistic fit did not converge within %d iterations", iterations)
-    return Classifier(LOGISTIC, data.encoding, model)
+    # Unlike a tree, a linear model needs a column for each category.
+    data = replace(data, encoding=replace(data.encoding, pairs={})) if data.encoding.pairs else data
+    is_long = data.negatives + data.positives >= _MIN_NEWTON_ROWS
+    solve = _by_newton if is_long and data.encoding.width() <= _MAX_NEWTON_WIDTH else _by_lbfgs
+    fits = solve(data, weightings, settings)
+    for _, iterations in fits:
+        if iterations < settings.max_iterations:
+            log.info("the logistic fit converged after %d iterations", iterations)
+        else:
+            log.warning("the logistic fit did not converge within %d iterations", iterations)
+    return [Classifier(LOGISTIC, data.encoding, model) for model, _ in fits]
 
 
 def fit_random_forest(data: TrainingSet, settings: Settings = DEFAULT_SETTINGS) -> Classifier:
@@ -230,6 +248,43 @@ TRAINERS = {
 }
 
 
+def _by_lbfgs(
+    data: TrainingSet, weightings: Sequence[tuple[float, float]], settings: Settings
+) -> list[tuple[LogisticRegressionModel, int]]:
+    """MLlib averages the losses, so its penalty is divided by the total weight."""
+    vectors = data.vectors() if len(weightings) == 1 else data.placed_vectors()
+
+    def fit(negative: float, positive: float) -> tuple[LogisticRegressionModel, int]:
+        model = LogisticRegression(
+            regParam=settings.penalty / (negative * data.negatives + positive * data.positives),
+            standardization=False,
+            maxIter=settings.max_iterations,
+            **_COLUMNS,
+        ).fit(_weighted(vectors, negative, positive))
+        return model, model.summary.totalIterations
+
+    return in_parallel(vectors.sparkSession, [partial(fit, *weights) for weights in weightings])
+
+
+def _by_newton(
+    data: TrainingSet, weightings: Sequence[tuple[float, float]], settings: Settings
+) -> list[tuple[LogisticRegressionModel, int]]:
+    """The coefficients become MLlib models, which are saved and score like any other."""
+
+    def model_of(*coefficients: float) -> LogisticRegressionModel:
+        return LogisticRegressionModel._create_from_java_class(
+            "org.apache.spark.ml.classification.LogisticRegressionModel",
+            LogisticRegression().uid,
+            Vectors.dense(coefficients[:-1]),
+            coefficients[-1],
+        ).setFeaturesCol(VECTOR)
+
+    rows = stage(data.encoding.positions(data.rows, "label"), "inputs")
+    width = data.encoding.width()
+    fits = newton.minimize(rows, width, weightings, settings.penalty, settings.max_iterations)
+    return [(model_of(*fit.coefficients.tolist()), fit.iterations) for fit in fits]
+
+
 def _weighted(vectors: DataFrame, negative: float, positive: float) -> DataFrame:
     weight = F.when(F.col("label") == 1, float(positive)).otherwise(float(negative))
     return vectors.withColumn("weight", weight)

@@ -153,6 +153,21 @@ class Encoding:
         active = F.sort_array(F.array_compact(F.array(*known).cast("array<string>")))
         return self._with_slots(df).withColumn("active", active).drop(*map(_slot, self._slots))
 
+    def width(self) -> int:
+        """The number of numeric features and indicators."""
+        return len(self.scalings) + sum(known.count for known in self._slots.values())
+
+    def positions(self, df: DataFrame, *kept: str) -> DataFrame:
+        """The kept columns, the standardized numbers, and each category's place among `columns`.
+
+        The place of an unseen category is -1.
+        """
+        places, first = [], len(self.scalings)
+        for name, known in self._slots.items():
+            places.append(F.coalesce(F.col(_slot(name)) + first, F.lit(-1)).cast("int").alias(name))
+            first += known.count
+        return self._with_slots(df).select(*kept, *self.scalings, *places)
+
     def with_vector(self, df: DataFrame) -> DataFrame:
         """Replace the features by the model input, the sparse column `encoded`.
 

@@ -13,13 +13,16 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from riskframe.errors import UnusableDataError
+from riskframe.models import newton
 from riskframe.models.classifiers import (
+    LOGISTIC,
     TRAINERS,
     TREE_BOOSTING,
     Classifier,
     TrainingSet,
     fit_boosted_trees,
     fit_logistic,
+    fit_logistics,
     fit_random_forest,
 )
 from riskframe.models.encoding import Encoding
@@ -206,3 +209,34 @@ def test_boosting_learns_the_same_from_fewer_columns(spark, output):
     assert (plain.model.numFeatures, paired.model.numFeatures) == (14, 9)
     asked = rows.where("id < 200").union(spark.sql("SELECT -1L, 0, 3d, 'unseen'"))
     assert_same_rows(*(rows_of(fitted.with_probability(asked)) for fitted in (paired, plain)))
+
+
+def test_many_rows_reach_the_minimum_of_every_weighting_in_a_few_passes(spark, output):
+    rows = spark.range(100_000, numPartitions=3).selectExpr(
+        "id",
+        "int(pmod(hash(id), 100) < 3 + id % 7 * 3 + id % 4 * 5) AS label",
+        "double(id % 7) AS size",
+        "string(id % 4) AS kind",
+    )
+    data = TrainingSet.of(rows, Encoding.fit(rows.where("kind != '3'"), ["size"], ["kind"]))
+    loans, scaling = rows.toPandas(), data.encoding.scalings["size"]
+    size = (loans["size"] - scaling.center) / scaling.spread
+    inputs = np.column_stack([size, *(loans.kind == kind for kind in "012"), np.ones(len(loans))])
+    weightings = [(1, 1), (1, 9)]
+    fits = fit_logistics(data, weightings, replace(FEW_TREES, max_iterations=7))
+    for weights, fitted in zip(weightings, fits, strict=True):
+        slopes = fitted.model.coefficients.toArray()
+        expected = 1 / (1 + np.exp(-inputs @ [*slopes, fitted.model.intercept]))
+        errors = np.take(weights, loans.label) * (expected - loans.label.to_numpy())
+        assert inputs.T @ errors + [*slopes, 0] == pytest.approx(0, abs=1e-4)
+    models = Workspace.open(spark, str(output))
+    fitted.save(models)
+    scored = Classifier.load(models, LOGISTIC).with_probability(rows.where("id < 28"))
+    assert scored.toPandas().sort_values("id").probability.tolist() == pytest.approx(expected[:28])
+
+
+def test_a_newton_step_that_goes_too_far_is_halved():
+    fit, ridge = newton.Fit((1, 1), np.zeros(1)), np.zeros(1)
+    fit.advance(np.array([5.0, -8.0, 1.0]), ridge)
+    fit.advance(np.array([6.0, 3.0, 1.0]), ridge)
+    assert (fit.coefficients.tolist(), fit.has_converged) == ([4.0], False)
