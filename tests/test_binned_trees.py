@@ -3,12 +3,13 @@
 from dataclasses import replace
 from unittest.mock import patch
 
+import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
-from riskframe.models import boosting, classifiers
+from riskframe.models import boosting, classifiers, forest
 from riskframe.models.classifiers import Classifier, TrainingSet
-from riskframe.models.encoding import Encoding
+from riskframe.models.encoding import VECTOR, Encoding
 from riskframe.sources.workspace import Workspace
 from tests.support import FEW_TREES
 
@@ -67,3 +68,44 @@ def test_either_kind_of_saved_model_replaces_the_other(spark, data, long_data, o
         fitted.save(models)
         loaded = Classifier.load(models, fitted.name)
         assert probabilities(loaded, data) == probabilities(fitted, data)
+
+
+def test_without_chance_a_binned_tree_scores_like_mllibs(data):
+    settings = {"numTrees": 1, "maxDepth": 5, "minInstancesPerNode": 60, "bootstrap": False}
+    settings |= {"featureSubsetStrategy": "all", "featuresCol": VECTOR, "weightCol": "weight"}
+    found = []
+    for kind, rows in (
+        (forest.BinnedForest, data.placed_positions(3)),
+        (RandomForestClassifier, data.placed_vectors(3)),
+    ):
+        model = kind(**settings).fit(rows.selectExpr("*", "if(label = 1, 1.37d, 0.79d) AS weight"))
+        found.append(probabilities(Classifier("tree", data.encoding, model), data))
+    assert len(set(found[0])) > 5
+    assert found[0] == pytest.approx(found[1], abs=1e-9)
+
+
+def test_the_forest_of_a_long_set_is_binned_and_the_same_in_any_tasks(long_data, monkeypatch):
+    with patch.object(RandomForestClassifier, "_fit", side_effect=AssertionError):
+        one = classifiers.fit_random_forest(long_data, FEW_TREES)
+    assert len({tree.tobytes() for tree in one.model.trees}) == FEW_TREES.forest_trees
+    monkeypatch.setattr(classifiers, "_WAVE", 2)
+    monkeypatch.setattr(forest, "_BLOCK_ROWS", 1000)
+    other = classifiers.fit_random_forest(long_data, FEW_TREES)
+    assert probabilities(one, long_data) == probabilities(other, long_data)
+
+
+def test_a_binned_forest_differs_from_mllibs_only_by_chance(data, monkeypatch):
+    settings = replace(FEW_TREES, forest_trees=200)
+    expected = probabilities(classifiers.fit_random_forest(data, settings), data)
+    monkeypatch.setattr(classifiers, "_MIN_LONG_ROWS", 0)
+    found = probabilities(classifiers.fit_random_forest(data, settings), data)
+    assert np.abs(np.subtract(found, expected)).mean() < 0.015
+    assert np.corrcoef(found, expected)[0, 1] > 0.98
+
+
+def test_each_tree_draws_its_own_resample():
+    ids = np.random.default_rng(1).integers(2**64, size=200_000, dtype=np.uint64)
+    draws = np.array([forest._draws(ids, 42, number) for number in range(20)])
+    assert draws.mean(axis=1) == pytest.approx(1, abs=0.01)
+    assert (draws == 0).mean(axis=1) == pytest.approx(1 / np.e, abs=0.005)
+    assert np.cov(draws) == pytest.approx(np.eye(20), abs=0.02)
