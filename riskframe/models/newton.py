@@ -81,12 +81,15 @@ def _sums(rows: DataFrame, fits: Sequence[Fit]) -> np.ndarray:
     first, second = np.triu_indices(len(ones) + 1)
 
     def add_block(totals: np.ndarray, block: pa.RecordBatch) -> None:
+        numbers, places = (
+            block[name].flatten().to_numpy().reshape(len(block), -1).T
+            for name in ("values", "ones")
+        )
         # The intercept is a last one in every row. Position -1 goes to a spare place behind it.
-        places = [*(block[name].to_numpy() for name in ones), np.full(len(block), size - 1)]
+        places = [*places, np.full(len(block), size - 1)]
         places, inputs = np.array(places) % (size + 1), np.zeros((size + 1, len(block)))
         inputs[places, np.arange(len(block))] = 1
-        for position, name in enumerate(values):
-            inputs[position] = block[name].to_numpy()
+        inputs[: len(values)] = numbers
         label, inputs = block["label"].to_numpy().astype(int), inputs[:size]
         pairs = (places[first] * (size + 1) + places[second]).T.ravel()
         for total, (weights, coefficients) in zip(totals, trials):
@@ -107,6 +110,12 @@ def _sums(rows: DataFrame, fits: Sequence[Fit]) -> np.ndarray:
                 add_block(totals, batch.slice(start, _BLOCK_ROWS))
         yield pa.record_batch([np.arange(totals.size), totals.ravel()], names=["cell", "part"])
 
-    parts = rows.mapInArrow(of_task, "cell long, part double")
+    # Spark hands two lists to Python far faster than a column for each feature.
+    listed = rows.select(
+        "label",
+        F.array(*values).cast("array<double>").alias("values"),
+        F.array(*ones).cast("array<int>").alias("ones"),
+    )
+    parts = listed.mapInArrow(of_task, "cell long, part double")
     cells = parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow().sort_by("cell")
     return cells["total"].to_numpy().reshape(len(fits), -1)

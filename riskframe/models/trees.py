@@ -9,11 +9,10 @@ one category from all others.
 """
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import RDD, cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -80,7 +79,8 @@ class Binning:
 
         def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                parts = bins_of(batch, edges), batch["label"].to_numpy(), batch["id"].to_numpy()
+                features, labels, hashes = batch.columns
+                parts = bins_of(features, edges), labels.to_numpy(), hashes.to_numpy()
                 yield pa.record_batch([[part.tobytes()] for part in parts], ["bins", "label", "id"])
 
         def block_of(parts: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -101,7 +101,8 @@ class Binning:
             if held:
                 yield block_of(held)
 
-        rows = rows.select(*edges, F.col("label").cast("byte"), F.xxhash64("id").alias("id"))
+        rows = rows.select(as_list(edges), F.col("label").cast("byte"), F.xxhash64("id"))
+        rows = rows.toDF("features", "label", "id")
         parts = rows.mapInArrow(packed, "bins binary, label binary, id binary")
         return parts.rdd.mapPartitions(gathered)
 
@@ -138,19 +139,25 @@ class Ensemble:
         """That of label 1, from the features as `Encoding.positions` gives them."""
         edges, trees, gives_log_odds = self.edges, self.trees, self.gives_log_odds
 
-        @F.pandas_udf("double")
-        def probability(rows: pd.DataFrame) -> pd.Series:
+        @F.arrow_udf("double")
+        def probability(rows: pa.Array) -> pa.Array:
             bins = bins_of(rows, edges)
-            total = sum(tree["value"].take(leaves_of(bins, tree)) for tree in trees)
-            return pd.Series((1 + np.tanh(total / 2)) / 2 if gives_log_odds else total.clip(0, 1))
+            total = sum(picked(tree["value"], leaves_of(bins, tree)) for tree in trees)
+            return pa.array((1 + np.tanh(total / 2)) / 2 if gives_log_odds else total.clip(0, 1))
 
-        return probability(F.struct(*edges))
+        return probability(as_list(edges))
 
 
-def bins_of(rows: pa.RecordBatch | pd.DataFrame, edges: dict[str, list[float]]) -> np.ndarray:
-    """The bin of each row, feature by feature."""
+def as_list(features: Iterable[str]) -> Column:
+    """A row's features in one column, which Spark hands to Python far faster than many."""
+    return F.array(*features).cast("array<double>")
+
+
+def bins_of(rows: pa.ListArray, edges: dict[str, list[float]]) -> np.ndarray:
+    """The bin of each row of `as_list`, feature by feature."""
     kind = np.min_scalar_type(max(map(len, edges.values())))
-    return np.array([np.searchsorted(edges[name], rows[name].to_numpy()) for name in edges], kind)
+    values = rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), len(edges))
+    return np.array(list(map(np.searchsorted, edges.values(), values.T)), kind)
 
 
 def seedling() -> np.ndarray:
